@@ -1,0 +1,148 @@
+"""A Parquet table that can be replaced, in whole or by partition, without a reader seeing it half done.
+
+Overwriting in place loses rows when a job dies midway, cannot empty a partition, and cannot tell
+whether an additive merge was already made. So every write goes to a new folder, and a small version
+file, published last, names the write that holds each partition::
+
+    <path>/data/write_id=<id>/<partition folders>/part-*.parquet
+    <path>/versions/0000000007.json
+
+A table has one writer at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from viewtally.session import session_settings
+from viewtally.sources.folders import Folder
+from viewtally.workspace import no_rows
+
+# The values of a table's partition columns, as text.
+Partition = tuple[str | None, ...]
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Change(NamedTuple):
+    """Names a change so that it is applied once: its origin, and its serial number there."""
+
+    origin: str
+    number: int = 0
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    schema: dict | None = None
+    write_of_folder: dict[str, str] = field(default_factory=dict)
+    last_change: dict[str, int] = field(default_factory=dict)
+
+
+class VersionedTable:
+    """The table stored under ``path``, with one folder level for each ``partition_by`` column."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+        self.spark, self.path, self.partition_by = spark, str(path), tuple(partition_by)
+        self._versions = Folder(spark, f"{self.path}/versions")
+
+    def exists(self) -> bool:
+        """Whether anything was ever published."""
+        return self._current().number > 0
+
+    def has_applied(self, change: Change) -> bool:
+        """Whether this change, or a later one of the same origin, is part of the table."""
+        return self._current().last_change.get(change.origin, -1) >= change.number
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return {_partition_of(folder) for folder in self._current().write_of_folder}
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which these rows belong."""
+        values = rows.select(*[F.col(name).cast("string") for name in self.partition_by])
+        return {tuple(row) for row in values.distinct().collect()}
+
+    def read(self, only: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows. With ``only``, other partitions are neither read nor listed."""
+        version = self._current()
+        if version.schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        wanted = {
+            folder: write_id
+            for folder, write_id in version.write_of_folder.items()
+            if only is None or _partition_of(folder) in only
+        }
+        return self._scan(wanted, StructType.fromJson(version.schema))
+
+    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
+        """Make ``rows`` the whole table. ``verify`` sees them as written, and may raise to prevent it."""
+        current = self._current()
+        written = self._write(rows)
+        if verify:
+            verify(self._scan(written, rows.schema))
+        self._publish(_Version(current.number + 1, rows.schema.jsonValue(), written, current.last_change))
+
+    def replace_partitions(
+        self, partitions: Collection[Partition], rows: DataFrame, change: Change | None = None
+    ) -> None:
+        """Make ``rows`` the content of ``partitions``; those that get no row become empty."""
+        current = self._current()
+        written = self._write(rows)
+        if strays := [folder for folder in written if _partition_of(folder) not in partitions]:
+            raise ValueError(f"Rows fall outside the partitions to replace, such as in {strays[0]}")
+        kept = {
+            folder: write_id
+            for folder, write_id in current.write_of_folder.items()
+            if _partition_of(folder) not in partitions
+        }
+        last_change = current.last_change | (dict([change]) if change else {})
+        self._publish(_Version(current.number + 1, rows.schema.jsonValue(), kept | written, last_change))
+
+    def superseded_folders(self) -> list[str]:
+        """Writes that the current version does not use. They are left for a retention job to remove."""
+        in_use = {f"write_id={write_id}" for write_id in self._current().write_of_folder.values()}
+        writes = Folder(self.spark, f"{self.path}/data").glob("write_id=*")
+        return [f"{self.path}/data/{name}" for name in writes if name not in in_use]
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        write_id = f"w{uuid.uuid4().hex}"
+        target = f"{self.path}/data/write_id={write_id}"
+        if not self.partition_by:
+            rows.write.parquet(target)
+            return {"": write_id}
+        # Rebalancing gives a small partition one file and still splits a huge one over many tasks.
+        # Creating a file costs time however few rows it gets, so small partitions stay spread out too.
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+            rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(target)
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        return dict.fromkeys(Folder(self.spark, target).glob(pattern), write_id)
+
+    def _scan(self, write_of_folder: dict[str, str], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/data/write_id={write_id}/{folder}" for folder, write_id in write_of_folder.items()]
+        if not paths:
+            return no_rows(self.spark, schema)
+        # By default Spark starts one listing task for every folder.
+        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            stored = self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths)
+        return stored.select(*schema.fieldNames())
+
+    def _current(self) -> _Version:
+        names = self._versions.glob("[0-9]*.json")
+        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+
+    def _publish(self, version: _Version) -> None:
+        self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+
+
+def _partition_of(folder: str) -> Partition:
+    values = [level.partition("=")[2] for level in folder.split("/") if level]
+    return tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)
