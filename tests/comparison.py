@@ -42,8 +42,9 @@ def assert_same_rows(actual: list[tuple], expected) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result, sql: str, data_dir: str, min_rows: int = 0) -> None:
     expected = run_sql(sql, data_dir)
+    assert expected.num_rows >= min_rows
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
 

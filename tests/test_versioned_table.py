@@ -1,0 +1,64 @@
+import pytest
+from pyspark.sql import functions as F
+
+from tests.comparison import rows_of
+from viewtally.sources.versioned import Change, VersionedTable
+
+
+def rows(spark, values: str):
+    return spark.sql(f"SELECT number, string(part) AS part FROM VALUES {values} AS rows(number, part)")
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path / "a table", ["part"])
+    table.replace(rows(spark, "(1, 'a'), (2, 'b'), (3, NULL)"))
+    return table
+
+
+def test_partition_values_survive_whatever_they_contain(spark, table):
+    odd = rows(spark, "(1, 'a/b=c'), (2, '100% {x}*'), (3, '007'), (4, NULL)")
+    table.replace(odd)
+    assert rows_of(table.read()) == rows_of(odd)
+    assert table.partitions() == table.partitions_of(odd)
+
+
+def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, table):
+    files_of_a = table.read({("a",)}).inputFiles()
+    table.replace_partitions({("b",), ("c",), (None,)}, rows(spark, "(4, 'b'), (5, 'c')"))
+    assert rows_of(table.read()) == [(1, "a"), (4, "b"), (5, "c")]
+    assert table.read({("a",)}).inputFiles() == files_of_a
+
+
+def test_rows_outside_the_named_partitions_are_refused(spark, table):
+    with pytest.raises(ValueError, match="part=a"):
+        table.replace_partitions({("b",)}, rows(spark, "(9, 'a')"))
+    assert table.read().count() == 3
+
+
+def test_a_failed_write_changes_nothing_and_can_be_repeated(table):
+    failing = table.read().withColumn("number", F.when(F.col("number") < 3, 0).otherwise(F.raise_error(F.lit("lost"))))
+    with pytest.raises(Exception, match="lost"):
+        table.replace(failing)
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, None)]
+    table.replace(table.read().where("number = 2"))
+    assert rows_of(table.read()) == [(2, "b")]
+
+
+def test_a_reader_keeps_its_version_and_old_writes_are_listed_for_retention(spark, table):
+    opened_before = table.read()
+    assert table.superseded_folders() == []
+    table.replace(rows(spark, "(7, 'z')"))
+    (superseded,) = table.superseded_folders()
+    assert opened_before.count() == spark.read.parquet(superseded).count() == 3
+
+
+def test_changes_are_remembered_per_origin(spark, table):
+    table.replace_partitions({("a",)}, rows(spark, "(1, 'a')"), Change("stream", 4))
+    applied = [table.has_applied(Change(*change)) for change in [("stream", 3), ("stream", 4), ("stream", 5), ("other",)]]
+    assert applied == [True, True, False, False]
+
+
+def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        VersionedTable(spark, tmp_path).read()

@@ -1,0 +1,128 @@
+"""The command line: ``python -m viewtally COMMAND``, or this package's ``__main__.py`` under ``spark-submit``."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from viewtally.jobs import stored_report
+from viewtally.operators.records import encode
+from viewtally.plans.catalog import QUERIES
+from viewtally.schemas import FIVE_FIELDS, VIEW_FIELDS, VIEW_SCHEMA
+from viewtally.session import build_session
+from viewtally.sources.topics import FolderTopic, JsonLinesFolder, KafkaTopic
+from viewtally.streaming.report_job import ReportJob
+from viewtally.streaming.windows import LATENESS
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A failure is raised, so that the process ends with a non-zero status."""
+    arguments = _parser().parse_args(argv)
+    arguments.command(arguments)
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Run the report and quarantine streams, resuming where they last stopped."""
+    job = ReportJob(arguments.campaigns, arguments.output, arguments.fields, arguments.lateness, arguments.drop_repeats)
+    job.run(_topic(arguments).read(build_session(), streaming=True), live=arguments.live)
+
+
+def _batch(arguments: argparse.Namespace) -> None:
+    """Rebuild the report and the quarantine from all messages."""
+    messages = _topic(arguments).read(build_session())
+    stored_report.rebuild(messages, arguments.campaigns, arguments.output, arguments.fields)
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    """Send a Parquet table of typed views as JSON messages."""
+    views = build_session().read.schema(VIEW_SCHEMA).parquet(arguments.views)
+    _topic(arguments).publish(encode(views, arguments.fields))
+
+
+def _lookup(arguments: argparse.Namespace) -> None:
+    """Fetch one network's range of minutes from a report."""
+    wanted = arguments.network, arguments.from_minute, arguments.until_minute
+    _deliver(stored_report.look_up(build_session(), arguments.report, *wanted), arguments.output)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Copy a report into a few large files per network and day."""
+    stored_report.compact(stored_report.read_report(build_session(), arguments.report), arguments.output)
+
+
+def _query(arguments: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of stored tables."""
+    _deliver(QUERIES[arguments.name](build_session(), arguments.data), arguments.output)
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in QUERIES.items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _topic(arguments: argparse.Namespace) -> KafkaTopic | JsonLinesFolder | FolderTopic:
+    if arguments.brokers:
+        return KafkaTopic(arguments.brokers, arguments.topic, options=dict(arguments.kafka_option))
+    return JsonLinesFolder(arguments.json_lines) if arguments.json_lines else FolderTopic(arguments.message_folder)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    topic = argparse.ArgumentParser(add_help=False)
+    place = topic.add_mutually_exclusive_group(required=True)
+    place.add_argument("--brokers", metavar="HOST:PORT", help="Kafka bootstrap servers")
+    place.add_argument("--json-lines", metavar="FOLDER", help="text files with one record per line")
+    place.add_argument("--message-folder", metavar="FOLDER", help="Parquet files with binary key and value")
+    topic.add_argument("--topic", default=KafkaTopic.name, help="the Kafka topic (default: %(default)s)")
+    topic.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    topic.add_argument(
+        "--five-fields",
+        dest="fields",
+        action="store_const",
+        const=FIVE_FIELDS,
+        default=VIEW_FIELDS,
+        help="records have no network_id",
+    )
+
+    job = argparse.ArgumentParser(add_help=False, parents=[topic])
+    job.add_argument("--campaigns", required=True, metavar="CSV", help="the campaign list")
+    job.add_argument("--output", required=True, metavar="FOLDER", help="receives the report and the quarantine")
+
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder instead of showing some")
+
+    parser = argparse.ArgumentParser(prog="viewtally", description="Banner-view reporting on Spark.")
+    commands = parser.add_subparsers(required=True)
+
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
+
+    stream = add("stream", _stream, job)
+    stream.add_argument("--live", action="store_true", help="keep running instead of stopping once caught up")
+    stream.add_argument("--lateness", default=LATENESS, help="how long a minute stays open (default: %(default)s)")
+    stream.add_argument("--drop-repeats", action="store_true", help="count a view that was sent again once")
+    add("batch", _batch, job)
+    add("publish", _publish, topic).add_argument("--views", required=True, metavar="PARQUET")
+    lookup = add("lookup", _lookup, shown)
+    lookup.add_argument("--report", required=True, metavar="FOLDER")
+    lookup.add_argument("--network", type=int, help="leave out for campaigns without a network")
+    lookup.add_argument("--from-minute", required=True, metavar="yyyy-MM-dd-HH-mm")
+    lookup.add_argument("--until-minute", required=True, metavar="yyyy-MM-dd-HH-mm", help="not included")
+    compact = add("compact", _compact)
+    compact.add_argument("--report", required=True, metavar="FOLDER")
+    compact.add_argument("--output", required=True, metavar="FOLDER")
+    query = add("query", _query, shown)
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--data", required=True, metavar="FOLDER")
+    add("list", _list)
+    return parser

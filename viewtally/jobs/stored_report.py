@@ -10,7 +10,7 @@ from viewtally.operators.campaign_edits import apply_edits
 from viewtally.operators.maintenance import add_reports
 from viewtally.operators.records import accepted, rejected
 from viewtally.operators.report import minute_report, with_partition_columns
-from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, VIEW_FIELDS
+from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, STORED_REPORT_SCHEMA, VIEW_FIELDS
 from viewtally.sources.campaign_csv import read_campaign_csv
 from viewtally.sources.versioned import Change, VersionedTable
 from viewtally.workspace import checkpointed
@@ -25,6 +25,12 @@ def report_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, REPORT_PARTITIONS)
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a report, whether a batch job stored it or the stream appends to it."""
+    table = report_table(spark, path)
+    return table.read() if table.exists() else spark.read.schema(STORED_REPORT_SCHEMA).parquet(path)
+
+
 def store(report: DataFrame, path: str) -> VersionedTable:
     """Write report rows, replacing whatever report was there."""
     table = report_table(report.sparkSession, path)
@@ -46,10 +52,14 @@ def rebuild(
     return store(minute_report(accepted(messages, required), campaigns), f"{output}/report"), quarantine
 
 
-def look_up(report: VersionedTable, network_id: int | None, from_minute: str, until_minute: str) -> DataFrame:
-    """One network's rows from one minute key up to, not including, another. No other folder is touched."""
-    network = None if network_id is None else str(network_id)
-    return report.read({key for key in report.partitions() if key[0] == network and from_minute <= key[1] < until_minute})
+def look_up(spark: SparkSession, path: str, network_id: int | None, from_minute: str, until_minute: str) -> DataFrame:
+    """One network's rows from one minute key up to, not including, another. No other folder is read."""
+    table, network = report_table(spark, path), None if network_id is None else str(network_id)
+    if table.exists():
+        return table.read({key for key in table.partitions() if key[0] == network and from_minute <= key[1] < until_minute})
+    network_part, minute_part = map(F.col, REPORT_PARTITIONS)
+    in_range = (minute_part >= from_minute) & (minute_part < until_minute)
+    return read_report(spark, path).where(network_part.eqNullSafe(network_id) & in_range)
 
 
 def merge_late_views(report: VersionedTable, late_views: DataFrame, campaigns: DataFrame, change: Change) -> None:

@@ -45,13 +45,13 @@ class RobotModel:
 def fit(views: DataFrame, surge_factor: float = 3.0, min_excess: int = 4, iterations: int = 5) -> RobotModel:
     """Learn from slots with over ``surge_factor`` times the expected views, plus ``min_excess`` and chance variation."""
     slots = checkpointed(_slots(views, surge_factor, min_excess))
-    humans = _band_shares(slots.where(~F.col("is_suspect")), F.col("views"))
+    humans = _normalised(_band_totals(slots.where(~F.col("is_suspect")), F.col("views")) + 1)
     suspects = slots.where("is_suspect").withColumn("robot_share", F.col("excess_share"))
     # The first guess at the robots is whatever the suspect slots have more of than people do.
-    robots = _normalised(np.maximum(_band_shares(suspects, F.col("views")) - humans, 0))
+    robots = _normalised(np.maximum(_normalised(_band_totals(suspects, F.col("views"))) - humans, 0))
     for _ in range(iterations):
         suspects = checkpointed(suspects.withColumn("robot_share", _updated_share(robots, humans)))
-        robots = _band_shares(suspects, F.col("views") * _robot_posterior(F.col("band"), robots, humans))
+        robots = _normalised(_band_totals(suspects, F.col("views") * _robot_posterior(F.col("band"), robots, humans)))
     return RobotModel(robots.tolist(), humans.tolist(), suspects.select(*_SLOT, "robot_share"))
 
 
@@ -101,11 +101,10 @@ def _updated_share(robots: np.ndarray, humans: np.ndarray) -> Column:
     return F.least(robot_views / F.col("total"), F.col("excess_share"))
 
 
-def _band_shares(slots: DataFrame, weight: Column) -> np.ndarray:
-    weights = dict(slots.select("*", F.inline("bands")).groupBy("band").agg(F.sum(weight)).collect())
-    return _normalised(np.array([weights.get(band, 0.0) for band in range(BANDS)], dtype=float))
+def _band_totals(slots: DataFrame, weight: Column) -> np.ndarray:
+    totals = dict(slots.select("*", F.inline("bands")).groupBy("band").agg(F.sum(weight)).collect())
+    return np.array([totals.get(band, 0) for band in range(BANDS)], dtype=float)
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:
-    smoothed = weights + 1e-6
-    return smoothed / smoothed.sum()
+    return weights / (weights.sum() or 1)

@@ -57,7 +57,8 @@ def report_partition_lookup(
     until_minute: str = "2024-04-01-01-00",
 ) -> DataFrame:
     """Store the whole report, then fetch one network's range of minutes from just those folders."""
-    found = stored_report.look_up(_stored(minute_report(spark, data_dir)), network_id, from_minute, until_minute)
+    table = _stored(minute_report(spark, data_dir))
+    found = stored_report.look_up(spark, table.path, network_id, from_minute, until_minute)
     return found.select(*REPORT_COLUMNS, *REPORT_PARTITIONS)
 
 

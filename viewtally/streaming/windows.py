@@ -6,18 +6,18 @@ its shuffle, and the campaign list is joined to the totals, so a busy campaign c
 or shuffle than a quiet one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.means import avg_duration, summed_totals, view_totals
-from viewtally.functions.times import DAY, HOUR, MINUTE, period_start
+from viewtally.functions.times import DAY, HOUR, period_start
 from viewtally.operators.campaigns import credit_networks
 from viewtally.operators.report import report_rows, window_totals
-from viewtally.schemas import VIEW_FIELDS
+from viewtally.schemas import TIME_FIELDS, VIEW_FIELDS
 
 LATENESS = "10 seconds"
 
-_TWO_MILLENNIA_IN_MICROS = 730_485 * DAY * 1_000_000
+_TWO_MILLENNIA = 730_485 * DAY
 
 
 def with_event_time(rows: DataFrame, time: str, lateness: str, name: str = "event_time") -> DataFrame:
@@ -56,16 +56,13 @@ def sliding_report(views: DataFrame, campaigns: DataFrame, minutes: int = 5, lat
 
     It is the minute totals, not the views, that are copied into the overlapping windows.
     """
-    before_epoch = F.least(F.unix_seconds("window_start"), F.lit(0)).alias("before_epoch")
+    moved = views.withColumns({name: _moved(name, _TWO_MILLENNIA) for name in TIME_FIELDS})
     windows = (
-        credit_networks(closed_minutes(views, lateness), campaigns)
-        .groupBy(F.window("window", f"{minutes} minutes", "1 minute"), before_epoch, "network_id")
+        credit_networks(closed_minutes(moved, lateness), campaigns)
+        .groupBy(F.window("window", f"{minutes} minutes", "1 minute"), "network_id")
         .agg(*summed_totals())
     )
-    edges = [
-        F.timestamp_seconds(F.unix_seconds(f"window.{edge}") + F.col("before_epoch")).alias(f"window_{edge}")
-        for edge in ("start", "end")
-    ]
+    edges = [_moved(f"window.{edge}", -_TWO_MILLENNIA).alias(f"window_{edge}") for edge in ("start", "end")]
     return windows.select(*edges, "network_id", F.col("view_count").alias("total_count"), avg_duration())
 
 
@@ -81,11 +78,8 @@ def hourly_rollup(views: DataFrame, campaigns: DataFrame, lateness: str = LATENE
 
 def banner_runs(views: DataFrame, gap: str = "60 seconds", lateness: str = LATENESS) -> DataFrame:
     """Each banner's closed runs: stretches in which no start follows the one before by more than ``gap``."""
-    # Clamping times before 1970, as the fixed windows do, would merge distinct runs. Here the
-    # whole clock is moved forward instead.
-    event_time = F.timestamp_micros(F.unix_micros("start_timestamp") + _TWO_MILLENNIA_IN_MICROS)
     return (
-        views.select(*VIEW_FIELDS, event_time.alias("event_time"))
+        views.select(*VIEW_FIELDS, _moved("start_timestamp", _TWO_MILLENNIA).alias("event_time"))
         .withWatermark("event_time", lateness)
         .groupBy(F.session_window("event_time", gap), "campaign_id", "banner_id")
         .agg(
@@ -103,3 +97,8 @@ def with_processing_time(rows: DataFrame) -> DataFrame:
     windowed = stamped.select("*", F.window("processed_at", "1 minute"))
     edges = [F.col("window")[edge].alias(f"window_{edge}") for edge in ("start", "end")]
     return windowed.select(*stamped.columns, *edges)
+
+
+def _moved(time: str, seconds: int) -> Column:
+    """The time on another clock, for windows that may span the epoch and so cannot be clamped to it."""
+    return F.timestamp_micros(F.unix_micros(time) + seconds * 1_000_000)
