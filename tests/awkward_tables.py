@@ -107,7 +107,8 @@ def _archive(chance: random.Random) -> list[tuple]:
     rows = []
     for _ in range(1500):
         day = chance.choice([day for day in range(1, 32) if day != 3])
-        start = at(f"2024-03-{day:02d}") + timedelta(hours=chance.choice([0, 4, 5, 7]), seconds=chance.choice([0, 1, 59]))
+        hour, second = chance.choice([0, 4, 5, 7]), chance.choice([0, 1, 59])
+        start = at(f"2024-03-{day:02d}") + timedelta(hours=hour, seconds=second)
         start -= chance.choice([0, 0, 0, 1]) * _TICK
         if chance.random() < 0.01:
             start = at("1969-12-31 23:59:30.5")

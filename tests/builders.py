@@ -56,7 +56,8 @@ def view(start="00:00:05", seconds=10, view_id="v", banner_id=7, campaign_id=1,
 def record(start="00:00:05", seconds=10, **changes) -> str:
     """A view as JSON text. A change may set a field to any value, or to ``ABSENT``."""
     fields = dict(zip(SCHEMAS["view_archive"], view(start, seconds), strict=True)) | changes
-    return json.dumps({name: value for name, value in fields.items() if value is not ABSENT}, default=datetime.isoformat)
+    present = {name: value for name, value in fields.items() if value is not ABSENT}
+    return json.dumps(present, default=datetime.isoformat)
 
 
 def topic_rows(*arrivals: tuple, first_offset: int = 0) -> list[tuple]:

@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -41,6 +41,6 @@ def rows_in_state(query) -> list[int]:
 
 def forget_last_commit(checkpoint) -> None:
     """Leave a checkpoint as a crash does that comes between writing a batch and recording it."""
-    last = max((path for path in Path(checkpoint, "commits").iterdir() if path.name.isdigit()), key=lambda p: int(p.name))
+    last = max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda path: int(path.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)

@@ -12,7 +12,10 @@ def run(command: str) -> None:
     main(command.split())
 
 
-@pytest.mark.parametrize(("job", "topic", "minutes"), [("stream", "--json-lines", 2), ("batch", "--message-folder", 3)])
+@pytest.mark.parametrize(
+    ("job", "topic", "minutes"),
+    [("stream", "--json-lines", 2), ("stream --hourly-folders", "--json-lines", 2), ("batch", "--message-folder", 3)],
+)
 def test_views_are_published_reported_looked_up_and_compacted(spark, tmp_path, campaign_csv, job, topic, minutes):
     data_dir = write_tables(tmp_path, view_archive=[view("00:00:00"), view("00:01:00", 30), view("00:09:00")])
     topic, report = f"{topic} {tmp_path}/topic --five-fields", f"--report {tmp_path}/job/report"
@@ -28,6 +31,12 @@ def test_views_are_published_reported_looked_up_and_compacted(spark, tmp_path, c
     assert VersionedTable(spark, tmp_path / "compacted").read().count() == minutes
 
 
+def test_the_clock_check_is_refused_for_a_source_without_arrival_times(capsys):
+    with pytest.raises(SystemExit):
+        run("stream --json-lines inbox --campaigns campaigns.csv --output out --max-clock-lead 30")
+    assert "arrival times" in capsys.readouterr().err
+
+
 def test_queries_are_listed_and_run_by_name(spark, awkward_dir, capsys):
     run("list")
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -30,7 +30,7 @@ def test_a_topic_is_read_from_its_start_with_the_columns_of_the_stored_topic(spa
 
 
 def test_expired_offsets_can_be_made_fatal_and_batches_bounded():
-    topic = KafkaTopic("broker.invalid:9092", fail_on_expired_offsets=True, max_messages_per_batch=5, options={"a": "b"})
+    topic = KafkaTopic("broker.invalid", fail_on_expired_offsets=True, max_messages_per_batch=5, options={"a": "b"})
     assert topic.reader_options(1).items() >= {"failOnDataLoss": "true", "maxOffsetsPerTrigger": "5", "a": "b"}.items()
 
 

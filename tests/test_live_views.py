@@ -30,7 +30,8 @@ def test_upserts_take_in_late_views_and_skip_a_repeated_batch(spark, topic, tmp_
     forget_last_commit(tmp_path / "output" / "checkpoint")
     finish(report.start(topic.views()))
 
-    assert rows_of(report.read()) == [("2024-04-01-00-00", None, 1, 30.0, 3, 2), ("2024-04-01-05-00", None, 1, 1.0, 1, 1)]
+    expected = [("2024-04-01-00-00", None, 1, 30.0, 3, 2), ("2024-04-01-05-00", None, 1, 1.0, 1, 1)]
+    assert rows_of(report.read()) == expected
     assert len(untouched & set(report.read().inputFiles())) == 1
 
 
@@ -125,7 +126,8 @@ def test_copies_of_one_view_are_matched_in_several_tasks_and_each_pair_once(spar
     topic.send(*[record()] * 120, *others, arrival="00:00:20")
     lines = [("a.log", number, text) for number, text in enumerate([record()] * 20 + others)]
     append_rows(topic.data_dir, "view_lines", lines)
-    crowded = staged(crowded_views(tables.logged_views(spark, topic.data_dir), tables.topic_views(spark, topic.data_dir), 8))
+    waiting = tables.logged_views(spark, topic.data_dir), tables.topic_views(spark, topic.data_dir)
+    crowded = staged(crowded_views(*waiting, tasks=8))
     assert rows_of(crowded.select("view_id", "line_lanes", "message_lanes")) == [("v", 2, 6)]
 
     logged = tables.logged_views(spark, topic.data_dir, streaming=True)

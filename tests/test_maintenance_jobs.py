@@ -8,7 +8,7 @@ from tests.builders import ABSENT, at, campaign_list, frame, record, view
 from tests.comparison import rows_of
 from viewtally.jobs import archive, quarantine, stored_report
 from viewtally.operators.records import rejected
-from viewtally.operators.report import minute_report
+from viewtally.operators.report import minute_report, window_totals
 from viewtally.plans.stored_reports import outage_backfill_report
 from viewtally.schemas import REPORT_COLUMNS, VIEW_FIELDS
 from viewtally.sources import tables
@@ -68,17 +68,29 @@ def test_late_views_are_merged_once_per_change(spark, report, campaigns):
     before = set(report.read().inputFiles())
     late = frame(spark, "view_archive", [view("00:00:30", 40, campaign_id=3)] * 2)
     for change, expected in [("monday", (30.0, 3, 2)), ("monday", (30.0, 3, 2)), ("tuesday", (34.0, 5, 4))]:
-        stored_report.merge_late_views(report, late, campaigns, Change(change))
+        stored_report.merge_late_views(report, window_totals(late), campaigns, Change(change))
         merged = report.read().where("campaign_id = 3").select("avg_duration", "total_count", "late_count")
         assert rows_of(merged) == [expected]
     assert folders_of(before & set(report.read().inputFiles())) == [("21", "00-00"), ("21", "00-01"), ("21", "00-02")]
 
 
+def test_a_report_with_hourly_folders_keeps_them_and_can_be_looked_up(spark, views, campaigns, tmp_path):
+    report = stored_report.store(minute_report(views, campaigns), str(tmp_path), hourly_folders=True)
+    late = frame(spark, "view_archive", [view("00:01:30"), view("02:00:00")])
+    stored_report.merge_late_views(report, window_totals(late), campaigns, Change("monday"))
+    assert report.partitions() == {("21", "2024-04-01-00"), ("21", "2024-04-01-02"), (None, "2024-04-01-00")}
+
+    found = stored_report.look_up(spark, report.path, 21, "2024-04-01-00-01", "2024-04-01-00-02")
+    assert rows_of(found.select(*REPORT_COLUMNS)) == [("2024-04-01-00-01", 21, 1, 10.0, 2)]
+    assert len(found.inputFiles()) == 1
+
+
 def test_a_restatement_moves_adds_and_removes_and_leaves_other_folders(spark, report, views, campaigns):
-    journal = [(1, at("00:00"), 2, 34, None, False), (2, at("00:00"), 3, None, None, True), (3, at("00:00"), 4, 34, None, False)]
+    now = at("00:00")
+    journal = [(1, now, 2, 34, None, False), (2, now, 3, None, None, True), (3, now, 4, 34, None, False)]
     before = set(report.read().inputFiles())
     for _ in range(2):
-        stored_report.restate(report, views, campaigns, frame(spark, "campaign_updates", journal))
+        stored_report.restate(report, window_totals(views), campaigns, frame(spark, "campaign_updates", journal))
         assert [(row[0][-2:], *row[1:3]) for row in rows_of(report.read().select(*REPORT_COLUMNS))] == [
             ("00", 21, 1),
             ("00", 34, 2),
@@ -127,7 +139,8 @@ def test_an_archive_upsert_can_be_interrupted_and_repeated(spark, topic, tmp_pat
 
 
 def test_a_quarantine_replay_can_be_interrupted_and_repeated(spark, topic, campaigns, tmp_path, monkeypatch):
-    topic.send(record(campaign_id="02", network_id=ABSENT), record(campaign_id=3, network_id=None), record(banner_id="-7"))
+    topic.send(record(campaign_id="02", network_id=ABSENT))
+    topic.send(record(campaign_id=3, network_id=None), record(banner_id="-7"))
     rejects, recovered = VersionedTable(spark, tmp_path / "rejects"), VersionedTable(spark, tmp_path / "recovered")
     rejects.replace(rejected(tables.messages(spark, topic.data_dir)))
     beyond_repair = rejects.read().where("msg_offset > 0").orderBy("msg_offset").collect()

@@ -8,12 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, view, write_tables
+from tests.builders import at, campaign_list, frame, view, write_tables
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from viewtally.functions.times import instant
 from viewtally.models import dayparts, forecast, robots
+from viewtally.operators.calendar_reports import daily_human_traffic
 from viewtally.plans import modelling
-from viewtally.plans.shared_sql import ARCHIVE
+from viewtally.plans.shared_sql import ARCHIVE, LISTED, credited
 from viewtally.sources import tables
 
 CUTOFF = at(modelling.TRAIN_UNTIL)
@@ -46,7 +47,8 @@ def test_predictions_are_in_range_and_ignore_the_scored_views_ends(spark, tmp_pa
     predictions = []
     for seconds in (1, 600):
         later = [view(CUTOFF, seconds), view("9000-01-01", seconds, view_id=None, campaign_id=3, banner_id=8)]
-        scored = modelling.view_duration_model(spark, write_tables(tmp_path / str(seconds), view_archive=training + later))
+        data_dir = write_tables(tmp_path / str(seconds), view_archive=training + later)
+        scored = modelling.view_duration_model(spark, data_dir)
         predictions.append(rows_of(scored.select("campaign_id", "predicted_duration")))
     assert_same_rows(*predictions)
     assert [1 <= seconds <= 600 for _, seconds in predictions[0]] == [True, True]
@@ -81,10 +83,10 @@ def test_the_forecast_does_not_look_at_its_own_week(spark, awkward_dir):
 
 
 def test_networks_with_hardly_any_history_get_a_whole_week(spark):
-    starts = {1: "2024-03-24 23:59:59", 2: "2023-01-01", 3: CUTOFF}
+    starts = {1: "2024-03-24 23:59:59", 2: "2023-01-01", 3: CUTOFF, 4: "0001-01-01"}
     views = frame(spark, "view_archive", [view(start, network_id=network) for network, start in starts.items()])
     week = to_pandas(forecast.forecast_week(views, CUTOFF))
-    assert week.network_id.value_counts().to_dict() == {1: 168, 2: 168}
+    assert week.network_id.value_counts().to_dict() == {1: 168, 2: 168, 4: 168}
     assert week.forecast_count.between(0, 1).all()
 
 
@@ -148,3 +150,19 @@ def test_robots_are_told_from_people_and_from_a_real_surge(spark, people):
 
 def test_nobody_is_flagged_where_there_are_no_robots(spark, people):
     assert max(flagged_shares(spark, people).values()) < 0.02
+
+
+def test_robots_are_counted_apart_and_kept_out_of_the_mean(spark):
+    people = [view(seconds=10), view(seconds=30), ("unfinished", at("00:00"), None, 7, 1, 21), (None,) * 6]
+    bots = [view(seconds=1, view_id="robot", campaign_id=campaign_id) for campaign_id in (1, 2, 404)]
+    scored = frame(spark, "view_archive", people + bots).withColumn("is_robot", F.col("view_id").eqNullSafe("robot"))
+    report = daily_human_traffic(scored, campaign_list(spark, (21, 1), (None, 2), (None, 2)))
+    day = at("00:00").date()
+    assert rows_of(report) == [(day, None, 2, 0, 2, None), (day, 21, 1, 3, 1, 20.0)]
+
+
+def test_people_and_robots_add_up_to_the_plain_daily_report(spark, sample_dir):
+    report = modelling.human_traffic_report(spark, sample_dir)
+    counts = report.select("view_date", "network_id", "campaign_id", F.col("human_count") + F.col("robot_count"))
+    sql = f"WITH {ARCHIVE}, {LISTED} SELECT view_date, network_id, campaign_id, count(*) FROM {credited('started')}"
+    assert rows_of(counts) == rows_of(run_sql(f"{sql} GROUP BY ALL", sample_dir))

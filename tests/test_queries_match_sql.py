@@ -1,33 +1,49 @@
-"""Every ready-made query against the SQL beside it."""
+"""Every ready-made query against the SQL beside it.
+
+On small tables a query mostly waits for its own planning, so several run at a time, each in its own session.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparison import assert_matches_sql
 from viewtally.plans.catalog import QUERIES, sql_of
-from viewtally.session import session_settings
-
-STATED_IN_SQL = [name for name in QUERIES if sql_of(name)]
 
 # A zone with a half-hour offset and daylight saving time, and a campaign list too large to broadcast.
 UNHELPFUL_SETTINGS = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+CASES = [
+    (tables, name)
+    for tables in ("sample_dir", "awkward_dir", "empty_dir")
+    for name in QUERIES
+    if sql_of(name) or tables == "empty_dir"
+]
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert_matches_sql(result, sql_of(name), sample_dir, min_rows=1)
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_tables_in_an_unhelpful_session(spark, awkward_dir, name):
-    with session_settings(spark, UNHELPFUL_SETTINGS):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(name), awkward_dir, min_rows=1)
 
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def check(spark, tables: str, data_dir: str, name: str) -> None:
+    session = spark.newSession()
+    for key, value in UNHELPFUL_SETTINGS.items() if tables == "awkward_dir" else ():
+        session.conf.set(key, value)
+    result = QUERIES[name](session, data_dir)
     if sql_of(name):
-        assert_matches_sql(result, sql_of(name), empty_dir)
+        assert_matches_sql(result, sql_of(name), data_dir, min_rows=0 if tables == "empty_dir" else 1)
     else:
         assert result.isEmpty()
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The running check of each selected case."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (tables, name): pool.submit(check, spark, tables, request.getfixturevalue(tables), name)
+        for tables, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(checks, case):
+    checks[case].result()

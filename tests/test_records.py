@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import ABSENT, at, frame, record, topic_rows, view
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from viewtally.operators import records
+from viewtally.functions.times import instant
+from viewtally.operators import message_quality, records
 from viewtally.plans.messages import publish_views
 from viewtally.schemas import FIVE_FIELDS, INTEGER_FIELDS, TIME_FIELDS, VIEW_FIELDS
 from viewtally.session import session_settings
+from viewtally.sources import tables
 
 REASONS = [
     (record(), None),
@@ -55,8 +57,7 @@ def messages(spark, payloads):
     return stored.select("msg_offset", F.col("msg_value").alias("value"))
 
 
-def reason_by_hand(payload: bytes) -> str | None:
-    text = payload.decode(errors="replace")
+def reason_by_hand(text: str) -> str | None:
     if not text.strip(" \t\r\n"):
         return "empty"
     try:
@@ -84,7 +85,8 @@ def test_each_payload_gets_its_first_fault(spark):
     assert rows_of(classified.select("msg_offset", "reason")) == list(enumerate(reason for _, reason in REASONS))
 
 
-def test_damaged_payloads_are_split_as_a_plain_json_reader_would_split_them(spark):
+@pytest.fixture(scope="module")
+def payloads():
     chance, payloads = random.Random(5), []
     for _ in range(20_000):
         payload = bytearray(record(note={"tags": ["é", 1.5]}).encode())
@@ -93,13 +95,28 @@ def test_damaged_payloads_are_split_as_a_plain_json_reader_would_split_them(spar
             damage = bytes(chance.choices(b'"\\{}[],: 0.-eZ\t\x00\xc3\xe2\x82\xff', k=chance.choice([0, 1, 1, 2])))
             payload[position : position + chance.choice([0, 1, 1, 5, 200])] = damage
         payloads.append(bytes(payload))
-    expected = [(offset, payload.decode(errors="replace"), reason_by_hand(payload)) for offset, payload in enumerate(payloads)]
+    return payloads
+
+
+def test_damaged_payloads_are_split_as_a_plain_json_reader_would_split_them(spark, payloads):
+    texts = [payload.decode(errors="replace") for payload in payloads]
+    expected = [(offset, text, reason_by_hand(text)) for offset, text in enumerate(texts)]
 
     damaged = messages(spark, payloads)
     assert_same_rows(rows_of(records.rejected(damaged).drop("parsed_value")), [row for row in expected if row[2]])
     assert rows_of(records.accepted(damaged).select("msg_offset")) == [row[:1] for row in expected if not row[2]]
 
 
+def test_the_cheaper_readers_agree_with_the_full_one_on_damaged_payloads(spark, payloads):
+    damaged = messages(spark, payloads).withColumn("msg_timestamp", instant(at("00:00")))
+    decoded = records.classify(damaged, records.ANY_OBJECT)
+    ids = ["msg_offset", F.make_valid_utf8("view_id")]
+    assert rows_of(records.with_view_id(damaged).select(*ids)) == rows_of(decoded.select(*ids))
+
+    drift = message_quality.schema_drift(damaged).where("field_name = 'view_id' AND json_type != 'null'")
+    assert drift.agg(F.sum("message_count")).first()[0] == decoded.where("view_id IS NOT NULL").count()
+
+
 def test_a_reject_keeps_the_fields_that_could_be_read(spark):
     rejects = records.rejected(messages(spark, [record(campaign_id=[1], view_id=True), record()[:-8]]))
     assert rows_of(rejects.select("msg_offset", "parsed_value.*")) == [
@@ -110,13 +127,34 @@ def test_a_reject_keeps_the_fields_that_could_be_read(spark):
 
 def test_a_field_that_is_not_required_may_be_missing_or_mistyped(spark):
     sent = messages(spark, [record(network_id=ABSENT), record(network_id="x"), record(network_id="x")[:-1], "{}"])
-    assert rows_of(records.accepted(sent, FIVE_FIELDS).select("msg_offset", "network_id")) == [(0, None), (1, None)]
-    assert rows_of(records.rejected(sent, FIVE_FIELDS).select("reason")) == [("malformed",), ("missing:view_id",)]
+    rules = records.FIVE_FIELD_RULES
+    assert rows_of(records.accepted(sent, rules).select("msg_offset", "network_id")) == [(0, None), (1, None)]
+    assert rows_of(records.rejected(sent, rules).select("reason")) == [("malformed",), ("missing:view_id",)]
 
 
-def test_an_unknown_required_field_is_refused(spark):
+def test_an_unknown_required_field_is_refused():
     with pytest.raises(ValueError, match="viewer"):
-        records.accepted(messages(spark, []), ["view_id", "viewer"])
+        records.Rules(("view_id", "viewer"))
+
+
+def test_optional_checks_come_after_the_other_faults(spark):
+    payloads = [record("00:00:30"), record("00:00:31"), record(seconds=0), record(seconds=-1), record("01:00", -1)]
+    payloads.append(record("01:00", banner_id=None))
+    sent = messages(spark, payloads).withColumn("msg_timestamp", instant(at("00:00")))
+    classified = records.classify(sent, records.Rules(reject_reversed=True, max_clock_lead=30))
+    reasons = [reason for _, reason in rows_of(classified.select("msg_offset", "reason"))]
+    assert reasons == [None, "future_start", None, "reversed_times", "reversed_times", "missing:banner_id"]
+
+
+@pytest.mark.parametrize(
+    "rules",
+    [records.SIX_FIELD_RULES, records.FIVE_FIELD_RULES, records.ANY_OBJECT, records.Rules(("view_id",), True, 0)],
+)
+def test_under_any_rules_a_record_is_accepted_exactly_if_it_has_no_fault(spark, awkward_dir, rules):
+    sent = tables.messages(spark, awkward_dir)
+    reasons = rows_of(records.classify(sent, rules).select("msg_offset", "reason"))
+    assert rows_of(records.accepted(sent, rules).select("msg_offset")) == [row[:1] for row in reasons if not row[1]]
+    assert rows_of(records.rejected(sent, rules).select("msg_offset", "reason")) == [row for row in reasons if row[1]]
 
 
 def test_encoding_and_decoding_give_back_the_views(spark):
@@ -130,9 +168,9 @@ def test_encoding_and_decoding_give_back_the_views(spark):
         assert_same_rows(rows_of(decoded.select(*VIEW_FIELDS, "key")), [(*row, row[0].encode()) for row in views])
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_published_messages_have_the_senders_format(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables_fixture", ["awkward_dir", "sample_dir"])
+def test_published_messages_have_the_senders_format(spark, request, tables_fixture):
+    data_dir = request.getfixturevalue(tables_fixture)
     archived = rows_of(run_sql(f"SELECT {', '.join(FIVE_FIELDS)} FROM view_archive", data_dir))
     published = rows_of(publish_views(spark, data_dir))
 
@@ -163,7 +201,8 @@ def test_only_full_and_real_times_are_read(spark, zone):
     ]
     instants = [datetime.fromisoformat(text) for text in readable]
     expected = [at(time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time) for time in instants]
+    payloads = [record(start_timestamp=text) for text in readable + unreadable]
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
-        decoded = records.decode_typed(messages(spark, [record(start_timestamp=text) for text in readable + unreadable]))
+        decoded = records.decode_typed(messages(spark, payloads))
         found = rows_of(decoded.select("msg_offset", "start_timestamp"))
     assert found == list(enumerate(expected + [None] * len(unreadable)))

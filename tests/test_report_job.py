@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,11 +12,13 @@ from tests.builders import ABSENT, record
 from tests.comparison import rows_of
 from tests.streams import finish, forget_last_commit, rows_in_state, rows_read
 from viewtally.jobs import stored_report
+from viewtally.operators.records import FIVE_FIELD_RULES, Rules
 from viewtally.plans.messages import stream_quarantine, valid_views
-from viewtally.schemas import FIVE_FIELDS, REPORT_COLUMNS
+from viewtally.schemas import REPORT_COLUMNS
 from viewtally.sources import tables
 from viewtally.sources.topics import JsonLinesFolder
 from viewtally.streaming import running
+from viewtally.streaming.progress import log_progress
 from viewtally.streaming.report_job import ReportJob
 
 
@@ -38,11 +41,12 @@ def test_stream_and_batch_agree_on_a_worked_example(spark, topic, job, tmp_path)
     expected = [("2024-04-01-12-00", 21, 1, 50.0, 2), ("2024-04-01-12-01", 34, 2, 30.0, 2)]
 
     job.run(topic.messages())
-    rebuilt, _ = stored_report.rebuild(tables.messages(spark, topic.data_dir), job.campaign_csv, str(tmp_path / "batch"))
+    rebuilt, _ = stored_report.rebuild(tables.messages(spark, topic.data_dir), job.campaign_csv, f"{tmp_path}/batch")
 
     assert report_of(job, spark) == rows_of(rebuilt.read().select(*REPORT_COLUMNS)) == expected
     assert reasons_of(job, spark) == ["empty"]
-    assert sorted(str(file.parent.relative_to(job.report_path)) for file in Path(job.report_path).rglob("*.parquet")) == [
+    files = Path(job.report_path).rglob("*.parquet")
+    assert sorted(str(file.parent.relative_to(job.report_path)) for file in files) == [
         "network_id_part=21/minute_timestamp_part=2024-04-01-12-00",
         "network_id_part=34/minute_timestamp_part=2024-04-01-12-01",
     ]
@@ -88,11 +92,38 @@ def test_repeats_are_recognised_across_restarts_while_their_minute_is_open(spark
     query = finish(job.start_report(topic.messages()))
 
     assert report_of(job, spark) == [("2024-04-01-00-00", 21, 1, 20.0, 3)]
-    assert rows_in_state(query) == [1, 1]
+    # The one open view is remembered; totals are made only when a minute closes.
+    assert rows_in_state(query) == [0, 1]
+
+
+def test_copies_of_a_view_are_merged_before_the_shuffle_and_remembered_on_disk(topic, job):
+    topic.send(*[record()] * 50)
+    query = finish(replace(job, drop_repeats=True).start_report(topic.messages()))
+    remembered = query.recentProgress[0].stateOperators[-1]
+    assert remembered.operatorName == "stateStoreSave" and "rocksdbPutCount" in remembered.customMetrics
+
+
+@pytest.mark.parametrize(("rules", "reported"), [(Rules(), 1), (Rules(max_clock_lead=30), 2)])
+def test_a_fast_clock_closes_minutes_early_unless_it_is_refused(spark, topic, job, rules, reported):
+    job = replace(job, rules=rules)
+    topic.send(record("00:00:05"), record("00:30:00"), arrival="00:00:20")
+    finish(job.start_report(topic.messages()))
+    topic.send(record("00:00:30"), record("00:01:10"), arrival="00:01:20")
+    finish(job.start_report(topic.messages()))
+    assert report_of(job, spark) == [("2024-04-01-00-00", 21, 1, 10.0, reported)]
+
+
+def test_a_batch_that_drops_late_views_is_logged_as_a_warning(topic, job, caplog):
+    for start in ("00:05:00", "00:00:05"):
+        topic.send(record(start))
+        query = finish(job.start_report(topic.messages()))
+    log_progress(query.lastProgress)
+    (line,) = caplog.records
+    assert line.levelname == "WARNING" and line.getMessage().endswith("00:04:50.000Z state_rows=1 late_groups=1")
 
 
 def test_dropped_files_are_read_once(spark, job, tmp_path):
-    job, inbox = replace(job, required=FIVE_FIELDS), tmp_path / "inbox"
+    job, inbox = replace(job, rules=FIVE_FIELD_RULES), tmp_path / "inbox"
     inbox.mkdir()
     for name, start in (("first.log", "00:00:05"), ("second.log", "00:04:00")):
         (inbox / name).write_text(f"{record(start, network_id=ABSENT)}\n{record(banner_id=None)}\n")
@@ -131,10 +162,11 @@ def test_a_failing_report_stops_the_quarantine(spark, topic, job):
 
 
 def test_the_live_report_is_updated_once_a_minute(topic, job, monkeypatch):
-    triggers = {}
-    monkeypatch.setattr(running, "start", lambda _, __, path, trigger: triggers.setdefault(Path(path).name, trigger))
+    start = Mock()
+    monkeypatch.setattr(running, "start", start)
     monkeypatch.setattr(running, "supervise", lambda *queries: None)
     job.run(topic.messages(), live=True)
+    triggers = {Path(checkpoint).name: trigger for (_, _, checkpoint, trigger), _ in start.call_args_list}
     assert triggers == {"report": {"processingTime": "1 minute"}, "quarantine": {"processingTime": "0 seconds"}}
 
 

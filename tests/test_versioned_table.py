@@ -55,8 +55,8 @@ def test_a_reader_keeps_its_version_and_old_writes_are_listed_for_retention(spar
 
 def test_changes_are_remembered_per_origin(spark, table):
     table.replace_partitions({("a",)}, rows(spark, "(1, 'a')"), Change("stream", 4))
-    applied = [table.has_applied(Change(*change)) for change in [("stream", 3), ("stream", 4), ("stream", 5), ("other",)]]
-    assert applied == [True, True, False, False]
+    changes = [Change("stream", 3), Change("stream", 4), Change("stream", 5), Change("other")]
+    assert [table.has_applied(change) for change in changes] == [True, True, False, False]
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):

@@ -2,36 +2,55 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from viewtally.jobs import stored_report
-from viewtally.operators.records import encode
+from viewtally.operators.records import Rules, encode
 from viewtally.plans.catalog import QUERIES
 from viewtally.schemas import FIVE_FIELDS, VIEW_FIELDS, VIEW_SCHEMA
 from viewtally.session import build_session
 from viewtally.sources.topics import FolderTopic, JsonLinesFolder, KafkaTopic
+from viewtally.streaming.progress import ProgressLog
 from viewtally.streaming.report_job import ReportJob
 from viewtally.streaming.windows import LATENESS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, so that the process ends with a non-zero status."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if getattr(arguments, "max_clock_lead", None) is not None and not arguments.brokers:
+        parser.error("--max-clock-lead needs arrival times, which only --brokers provides")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("viewtally").setLevel(logging.INFO)
     arguments.command(arguments)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Run the report and quarantine streams, resuming where they last stopped."""
-    job = ReportJob(arguments.campaigns, arguments.output, arguments.fields, arguments.lateness, arguments.drop_repeats)
-    job.run(_topic(arguments).read(build_session(), streaming=True), live=arguments.live)
+    job = ReportJob(
+        arguments.campaigns,
+        arguments.output,
+        _rules(arguments),
+        arguments.lateness,
+        arguments.drop_repeats,
+        arguments.hourly_folders,
+    )
+    spark, progress_log = build_session(), ProgressLog()
+    spark.streams.addListener(progress_log)
+    try:
+        job.run(_topic(arguments).read(spark, streaming=True), live=arguments.live)
+    finally:
+        spark.streams.removeListener(progress_log)
 
 
 def _batch(arguments: argparse.Namespace) -> None:
     """Rebuild the report and the quarantine from all messages."""
     messages = _topic(arguments).read(build_session())
-    stored_report.rebuild(messages, arguments.campaigns, arguments.output, arguments.fields)
+    stored_report.rebuild(messages, arguments.campaigns, arguments.output, _rules(arguments), arguments.hourly_folders)
 
 
 def _publish(arguments: argparse.Namespace) -> None:
@@ -68,6 +87,10 @@ def _topic(arguments: argparse.Namespace) -> KafkaTopic | JsonLinesFolder | Fold
     return JsonLinesFolder(arguments.json_lines) if arguments.json_lines else FolderTopic(arguments.message_folder)
 
 
+def _rules(arguments: argparse.Namespace) -> Rules:
+    return Rules(arguments.fields, arguments.reject_reversed, arguments.max_clock_lead)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -95,6 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False, parents=[topic])
     job.add_argument("--campaigns", required=True, metavar="CSV", help="the campaign list")
     job.add_argument("--output", required=True, metavar="FOLDER", help="receives the report and the quarantine")
+    job.add_argument("--hourly-folders", action="store_true", help="one report folder per network and hour")
+    job.add_argument("--reject-reversed", action="store_true", help="quarantine views that end before they start")
+    job.add_argument(
+        "--max-clock-lead", type=int, metavar="SECONDS", help="quarantine views that start so long after they arrive"
+    )
 
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder instead of showing some")

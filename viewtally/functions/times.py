@@ -13,7 +13,9 @@ DAY = 24 * HOUR
 MIN_DURATION = 1
 MAX_DURATION = 600
 
-_DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+HOUR_KEY_LENGTH = len("yyyy-MM-dd-HH")
+
+_DATE_AND_TIME = r"^\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++|)"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
@@ -30,9 +32,9 @@ def read_time(text: Column) -> Column:
     A bare cast would also accept a date alone or a time alone, hence the patterns.
     """
     # Resolving a zone name for each row is slow, and needless in a UTC session.
-    utc_suffix = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), "").otherwise("Z")
+    in_utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, F.lit("Z")))
     return (
-        F.when(text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, utc_suffix))
+        F.when(text.rlike(rf"{_DATE_AND_TIME}\z"), in_utc)
         .when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text)
         .try_cast("timestamp")
     )
@@ -58,7 +60,7 @@ def minute_key_date(key: Column | str) -> Column:
 
 def minute_key_hour(key: Column | str) -> Column:
     """The ``yyyy-MM-dd-HH`` part of a minute key."""
-    return F.substring_index(key, "-", 4)
+    return F.substring(key, 1, HOUR_KEY_LENGTH)
 
 
 def period_number(time: Column | str, seconds: int) -> Column:

@@ -26,11 +26,11 @@ def upsert(archive: VersionedTable, topic_views: DataFrame) -> None:
     """Let the latest message of each view id replace all stored rows with that id, or be added.
 
     Only days that lose or gain a row are rewritten. Stored rows are joined to distinct ids alone,
-    so no join multiplies rows and Spark is free to split the rows of a very common id.
+    and no grouping follows those joins, so Spark is free to split the rows of a very common id.
     """
     stored = archive.read()
     latest = staged(latest_versions(topic_views))
-    replaced = staged(stored.select("view_id", "start_date").join(latest, "view_id", "left_semi").distinct())
+    replaced = staged(stored.select("view_id", "start_date").join(latest, "view_id", "left_semi"))
     updated_ids = replaced.select("view_id", F.lit("updated").alias("merge_action")).distinct()
     incoming = _archive_rows(latest.join(updated_ids, "view_id", "left").fillna("inserted", "merge_action"))
 

@@ -1,19 +1,19 @@
 """Building, reading and correcting the stored minute report."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import minute_key_date
+from viewtally.functions.times import HOUR_KEY_LENGTH, minute_key_date
 from viewtally.operators.campaign_edits import apply_edits
 from viewtally.operators.maintenance import add_reports
-from viewtally.operators.records import accepted, rejected
-from viewtally.operators.report import minute_report, with_partition_columns
-from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, STORED_REPORT_SCHEMA, VIEW_FIELDS
+from viewtally.operators.records import SIX_FIELD_RULES, Rules, classify, quarantine_columns
+from viewtally.operators.report import minute_report, report_of_totals, with_partition_columns
+from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, STORED_REPORT_SCHEMA
 from viewtally.sources.campaign_csv import read_campaign_csv
 from viewtally.sources.versioned import Change, VersionedTable
-from viewtally.workspace import checkpointed
+from viewtally.workspace import checkpointed, staged
 
 
 class CompactionError(RuntimeError):
@@ -21,7 +21,7 @@ class CompactionError(RuntimeError):
 
 
 def report_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A report with one folder per network and minute."""
+    """A report with one folder per network and minute, or per network and hour."""
     return VersionedTable(spark, path, REPORT_PARTITIONS)
 
 
@@ -31,66 +31,82 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.schema(STORED_REPORT_SCHEMA).parquet(path)
 
 
-def store(report: DataFrame, path: str) -> VersionedTable:
+def store(report: DataFrame, path: str, hourly_folders: bool = False) -> VersionedTable:
     """Write report rows, replacing whatever report was there."""
     table = report_table(report.sparkSession, path)
-    table.replace(with_partition_columns(report))
+    table.replace(with_partition_columns(report, hourly_folders))
     return table
 
 
 def rebuild(
-    messages: DataFrame, campaign_csv: str, output: str, required: Collection[str] = VIEW_FIELDS
+    messages: DataFrame, campaign_csv: str, output: str, rules: Rules = SIX_FIELD_RULES, hourly_folders: bool = False
 ) -> tuple[VersionedTable, VersionedTable]:
     """Replace the ``report`` and the ``quarantine`` under ``output`` with those of a batch of messages.
 
-    Records are judged as in the stream, but no view is late and no minute is held back.
+    Records are judged as in the stream, but no view is late and no minute is held back. They are
+    read once, so both outputs cover the same messages even while the topic grows.
     """
     spark = messages.sparkSession
     campaigns = read_campaign_csv(spark, campaign_csv)
+    # The report counts ids without looking at them, so a flag can stand in for each.
+    has_id = F.when(F.col("view_id").isNotNull(), True).alias("view_id")
+    view = F.when(F.col("reason").isNull(), F.struct(has_id, "start_timestamp", "end_timestamp", "campaign_id"))
+    reject = F.when(F.col("reason").isNotNull(), F.struct(*quarantine_columns(messages)))
+    judged = staged(classify(messages, rules).select(view.alias("view"), reject.alias("reject")))
+
     quarantine = VersionedTable(spark, f"{output}/quarantine")
-    quarantine.replace(rejected(messages, required))
-    return store(minute_report(accepted(messages, required), campaigns), f"{output}/report"), quarantine
+    quarantine.replace(judged.where(F.col("reject").isNotNull()).select("reject.*"))
+    return store(minute_report(judged.select("view.*"), campaigns), f"{output}/report", hourly_folders), quarantine
 
 
 def look_up(spark: SparkSession, path: str, network_id: int | None, from_minute: str, until_minute: str) -> DataFrame:
-    """One network's rows from one minute key up to, not including, another. No other folder is read."""
+    """One network's rows from one minute key up to, not including, another. No other folder is read.
+
+    A folder's name is compared with as much of ``from_minute`` as it has itself, since it may be an hour.
+    """
     table, network = report_table(spark, path), None if network_id is None else str(network_id)
     if table.exists():
-        return table.read({key for key in table.partitions() if key[0] == network and from_minute <= key[1] < until_minute})
-    network_part, minute_part = map(F.col, REPORT_PARTITIONS)
-    in_range = (minute_part >= from_minute) & (minute_part < until_minute)
-    return read_report(spark, path).where(network_part.eqNullSafe(network_id) & in_range)
+        of_network = (partition for partition in table.partitions() if partition[0] == network)
+        found = table.read({(network, key) for _, key in of_network if from_minute[: len(key)] <= key < until_minute})
+    else:
+        network_part, key = map(F.col, REPORT_PARTITIONS)
+        in_range = (F.left(F.lit(from_minute), F.length(key)) <= key) & (key < until_minute)
+        found = read_report(spark, path).where(network_part.eqNullSafe(network_id) & in_range)
+    return found.where((F.col("minute_timestamp") >= from_minute) & (F.col("minute_timestamp") < until_minute))
 
 
-def merge_late_views(report: VersionedTable, late_views: DataFrame, campaigns: DataFrame, change: Change) -> None:
-    """Add late views to the stored rows, counting them also in ``late_count``; ``change`` makes that happen once.
+def merge_late_views(report: VersionedTable, late_totals: DataFrame, campaigns: DataFrame, change: Change) -> None:
+    """Add the ``window_totals`` of late views to the stored rows, counting them also in ``late_count``.
 
-    Only the folders of the late views' minutes are read and rewritten.
+    Only the folders of their minutes are read and rewritten, and only once for each ``change``.
     """
-    if report.has_applied(change):
-        return
-    late = minute_report(late_views, campaigns).withColumn("late_count", F.col("total_count"))
-    add_to_report(report, with_partition_columns(late), change, ["late_count"])
+    late = report_of_totals(late_totals, campaigns).withColumn("late_count", F.col("total_count"))
+    add_to_report(report, with_partition_columns(late, _has_hourly_folders(report)), change, ["late_count"])
 
 
 def add_to_report(report: VersionedTable, addition: DataFrame, change: Change, counters: Sequence[str]) -> None:
-    """Upsert report rows: counts and ``counters`` are added up, and means are weighted by their counts."""
+    """Upsert report rows, unless ``change`` was applied before.
+
+    Counts and ``counters`` are added up, and means are weighted by their counts.
+    """
+    if report.has_applied(change):
+        return
     addition = checkpointed(addition)
     touched = report.partitions_of(addition)
     merged = add_reports(report.read(touched), addition, counters) if report.exists() else addition
     report.replace_partitions(touched, merged, change)
 
 
-def restate(report: VersionedTable, views: DataFrame, campaigns: DataFrame, edits: DataFrame) -> None:
+def restate(report: VersionedTable, totals: DataFrame, campaigns: DataFrame, edits: DataFrame) -> None:
     """Make the stored report what it would be under the edited list.
 
-    Only the folders that hold or gain rows of an edited campaign are replaced. The views are needed
-    because a campaign that the edits add has no stored rows to move.
+    Only the folders that hold or gain rows of an edited campaign are replaced. The views'
+    ``window_totals`` are needed because a campaign that the edits add has no stored rows to move.
     """
     edited = edits.select("campaign_id")
     new_listings = apply_edits(campaigns, edits).where(F.col("update_id").isNotNull())
+    fresh = checkpointed(with_partition_columns(report_of_totals(totals, new_listings), _has_hourly_folders(report)))
     stored = report.read()
-    fresh = checkpointed(with_partition_columns(minute_report(views, new_listings)))
     stale = stored.join(edited, "campaign_id", "left_semi")
     touched = report.partitions_of(stale.unionByName(fresh, allowMissingColumns=True))
     unchanged = report.read(touched).join(edited, "campaign_id", "left_anti")
@@ -114,6 +130,10 @@ def compact(report: DataFrame, path: str) -> VersionedTable:
     return compacted
 
 
+def _has_hourly_folders(report: VersionedTable) -> bool:
+    return any(len(key) == HOUR_KEY_LENGTH for _, key in report.partitions())
+
+
 def _fingerprint(report: DataFrame) -> Row:
     return report.agg(
         F.count("*").alias("rows"),

@@ -13,7 +13,7 @@ from viewtally.functions.times import (
     has_plausible_duration,
     utc_hour_of_day,
 )
-from viewtally.workspace import checkpointed
+from viewtally.workspace import checkpointed, staged
 
 # An effect is shrunk towards zero as if this many views without it had been seen as well.
 PRIOR_VIEWS = {"campaign_id": 6.0, "hour": 30.0, "banner_id": 8.0}
@@ -76,7 +76,7 @@ def fit(training_views: DataFrame, sweeps: int = 1) -> DurationModel | None:
     for key, prior_views in [*PRIOR_VIEWS.items()] * sweeps:
         joined, explained = _with_effects(cells, {other: effects[other] for other in effects if other != key})
         effect = F.sum(views * (target - explained)) / (F.sum(views) + prior_views)
-        effects[key] = checkpointed(joined.groupBy(key).agg(effect.alias(f"{key}_effect")))
+        effects[key] = staged(joined.groupBy(key).agg(effect.alias(f"{key}_effect")))
     return DurationModel(intercept, daily_change, mean_day, effects)
 
 

@@ -9,6 +9,9 @@ from viewtally.functions.times import HOUR, instant, period_number
 
 WEEK = 7 * 24
 
+# After this many half-lives a week weighs less than 1% of the latest one.
+_HALF_LIVES_REMEMBERED = 7
+
 
 def forecast_week(views: DataFrame, week_start: str | datetime, half_life_weeks: float = 4.0) -> DataFrame:
     """168 hourly forecasts for each network seen before ``week_start``, beside the true and last week's counts.
@@ -19,7 +22,8 @@ def forecast_week(views: DataFrame, week_start: str | datetime, half_life_weeks:
     on only fill ``actual_count``.
     """
     origin = period_number(instant(week_start), HOUR)
-    series = _hourly_series(views, origin).withColumn(
+    history_hours = max(round(_HALF_LIVES_REMEMBERED * half_life_weeks), 2) * WEEK
+    series = _hourly_series(views, origin, history_hours).withColumn(
         "week_before", F.lag("count", WEEK, 0).over(Window.partitionBy("network_id").orderBy("hour"))
     )
     # Every hour appears twice: for the real forecast, and for a rehearsal that begins a week earlier.
@@ -50,8 +54,11 @@ def forecast_week(views: DataFrame, week_start: str | datetime, half_life_weeks:
     )
 
 
-def _hourly_series(views: DataFrame, origin: Column) -> DataFrame:
-    """Each network's ``count`` for every ``hour`` from its first view to the week's end; hour 0 begins the week."""
+def _hourly_series(views: DataFrame, origin: Column, history_hours: int) -> DataFrame:
+    """Each network's ``count`` for every ``hour`` from its first view to the week's end; hour 0 begins the week.
+
+    The series reaches back ``history_hours`` at most, or one view from a reset clock would add decades of zeros.
+    """
     in_order = Window.partitionBy("network_id").orderBy("seen_hour")
     return (
         views.where(F.col("start_timestamp").isNotNull() & F.col("network_id").isNotNull())
@@ -59,8 +66,8 @@ def _hourly_series(views: DataFrame, origin: Column) -> DataFrame:
         .count()
         .where(F.col("seen_hour") < WEEK)
         .withColumns({"first": F.min("seen_hour").over(in_order), "next": F.lead("seen_hour", 1, WEEK).over(in_order)})
-        .where(F.col("first") < 0)
-        .withColumn("hour", F.explode(F.sequence("seen_hour", F.col("next") - 1)))
+        .where((F.col("first") < 0) & (F.col("next") > -history_hours))
+        .withColumn("hour", F.explode(F.sequence(F.greatest("seen_hour", F.lit(-history_hours)), F.col("next") - 1)))
         .select("network_id", "hour", F.when(F.col("hour") == F.col("seen_hour"), F.col("count")).otherwise(0))
         .toDF("network_id", "hour", "count")
     )
@@ -81,8 +88,9 @@ def _with_smooth_forecast(trials: DataFrame, half_life_weeks: float) -> DataFram
 
     level = F.zeroifnull(F.avg(F.when(ahead >= -WEEK, clipped)).over(Window.partitionBy(*trial)))
     last_week_at_this_hour = F.percentile(F.when(ahead >= -WEEK, known), 0.5)
+    calendar = {"hour_of_day": F.pmod(ahead, F.lit(24)), "weekday": F.floor(F.pmod(ahead, F.lit(WEEK)) / 24)}
     return (
-        trials.withColumns({"hour_of_day": F.pmod(ahead, F.lit(24)), "weekday": F.floor(F.pmod(ahead, F.lit(WEEK)) / 24)})
+        trials.withColumns(calendar)
         .withColumn("typical", last_week_at_this_hour.over(Window.partitionBy(*trial, "hour_of_day")))
         .withColumn("clipped", F.when(ahead < 0, F.least(known, 1.5 * typical + 3 * F.sqrt(typical + 1))))
         .withColumn("smooth", level * factor("hour_of_day") * factor("weekday"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import HOUR, MINUTE, duration, period_number
-from viewtally.workspace import checkpointed
+from viewtally.workspace import checkpointed, staged
 
 SLOT_SECONDS = 10 * MINUTE
 # Durations are banded by powers of two: up to 0, 1, 2-3, 4-7, ..., and 1024 seconds or more.
@@ -32,7 +32,7 @@ class RobotModel:
     suspect_slots: DataFrame
 
     def score(self, views: DataFrame) -> DataFrame:
-        """Add ``robot_probability`` and ``is_robot`` to views of the fitted period; without evidence, they are people."""
+        """Add ``robot_probability`` and ``is_robot`` to views of the fitted period; the default is a person."""
         posterior = _robot_posterior(_band(), self.robot_durations, self.human_durations)
         return (
             views.withColumn("slot", period_number("start_timestamp", SLOT_SECONDS))
@@ -43,16 +43,16 @@ class RobotModel:
 
 
 def fit(views: DataFrame, surge_factor: float = 3.0, min_excess: int = 4, iterations: int = 5) -> RobotModel:
-    """Learn from slots with over ``surge_factor`` times the expected views, plus ``min_excess`` and chance variation."""
+    """Learn from slots with over ``surge_factor`` times the views that chance explains, plus ``min_excess``."""
     slots = checkpointed(_slots(views, surge_factor, min_excess))
     humans = _normalised(_band_totals(slots.where(~F.col("is_suspect")), F.col("views")) + 1)
-    suspects = slots.where("is_suspect").withColumn("robot_share", F.col("excess_share"))
+    suspects = checkpointed(slots.where("is_suspect").withColumn("robot_share", F.col("excess_share")))
     # The first guess at the robots is whatever the suspect slots have more of than people do.
     robots = _normalised(np.maximum(_normalised(_band_totals(suspects, F.col("views"))) - humans, 0))
     for _ in range(iterations):
-        suspects = checkpointed(suspects.withColumn("robot_share", _updated_share(robots, humans)))
+        suspects = suspects.withColumn("robot_share", _updated_share(robots, humans))
         robots = _normalised(_band_totals(suspects, F.col("views") * _robot_posterior(F.col("band"), robots, humans)))
-    return RobotModel(robots.tolist(), humans.tolist(), suspects.select(*_SLOT, "robot_share"))
+    return RobotModel(robots.tolist(), humans.tolist(), staged(suspects.select(*_SLOT, "robot_share")))
 
 
 def _slots(views: DataFrame, surge_factor: float, min_excess: int) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Checks of archived views and of the campaign list for what would distort the report."""
+"""Checks of archived views and of the campaign list for what would distort the report, and of the report itself."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import MAX_DURATION, duration, has_plausible_duration
-from viewtally.schemas import VIEW_FIELDS
+from viewtally.schemas import REPORT_COLUMNS, REPORT_KEY, VIEW_FIELDS
 
 
 def network_mismatches(views: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -82,3 +82,29 @@ def list_against_traffic(campaigns: DataFrame, views: DataFrame) -> DataFrame:
         .fillna(0, "view_count")
         .withColumn("surplus_count", F.col("view_count") * (F.col("list_rows") - 1))
     )
+
+
+def report_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The report rows that differ from a fresh computation, with both sides' figures.
+
+    A row that one side lacks has a count of 0 and no mean there.
+    """
+
+    def figures(report: DataFrame, side: str) -> DataFrame:
+        names = {"total_count": f"{side}_count", "avg_duration": f"{side}_avg_duration"}
+        return report.select(*REPORT_COLUMNS).withColumnsRenamed(names)
+
+    # Grouping, unlike an equi-join, pairs the rows of a null network too.
+    return (
+        figures(stored, "stored")
+        .unionByName(figures(recomputed, "true"), allowMissingColumns=True)
+        .groupBy(*REPORT_KEY)
+        .agg(
+            *[F.zeroifnull(F.sum(name)).alias(name) for name in ("stored_count", "true_count")],
+            *[F.max(name).alias(name) for name in ("stored_avg_duration", "true_avg_duration")],
+        )
+        .where(
+            (F.col("stored_count") != F.col("true_count"))
+            | ~F.col("stored_avg_duration").eqNullSafe(F.col("true_avg_duration"))
+        )
+    )

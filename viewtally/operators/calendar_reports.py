@@ -115,8 +115,9 @@ def hour_of_week_grid(views: DataFrame, campaigns: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("hour_of_day", "week"))).alias("week_at_hour"))
     )
     grid = networks.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    counts = F.try_element_at("week_at_hour", "hour_of_day")
-    return grid.select("network_id", "hour_of_day", *[F.zeroifnull(counts[day]).alias(f"{day}_count") for day in WEEKDAYS])
+    at_hour = F.try_element_at("week_at_hour", "hour_of_day")
+    counts = [F.zeroifnull(at_hour[day]).alias(f"{day}_count") for day in WEEKDAYS]
+    return grid.select("network_id", "hour_of_day", *counts)
 
 
 def spikes(views: DataFrame, min_views: int = 5, factor: int = 3, baseline_days: int = 7) -> DataFrame:
@@ -153,10 +154,58 @@ def spikes(views: DataFrame, min_views: int = 5, factor: int = 3, baseline_days:
     )
 
 
+def dropouts(views: DataFrame, min_baseline: int = 3, factor: int = 5, baseline_days: int = 7) -> DataFrame:
+    """Hours in which a claimed network falls below one in ``factor`` of its mean at that hour on the days before.
+
+    An hour without any view has no row to start from, so each hour's count is handed on to the
+    same hour of the following days. Hours after the last view of any network are not judged.
+    """
+    days_later, count, earlier = F.col("days_later"), F.col("view_count"), F.col("earlier_count")
+    hours = checkpointed(
+        views.where(F.col("start_timestamp").isNotNull() & F.col("network_id").isNotNull())
+        .groupBy("network_id", period_number("start_timestamp", HOUR).alias("hour"))
+        .count()
+    )
+    return (
+        hours.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+        .groupBy("network_id", (F.col("hour") + 24 * days_later).alias("judged_hour"))
+        .agg(
+            F.sum(F.when(days_later == 0, F.col("count")).otherwise(0)).alias("view_count"),
+            F.sum(F.when(days_later > 0, F.col("count"))).alias("earlier_count"),
+        )
+        .where((earlier >= min_baseline * baseline_days) & (count * factor * baseline_days < earlier))
+        .where(F.col("judged_hour") <= hours.agg(F.max("hour")).scalar())
+        .select(
+            "network_id",
+            F.timestamp_seconds(F.col("judged_hour") * HOUR).alias("hour_start"),
+            count,
+            (earlier / baseline_days).alias("baseline"),
+        )
+    )
+
+
+def daily_human_traffic(scored_views: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per day, network and campaign: views by people and by robots (``is_robot``), and the people's mean duration."""
+    totals = _campaign_totals(scored_views, utc_date("start_timestamp").alias("view_date"), F.col("is_robot"))
+
+    def of_people(name: str) -> Column:
+        return F.sum(F.when(~F.col("is_robot"), F.col(name)).otherwise(0))
+
+    return (
+        credit_networks(totals, campaigns)
+        .groupBy("view_date", "network_id", "campaign_id")
+        .agg(
+            of_people("view_count").alias("human_count"),
+            (F.sum("view_count") - of_people("view_count")).alias("robot_count"),
+            F.try_divide(of_people("total_duration"), of_people("timed_count")).alias("avg_duration"),
+        )
+    )
+
+
 def _campaign_days(views: DataFrame) -> DataFrame:
     days = _campaign_totals(views, utc_date("start_timestamp").alias("view_date"))
     return days.where(F.col("campaign_id").isNotNull())
 
 
-def _campaign_totals(views: DataFrame, *period: Column) -> DataFrame:
-    return views.where(F.col("start_timestamp").isNotNull()).groupBy("campaign_id", *period).agg(*view_totals())
+def _campaign_totals(views: DataFrame, *keys: Column) -> DataFrame:
+    return views.where(F.col("start_timestamp").isNotNull()).groupBy("campaign_id", *keys).agg(*view_totals())

@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The roots themselves have no row.
     """
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
-    links = checkpointed(ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low").distinct())
+    downward = ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+    links = checkpointed(downward.distinct())
     while not _are_stars(links):
         links = checkpointed(_small_star(_large_star(links)))
     return links.toDF("node", "root")

@@ -83,10 +83,11 @@ def close_latency(views: DataFrame, lateness_seconds: int = LATENESS_SECONDS) ->
         .agg(F.min("arrival").alias("arrival"))
     )
     # The earliest arrival over all later minutes is an earlier maximum with both signs turned.
-    closings = with_earlier_max(timeline, "turned", -F.col("minute"), -F.col("arrival"), _MINUTES_PER_DAY)
+    turned = with_earlier_max(timeline, "turned", -F.col("minute"), -F.col("arrival"), _MINUTES_PER_DAY)
+    closings = staged(turned.select("minute", (-F.col("turned")).alias("closing")))
     closed_at, minute_start = F.timestamp_micros("closing"), F.col("minute") * MINUTE
     return (
-        arrivals.join(closings.select("minute", (-F.col("turned")).alias("closing")), "minute")
+        arrivals.join(closings, "minute")
         .groupBy("minute", "closing")
         .agg(
             F.count("*").alias("view_count"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.operators.records import classify
+from viewtally.operators.records import ANY_OBJECT, classify
 from viewtally.operators.report import combined_avg_duration
 from viewtally.schemas import INTEGER_FIELDS, REPORT_KEY, VIEW_FIELDS, VIEW_SCHEMA
 
@@ -44,7 +44,7 @@ def repair_rejects(rejects: DataFrame, campaigns: DataFrame) -> DataFrame:
         .where(F.col("sole_network_id") == F.col("highest"))
     )
     return (
-        classify(rejects.select(*POSITION, "value"), required=())
+        classify(rejects.select(*POSITION, "value"), ANY_OBJECT)
         .withColumns(
             {
                 "ids_unquoted": F.coalesce(*unquoted.values()).isNotNull(),

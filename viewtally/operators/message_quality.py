@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.times import MINUTE, period_start
 from viewtally.operators.campaigns import list_rows
-from viewtally.operators.records import STRICT_JSON, classify, fault_class
+from viewtally.operators.records import ANY_OBJECT, classify, fault_class
 from viewtally.schemas import FAULT_CLASSES, INTEGER_FIELDS, VIEW_FIELDS
 
+# Spark's names for the types of JSON values. All its other names stand for numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+
 
 def accounting(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per arrival minute, how many messages were rejected and why, found no campaign, or were reported."""
@@ -34,12 +37,28 @@ def accounting(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def reject_summary(rejects: DataFrame) -> DataFrame:
+    """Per reason in a quarantine: how many rejects, when and from how many topic partitions, and the first one."""
+    first = F.min(F.struct("msg_timestamp", "msg_partition", "msg_offset"))
+    per_partition = rejects.groupBy("reason", "msg_partition").agg(
+        F.count("*").alias("rejects"), first.alias("first"), F.max("msg_timestamp").alias("last_seen")
+    )
+    return per_partition.groupBy("reason").agg(
+        F.sum("rejects").alias("reject_count"),
+        F.count("*").alias("partition_count"),
+        F.min("first")["msg_timestamp"].alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min("first")["msg_partition"].alias("example_partition"),
+        F.min("first")["msg_offset"].alias("example_offset"),
+    )
+
+
 def field_faults(messages: DataFrame) -> DataFrame:
     """One row per field of the record: in how many JSON objects it is absent, null, unreadable or sound."""
     # Only the list of names tells an absent field from a null one, and only incomplete records need it.
     is_incomplete = F.greatest(*[F.col(name).isNull() for name in VIEW_FIELDS])
     names = F.when(is_incomplete, F.json_object_keys(F.col("value").cast("string")))
-    objects = _objects(messages).withColumn("names", names)
+    objects = classify(messages, ANY_OBJECT).where(F.col("shape") == "object").withColumn("names", names)
     verdicts = objects.groupBy(*[_verdict(name).alias(name) for name in VIEW_FIELDS]).count()
 
     def tally(name: str) -> Column:
@@ -53,18 +72,16 @@ def field_faults(messages: DataFrame) -> DataFrame:
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Every top-level name and JSON type that senders use, with how often and since when."""
-    members = F.from_json(F.col("value").cast("string"), "map<string, variant>", STRICT_JSON)
-    json_type = (
-        F.when(F.col("variant_type").isin("object", "array", "string", "boolean"), F.col("variant_type"))
-        .when(F.col("variant_type").isNull() | (F.col("variant_type") == "void"), "null")
-        .otherwise("number")
-    )
+    """Every top-level name and JSON type that senders use, with how often and since when.
+
+    An object that gives a name twice has no one type for it, and is left out like broken JSON.
+    """
+    members = F.try_parse_json(F.col("value").cast("string")).try_cast("map<string, variant>")
+    variant_type = F.substring_index(F.coalesce(F.schema_of_variant("member"), F.lit("VOID")), "<", 1)
+    json_types = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
     return (
-        _objects(messages)
-        .select("msg_timestamp", F.explode(members).alias("field_name", "member"))
-        .withColumn("variant_type", F.lower(F.substring_index(F.schema_of_variant("member"), "<", 1)))
-        .groupBy("field_name", json_type.alias("json_type"))
+        messages.select("msg_timestamp", F.explode(members).alias("field_name", "member"))
+        .groupBy("field_name", F.coalesce(json_types[variant_type], F.lit("number")).alias("json_type"))
         .agg(
             F.col("field_name").isin(*VIEW_FIELDS).alias("in_schema"),
             F.count("*").alias("message_count"),
@@ -74,10 +91,6 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
-def _objects(messages: DataFrame) -> DataFrame:
-    return classify(messages, required=()).where(F.col("shape") == "object")
-
-
 def _verdict(name: str) -> Column:
     has_value = F.col("parsed_value")[name].isNotNull() | F.col("field_text")[name].isNotNull()
     return (

@@ -3,64 +3,109 @@
 The input is any DataFrame, batch or streaming, with the JSON payload in a text or binary column
 ``value``. Its other columns, such as a topic position or a file name, are passed through.
 No payload raises an error.
+
+The larger expressions are cached, because building them from Python takes longer than a small batch runs.
 """
 
 import operator
 from collections.abc import Collection
-from functools import reduce
+from dataclasses import dataclass
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from viewtally.functions.times import duration, read_time, time_text
+from viewtally.functions.times import duration, read_time, seconds_between, time_text
 from viewtally.schemas import FIVE_FIELDS, INTEGER_FIELDS, TIME_FIELDS, VIEW_FIELDS, VIEW_SCHEMA
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
+_ALL_TEXT = tuple(StructField(name, StringType()) for name in VIEW_FIELDS)
 # Times are read as text first, since the JSON reader would take a bare number or a date for one.
-_AS_SENT = [StructField(field.name, StringType()) if field.name in TIME_FIELDS else field for field in VIEW_SCHEMA]
-_ALL_TEXT = [StructField(name, StringType()) for name in VIEW_FIELDS]
+_AS_SENT = tuple(text if text.name in TIME_FIELDS else VIEW_SCHEMA[text.name] for text in _ALL_TEXT)
 _SENT_COLUMN = {name: f"{name}_text" if name in TIME_FIELDS else name for name in VIEW_FIELDS}
+
 _UNREAD = "unread_text"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNREAD}
 
 
-def accepted(records: DataFrame, required: Collection[str] = VIEW_FIELDS) -> DataFrame:
-    """The valid records as typed views, with ``view_duration`` in seconds.
+@dataclass(frozen=True)
+class Rules:
+    """What a JSON object must satisfy to be a valid view.
 
-    A record is valid if it is a JSON object whose ``required`` fields are present, of their
-    declared type and, for times, readable.
+    Attributes:
+        required: the fields that must be present, of their declared type and, for times, readable.
+        reject_reversed: refuse a view of negative duration, as ``reversed_times``.
+        max_clock_lead: refuse a view that starts more than this many seconds after its arrival in
+            ``msg_timestamp``, as ``future_start``. Otherwise a single sender with a fast clock
+            closes minutes early for all the others.
     """
-    valid = _decode(records).where(_is_valid(required))
-    return valid.select(*_passed_through(records), *VIEW_FIELDS, duration().cast("double").alias("view_duration"))
 
+    required: tuple[str, ...] = VIEW_FIELDS
+    reject_reversed: bool = False
+    max_clock_lead: int | None = None
 
-def rejected(records: DataFrame, required: Collection[str] = VIEW_FIELDS) -> DataFrame:
-    """Exactly the records that ``accepted`` leaves out, as the quarantine stores them.
+    def __post_init__(self):
+        if unknown := set(self.required) - set(VIEW_FIELDS):
+            raise ValueError(f"Not fields of a view: {sorted(unknown)}")
 
-    ``value`` becomes text, with U+FFFD for bytes that are not UTF-8. ``parsed_value`` and
-    ``reason`` are as in ``classify``.
-    """
-    invalid = _explain(_decode(records).where(~_is_valid(required)), records.columns, required)
-    text = F.make_valid_utf8(F.col("value").cast("string")).alias("value")
-    return invalid.select(*_passed_through(records), text, "parsed_value", "reason")
+    def required_among(self, names: Collection[str]) -> list[str]:
+        """Those of ``names`` that are required, in the order in which faults are reported."""
+        return [name for name in VIEW_FIELDS if name in names and name in self.required]
+
+    def implausible(self) -> dict[str, Column]:
+        """The optional faults that are switched on, as conditions on a typed view."""
+        faults = {}
+        if self.reject_reversed:
+            faults["reversed_times"] = duration() < 0
+        if self.max_clock_lead is not None:
+            faults["future_start"] = seconds_between("msg_timestamp", "start_timestamp") > self.max_clock_lead
+        return faults
+
+
+SIX_FIELD_RULES = Rules()
+FIVE_FIELD_RULES = Rules(required=FIVE_FIELDS)
+ANY_OBJECT = Rules(required=())
+
+
+def accepted(records: DataFrame, rules: Rules = SIX_FIELD_RULES) -> DataFrame:
+    """The valid records as typed views, with ``view_duration`` in seconds."""
+    valid = _decode(records).where(_is_valid(rules))
+    return valid.select(*_passed_through(records), *VIEW_FIELDS, duration().cast("double").alias("view_duration"))
+
+
+def rejected(records: DataFrame, rules: Rules = SIX_FIELD_RULES) -> DataFrame:
+    """Exactly the records that ``accepted`` leaves out, in the columns of ``quarantine_columns``."""
+    invalid = _explain(_decode(records).where(~_is_valid(rules)), records.columns, rules)
+    return invalid.select(*quarantine_columns(records))
 
 
-def classify(records: DataFrame, required: Collection[str] = VIEW_FIELDS) -> DataFrame:
+def classify(records: DataFrame, rules: Rules = SIX_FIELD_RULES) -> DataFrame:
     """Every record with what it holds and what, if anything, is wrong with it:
 
     * ``shape``: ``empty``, ``malformed`` or ``object``.
     * ``parsed_value``: the six fields as sent, times still text; null where missing or mistyped.
     * ``field_text``: the six fields as plain text, only for a record with a mistyped field.
     * the six fields themselves, typed, with null for an unreadable time.
-    * ``reason``: the first fault among the ``required`` fields, or null for a valid record.
+    * ``reason``: the first fault under ``rules``, or null for a valid record.
     """
-    return _explain(_decode(records), records.columns, required)
+    return _explain(_decode(records), records.columns, rules)
+
+
+def quarantine_columns(records: DataFrame) -> list[Column | str]:
+    """What the quarantine keeps of a classified record. ``value`` becomes text, with U+FFFD for bad bytes."""
+    text = F.make_valid_utf8(F.col("value").cast("string")).alias("value")
+    return [*_passed_through(records), text, "parsed_value", "reason"]
 
 
 def decode_typed(records: DataFrame) -> DataFrame:
     """Every record in the types of ``VIEW_SCHEMA``, without validation; what can't be read is null."""
-    return classify(records, required=()).select(*_passed_through(records), *VIEW_FIELDS)
+    return classify(records, ANY_OBJECT).select(*_passed_through(records), *VIEW_FIELDS)
+
+
+def with_view_id(records: DataFrame) -> DataFrame:
+    """Add the ``view_id`` of each record that is a JSON object, which is cheaper than decoding all of it."""
+    parsed = records.select("*", _fields_of(_parse(_ALL_TEXT[:1])))
+    return parsed.select(*records.columns, F.when(F.col(_UNREAD).isNull(), F.col("view_id")).alias("view_id"))
 
 
 def encode(views: DataFrame, fields: Collection[str] = FIVE_FIELDS) -> DataFrame:
@@ -78,9 +123,17 @@ def fault_class() -> Column:
 
 
 def _decode(records: DataFrame) -> DataFrame:
-    times = F.struct(*[read_time(F.col(_SENT_COLUMN[name])).alias(name) for name in TIME_FIELDS])
     sent = records.select("*", _fields_of(_parse(_AS_SENT)).alias(*_SENT_COLUMN.values(), _UNREAD))
-    return sent.select("*", _fields_of(times))
+    return sent.select("*", _fields_of(_times()))
+
+
+def _explain(decoded: DataFrame, kept: list[str], rules: Rules) -> DataFrame:
+    shaped = decoded.withColumn("field_text", _second_look()).withColumn("shape", _shape())
+    return shaped.select(*kept, "shape", *_decoded_fields(), _first_fault(rules).alias("reason"))
+
+
+def _passed_through(records: DataFrame) -> list[str]:
+    return [name for name in records.columns if name != "value"]
 
 
 def _fields_of(struct: Column) -> Column:
@@ -91,11 +144,15 @@ def _fields_of(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def _is_valid(required: Collection[str]) -> Column:
-    well_formed = F.col(_UNREAD).isNull()
-    if any(name not in required for name in INTEGER_FIELDS):
-        well_formed = _second_look()[_UNREAD].isNull()
-    return reduce(operator.and_, [F.col(name).isNotNull() for name in _in_field_order(required)], well_formed)
+@cache
+def _parse(fields: tuple[StructField, ...]) -> Column:
+    schema = StructType([*fields, StructField(_UNREAD, StringType())])
+    return F.from_json(F.col("value").cast("string"), schema, _STRICT_JSON)
+
+
+@cache
+def _times() -> Column:
+    return F.struct(*[read_time(F.col(_SENT_COLUMN[name])).alias(name) for name in TIME_FIELDS])
 
 
 def _second_look() -> Column:
@@ -106,51 +163,50 @@ def _second_look() -> Column:
     return F.when(F.col(_UNREAD).isNotNull(), _parse(_ALL_TEXT))
 
 
-def _explain(decoded: DataFrame, kept: list[str], required: Collection[str]) -> DataFrame:
-    text, shape = F.col("field_text"), F.col("shape")
-    is_malformed = text[_UNREAD].isNotNull()
-    has_content = F.col("value").cast("string").rlike(r"[^ \t\r\n]")
-    is_object = F.col("view_id").isNotNull() | has_content
-
-    def unless_malformed(column: str) -> Column:
-        return F.when(~is_malformed, F.col(column))
-
-    shaped = decoded.withColumn("field_text", _second_look()).withColumn(
-        "shape", F.when(is_malformed, "malformed").when(is_object, "object").otherwise("empty")
-    )
-    return shaped.select(
-        *kept,
-        shape,
-        F.struct(*[unless_malformed(_SENT_COLUMN[name]).alias(name) for name in VIEW_FIELDS]).alias("parsed_value"),
-        text.dropFields(_UNREAD).alias("field_text"),
-        *[unless_malformed(name).alias(name) for name in VIEW_FIELDS],
-        _first_fault(shape, text, _in_field_order(required)).alias("reason"),
-    )
+def _has_content() -> Column:
+    return F.col("view_id").isNotNull() | F.coalesce(F.col("value").cast("string"), F.lit("")).rlike(r"[^ \t\r\n]")
 
 
-def _first_fault(shape: Column, text: Column, required: list[str]) -> Column:
-    reason = F.when(shape != "object", shape)
-    for name in required:
-        reason = reason.when(F.col(_SENT_COLUMN[name]).isNull() & text[name].isNull(), f"missing:{name}")
-    for name in required:
-        if name in INTEGER_FIELDS:
-            reason = reason.when(F.col(name).isNull(), f"wrong_type:{name}")
-    for name in required:
-        if name in TIME_FIELDS:
-            reason = reason.when(F.col(name).isNull(), "bad_timestamp")
-    return reason
+@cache
+def _shape() -> Column:
+    is_malformed = F.col("field_text")[_UNREAD].isNotNull()
+    return F.when(is_malformed, "malformed").when(_has_content(), "object").otherwise("empty")
 
 
-def _parse(fields: list[StructField]) -> Column:
-    schema = StructType([*fields, StructField(_UNREAD, StringType())])
-    return F.from_json(F.col("value").cast("string"), schema, {**STRICT_JSON, "columnNameOfCorruptRecord": _UNREAD})
+@cache
+def _decoded_fields() -> tuple[Column, ...]:
+    """The JSON reader hands out the fields that it got through before an error; those are hidden."""
+    is_well_formed = F.col("field_text")[_UNREAD].isNull()
+    as_sent = [F.when(is_well_formed, F.col(_SENT_COLUMN[name])).alias(name) for name in VIEW_FIELDS]
+    return (
+        F.struct(*as_sent).alias("parsed_value"),
+        F.col("field_text").dropFields(_UNREAD).alias("field_text"),
+        *[F.when(is_well_formed, F.col(name)).alias(name) for name in VIEW_FIELDS],
+    )
 
 
-def _in_field_order(names: Collection[str]) -> list[str]:
-    if unknown := set(names) - set(VIEW_FIELDS):
-        raise ValueError(f"Not fields of a view: {sorted(unknown)}")
-    return [name for name in VIEW_FIELDS if name in names]
+@cache
+def _is_valid(rules: Rules) -> Column:
+    """Whether ``_first_fault`` would be null, decided without a second look where that is possible."""
+    if len(rules.required_among(INTEGER_FIELDS)) == len(INTEGER_FIELDS):
+        well_formed = F.col(_UNREAD).isNull()
+    else:
+        well_formed = _second_look()[_UNREAD].isNull()
+    present = [F.col(name).isNotNull() for name in rules.required_among(VIEW_FIELDS)]
+    plausible = [~fault.eqNullSafe(True) for fault in rules.implausible().values()]
+    return reduce(operator.and_, [well_formed, *(present or [_has_content()]), *plausible])
 
 
-def _passed_through(records: DataFrame) -> list[str]:
-    return [name for name in records.columns if name != "value"]
+@cache
+def _first_fault(rules: Rules) -> Column:
+    shape, text = F.col("shape"), F.col("field_text")
+    reason = F.when(shape != "object", shape)
+    for name in rules.required_among(VIEW_FIELDS):
+        reason = reason.when(F.col(_SENT_COLUMN[name]).isNull() & text[name].isNull(), f"missing:{name}")
+    for name in rules.required_among(INTEGER_FIELDS):
+        reason = reason.when(F.col(name).isNull(), f"wrong_type:{name}")
+    for name in rules.required_among(TIME_FIELDS):
+        reason = reason.when(F.col(name).isNull(), "bad_timestamp")
+    for name, fault in rules.implausible().items():
+        reason = reason.when(fault, name)
+    return reason

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.means import TOTALS, avg_duration, view_totals
-from viewtally.functions.times import HOUR, MINUTE, minute_key, period_start
+from viewtally.functions.times import HOUR, MINUTE, minute_key, minute_key_hour, period_start
 from viewtally.operators.campaigns import credit_networks, list_rows, scale_by_list_rows
 
 
@@ -38,7 +38,12 @@ def report_rows(totals: DataFrame, *extra: str) -> DataFrame:
 
 def minute_report(views: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The report of a batch of views under the list's networks, with the minute also as ``window_start``."""
-    return report_rows(credit_networks(window_totals(views), campaigns), "window_start")
+    return report_of_totals(window_totals(views), campaigns)
+
+
+def report_of_totals(totals: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """``minute_report`` from the views' ``window_totals``, which hold for any campaign list."""
+    return report_rows(credit_networks(totals, campaigns), "window_start")
 
 
 def own_network_report(views: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -61,11 +66,13 @@ def backfilled_report(topic_views: DataFrame, logged_views: DataFrame, campaigns
     return report_rows(credit_networks(totals, campaigns, (*TOTALS, "backfilled_count")), "backfilled_count")
 
 
-def with_partition_columns(report: DataFrame) -> DataFrame:
-    """Copy network and minute to the columns that become folders, so that the files keep them too."""
-    return report.withColumns(
-        {"network_id_part": F.col("network_id"), "minute_timestamp_part": F.col("minute_timestamp")}
-    )
+def with_partition_columns(report: DataFrame, hourly_folders: bool = False) -> DataFrame:
+    """Copy network and minute to the columns that become folders, so that the files keep them too.
+
+    With ``hourly_folders`` the minute is cut to its hour, which gives a sixtieth of the folders.
+    """
+    minute = minute_key_hour("minute_timestamp") if hourly_folders else F.col("minute_timestamp")
+    return report.withColumns({"network_id_part": F.col("network_id"), "minute_timestamp_part": minute})
 
 
 def combined_avg_duration() -> Column:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import MINUTE, period_start
-from viewtally.operators.records import classify
+from viewtally.functions.times import MINUTE, period_start, seconds_between
+from viewtally.operators.records import classify, with_view_id
+from viewtally.schemas import VIEW_FIELDS
 
 
 def partition_load(messages: DataFrame) -> DataFrame:
     """Per topic partition and arrival minute: load, offset range, and keys that are not the view's id."""
     return (
-        classify(messages, required=())
+        with_view_id(messages)
         .groupBy("msg_partition", period_start("msg_timestamp", MINUTE).alias("arrival_minute"))
         .agg(
             F.count("*").alias("message_count"),
@@ -75,3 +76,47 @@ def reconcile(logged_views: DataFrame, topic_views: DataFrame) -> DataFrame:
         )
         .withColumn("delivered_share", F.try_divide(in_both, in_both + F.col("only_in_files")))
     )
+
+
+def file_quality(log_lines: DataFrame, topic_views: DataFrame) -> DataFrame:
+    """Per sender log file: its lines, the rejects among them, its distinct view ids, and how many reached the topic."""
+    valid_id = F.when(F.col("reason").isNull(), F.col("view_id")).alias("view_id")
+    ids = classify(log_lines).groupBy("file_name", valid_id).agg(F.count("*").alias("lines"))
+    delivered = topic_views.select("view_id", F.lit(True).alias("delivered")).distinct()
+    return (
+        ids.join(delivered, "view_id", "left")
+        .groupBy("file_name")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum(F.when(F.col("view_id").isNull(), F.col("lines")).otherwise(0)).alias("reject_count"),
+            F.count("view_id").alias("view_count"),
+            F.count("delivered").alias("delivered_count"),
+        )
+        .withColumn("delivered_share", F.try_divide("delivered_count", "view_count"))
+    )
+
+
+def resends(topic_views: DataFrame) -> DataFrame:
+    """Per claimed network, the views that were sent again, with the same or another end, and how much later.
+
+    Messages are of one view if they agree in all fields but the end.
+    """
+    was_resent = F.col("messages") > 1
+    gap = F.when(was_resent, F.col("gap"))
+    return (
+        topic_views.groupBy(*[name for name in VIEW_FIELDS if name != "end_timestamp"])
+        .agg(
+            F.count("*").alias("messages"),
+            (F.min("end_timestamp") != F.max("end_timestamp")).alias("corrected"),
+            seconds_between(F.min("msg_timestamp"), F.max("msg_timestamp")).alias("gap"),
+        )
+        .groupBy("network_id")
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.count("*").alias("view_count"),
+            F.count_if(was_resent).alias("resent_count"),
+            F.count_if("corrected").alias("corrected_count"),
+            F.avg(gap).alias("avg_gap_seconds"),
+            F.max(gap).alias("max_gap_seconds"),
+        )
+    )

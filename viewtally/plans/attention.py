@@ -7,7 +7,8 @@ from viewtally.plans.shared_sql import ARCHIVE, whole_seconds
 from viewtally.sources import tables
 
 _SHOWN = """
-shown AS (SELECT DISTINCT campaign_id, banner_id FROM view_archive WHERE campaign_id IS NOT NULL AND banner_id IS NOT NULL)"""
+shown AS (
+    SELECT DISTINCT campaign_id, banner_id FROM view_archive WHERE campaign_id IS NOT NULL AND banner_id IS NOT NULL)"""
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,8 @@ def banner_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BANNER_FATIGUE_SQL = f"""
 WITH {ARCHIVE},
-aged AS (SELECT *, min(view_date) OVER (PARTITION BY banner_id) AS launch_date FROM started WHERE banner_id IS NOT NULL),
+aged AS (
+    SELECT *, min(view_date) OVER (PARTITION BY banner_id) AS launch_date FROM started WHERE banner_id IS NOT NULL),
 cohorts AS (SELECT launch_date, count(DISTINCT banner_id) AS launched_banners FROM aged GROUP BY launch_date)
 SELECT launch_date, (view_date - launch_date)::INT AS age_days, launched_banners,
        count(DISTINCT banner_id) AS active_banners, count(*) AS view_count, avg(duration) AS avg_duration

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtally.operators import audits, message_quality
+from viewtally.operators import audits, message_quality, records
 from viewtally.plans.shared_sql import ARCHIVE, LISTED, MESSAGES
 from viewtally.schemas import INTEGER_FIELDS, TIME_FIELDS, VIEW_FIELDS
 from viewtally.sources import tables
@@ -28,6 +28,20 @@ SELECT date_trunc('minute', msg_timestamp) AS arrival_minute, count(*) AS messag
 FROM counted GROUP BY ALL"""
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine at a glance: each reason's count and time span, and the position of a message to look at."""
+    return message_quality.reject_summary(records.rejected(tables.messages(spark, data_dir)))
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {MESSAGES}
+SELECT reason, count(*) AS reject_count, count(DISTINCT msg_partition) AS partition_count,
+       min(msg_timestamp) AS first_seen, max(msg_timestamp) AS last_seen,
+       first(msg_partition ORDER BY msg_timestamp, msg_partition, msg_offset) AS example_partition,
+       first(msg_offset ORDER BY msg_timestamp, msg_partition, msg_offset) AS example_offset
+FROM messages WHERE reason IS NOT NULL GROUP BY reason"""
+
+
 def field_fault_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field is absent, null, mistyped or an unreadable time, so that senders know what to fix."""
     return message_quality.field_faults(tables.messages(spark, data_dir))
@@ -55,7 +69,8 @@ WITH {MESSAGES},
 members AS (
     SELECT msg_timestamp, unnest(json_keys(doc)) AS field_name, lower(unnest(json_type(doc, '$.*'))) AS kind
     FROM messages)
-SELECT field_name, if(kind IN ('bigint', 'ubigint', 'double'), 'number', if(kind = 'varchar', 'string', kind)) AS json_type,
+SELECT field_name,
+       if(kind IN ('bigint', 'ubigint', 'double'), 'number', if(kind = 'varchar', 'string', kind)) AS json_type,
        field_name IN {VIEW_FIELDS} AS in_schema, count(*) AS message_count,
        min(msg_timestamp) AS first_seen, max(msg_timestamp) AS last_seen
 FROM members GROUP BY ALL"""

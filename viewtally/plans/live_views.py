@@ -59,7 +59,7 @@ GROUP BY start_minute, campaign_id QUALIFY campaign_rank <= 3"""
 
 def stream_banner_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """When each banner was in rotation: its closed runs of views that start at most a minute apart."""
-    return drain(windows.banner_runs(tables.topic_views(spark, data_dir, streaming=True)), output)
+    return drain(windows.banner_runs(tables.topic_views(spark, data_dir, streaming=True)), output, large_state=True)
 
 
 STREAM_BANNER_RUNS_SQL = f"""
@@ -73,7 +73,8 @@ numbered AS (
 SELECT campaign_id, banner_id, min(start_timestamp) AS first_start, max(start_timestamp) AS last_start,
        count(*) AS view_count, avg(duration) AS avg_duration
 FROM numbered GROUP BY campaign_id, banner_id, run
-HAVING last_start + INTERVAL 70 SECOND <= (SELECT date_trunc('millisecond', max(start_timestamp)) FROM valid_messages)"""
+HAVING last_start + INTERVAL 70 SECOND <= (
+    SELECT date_trunc('millisecond', max(start_timestamp)) FROM valid_messages)"""
 
 
 def stream_reject_rate_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -126,7 +127,7 @@ def stream_delivery_match(spark: SparkSession, data_dir: str, output: str | None
         crowded.replace(delivery_match.crowded_views(*probes, tasks=spark.sparkContext.defaultParallelism))
     logged_views = tables.logged_views(spark, data_dir, streaming=True)
     topic_views = tables.topic_views(spark, data_dir, streaming=True)
-    return drain(delivery_match.match_deliveries(logged_views, topic_views, crowded.read()), output)
+    return drain(delivery_match.match_deliveries(logged_views, topic_views, crowded.read()), output, large_state=True)
 
 
 STREAM_DELIVERY_MATCH_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.times import duration, instant
 from viewtally.models import dayparts, forecast, hour_effects, robots
 from viewtally.models import duration as duration_model
+from viewtally.operators import calendar_reports
 from viewtally.plans.shared_sql import ARCHIVE
 from viewtally.sources import tables
 
@@ -63,3 +64,9 @@ def invalid_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived view with the probability that a robot made it, so that reports can leave those out."""
     views = tables.archive(spark, data_dir)
     return robots.fit(views).score(views)
+
+
+def human_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report without the robots, whose views are counted beside it."""
+    scored = invalid_traffic_detection(spark, data_dir)
+    return calendar_reports.daily_human_traffic(scored, tables.campaigns(spark, data_dir))

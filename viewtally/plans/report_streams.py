@@ -1,13 +1,14 @@
 """The minute report as a streaming job, in the ways that it is run."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.functions.times import MINUTE, instant, period_number
+from viewtally.operators.audits import report_drift
 from viewtally.operators.campaign_edits import apply_edits
-from viewtally.operators.records import accepted
+from viewtally.operators.records import FIVE_FIELD_RULES, Rules, accepted
+from viewtally.operators.report import minute_report
 from viewtally.plans import shared_sql
 from viewtally.plans.shared_sql import EDITED_LIST, LINES, LISTED, MESSAGES, credited, is_closed, minute_report_of
 from viewtally.schemas import FIVE_FIELDS, REPORT_COLUMNS, VIEW_FIELDS
@@ -34,14 +35,15 @@ def _closed_report_sql(views: str, extra: str = "") -> str:
     return minute_report_of(f"{credited(views)} WHERE {is_closed(_MINUTE_END, views)}", extra)
 
 
-def _report_of_deliveries_sql(delivery: str) -> str:
+def _report_of_deliveries_sql(delivery: str, condition: str = "true") -> str:
     return f"""
 WITH {MESSAGES}, {LISTED},
-delivered AS (SELECT *, {delivery} AS delivery FROM valid_messages),
+delivered AS (SELECT *, {delivery} AS delivery FROM valid_messages WHERE {condition}),
 latest AS (SELECT delivery, max(start_timestamp) AS latest_start FROM delivered GROUP BY delivery),
 timely AS (
     SELECT * FROM delivered v
-    WHERE NOT EXISTS (FROM latest l WHERE l.delivery < v.delivery AND start_minute + INTERVAL 70 SECOND <= latest_start))
+    WHERE NOT EXISTS (
+        FROM latest l WHERE l.delivery < v.delivery AND start_minute + INTERVAL 70 SECOND <= latest_start))
 {_closed_report_sql("timely")}"""
 
 
@@ -60,7 +62,7 @@ FROM ({_closed_report_sql("valid_messages")})"""
 
 def five_field_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the job for senders whose records have no ``network_id``, and would otherwise all be quarantined."""
-    job = _job(spark, data_dir, output, required=FIVE_FIELDS)
+    job = _job(spark, data_dir, output, rules=FIVE_FIELD_RULES)
     job.run(tables.messages(spark, data_dir, streaming=True))
     return job.read_report(spark).select(*REPORT_COLUMNS)
 
@@ -105,7 +107,7 @@ LIVE_BROKER_REPORT_SQL = f"WITH {MESSAGES}, {LISTED} {_closed_report_sql('valid_
 
 def stream_dedup_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The streamed report with views that were sent more than once counted once."""
-    job = _job(spark, data_dir, output, drop_repeats=True)
+    job = _job(spark, data_dir, output, drop_repeats=True, hourly_folders=True)
     supervise(job.start_report(tables.messages(spark, data_dir, streaming=True)))
     return job.read_report(spark).select(*REPORT_COLUMNS)
 
@@ -119,7 +121,7 @@ distinct_views AS (SELECT DISTINCT {", ".join(VIEW_FIELDS)}, duration, start_min
 def view_report_restart(spark: SparkSession, data_dir: str, stop_at: str = HANDOVER) -> DataFrame:
     """Stream the messages that arrived before ``stop_at``, stop, and resume from the checkpoint with the rest."""
     replay = Replay(_payloads(spark, data_dir), F.col("msg_timestamp") >= instant(stop_at))
-    job = _job(spark, data_dir)
+    job = _job(spark, data_dir, hourly_folders=True)
     for run in (0, 1):
         replay.release(run)
         supervise(job.start_report(replay.stream))
@@ -131,26 +133,43 @@ VIEW_REPORT_RESTART_SQL = _report_of_deliveries_sql(f"msg_timestamp >= TIMESTAMP
 
 def stream_late_drop_report(spark: SparkSession, data_dir: str, delivery_seconds: int = DELIVERY_SECONDS) -> DataFrame:
     """Stream the topic in deliveries by arrival time; a view is dropped if an earlier one closed its minute."""
-    replay = Replay(_payloads(spark, data_dir), period_number("msg_timestamp", delivery_seconds))
-    job = _job(spark, data_dir)
-    query = job.start_report(replay.stream, AS_MESSAGES_COME)
-    with stopping(query):
-        for _ in replay.releases():
-            catch_up(query)
-    return job.read_report(spark).select(*REPORT_COLUMNS)
+    return _report_of_deliveries(spark, data_dir, delivery_seconds)
 
 
 STREAM_LATE_DROP_REPORT_SQL = _report_of_deliveries_sql(_HALF_HOUR)
 
 
+def stream_plausible_report(spark: SparkSession, data_dir: str, delivery_seconds: int = DELIVERY_SECONDS) -> DataFrame:
+    """Stream the topic in deliveries, refusing reversed times and the fast clocks that close minutes early."""
+    return _report_of_deliveries(spark, data_dir, delivery_seconds, rules=Rules(reject_reversed=True, max_clock_lead=0))
+
+
+STREAM_PLAUSIBLE_REPORT_SQL = _report_of_deliveries_sql(
+    _HALF_HOUR, "duration >= 0 AND date_trunc('second', start_timestamp) <= msg_timestamp"
+)
+
+
+def report_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in which the streamed report, lacking late views and open minutes, differs from a batch report."""
+    recomputed = minute_report(tables.topic_views(spark, data_dir), tables.campaigns(spark, data_dir))
+    return report_drift(stream_late_drop_report(spark, data_dir), recomputed)
+
+
+REPORT_DRIFT_AUDIT_SQL = f"""
+WITH {MESSAGES}, {LISTED}
+SELECT t.minute_timestamp, t.network_id, t.campaign_id, coalesce(s.total_count, 0) AS stored_count,
+       t.total_count AS true_count, s.avg_duration AS stored_avg_duration, t.avg_duration AS true_avg_duration
+FROM ({minute_report_of(credited("valid_messages"))}) t LEFT JOIN ({STREAM_LATE_DROP_REPORT_SQL}) s
+  ON (t.minute_timestamp, t.campaign_id) = (s.minute_timestamp, s.campaign_id)
+ AND t.network_id IS NOT DISTINCT FROM s.network_id
+WHERE stored_count <> true_count"""
+
+
 def stream_upsert_report(spark: SparkSession, data_dir: str, delivery_seconds: int = DELIVERY_SECONDS) -> DataFrame:
     """Stream the topic in deliveries and upsert each into a report table, so that no view is ever too late."""
     replay = Replay(_payloads(spark, data_dir), period_number("msg_timestamp", delivery_seconds))
     report = UpsertedReport(spark, tables.campaigns(spark, data_dir), new_folder(spark, "upserted-report"))
-    query = report.start(accepted(replay.stream), AS_MESSAGES_COME)
-    with stopping(query):
-        for _ in replay.releases():
-            catch_up(query)
+    _deliver_one_by_one(replay, report.start(accepted(replay.stream), AS_MESSAGES_COME))
     return report.read()
 
 
@@ -193,15 +212,23 @@ FROM (FROM {credited("split")} WHERE is_before UNION ALL FROM {credited("split",
 GROUP BY ALL"""
 
 
-def _job(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    required: Collection[str] = VIEW_FIELDS,
-    drop_repeats: bool = False,
-) -> ReportJob:
+def _job(spark: SparkSession, data_dir: str, output: str | None = None, **options) -> ReportJob:
     campaign_csv = export_campaign_csv(tables.campaign_cells(spark, data_dir))
-    return ReportJob(campaign_csv, output or new_folder(spark, "report-job"), required, drop_repeats=drop_repeats)
+    return ReportJob(campaign_csv, output or new_folder(spark, "report-job"), **options)
+
+
+def _report_of_deliveries(spark: SparkSession, data_dir: str, delivery_seconds: int, **options) -> DataFrame:
+    replay = Replay(_payloads(spark, data_dir), period_number("msg_timestamp", delivery_seconds))
+    job = _job(spark, data_dir, hourly_folders=True, **options)
+    _deliver_one_by_one(replay, job.start_report(replay.stream, AS_MESSAGES_COME))
+    return job.read_report(spark).select(*REPORT_COLUMNS)
+
+
+def _deliver_one_by_one(replay: Replay, query: StreamingQuery) -> None:
+    with stopping(query):
+        for delivery in replay.waiting():
+            replay.release(delivery)
+            catch_up(query)
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:

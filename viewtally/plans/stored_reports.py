@@ -13,7 +13,7 @@ from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, VIEW_FIELDS
 from viewtally.sources import tables
 from viewtally.sources.campaign_csv import export_campaign_csv
 from viewtally.sources.versioned import Change, VersionedTable
-from viewtally.workspace import new_folder, staged
+from viewtally.workspace import checkpointed, new_folder, staged
 
 _REPORTED_FIELDS = ("view_id", "start_timestamp", "end_timestamp", "campaign_id")
 _CREDITED = credited("valid_messages")
@@ -71,30 +71,31 @@ WHERE network_id = 21 AND minute_timestamp >= '2024-04-01-00-30' AND minute_time
 def report_late_merge(spark: SparkSession, data_dir: str, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Store the report of the views that arrived in time, then merge the late ones into it."""
     deadline = F.timestamp_seconds((period_number("start_timestamp", MINUTE) + 1) * MINUTE + lateness_seconds)
-    is_late = (F.col("msg_timestamp") > deadline).alias("is_late")
-    views = staged(tables.topic_views(spark, data_dir).select(*_REPORTED_FIELDS, is_late))
+    views = tables.topic_views(spark, data_dir).withColumn("is_late", F.col("msg_timestamp") > deadline)
+    totals = checkpointed(report.window_totals(views, ("campaign_id", "is_late")))
     campaigns = tables.campaigns(spark, data_dir)
 
-    table = _stored(report.minute_report(views.where(~F.col("is_late")), campaigns))
-    stored_report.merge_late_views(table, views.where("is_late"), campaigns, Change("late views"))
+    table = _stored(report.report_of_totals(totals.where(~F.col("is_late")), campaigns), hourly_folders=True)
+    stored_report.merge_late_views(table, totals.where("is_late"), campaigns, Change("late views"))
 
     late = F.col("late_count")
     action = F.when(late == 0, "kept").when(late == F.col("total_count"), "inserted").otherwise("updated")
     return table.read().fillna(0, "late_count").select(*REPORT_COLUMNS, late, action.alias("merge_action"))
 
 
+_LATE_COUNT = ", count(*) FILTER (msg_timestamp > start_minute + INTERVAL 70 SECOND) AS late_count"
 REPORT_LATE_MERGE_SQL = f"""
 WITH {MESSAGES}, {LISTED}
 SELECT *, CASE late_count WHEN 0 THEN 'kept' WHEN total_count THEN 'inserted' ELSE 'updated' END AS merge_action
-FROM ({minute_report_of(_CREDITED, ", count(*) FILTER (msg_timestamp > start_minute + to_seconds(70)) AS late_count")})"""
+FROM ({minute_report_of(_CREDITED, _LATE_COUNT)})"""
 
 
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report under the present list, then restate it for the journal's moved, added and removed campaigns."""
-    views = staged(tables.topic_views(spark, data_dir).select(*_REPORTED_FIELDS))
+    totals = checkpointed(report.window_totals(tables.topic_views(spark, data_dir)))
     campaigns = tables.campaigns(spark, data_dir)
-    table = _stored(report.minute_report(views, campaigns))
-    stored_report.restate(table, views, campaigns, tables.campaign_edits(spark, data_dir))
+    table = _stored(report.report_of_totals(totals, campaigns))
+    stored_report.restate(table, totals, campaigns, tables.campaign_edits(spark, data_dir))
     return table.read().select(*REPORT_COLUMNS)
 
 
@@ -117,7 +118,7 @@ def outage_backfill_report(spark: SparkSession, data_dir: str, output: str | Non
     completed = report.backfilled_report(
         topic_views, tables.logged_views(spark, data_dir), tables.campaigns(spark, data_dir)
     )
-    return _stored(completed, output).read().select(*REPORT_COLUMNS, "backfilled_count")
+    return _stored(completed, output, hourly_folders=True).read().select(*REPORT_COLUMNS, "backfilled_count")
 
 
 OUTAGE_BACKFILL_REPORT_SQL = f"""
@@ -163,12 +164,13 @@ ARCHIVE_UPSERT_SQL = f"""
 WITH {MESSAGES}, {ARCHIVE},
 latest AS (
     FROM valid_messages
-    QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY view_id ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC) = 1)
 SELECT {", ".join(VIEW_FIELDS)}, if(view_id IN (SELECT view_id FROM archive), 'updated', 'inserted') AS merge_action
 FROM latest
 UNION ALL
 SELECT {", ".join(VIEW_FIELDS)}, 'kept' FROM archive ANTI JOIN latest USING (view_id)"""
 
 
-def _stored(rows: DataFrame, output: str | None = None) -> VersionedTable:
-    return stored_report.store(rows, output or new_folder(rows.sparkSession, "report"))
+def _stored(rows: DataFrame, output: str | None = None, hourly_folders: bool = False) -> VersionedTable:
+    return stored_report.store(rows, output or new_folder(rows.sparkSession, "report"), hourly_folders)

@@ -29,6 +29,37 @@ FULL JOIN (SELECT DISTINCT campaign_id, view_id, true AS delivered FROM valid_me
 GROUP BY campaign_id"""
 
 
+def sender_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender log file, the invalid lines and the views that never reached the topic, to find a faulty sender."""
+    return topic_health.file_quality(tables.log_lines(spark, data_dir), tables.topic_views(spark, data_dir))
+
+
+SENDER_FILE_AUDIT_SQL = f"""
+WITH {MESSAGES}, {LINES}
+SELECT file_name, count(*) AS line_count, count(reason) AS reject_count,
+       count(DISTINCT view_id) FILTER (reason IS NULL) AS view_count,
+       count(DISTINCT view_id) FILTER (reason IS NULL AND is_delivered) AS delivered_count,
+       delivered_count / nullif(view_count, 0) AS delivered_share
+FROM (SELECT *, view_id IN (SELECT view_id FROM valid_messages) AS is_delivered FROM lines) GROUP BY file_name"""
+
+
+def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much later each network's senders repeat or correct a view, to judge dropping repeats."""
+    return topic_health.resends(tables.topic_views(spark, data_dir))
+
+
+RESEND_AUDIT_SQL = f"""
+WITH {MESSAGES},
+views AS (
+    SELECT network_id, count(*) AS n, count(DISTINCT end_timestamp) AS ends,
+           {whole_seconds("max(msg_timestamp)")} - {whole_seconds("min(msg_timestamp)")} AS gap
+    FROM valid_messages GROUP BY view_id, start_timestamp, banner_id, campaign_id, network_id)
+SELECT network_id, sum(n)::BIGINT AS message_count, count(*) AS view_count,
+       count(*) FILTER (n > 1) AS resent_count, count(*) FILTER (ends > 1) AS corrected_count,
+       avg(gap) FILTER (n > 1) AS avg_gap_seconds, max(gap) FILTER (n > 1) AS max_gap_seconds
+FROM views GROUP BY network_id"""
+
+
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition and minute: messages, bytes, offset range, and keys that are not the view's id."""
     return topic_health.partition_load(tables.messages(spark, data_dir))
@@ -39,7 +70,8 @@ WITH {MESSAGES}
 SELECT msg_partition, date_trunc('minute', msg_timestamp) AS arrival_minute, count(*) AS message_count,
        coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
-       count(*) FILTER (msg_key IS NULL) AS null_key_count, count(*) FILTER (msg_key <> encode(view_id)) AS wrong_key_count
+       count(*) FILTER (msg_key IS NULL) AS null_key_count,
+       count(*) FILTER (msg_key <> encode(view_id)) AS wrong_key_count
 FROM messages GROUP BY ALL"""
 
 

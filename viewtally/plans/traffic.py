@@ -114,3 +114,26 @@ judged AS (
       AND (SELECT count(DISTINCT e.view_date) FROM hours e WHERE h.view_date - e.view_date BETWEEN 1 AND 7) = 7)
 SELECT campaign_id, hour_start, view_count, earlier / 7 AS baseline, avg_duration
 FROM judged WHERE view_count * 7 > earlier * 3"""
+
+
+def traffic_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a sending network has far fewer views than usual, the sign of an outage to backfill."""
+    return calendar_reports.dropouts(tables.archive(spark, data_dir))
+
+
+TRAFFIC_DROPOUTS_SQL = f"""
+WITH {ARCHIVE},
+hours AS (
+    SELECT network_id, date_trunc('hour', start_timestamp) AS hour_start, count(*) AS n
+    FROM started WHERE network_id IS NOT NULL GROUP BY ALL),
+calendar AS (
+    SELECT network_id,
+           unnest(generate_series(min(hour_start), max(max(hour_start)) OVER (), INTERVAL 1 HOUR)) AS hour_start
+    FROM hours GROUP BY network_id),
+judged AS (
+    SELECT network_id, hour_start, coalesce(n, 0) AS view_count, sum(n) OVER days_before AS earlier
+    FROM calendar LEFT JOIN hours USING (network_id, hour_start)
+    WINDOW days_before AS (
+        PARTITION BY network_id, hour(hour_start) ORDER BY hour_start ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT network_id, hour_start, view_count, earlier / 7 AS baseline
+FROM judged WHERE earlier >= 3 * 7 AND view_count * 5 * 7 < earlier"""

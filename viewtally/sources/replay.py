@@ -1,7 +1,5 @@
 """Feeding stored messages to a stream in successive deliveries, as they once arrived."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 
 from viewtally.sources.folders import Folder
@@ -32,9 +30,3 @@ class Replay:
         """Make a delivery visible to the stream. One without messages changes nothing."""
         if self._folder.has(f"waiting/delivery={delivery}"):
             self._folder.move(f"waiting/delivery={delivery}", f"released/{delivery}")
-
-    def releases(self) -> Iterator[int]:
-        """Release the waiting deliveries one at a time, pausing after each."""
-        for delivery in self.waiting():
-            self.release(delivery)
-            yield delivery

@@ -10,6 +10,8 @@ from viewtally.sources.versioned import VersionedTable
 from viewtally.streaming import running
 from viewtally.streaming.running import UNTIL_CAUGHT_UP, Trigger
 
+_SCHEMA = "network_id int, campaign_id int, view_count bigint"
+
 
 class RefreshingCounts:
     """Counts each micro-batch's views under the version of the list that is current at that moment.
@@ -20,7 +22,7 @@ class RefreshingCounts:
     def __init__(self, campaign_list: VersionedTable, output: str):
         self._spark, self._campaign_list = campaign_list.spark, campaign_list
         self._checkpoint = f"{output}/checkpoint"
-        self._counts = BatchFolders(self._spark, f"{output}/counts", "network_id int, campaign_id int, view_count bigint")
+        self._counts = BatchFolders(self._spark, f"{output}/counts", _SCHEMA)
 
     def start(self, views: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start counting a stream of valid views."""

@@ -1,14 +1,13 @@
 """The main job: view messages in, rejects to a quarantine, closed minutes to a partitioned report."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.operators.records import accepted, rejected
+from viewtally.operators.records import SIX_FIELD_RULES, Rules, accepted, rejected
 from viewtally.operators.report import with_partition_columns
-from viewtally.schemas import REPORT_PARTITIONS, STORED_REPORT_SCHEMA, VIEW_FIELDS
+from viewtally.schemas import REPORT_PARTITIONS, STORED_REPORT_SCHEMA
 from viewtally.sources.campaign_csv import read_campaign_csv
 from viewtally.streaming import running
 from viewtally.streaming.running import AS_MESSAGES_COME, EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger
@@ -22,16 +21,18 @@ class ReportJob:
     Attributes:
         campaign_csv: the campaign list; a minute meets it when that minute closes.
         output: the folder that receives ``report``, ``quarantine`` and ``checkpoints``.
-        required: the fields that a record must have to be valid.
+        rules: what makes a record valid, such as the fields that it must have.
         lateness: how long a minute stays open after a later view has started.
         drop_repeats: count views that are equal in all six fields once.
+        hourly_folders: give the report a folder per network and hour instead of per network and minute.
     """
 
     campaign_csv: str
     output: str
-    required: Collection[str] = VIEW_FIELDS
+    rules: Rules = SIX_FIELD_RULES
     lateness: str = LATENESS
     drop_repeats: bool = False
+    hourly_folders: bool = False
 
     @property
     def report_path(self) -> str:
@@ -61,15 +62,15 @@ class ReportJob:
         """Start the report stream alone."""
         spark = messages.sparkSession
         campaigns = read_campaign_csv(spark, self.campaign_csv)
-        report = minute_report(accepted(messages, self.required), campaigns, self.lateness, self.drop_repeats)
-        # One file per folder instead of one per state partition. A folder has at most one row per campaign.
-        by_folder = with_partition_columns(report).repartition(*REPORT_PARTITIONS)
+        report = minute_report(accepted(messages, self.rules), campaigns, self.lateness, self.drop_repeats)
+        # One file per folder instead of one per state partition. A folder has one row per minute and campaign.
+        by_folder = with_partition_columns(report, self.hourly_folders).repartition(*REPORT_PARTITIONS)
         writer = running.parquet_sink(by_folder, self.report_path, REPORT_PARTITIONS)
-        return running.start(spark, writer, f"{self.output}/checkpoints/report", trigger)
+        return running.start(spark, writer, f"{self.output}/checkpoints/report", trigger, large_state=self.drop_repeats)
 
     def start_quarantine(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start the quarantine stream alone."""
-        writer = running.parquet_sink(rejected(messages, self.required), self.quarantine_path)
+        writer = running.parquet_sink(rejected(messages, self.rules), self.quarantine_path)
         return running.start(messages.sparkSession, writer, f"{self.output}/checkpoints/quarantine", trigger)
 
     def read_report(self, spark: SparkSession) -> DataFrame:

@@ -18,6 +18,14 @@ Trigger = Mapping[str, str | bool]
 
 _POLL_SECONDS = 0.2
 
+# For state that grows with the traffic: kept on disk instead of the heap, and saved as changes only.
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def parquet_sink(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """An exactly-once, append-only Parquet sink."""
@@ -26,10 +34,17 @@ def parquet_sink(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    large_state: bool = False,
 ) -> StreamingQuery:
-    """Start a query, resuming from ``checkpoint`` if it ran before."""
-    with session_settings(spark, _stream_settings(spark)):
+    """Start a query, resuming from ``checkpoint`` if it ran before.
+
+    Set ``large_state`` if it remembers single views or banners, and not just totals per campaign.
+    """
+    with session_settings(spark, _stream_settings(spark, large_state)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -61,7 +76,7 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def drain(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def drain(rows: DataFrame, folder: str | None = None, large_state: bool = False) -> DataFrame:
     """Append all that a stream has to offer now to a Parquet table, and return that table.
 
     Table and checkpoint lie in ``folder``, by default a new one. Called again with the same
@@ -69,16 +84,17 @@ def drain(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "stream")
-    supervise(start(spark, parquet_sink(rows, f"{folder}/table"), f"{folder}/checkpoint"))
+    supervise(start(spark, parquet_sink(rows, f"{folder}/table"), f"{folder}/checkpoint", large_state=large_state))
     return spark.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
     """Defaults for a query that is about to start. A value set on the session always wins."""
     defaults = {
         # State partitions cannot be coalesced at run time, so their number should follow the cluster.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # Sessions are merged before the shuffle, so that a busy key arrives as a few rows.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        **(_LARGE_STATE_SETTINGS if large_state else {}),
     }
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -4,44 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.functions.times import minute_key_hour
-from viewtally.jobs.stored_report import add_to_report
-from viewtally.operators.report import minute_report
-from viewtally.schemas import REPORT_COLUMNS, VIEW_SCHEMA
-from viewtally.sources.versioned import Change, VersionedTable
+from viewtally.jobs.stored_report import add_to_report, report_table
+from viewtally.operators.report import minute_report, with_partition_columns
+from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, VIEW_SCHEMA
+from viewtally.sources.versioned import Change
 from viewtally.streaming import running
 from viewtally.streaming.running import UNTIL_CAUGHT_UP, Trigger
 from viewtally.workspace import no_rows
 
 
 class UpsertedReport:
-    """Adds each micro-batch to a table with one folder per hour; the stream itself holds no state.
+    """Adds each micro-batch to a report with hourly folders; the stream itself holds no state.
 
     The table records the last batch it took in, so a batch repeated after a restart is skipped.
     """
 
     def __init__(self, spark: SparkSession, campaigns: DataFrame, output: str):
         self._spark, self._campaigns, self._checkpoint = spark, campaigns, f"{output}/checkpoint"
-        self._table = VersionedTable(spark, f"{output}/report", ("hour_part",))
+        self._table = report_table(spark, f"{output}/report")
 
     def start(self, views: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start upserting a stream of valid views."""
-        return running.start(self._spark, views.writeStream.foreachBatch(self.add_batch), self._checkpoint, trigger)
+        writer = views.select("view_id", "start_timestamp", "end_timestamp", "campaign_id").writeStream
+        return running.start(self._spark, writer.foreachBatch(self.add_batch), self._checkpoint, trigger)
 
     def add_batch(self, views: DataFrame, batch_id: int) -> None:
         """Upsert the rows that one micro-batch changes."""
-        change = Change("stream", batch_id)
-        if not self._table.has_applied(change):
-            add_to_report(self._table, self._rows_of(views), change, ["delivery_count"])
+        add_to_report(self._table, self._rows_of(views), Change("stream", batch_id), ["delivery_count"])
 
     def read(self) -> DataFrame:
         """The report so far; ``delivery_count`` is the number of batches that added to a row."""
         rows = self._table.read() if self._table.exists() else self._rows_of(no_rows(self._spark, VIEW_SCHEMA))
-        return rows.drop("hour_part")
+        return rows.drop(*REPORT_PARTITIONS)
 
     def _rows_of(self, views: DataFrame) -> DataFrame:
-        return minute_report(views, self._campaigns).select(
-            *REPORT_COLUMNS,
-            F.lit(1).cast("long").alias("delivery_count"),
-            minute_key_hour("minute_timestamp").alias("hour_part"),
-        )
+        report = minute_report(views, self._campaigns)
+        rows = report.select(*REPORT_COLUMNS, F.lit(1).cast("long").alias("delivery_count"))
+        return with_partition_columns(rows, hourly_folders=True)

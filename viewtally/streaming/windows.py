@@ -40,7 +40,9 @@ def closed_minutes(views: DataFrame, lateness: str = LATENESS, drop_repeats: boo
     windowed = with_minute_window(views.select(*VIEW_FIELDS), "start_timestamp", lateness)
     if drop_repeats:
         # With the window in the key, a view is remembered exactly as long as its minute is open.
-        windowed = windowed.dropDuplicates(["window", *VIEW_FIELDS])
+        # Unlike ``dropDuplicates``, counting merges a view's copies before they are shuffled to one task.
+        copies = windowed.groupBy("window", *VIEW_FIELDS).count()
+        windowed = copies.select(*VIEW_FIELDS, F.window("window", "1 minute"))
     return window_totals(windowed, ("window", "campaign_id"))
 
 

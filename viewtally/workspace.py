@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewtally.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -15,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="viewtally-")
     if not context.getCheckpointDir():
@@ -35,7 +37,11 @@ def checkpointed(summary: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Keep row-level data as Parquet, so that each later step reads only the columns it needs."""
+    """Compute rows once and keep them as Parquet.
+
+    Later steps read only the columns they need. Spark also knows the true size, so a join with the
+    views broadcasts these rows if they are few, instead of shuffling the views to find that out.
+    """
     folder = new_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
