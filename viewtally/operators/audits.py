@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.times import MAX_DURATION, duration, has_plausible_duration
 from viewtally.schemas import REPORT_COLUMNS, REPORT_KEY, VIEW_FIELDS
+from viewtally.workspace import staged
 
 
 def network_mismatches(views: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -38,14 +39,17 @@ def network_mismatches(views: DataFrame, campaigns: DataFrame) -> DataFrame:
 def duplicate_ids(views: DataFrame) -> DataFrame:
     """Ids with several rows: a ``repeat``, an ``update`` of the end alone, or a ``clash`` of different views.
 
-    Only counts and extremes are kept per id, so even an id shared by a third of all rows is cheap.
+    Most ids occur once, so their hashes are counted first and only the rows of repeated hashes are
+    compared. Just counts and extremes are kept per id, so even an id shared by a third of all rows is cheap.
     """
+    with_id = views.where(F.col("view_id").isNotNull()).withColumn("id_hash", F.xxhash64("view_id"))
+    repeated = staged(with_id.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash"))
     identifying = [name for name in VIEW_FIELDS if name not in ("view_id", "end_timestamp")]
     versions = F.count("*")
     varies = [(F.min(name) != F.max(name)) | F.count(name).between(1, versions - 1) for name in identifying]
     kind = F.when(versions == 1, "repeat").when(F.greatest(*varies), "clash").otherwise("update")
     return (
-        views.where(F.col("view_id").isNotNull())
+        with_id.join(repeated, "id_hash", "left_semi")
         .groupBy(*VIEW_FIELDS)
         .count()
         .groupBy("view_id")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import MINUTE, duration, has_plausible_duration, period_number
+from viewtally.functions.times import MINUTE, duration, has_plausible_duration
 from viewtally.operators.ordered import exact_percentiles
 
 RETENTION_THRESHOLDS = (1, 5, 10, 30, 60, 120, 300, 600)
@@ -46,28 +46,34 @@ def peak_concurrency(views: DataFrame, block_seconds: int = 5 * MINUTE) -> DataF
     shrinks to its net change and its own peak, and only those rows are ordered per campaign.
     """
     changes = F.array(
-        F.struct(F.col("start_timestamp").alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col("end_timestamp").alias("at"), F.lit(-1).alias("change")),
+        F.struct(F.unix_micros("start_timestamp").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.unix_micros("end_timestamp").alias("at"), F.lit(-1).alias("change")),
     )
+    width = F.lit(block_seconds * 1_000_000)
+    offset = F.pmod("at", width)
     instants = (
         views.where(F.col("campaign_id").isNotNull() & (F.col("end_timestamp") > F.col("start_timestamp")))
         .select("campaign_id", F.inline(changes))
         .groupBy("campaign_id", "at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("views"))
-        .withColumn("block", period_number("at", block_seconds))
+        .withColumn("block_start", F.col("at") - offset)
     )
-    # Structs compare field by field: the highest level wins, and then the earliest time.
-    rise = F.sum("change").over(Window.partitionBy("campaign_id", "block").orderBy("at"))
+    # One number ranks a block's instants, highest first and then earliest; a struct would need a slower aggregate.
+    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rise = F.sum("change").over(so_far.partitionBy("campaign_id", "block_start").orderBy("at"))
     blocks = (
-        instants.withColumn("level", F.struct(rise.alias("open"), (-F.unix_micros("at")).alias("earliness")))
-        .groupBy("campaign_id", "block")
-        .agg(F.sum("change").alias("change"), F.sum("views").alias("views"), F.max("level").alias("level"))
+        instants.withColumn("rank", rise * width - offset)
+        .groupBy("campaign_id", "block_start")
+        .agg(F.sum("change").alias("change"), F.sum("views").alias("views"), F.max("rank").alias("rank"))
     )
-    open_before = F.sum("change").over(Window.partitionBy("campaign_id").orderBy("block")) - F.col("change")
+    peak_offset = F.pmod(-F.col("rank"), width)
+    peak_rise = F.call_function("div", F.col("rank") + peak_offset, width)
+    open_before = F.sum("change").over(so_far.partitionBy("campaign_id").orderBy("block_start")) - F.col("change")
+    peak = F.struct((open_before + peak_rise).alias("open"), (-F.col("block_start") - peak_offset).alias("earliness"))
     return (
-        blocks.withColumn("level", F.struct((F.col("level.open") + open_before).alias("open"), "level.earliness"))
+        blocks.withColumn("peak", peak)
         .groupBy("campaign_id")
-        .agg(F.sum("views").alias("view_count"), F.max("level").alias("peak"))
+        .agg(F.sum("views").alias("view_count"), F.max("peak").alias("peak"))
         .select(
             "campaign_id",
             "view_count",

@@ -79,11 +79,18 @@ def rejected(records: DataFrame, rules: Rules = SIX_FIELD_RULES) -> DataFrame:
     return invalid.select(*quarantine_columns(records))
 
 
-def classify(records: DataFrame, rules: Rules = SIX_FIELD_RULES) -> DataFrame:
-    """Every record with what it holds and what, if anything, is wrong with it:
+def as_sent(records: DataFrame) -> DataFrame:
+    """Every record with what it holds, unjudged:
 
     * ``shape``: ``empty``, ``malformed`` or ``object``.
     * ``parsed_value``: the six fields as sent, times still text; null where missing or mistyped.
+    """
+    return _with_shape(_read_json(records)).select(*records.columns, "shape", _parsed_value())
+
+
+def classify(records: DataFrame, rules: Rules = SIX_FIELD_RULES) -> DataFrame:
+    """Every record as in ``as_sent``, and with what, if anything, is wrong with it:
+
     * ``field_text``: the six fields as plain text, only for a record with a mistyped field.
     * the six fields themselves, typed, with null for an unreadable time.
     * ``reason``: the first fault under ``rules``, or null for a valid record.
@@ -122,14 +129,22 @@ def fault_class() -> Column:
     return F.substring_index("reason", ":", 1)
 
 
+def _read_json(records: DataFrame) -> DataFrame:
+    return records.select("*", _fields_of(_parse(_AS_SENT)).alias(*_SENT_COLUMN.values(), _UNREAD))
+
+
 def _decode(records: DataFrame) -> DataFrame:
-    sent = records.select("*", _fields_of(_parse(_AS_SENT)).alias(*_SENT_COLUMN.values(), _UNREAD))
-    return sent.select("*", _fields_of(_times()))
+    return _read_json(records).select("*", _fields_of(_times()))
+
+
+def _with_shape(read: DataFrame) -> DataFrame:
+    return read.withColumn("field_text", _second_look()).withColumn("shape", _shape())
 
 
 def _explain(decoded: DataFrame, kept: list[str], rules: Rules) -> DataFrame:
-    shaped = decoded.withColumn("field_text", _second_look()).withColumn("shape", _shape())
-    return shaped.select(*kept, "shape", *_decoded_fields(), _first_fault(rules).alias("reason"))
+    field_text = F.col("field_text").dropFields(_UNREAD).alias("field_text")
+    reason = _first_fault(rules).alias("reason")
+    return _with_shape(decoded).select(*kept, "shape", _parsed_value(), field_text, *_typed_fields(), reason)
 
 
 def _passed_through(records: DataFrame) -> list[str]:
@@ -173,16 +188,19 @@ def _shape() -> Column:
     return F.when(is_malformed, "malformed").when(_has_content(), "object").otherwise("empty")
 
 
+def _unless_malformed(column: str) -> Column:
+    """The JSON reader hands out the fields that it got through before an error; this hides them."""
+    return F.when(F.col("field_text")[_UNREAD].isNull(), F.col(column))
+
+
 @cache
-def _decoded_fields() -> tuple[Column, ...]:
-    """The JSON reader hands out the fields that it got through before an error; those are hidden."""
-    is_well_formed = F.col("field_text")[_UNREAD].isNull()
-    as_sent = [F.when(is_well_formed, F.col(_SENT_COLUMN[name])).alias(name) for name in VIEW_FIELDS]
-    return (
-        F.struct(*as_sent).alias("parsed_value"),
-        F.col("field_text").dropFields(_UNREAD).alias("field_text"),
-        *[F.when(is_well_formed, F.col(name)).alias(name) for name in VIEW_FIELDS],
-    )
+def _parsed_value() -> Column:
+    return F.struct(*[_unless_malformed(_SENT_COLUMN[name]).alias(name) for name in VIEW_FIELDS]).alias("parsed_value")
+
+
+@cache
+def _typed_fields() -> tuple[Column, ...]:
+    return tuple(_unless_malformed(name).alias(name) for name in VIEW_FIELDS)
 
 
 @cache

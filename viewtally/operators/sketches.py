@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import duration, utc_date
+from viewtally.operators.ordered import exact_percentiles
+from viewtally.session import session_settings
+from viewtally.workspace import checkpointed
 
 # 2 ** 14 registers: a standard error of 0.8% from at most 16 KiB per sketch.
 SKETCH_BITS = 14
+# A task that meets more groups than this sorts its rows instead. Spark's default is 128.
+_SKETCHES_IN_MEMORY = 4096
 
 
 def distinct_views(views: DataFrame) -> DataFrame:
     """Per campaign, the exact number of rows with an id and an estimate of the distinct ids."""
     # The sketch skips empty strings, but the empty id is an id; its hash is counted instead.
     sketch = F.hll_sketch_agg(F.xxhash64("view_id"), SKETCH_BITS)
-    return (
+    return _sketched(
         views.where(F.col("view_id").isNotNull())
         .groupBy("campaign_id")
         .agg(F.count("*").alias("total_count"), F.hll_sketch_estimate(sketch).alias("distinct_views"))
@@ -25,7 +30,7 @@ def distinct_views(views: DataFrame) -> DataFrame:
 
 def daily_banner_sketches(views: DataFrame) -> DataFrame:
     """Per day and claimed network, the number of views and a mergeable sketch of their banners."""
-    return (
+    return _sketched(
         views.where(F.col("start_timestamp").isNotNull() & F.col("banner_id").isNotNull())
         .groupBy(utc_date("start_timestamp").alias("view_date"), "network_id")
         .agg(F.count("*").alias("view_count"), F.hll_sketch_agg("banner_id", SKETCH_BITS).alias("banner_sketch"))
@@ -47,16 +52,14 @@ def rolling_banners(sketches: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def duration_quantiles(views: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:
-    """Duration percentiles per day and claimed network, each off by at most ``1 / accuracy`` in rank."""
-    estimates = F.percentile_approx(duration().cast("double"), [percent / 100 for percent in percents], accuracy)
-    named = [F.col("estimates")[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
-    return (
-        views.where(duration().isNotNull())
-        .groupBy(utc_date("start_timestamp").alias("view_date"), "network_id")
-        .agg(F.count("*").alias("view_count"), estimates.alias("estimates"))
-        .select("view_date", "network_id", "view_count", *named)
-    )
+def duration_quantiles(views: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Duration percentiles per day and claimed network.
+
+    The summary is a histogram of whole seconds. It costs less per row than Spark's quantile sketch, and has no error.
+    """
+    timed = views.where(duration().isNotNull()).withColumn("view_date", utc_date("start_timestamp"))
+    named = {f"p{percent}": percent for percent in percents}
+    return exact_percentiles(timed, ["view_date", "network_id"], duration().cast("double"), named)
 
 
 def heavy_banners(views: DataFrame, one_in: int = 200) -> DataFrame:
@@ -68,3 +71,9 @@ def heavy_banners(views: DataFrame, one_in: int = 200) -> DataFrame:
     counts = views.where(F.col("banner_id").isNotNull()).groupBy("banner_id").agg(F.count("*").alias("approx_count"))
     all_views = counts.agg(F.sum("approx_count")).scalar()
     return counts.withColumn("all_views", all_views).where(F.col("approx_count") * one_in >= F.col("all_views"))
+
+
+def _sketched(aggregate: DataFrame) -> DataFrame:
+    settings = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_SKETCHES_IN_MEMORY)}
+    with session_settings(aggregate.sparkSession, settings):
+        return checkpointed(aggregate)

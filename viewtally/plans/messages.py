@@ -22,8 +22,7 @@ _FIELDS = ", ".join(VIEW_FIELDS)
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its shape and its fields as sent, so that any topic position can be inspected."""
-    decoded = records.classify(tables.messages(spark, data_dir), records.ANY_OBJECT)
-    return decoded.select(*POSITION, "shape", "parsed_value.*")
+    return records.as_sent(tables.messages(spark, data_dir)).select(*POSITION, "shape", "parsed_value.*")
 
 
 DECODE_MESSAGES_SQL = f"WITH {MESSAGES} SELECT msg_partition, msg_offset, shape, {_FIELDS_AS_SENT} FROM messages"
@@ -121,7 +120,7 @@ def publish_views(spark: SparkSession, data_dir: str, output: str | None = None)
     """Publish the archived views in the senders' format to a folder topic, and decode what was written."""
     topic = FolderTopic(output or new_folder(spark, "topic"))
     topic.publish(records.encode(tables.archive(spark, data_dir)))
-    return records.classify(topic.read(spark), records.ANY_OBJECT).select(
+    return records.as_sent(topic.read(spark)).select(
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
         *[f"parsed_value.{name}" for name in FIVE_FIELDS],
