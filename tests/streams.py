@@ -39,6 +39,11 @@ def rows_in_state(query) -> list[int]:
     return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
 
 
+def stored_state(spark, checkpoint: str, operator: int):
+    """The keys that one stateful operator has in the checkpoint."""
+    return spark.read.format("statestore").option("operatorId", operator).load(checkpoint).select("key.*")
+
+
 def forget_last_commit(checkpoint) -> None:
     """Leave a checkpoint as a crash does that comes between writing a batch and recording it."""
     last = max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda path: int(path.name))

@@ -1,17 +1,27 @@
 import pytest
 
-from tests.builders import view, write_tables
+from tests.builders import ABSENT, at, record, view, write_tables
 from tests.comparison import rows_of
 from viewtally.cli import main
 from viewtally.plans.catalog import QUERIES
-from viewtally.schemas import REPORT_COLUMNS
-from viewtally.sources.versioned import VersionedTable
+from viewtally.schemas import REPORT_COLUMNS, VIEW_FIELDS
+from viewtally.sources.versioned import VersionedTable, read_table
 
 
 def run(command: str) -> None:
     main(command.split())
 
 
+@pytest.fixture
+def source(topic):
+    return f"--stored-topic {topic.data_dir}/view_log.parquet"
+
+
+@pytest.fixture
+def rows_in(spark, tmp_path):
+    return lambda folder, *columns: rows_of(read_table(spark, tmp_path / folder).select(*columns))
+
+
 @pytest.mark.parametrize(
     ("job", "topic", "minutes"),
     [("stream", "--json-lines", 2), ("stream --hourly-folders", "--json-lines", 2), ("batch", "--message-folder", 3)],
@@ -25,10 +35,78 @@ def test_views_are_published_reported_looked_up_and_compacted(spark, tmp_path, c
     wanted = "--network 21 --from-minute 2024-04-01-00-01 --until-minute 2024-04-01-00-09"
     run(f"lookup {report} {wanted} --output {tmp_path}/found")
     run(f"compact {report} --output {tmp_path}/compacted")
+    run(f"roll-up {report} --output {tmp_path}/hours")
 
     found = spark.read.parquet(f"{tmp_path}/found").select(*REPORT_COLUMNS)
     assert rows_of(found) == [("2024-04-01-00-01", 21, 1, 30.0, 1)]
     assert VersionedTable(spark, tmp_path / "compacted").read().count() == minutes
+    hours = read_table(spark, tmp_path / "hours").select("hour_start", "active_minutes")
+    assert rows_of(hours) == [(at("00:00"), minutes)]
+
+
+@pytest.mark.parametrize("job", ["batch", "stream --keep-late"])
+def test_a_report_is_restated_and_takes_in_late_files_once(topic, source, tmp_path, campaign_csv, rows_in, job):
+    topic.send(record(seconds=10), record(campaign_id=2))
+    journal = write_tables(tmp_path / "journal", campaign_updates=[(1, at("00:00"), 2, 55, "Moved", False)])
+    listed = f"--campaigns {campaign_csv} --edits {journal}/campaign_updates.parquet"
+    (tmp_path / "late.log").write_text(record(seconds=30))
+
+    run(f"{job} {source} --campaigns {campaign_csv} --output {tmp_path}/job")
+    run(f"restate {source} {listed} --report {tmp_path}/job/report")
+    run(f"edit-campaigns {listed} --output {tmp_path}/edited")
+    for _ in range(2):
+        late = f"--json-lines {tmp_path}/late.log --name monday"
+        run(f"merge-late {late} --campaigns {tmp_path}/edited --report {tmp_path}/job/report")
+
+    expected = [("2024-04-01-00-00", 21, 1, 20.0, 2), ("2024-04-01-00-00", 55, 2, 10.0, 1)]
+    assert rows_in("job/report", *REPORT_COLUMNS) == expected
+
+
+def test_a_backfill_takes_the_first_line_of_each_lost_view(topic, source, tmp_path, campaign_csv, rows_in):
+    topic.send(record(seconds=10))
+    lines = [record(seconds=99), record(seconds=50, view_id="lost"), record(seconds=20, view_id="lost")]
+    (tmp_path / "sender.log").write_text("\n".join(lines))
+    run(f"backfill {source} --logs {tmp_path}/sender.log --campaigns {campaign_csv} --output {tmp_path}/report")
+    assert rows_in("report", "avg_duration", "total_count", "backfilled_count") == [(30.0, 2, 1)]
+
+
+@pytest.mark.parametrize(("job", "left"), [("batch", 1), ("stream", 2)])
+def test_views_are_recovered_once_from_either_quarantine(topic, source, tmp_path, campaign_csv, rows_in, job, left):
+    topic.send(record(network_id=ABSENT), "{")
+    run(f"{job} {source} --campaigns {campaign_csv} --output {tmp_path}/job")
+    for _ in range(2):
+        run(f"recover --quarantine {tmp_path}/job/quarantine --campaigns {campaign_csv} --output {tmp_path}/recovered")
+    assert rows_in("recovered", *VIEW_FIELDS) == [view()]
+    assert len(rows_in("job/quarantine", "reason")) == left
+
+
+def test_an_archive_is_created_and_kept_current(topic, source, tmp_path, rows_in):
+    for seconds, action in [(1, "inserted"), (2, "updated")]:
+        topic.send(record(seconds=seconds))
+        run(f"archive {source} --output {tmp_path}/archive")
+        assert rows_in("archive", *VIEW_FIELDS, "merge_action") == [(*view(seconds=seconds), action)]
+
+
+def test_both_kinds_of_alert_follow_the_chosen_rules(topic, source, tmp_path, rows_in):
+    topic.send(record(network_id=ABSENT), record(seconds=-5), arrival="00:00:30")
+    topic.send(record(campaign_id=2), arrival="00:09:00")
+    run(f"alerts {source} --five-fields --reject-reversed --output {tmp_path}/alerts")
+    assert rows_in("alerts/reject_rates/table", "reject_count", "top_reason") == [(1, "reversed_times")]
+    assert rows_in("alerts/silences/alerts", "campaign_id", "silent_since") == [(1, at("00:00:30"))]
+
+
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("archive --json-lines inbox --output out", "arrival times"),
+        ("stream --json-lines inbox --campaigns list.csv --output out --keep-late --drop-repeats", "minutes close"),
+        ("merge-late --json-lines inbox --campaigns list.csv --report nowhere --name monday", "can be corrected"),
+    ],
+)
+def test_options_that_do_not_fit_together_are_refused(spark, capsys, command, complaint):
+    with pytest.raises(SystemExit):
+        run(command)
+    assert complaint in capsys.readouterr().err
 
 
 def test_the_clock_check_is_refused_for_a_source_without_arrival_times(capsys):

@@ -44,6 +44,14 @@ def test_peak_concurrency(spark, block_seconds):
     assert rows_of(found) == [(1, 80, open_at[peak_at], peak_at)]
 
 
+@pytest.mark.parametrize("block_seconds", [1, 60])
+def test_a_peak_within_one_block_is_found_and_the_earliest_of_equal_peaks_wins(spark, block_seconds):
+    brief, lasting = [view("00:00:10.25", 0.5)] * 3, [view("00:05:00", 600)] * 3
+    one_after_another = [view(f"00:02:{second:02d}", 1) for second in range(20)]
+    found = peak_concurrency(frame(spark, "view_archive", lasting + one_after_another + brief), block_seconds)
+    assert rows_of(found) == [(1, 26, 3, at("00:00:10.25"))]
+
+
 def test_components_of_long_chains_hubs_and_cycles(spark):
     chance = random.Random(3)
     nodes = chance.sample(range(-1000, 1000), 900)

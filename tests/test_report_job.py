@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import ABSENT, record
+from tests.builders import ABSENT, at, record
 from tests.comparison import rows_of
-from tests.streams import finish, forget_last_commit, rows_in_state, rows_read
+from tests.streams import finish, forget_last_commit, rows_in_state, rows_read, stored_state
 from viewtally.jobs import stored_report
 from viewtally.operators.records import FIVE_FIELD_RULES, Rules
 from viewtally.plans.messages import stream_quarantine, valid_views
 from viewtally.schemas import REPORT_COLUMNS
+from viewtally.session import session_settings
 from viewtally.sources import tables
 from viewtally.sources.topics import JsonLinesFolder
 from viewtally.streaming import running
@@ -89,11 +90,31 @@ def test_repeats_are_recognised_across_restarts_while_their_minute_is_open(spark
     finish(job.start_report(topic.messages()))
     same_view_in_another_zone = record("00:00:01", start_timestamp="2024-04-01 02:00:01+02:00")
     topic.send(same_view_in_another_zone, record("00:00:01", 40), record("00:03:00"))
-    query = finish(job.start_report(topic.messages()))
+    finish(job.start_report(topic.messages()))
 
     assert report_of(job, spark) == [("2024-04-01-00-00", 21, 1, 20.0, 3)]
     # The one open view is remembered; totals are made only when a minute closes.
-    assert rows_in_state(query) == [0, 1]
+    totals, views = (stored_state(spark, f"{job.output}/checkpoints/report", operator) for operator in (0, 1))
+    assert (totals.count(), rows_of(views.select("start_timestamp"))) == (0, [(at("00:03"),)])
+
+
+def test_state_on_disk_can_be_saved_as_a_snapshot(spark, topic, job):
+    # Without a changelog each batch saves the snapshot that a long run would save in the background.
+    topic.send(record("00:00:05"), record("00:02:00"))
+    with session_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false"}):
+        finish(replace(job, drop_repeats=True).start_report(topic.messages()))
+    assert any(Path(job.output).rglob("*.zip")) and len(report_of(job, spark)) == 1
+
+
+def test_late_views_can_be_kept_and_the_report_then_stays_of_that_kind(spark, topic, job):
+    keeping = replace(job, keep_late=True)
+    for payloads in ([record("00:00:05", 10), record("00:09:00")], [record("00:00:06", 30), "{"]):
+        topic.send(*payloads)
+        keeping.run(topic.messages())
+    assert report_of(keeping, spark) == [("2024-04-01-00-00", 21, 1, 20.0, 2), ("2024-04-01-00-09", 21, 1, 10.0, 1)]
+    assert reasons_of(keeping, spark) == ["malformed"]
+    with pytest.raises(ValueError, match="keep_late=True"):
+        job.run(topic.messages())
 
 
 def test_copies_of_a_view_are_merged_before_the_shuffle_and_remembered_on_disk(topic, job):

@@ -30,6 +30,21 @@ def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, table):
     assert table.read({("a",)}).inputFiles() == files_of_a
 
 
+def test_appending_keeps_all_files_and_replacing_then_drops_those_of_both_writes(spark, table):
+    before = set(table.read().inputFiles())
+    table.append(rows(spark, "(4, 'a'), (5, 'c')"))
+    assert rows_of(table.read({("a",)})) == [(1, "a"), (4, "a")] and before < set(table.read().inputFiles())
+    table.replace_partitions({("a",)}, rows(spark, "(6, 'a')"))
+    assert rows_of(table.read()) == [(2, "b"), (3, None), (5, "c"), (6, "a")]
+
+
+def test_versions_that_another_job_published_are_seen(spark, table):
+    other = VersionedTable(spark, table.path, ["part"])
+    for number in (8, 9):
+        other.replace(rows(spark, f"({number}, 'a')"))
+    assert rows_of(table.read()) == [(9, "a")]
+
+
 def test_rows_outside_the_named_partitions_are_refused(spark, table):
     with pytest.raises(ValueError, match="part=a"):
         table.replace_partitions({("b",)}, rows(spark, "(9, 'a')"))

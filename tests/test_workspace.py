@@ -1,9 +1,10 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from viewtally.session import session_settings
-from viewtally.workspace import new_folder, shared_folder, staged
+from viewtally.workspace import new_folder, shared_folder, staged, staging
 
 
 def session_on(master: str, setting: str | None = None) -> Mock:
@@ -19,6 +20,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(folder in file for file in staged(spark.range(3)).inputFiles())
 
 
+def test_staging_removes_its_own_tables_and_nothing_else_even_after_a_failure(spark):
+    kept = staged(spark.range(2))
+    before = set(Path(shared_folder(spark)).iterdir())
+    with pytest.raises(KeyError), staging(spark) as stage:
+        assert stage(spark.range(3)).count() == 3
+        raise KeyError
+    assert set(Path(shared_folder(spark)).iterdir()) == before and kept.count() == 2
+
+
 def test_the_setting_also_becomes_the_checkpoint_folder():
     session = session_on("yarn", "hdfs:///shared/")
     assert shared_folder(session) == "hdfs:///shared"

@@ -53,6 +53,11 @@ def minute_key(time: Column | str) -> Column:
     return F.translate(F.substring_index(_utc_text(time), ":", 2), " :", "--")
 
 
+def minute_key_start(key: Column | str) -> Column:
+    """The instant at which the minute of this name begins."""
+    return F.regexp_replace(key, r"-(\d\d)-(\d\d)\z", " $1:$2:00Z").try_cast("timestamp")
+
+
 def minute_key_date(key: Column | str) -> Column:
     """The date part of a minute key."""
     return F.substring_index(key, "-", 3).try_cast("date")
@@ -78,6 +83,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_week(time: Column | str) -> Column:
+    """The date of the Monday that begins the UTC week."""
+    return F.date_sub(utc_date(time), F.weekday(utc_date(time)))
+
+
 def local_date(time: Column | str, zone: str) -> Column:
     """The calendar date in a named zone, such as ``America/New_York``."""
     return utc_date(F.from_utc_timestamp(time, zone))

@@ -7,7 +7,7 @@ from viewtally.functions.times import utc_date
 from viewtally.operators.maintenance import latest_versions
 from viewtally.schemas import VIEW_FIELDS
 from viewtally.sources.versioned import VersionedTable
-from viewtally.workspace import staged
+from viewtally.workspace import staging
 
 
 def archive_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -28,15 +28,15 @@ def upsert(archive: VersionedTable, topic_views: DataFrame) -> None:
     Only days that lose or gain a row are rewritten. Stored rows are joined to distinct ids alone,
     and no grouping follows those joins, so Spark is free to split the rows of a very common id.
     """
-    stored = archive.read()
-    latest = staged(latest_versions(topic_views))
-    replaced = staged(stored.select("view_id", "start_date").join(latest, "view_id", "left_semi"))
-    updated_ids = replaced.select("view_id", F.lit("updated").alias("merge_action")).distinct()
-    incoming = _archive_rows(latest.join(updated_ids, "view_id", "left").fillna("inserted", "merge_action"))
-
-    touched = archive.partitions_of(replaced.select("start_date").union(incoming.select("start_date")))
-    survivors = archive.read(touched).join(updated_ids, "view_id", "left_anti")
-    archive.replace_partitions(touched, survivors.unionByName(incoming))
+    with staging(archive.spark) as staged:
+        latest = staged(latest_versions(topic_views))
+        replaced = staged(archive.read().select("view_id", "start_date").join(latest, "view_id", "left_semi"))
+        updated_ids = replaced.select("view_id", F.lit("updated").alias("merge_action")).distinct()
+        incoming = _archive_rows(latest.join(updated_ids, "view_id", "left").fillna("inserted", "merge_action"))
+
+        touched = archive.partitions_of(replaced.select("start_date").union(incoming.select("start_date")))
+        survivors = archive.read(touched).join(updated_ids, "view_id", "left_anti")
+        archive.replace_partitions(touched, survivors.unionByName(incoming))
 
 
 def _archive_rows(views: DataFrame) -> DataFrame:

@@ -6,17 +6,22 @@ from viewtally.operators.maintenance import POSITION, repair_rejects
 from viewtally.sources.versioned import VersionedTable
 
 
+def recover(rejects: DataFrame, recovered: VersionedTable, campaigns: DataFrame) -> None:
+    """Add the rejects that can be repaired to ``recovered``, unless their topic position is there already.
+
+    The rejects are only read, so they may be the quarantine that a stream is appending to.
+    """
+    if recovered.exists():
+        rejects = rejects.join(recovered.read(), list(POSITION), "left_anti")
+    recovered.append(repair_rejects(rejects, campaigns))
+
+
 def replay(quarantine: VersionedTable, recovered: VersionedTable, campaigns: DataFrame) -> None:
     """Move the rejects that can be repaired to ``recovered``, leaving the others as they are.
 
-    Views are added to ``recovered`` before they leave the quarantine, and only if their topic
-    position is not there yet. So neither a crash between the two steps nor a second replay loses
-    or doubles a view.
+    Views are recovered before they leave the quarantine, so neither a crash between the two steps
+    nor a second replay loses or doubles a view.
     """
-    rejects, position = quarantine.read(), list(POSITION)
-    repaired = repair_rejects(rejects, campaigns)
-    if recovered.exists():
-        earlier = recovered.read()
-        repaired = earlier.unionByName(repaired.join(earlier, position, "left_anti"))
-    recovered.replace(repaired)
-    quarantine.replace(rejects.join(recovered.read(), position, "left_anti"))
+    rejects = quarantine.read()
+    recover(rejects, recovered, campaigns)
+    quarantine.replace(rejects.join(recovered.read(), list(POSITION), "left_anti"))

@@ -5,15 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import HOUR_KEY_LENGTH, minute_key_date
+from viewtally.functions.times import HOUR_KEY_LENGTH, minute_key_date, minute_key_start, utc_date
 from viewtally.operators.campaign_edits import apply_edits
 from viewtally.operators.maintenance import add_reports
 from viewtally.operators.records import SIX_FIELD_RULES, Rules, classify, quarantine_columns
-from viewtally.operators.report import minute_report, report_of_totals, with_partition_columns
-from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, STORED_REPORT_SCHEMA
+from viewtally.operators.report import (
+    backfilled_report,
+    minute_report,
+    report_of_totals,
+    roll_up_to_hours,
+    with_partition_columns,
+)
+from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, REPORTED_FIELDS, STORED_REPORT_SCHEMA
 from viewtally.sources.campaign_csv import read_campaign_csv
-from viewtally.sources.versioned import Change, VersionedTable
-from viewtally.workspace import checkpointed, staged
+from viewtally.sources.versioned import Change, VersionedTable, read_table
+from viewtally.workspace import checkpointed, staging
 
 
 class CompactionError(RuntimeError):
@@ -27,8 +33,7 @@ def report_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a report, whether a batch job stored it or the stream appends to it."""
-    table = report_table(spark, path)
-    return table.read() if table.exists() else spark.read.schema(STORED_REPORT_SCHEMA).parquet(path)
+    return read_table(spark, path, STORED_REPORT_SCHEMA)
 
 
 def store(report: DataFrame, path: str, hourly_folders: bool = False) -> VersionedTable:
@@ -52,11 +57,21 @@ def rebuild(
     has_id = F.when(F.col("view_id").isNotNull(), True).alias("view_id")
     view = F.when(F.col("reason").isNull(), F.struct(has_id, "start_timestamp", "end_timestamp", "campaign_id"))
     reject = F.when(F.col("reason").isNotNull(), F.struct(*quarantine_columns(messages)))
-    judged = staged(classify(messages, rules).select(view.alias("view"), reject.alias("reject")))
 
     quarantine = VersionedTable(spark, f"{output}/quarantine")
-    quarantine.replace(judged.where(F.col("reject").isNotNull()).select("reject.*"))
-    return store(minute_report(judged.select("view.*"), campaigns), f"{output}/report", hourly_folders), quarantine
+    with staging(spark) as staged:
+        judged = staged(classify(messages, rules).select(view.alias("view"), reject.alias("reject")))
+        quarantine.replace(judged.where(F.col("reject").isNotNull()).select("reject.*"))
+        return store(minute_report(judged.select("view.*"), campaigns), f"{output}/report", hourly_folders), quarantine
+
+
+def backfill(
+    topic_views: DataFrame, logged_views: DataFrame, campaigns: DataFrame, path: str, hourly_folders: bool = False
+) -> VersionedTable:
+    """Replace the report with one whose holes are filled from the senders' logs, counted in ``backfilled_count``."""
+    with staging(topic_views.sparkSession) as staged:
+        completed = backfilled_report(staged(topic_views.select(*REPORTED_FIELDS)), logged_views, campaigns)
+        return store(completed, path, hourly_folders)
 
 
 def look_up(spark: SparkSession, path: str, network_id: int | None, from_minute: str, until_minute: str) -> DataFrame:
@@ -130,6 +145,15 @@ def compact(report: DataFrame, path: str) -> VersionedTable:
     return compacted
 
 
+def roll_up(report: DataFrame, path: str) -> VersionedTable:
+    """Replace the hourly report, which has one folder per day, with that of a stored minute report."""
+    if "window_start" not in report.columns:
+        report = report.withColumn("window_start", minute_key_start("minute_timestamp"))
+    hours = VersionedTable(report.sparkSession, path, ("report_date",))
+    hours.replace(roll_up_to_hours(report).withColumn("report_date", utc_date("hour_start")))
+    return hours
+
+
 def _has_hourly_folders(report: VersionedTable) -> bool:
     return any(len(key) == HOUR_KEY_LENGTH for _, key in report.partitions())
 

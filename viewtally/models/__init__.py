@@ -1 +1 @@
-"""Models fitted on archived views. Each is trained on aggregates, never on collected views."""
+"""Models fitted on past views. Each is trained on aggregates, never on collected views."""

@@ -7,6 +7,9 @@ from viewtally.functions.times import MAX_DURATION, duration, has_plausible_dura
 from viewtally.schemas import REPORT_COLUMNS, REPORT_KEY, VIEW_FIELDS
 from viewtally.workspace import staged
 
+_UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+_ZERO_UUID = "00000000-0000-0000-0000-000000000000"
+
 
 def network_mismatches(views: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per listed campaign, the views that claim a network under which the list does not have it."""
@@ -58,6 +61,29 @@ def duplicate_ids(views: DataFrame) -> DataFrame:
     )
 
 
+def id_forms(views: DataFrame) -> DataFrame:
+    """Per claimed network, how many view ids are of each form.
+
+    Ids are compared as they are, so repeats go unnoticed if one is ``padded`` or ``upper_case``,
+    and different views are taken for one if theirs are ``blank`` or ``zero``.
+    """
+    view_id = F.col("view_id")
+    form = (
+        F.when(view_id.isNull(), "missing")
+        .when(view_id == _ZERO_UUID, "zero")
+        .when(view_id.rlike(rf"^{_UUID}\z"), "uuid")
+        .when(view_id.rlike(rf"(?i)^{_UUID}\z"), "upper_case")
+        .when(view_id.rlike(rf"(?i)^[ \t\r\n]*{_UUID}[ \t\r\n]*\z"), "padded")
+        .when(view_id.rlike(r"[^ \t\r\n]"), "other")
+        .otherwise("blank")
+    )
+    return (
+        views.groupBy("network_id", form.alias("id_form"))
+        .agg(F.count("*").alias("view_count"))
+        .withColumn("view_share", F.col("view_count") / F.sum("view_count").over(Window.partitionBy("network_id")))
+    )
+
+
 def duration_ranges(views: DataFrame) -> DataFrame:
     """Per campaign, how many durations lie outside the senders' range, and the mean with and without them."""
     seconds = duration()
@@ -88,6 +114,40 @@ def list_against_traffic(campaigns: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def list_proposals(campaigns: DataFrame, views: DataFrame) -> DataFrame:
+    """The campaigns whose listing needs mending, each with the network that most of its views claim.
+
+    The ``problem`` is ``unlisted``, ``no_network``, ``several_networks``, or ``contradicted`` if
+    the one listed network is not the proposed one. Of equally claimed networks the lowest is proposed.
+    """
+    leader = F.min(F.struct((-F.col("count")).alias("negated_count"), "network_id"))
+    proposals = (
+        views.where(F.col("campaign_id").isNotNull() & F.col("network_id").isNotNull())
+        .groupBy("campaign_id", "network_id")
+        .count()
+        .groupBy("campaign_id")
+        .agg(
+            leader["network_id"].alias("proposed_network_id"),
+            (-leader["negated_count"]).alias("claim_count"),
+            (-leader["negated_count"] / F.sum("count")).alias("claim_share"),
+        )
+    )
+    listed = campaigns.groupBy("campaign_id").agg(
+        F.count_distinct("network_id").alias("networks"), F.min("network_id").alias("listed_network_id")
+    )
+    problem = (
+        F.when(F.col("networks").isNull(), "unlisted")
+        .when(F.col("networks") == 0, "no_network")
+        .when(F.col("networks") > 1, "several_networks")
+        .when(F.col("listed_network_id") != F.col("proposed_network_id"), "contradicted")
+    )
+    return (
+        proposals.join(listed, "campaign_id", "left")
+        .select("campaign_id", problem.alias("problem"), "proposed_network_id", "claim_count", "claim_share")
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def report_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """The report rows that differ from a fresh computation, with both sides' figures.
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import MINUTE, duration, has_plausible_duration
+from viewtally.functions.times import MINUTE, duration, has_plausible_duration, period_number
 from viewtally.operators.ordered import exact_percentiles
+from viewtally.workspace import staged
 
 RETENTION_THRESHOLDS = (1, 5, 10, 30, 60, 120, 300, 600)
 
@@ -39,47 +40,40 @@ def retention_curve(views: DataFrame, thresholds: Sequence[int] = RETENTION_THRE
     )
 
 
-def peak_concurrency(views: DataFrame, block_seconds: int = 5 * MINUTE) -> DataFrame:
+def peak_concurrency(views: DataFrame, block_seconds: int = MINUTE) -> DataFrame:
     """Per campaign, the most views open at one instant, and the first such instant.
 
-    The running count of starts minus ends is taken within short blocks of time. Each block then
-    shrinks to its net change and its own peak, and only those rows are ordered per campaign.
+    Starts and ends are first only counted per short block of time, which shows how many views are
+    open between blocks. A block cannot hold the peak if it would stay below the highest of those
+    numbers even without its ends. Only the few other blocks are sorted, each by itself.
     """
-    changes = F.array(
-        F.struct(F.unix_micros("start_timestamp").alias("at"), F.lit(1).alias("change")),
-        F.struct(F.unix_micros("end_timestamp").alias("at"), F.lit(-1).alias("change")),
-    )
-    width = F.lit(block_seconds * 1_000_000)
-    offset = F.pmod("at", width)
-    instants = (
-        views.where(F.col("campaign_id").isNotNull() & (F.col("end_timestamp") > F.col("start_timestamp")))
-        .select("campaign_id", F.inline(changes))
-        .groupBy("campaign_id", "at")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("views"))
-        .withColumn("block_start", F.col("at") - offset)
-    )
-    # One number ranks a block's instants, highest first and then earliest; a struct would need a slower aggregate.
-    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rise = F.sum("change").over(so_far.partitionBy("campaign_id", "block_start").orderBy("at"))
-    blocks = (
-        instants.withColumn("rank", rise * width - offset)
-        .groupBy("campaign_id", "block_start")
-        .agg(F.sum("change").alias("change"), F.sum("views").alias("views"), F.max("rank").alias("rank"))
+    change, open_before = F.col("change"), F.col("open_before")
+    edges = [
+        F.struct(F.unix_micros(time).alias("at"), period_number(time, block_seconds).alias("block"), sign)
+        for time, sign in [("start_timestamp", F.lit(1).alias("change")), ("end_timestamp", F.lit(-1).alias("change"))]
+    ]
+    changes = views.where(F.col("campaign_id").isNotNull() & (F.col("end_timestamp") > F.col("start_timestamp")))
+    changes = changes.select("campaign_id", F.inline(F.array(*edges)))
+
+    campaign, so_far = Window.partitionBy("campaign_id"), (Window.unboundedPreceding, Window.currentRow)
+    contenders = staged(
+        changes.groupBy("campaign_id", "block")
+        .agg(F.sum(change).alias("change"), F.count_if(change > 0).alias("starts"))
+        .withColumn("open_before", F.sum(change).over(campaign.orderBy("block").rowsBetween(*so_far)) - change)
+        .withColumns({"reached": F.max(open_before).over(campaign), "view_count": F.sum("starts").over(campaign)})
+        .where((F.col("starts") > 0) & (open_before + F.col("starts") >= F.col("reached")))
+        .select("campaign_id", "block", "open_before", "view_count")
     )
-    peak_offset = F.pmod(-F.col("rank"), width)
-    peak_rise = F.call_function("div", F.col("rank") + peak_offset, width)
-    open_before = F.sum("change").over(so_far.partitionBy("campaign_id").orderBy("block_start")) - F.col("change")
-    peak = F.struct((open_before + peak_rise).alias("open"), (-F.col("block_start") - peak_offset).alias("earliness"))
+    in_block = Window.partitionBy("campaign_id", "block").orderBy("at").rowsBetween(*so_far)
+    peak = F.struct((open_before + F.sum(change).over(in_block)).alias("open"), (-F.col("at")).alias("earliness"))
+    highest = F.max("peak")
     return (
-        blocks.withColumn("peak", peak)
-        .groupBy("campaign_id")
-        .agg(F.sum("views").alias("view_count"), F.max("peak").alias("peak"))
-        .select(
-            "campaign_id",
-            "view_count",
-            F.col("peak.open").alias("peak_views"),
-            F.timestamp_micros(-F.col("peak.earliness")).alias("peak_at"),
-        )
+        changes.join(contenders, ["campaign_id", "block"])
+        .groupBy(*contenders.columns, "at")
+        .agg(F.sum(change).alias("change"))
+        .withColumn("peak", peak)
+        .groupBy("campaign_id", "view_count")
+        .agg(highest["open"].alias("peak_views"), F.timestamp_micros(-highest["earliness"]).alias("peak_at"))
     )
 
 

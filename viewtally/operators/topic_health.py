@@ -1,12 +1,16 @@
 """Whether the topic carried everything, evenly and under the right keys."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import MINUTE, period_start, seconds_between
+from viewtally.functions.times import MINUTE, period_number, period_start, seconds_between
 from viewtally.operators.records import classify, with_view_id
 from viewtally.schemas import VIEW_FIELDS
 
+CANDIDATE_RETENTIONS = (3, 15, 60, 360)
+
 
 def partition_load(messages: DataFrame) -> DataFrame:
     """Per topic partition and arrival minute: load, offset range, and keys that are not the view's id."""
@@ -24,6 +28,29 @@ def partition_load(messages: DataFrame) -> DataFrame:
     )
 
 
+def retention_sizes(messages: DataFrame, retentions: Sequence[int] = CANDIDATE_RETENTIONS) -> DataFrame:
+    """Per topic partition and candidate retention in minutes, the most messages and bytes it would ever have held.
+
+    That is the disk which the broker needs to let the job be stopped for so long, and the backlog
+    which the job then meets. Messages are totalled per arrival minute before any is ordered.
+    """
+    size = F.zeroifnull(F.octet_length("msg_key")) + F.zeroifnull(F.octet_length("value"))
+
+    def held(minutes: int) -> Column:
+        kept = Window.partitionBy("msg_partition").orderBy("minute").rangeBetween(1 - minutes, 0)
+        totals = [F.sum(name).over(kept).alias(name) for name in ("messages", "bytes")]
+        return F.struct(F.lit(minutes).alias("retention_minutes"), *totals)
+
+    return (
+        messages.groupBy("msg_partition", period_number("msg_timestamp", MINUTE).alias("minute"))
+        .agg(F.count("*").alias("messages"), F.sum(size).alias("bytes"))
+        .select("msg_partition", F.array(*map(held, retentions)).alias("held"))
+        .select("msg_partition", F.inline("held"))
+        .groupBy("msg_partition", "retention_minutes")
+        .agg(F.max("messages").alias("peak_messages"), F.max("bytes").alias("peak_bytes"))
+    )
+
+
 def missing_offsets(messages: DataFrame, block_bits: int = 16) -> DataFrame:
     """The ranges of offsets that are absent between two messages of a partition.
 

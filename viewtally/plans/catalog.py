@@ -15,6 +15,7 @@ from viewtally.plans import (
     messages,
     modelling,
     report_streams,
+    statements,
     stored_reports,
     topic_watch,
     traffic,
@@ -30,6 +31,7 @@ _MODULES = (
     topic_watch,
     traffic,
     attention,
+    statements,
     estimates,
     modelling,
 )

@@ -135,3 +135,41 @@ audited AS (
            (SELECT count(*) FROM view_archive v WHERE v.campaign_id = c.campaign_id) AS view_count
     FROM listed c GROUP BY campaign_id)
 SELECT *, view_count * (list_rows - 1) AS surplus_count FROM audited"""
+
+
+def campaign_list_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For campaigns that are unlisted, or listed under no, several or the wrong network, the one their views claim."""
+    return audits.list_proposals(tables.campaigns(spark, data_dir), tables.archive(spark, data_dir))
+
+
+CAMPAIGN_LIST_PROPOSALS_SQL = f"""
+WITH {LISTED},
+leaders AS (
+    SELECT campaign_id, network_id AS proposed_network_id, count(*) AS claim_count,
+           count(*) / sum(count(*)) OVER (PARTITION BY campaign_id) AS claim_share
+    FROM view_archive WHERE campaign_id IS NOT NULL AND network_id IS NOT NULL GROUP BY campaign_id, network_id
+    QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY count(*) DESC, network_id) = 1),
+listings AS (SELECT campaign_id, list_distinct(list(network_id)) AS networks FROM listed GROUP BY campaign_id)
+SELECT campaign_id,
+       CASE WHEN networks IS NULL THEN 'unlisted' WHEN len(networks) = 0 THEN 'no_network'
+            WHEN len(networks) > 1 THEN 'several_networks' ELSE 'contradicted' END AS problem,
+       proposed_network_id, claim_count, claim_share
+FROM leaders LEFT JOIN listings USING (campaign_id) WHERE networks IS DISTINCT FROM [proposed_network_id]"""
+
+
+def view_id_form_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claimed network, the view ids that are padded, upper-case, blank or all zeros, and so defeat matching."""
+    return audits.id_forms(tables.archive(spark, data_dir))
+
+
+VIEW_ID_FORM_AUDIT_SQL = """
+WITH forms AS (
+    SELECT network_id, trim(view_id, chr(32) || chr(9) || chr(13) || chr(10)) AS trimmed,
+           CASE WHEN view_id IS NULL THEN 'missing' WHEN trimmed = '' THEN 'blank'
+                WHEN TRY_CAST(trimmed AS UUID)::VARCHAR IS DISTINCT FROM lower(trimmed) THEN 'other'
+                WHEN trimmed <> view_id THEN 'padded' WHEN lower(view_id) <> view_id THEN 'upper_case'
+                WHEN trim(view_id, '0-') = '' THEN 'zero' ELSE 'uuid' END AS id_form
+    FROM view_archive)
+SELECT network_id, id_form, count(*) AS view_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY network_id) AS view_share
+FROM forms GROUP BY network_id, id_form"""

@@ -1,13 +1,13 @@
-"""The models, fitted on the archive and applied to it."""
+"""The models, fitted on the stored tables and applied to them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import duration, instant
-from viewtally.models import dayparts, forecast, hour_effects, robots
+from viewtally.models import dayparts, forecast, hour_effects, nowcast, robots
 from viewtally.models import duration as duration_model
 from viewtally.operators import calendar_reports
-from viewtally.plans.shared_sql import ARCHIVE
+from viewtally.plans.shared_sql import ARCHIVE, MESSAGES
 from viewtally.sources import tables
 
 # Models learn from the views before this time and are judged on the rest, unless the caller names another.
@@ -55,6 +55,26 @@ def network_traffic_forecast(spark: SparkSession, data_dir: str, week_start: str
     return forecast.forecast_week(tables.archive(spark, data_dir), week_start)
 
 
+def minute_count_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the counts of the last quarter hour will come to, once the views that are still running have been sent."""
+    return nowcast.nowcast(tables.topic_views(spark, data_dir))
+
+
+MINUTE_COUNT_NOWCAST_SQL = f"""
+WITH {MESSAGES},
+arrived AS (SELECT *, date_trunc('minute', msg_timestamp) AS arrival FROM valid_messages),
+known AS (
+    SELECT network_id, start_minute, datesub('minute', start_minute, arrival) AS delay,
+           datesub('minute', start_minute, max(arrival) OVER ()) - 1 AS age,
+           start_minute > min(arrival) OVER () AS seen_whole
+    FROM arrived QUALIFY arrival < max(arrival) OVER ()),
+young AS (SELECT network_id, start_minute, age, count(*) AS n FROM known WHERE age BETWEEN 0 AND 14 GROUP BY ALL),
+settled AS (SELECT network_id, delay FROM known WHERE age >= 15 AND seen_whole AND delay <= 15)
+SELECT start_minute AS window_start, network_id, n AS arrived_count, avg((delay <= age)::INT) AS completeness,
+       n / nullif(completeness, 0) AS expected_count
+FROM young LEFT JOIN settled USING (network_id) GROUP BY 1, 2, 3"""
+
+
 def campaign_daypart_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns in four groups by the hours at which they are seen, such as morning and evening campaigns."""
     return dayparts.daypart_clusters(tables.archive(spark, data_dir))

@@ -9,13 +9,12 @@ from viewtally.operators import report
 from viewtally.operators.lateness import LATENESS_SECONDS
 from viewtally.operators.records import decode_typed
 from viewtally.plans.shared_sql import ARCHIVE, EDITED_LIST, LINES, LISTED, MESSAGES, credited, minute_report_of
-from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, VIEW_FIELDS
+from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, REPORTED_FIELDS, VIEW_FIELDS
 from viewtally.sources import tables
 from viewtally.sources.campaign_csv import export_campaign_csv
 from viewtally.sources.versioned import Change, VersionedTable
-from viewtally.workspace import checkpointed, new_folder, staged
+from viewtally.workspace import checkpointed, new_folder
 
-_REPORTED_FIELDS = ("view_id", "start_timestamp", "end_timestamp", "campaign_id")
 _CREDITED = credited("valid_messages")
 
 
@@ -114,11 +113,10 @@ WITH {MESSAGES}, {LISTED} {minute_report_of(_CREDITED, ", min(start_minute)::DAT
 
 def outage_backfill_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a report whose holes are filled from the senders' logs, without counting a view from both sources."""
-    topic_views = staged(tables.topic_views(spark, data_dir).select(*_REPORTED_FIELDS))
-    completed = report.backfilled_report(
-        topic_views, tables.logged_views(spark, data_dir), tables.campaigns(spark, data_dir)
-    )
-    return _stored(completed, output, hourly_folders=True).read().select(*REPORT_COLUMNS, "backfilled_count")
+    views = tables.topic_views(spark, data_dir), tables.logged_views(spark, data_dir)
+    output = output or new_folder(spark, "report")
+    completed = stored_report.backfill(*views, tables.campaigns(spark, data_dir), output, hourly_folders=True)
+    return completed.read().select(*REPORT_COLUMNS, "backfilled_count")
 
 
 OUTAGE_BACKFILL_REPORT_SQL = f"""
@@ -134,12 +132,11 @@ completed AS (
 def hourly_report_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the archive's minute report by day, then derive and store the hourly report from those rows alone."""
     output = output or new_folder(spark, "hourly-report")
-    minutes, hours = (VersionedTable(spark, f"{output}/{name}", ["report_date"]) for name in ("minutes", "hours"))
-    views = tables.archive(spark, data_dir).dropna(subset=_REPORTED_FIELDS)
+    minutes = VersionedTable(spark, f"{output}/minutes", ["report_date"])
+    views = tables.archive(spark, data_dir).dropna(subset=REPORTED_FIELDS)
     by_minute = report.minute_report(views, tables.campaigns(spark, data_dir))
     minutes.replace(by_minute.withColumn("report_date", utc_date("window_start")))
-    hours.replace(report.roll_up_to_hours(minutes.read()).withColumn("report_date", utc_date("hour_start")))
-    return hours.read().drop("report_date")
+    return stored_report.roll_up(minutes.read(), f"{output}/hours").read().drop("report_date")
 
 
 HOURLY_REPORT_ROLLUP_SQL = f"""
@@ -172,5 +169,5 @@ UNION ALL
 SELECT {", ".join(VIEW_FIELDS)}, 'kept' FROM archive ANTI JOIN latest USING (view_id)"""
 
 
-def _stored(rows: DataFrame, output: str | None = None, hourly_folders: bool = False) -> VersionedTable:
-    return stored_report.store(rows, output or new_folder(rows.sparkSession, "report"), hourly_folders)
+def _stored(rows: DataFrame, hourly_folders: bool = False) -> VersionedTable:
+    return stored_report.store(rows, new_folder(rows.sparkSession, "report"), hourly_folders)

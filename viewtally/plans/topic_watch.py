@@ -75,6 +75,26 @@ SELECT msg_partition, date_trunc('minute', msg_timestamp) AS arrival_minute, cou
 FROM messages GROUP BY ALL"""
 
 
+def topic_retention_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each topic partition must hold at its peak under each candidate retention, to size the broker."""
+    return topic_health.retention_sizes(tables.messages(spark, data_dir))
+
+
+TOPIC_RETENTION_SIZING_SQL = f"""
+WITH minutes AS (
+    SELECT msg_partition, floor(epoch_us(msg_timestamp) / 60e6)::BIGINT AS minute, count(*) AS n,
+           sum(coalesce(octet_length(msg_key), 0) + coalesce(octet_length(msg_value), 0)) AS size
+    FROM view_log GROUP BY ALL),
+held AS (
+    SELECT now.msg_partition, retention_minutes, now.minute, sum(kept.n) AS n, sum(kept.size) AS size
+    FROM (SELECT *, unnest({list(topic_health.CANDIDATE_RETENTIONS)}) AS retention_minutes FROM minutes) now
+    JOIN minutes kept
+      ON kept.msg_partition = now.msg_partition AND now.minute - kept.minute BETWEEN 0 AND retention_minutes - 1
+    GROUP BY ALL)
+SELECT msg_partition, retention_minutes, max(n)::BIGINT AS peak_messages, max(size)::BIGINT AS peak_bytes
+FROM held GROUP BY ALL"""
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges missing from the stored topic, such as messages that expired during a stop."""
     return topic_health.missing_offsets(tables.messages(spark, data_dir))

@@ -18,6 +18,7 @@ VIEW_FIELDS = tuple(VIEW_SCHEMA.fieldNames())
 FIVE_FIELDS = tuple(name for name in VIEW_FIELDS if name != "network_id")
 TIME_FIELDS = ("start_timestamp", "end_timestamp")
 INTEGER_FIELDS = ("banner_id", "campaign_id", "network_id")
+REPORTED_FIELDS = ("view_id", *TIME_FIELDS, "campaign_id")
 
 # A record with several faults is filed under the first of these.
 FAULT_CLASSES = ("empty", "malformed", "missing", "wrong_type", "bad_timestamp")

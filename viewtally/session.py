@@ -13,24 +13,16 @@ SETTINGS = {
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise a stream that checkpoints a summary in each micro-batch fills the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression doubles the time that a plan takes to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On a local disk, Hadoop starts a process for each file that it creates or renames. These settings start fewer:
-# no checksum file beside each file, and no search for symbolic links.
-LOCAL_DISK_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` unset under ``spark-submit``."""
-    local = LOCAL_DISK_SETTINGS if master and is_local(master) else {}
-    builder = SparkSession.builder.appName("viewtally").config(map={**SETTINGS, **local, **(settings or {})})
+    builder = SparkSession.builder.appName("viewtally").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,8 +1,12 @@
-"""Folder operations on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Folder operations on any file system that Spark can reach. None deletes or overwrites what was there before."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -13,6 +17,11 @@ class Folder:
         self._root = self._hadoop_path(str(path))
         self._file_system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as ``hdfs`` or ``file``."""
+        return self._file_system.getUri().getScheme()
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._root)
@@ -52,6 +61,16 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a fresh name, yield its path, and remove it again when the block is left."""
+        made_here = self._child(f"scratch-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(made_here)
+        try:
+            yield made_here.toString()
+        finally:
+            self._file_system.delete(made_here, True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
@@ -91,6 +110,16 @@ class BatchFolders:
         return self._spark.read.schema(self._schema).parquet(f"{self._path}/batch_id={batch_id}")
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str, streaming: bool = False) -> DataFrame:
+    """A Parquet file, or a folder of them, as a batch or a stream. No character of ``path`` is a wildcard."""
+    literal = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", str(path).rstrip("/"))
+    if not streaming:
+        return spark.read.schema(schema).parquet(literal)
+    # The file stream source refuses the path of a single file, but not a glob that matches it.
+    parent, slash, name = literal.rpartition("/")
+    return spark.readStream.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+
+
 def _draft_name() -> str:
     """A name that Spark's readers skip, for something not yet complete."""
     return f"_draft-{uuid.uuid4().hex}"

@@ -1,19 +1,17 @@
 """The stored Parquet tables of one data folder. Each may be a single file or a folder of files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from viewtally import schemas
 from viewtally.operators.campaigns import typed_campaigns
 from viewtally.operators.records import accepted
+from viewtally.sources.folders import read_parquet
+from viewtally.sources.topics import StoredTopic
 
 
 def messages(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """The stored topic: position, arrival time, key, and the payload in ``value``."""
-    stored = _read(spark, data_dir, "view_log", schemas.MESSAGE_SCHEMA, streaming)
-    return stored.withColumnRenamed("msg_value", "value")
+    return StoredTopic(f"{data_dir}/view_log.parquet").read(spark, streaming)
 
 
 def topic_views(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
@@ -23,7 +21,7 @@ def topic_views(spark: SparkSession, data_dir: str, streaming: bool = False) ->
 
 def log_lines(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """The senders' own log files: ``file_name``, ``line_no``, and the line in ``value``."""
-    stored = _read(spark, data_dir, "view_lines", schemas.LINE_SCHEMA, streaming)
+    stored = read_parquet(spark, f"{data_dir}/view_lines.parquet", schemas.LINE_SCHEMA, streaming)
     return stored.withColumnRenamed("line_text", "value")
 
 
@@ -34,12 +32,12 @@ def logged_views(spark: SparkSession, data_dir: str, streaming: bool = False) ->
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past views, typed but never validated: any column may be null."""
-    return _read(spark, data_dir, "view_archive", schemas.VIEW_SCHEMA)
+    return read_parquet(spark, f"{data_dir}/view_archive.parquet", schemas.VIEW_SCHEMA)
 
 
 def campaign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign list as it was typed in, all text."""
-    return _read(spark, data_dir, "campaigns", schemas.CAMPAIGN_CELL_SCHEMA)
+    return read_parquet(spark, f"{data_dir}/campaigns.parquet", schemas.CAMPAIGN_CELL_SCHEMA)
 
 
 def campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,19 +47,9 @@ def campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal of edits not yet applied to the campaign list."""
-    return _read(spark, data_dir, "campaign_updates", schemas.CAMPAIGN_EDIT_SCHEMA)
+    return read_parquet(spark, f"{data_dir}/campaign_updates.parquet", schemas.CAMPAIGN_EDIT_SCHEMA)
 
 
 def campaign_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handed-in campaign CSV files, one row per file."""
-    return _read(spark, data_dir, "campaign_files", schemas.CAMPAIGN_FILE_SCHEMA)
-
-
-def _read(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType | str, streaming: bool = False
-) -> DataFrame:
-    folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(data_dir))
-    if streaming:
-        # The file stream source refuses the path of a single file, but not a glob that matches it.
-        return spark.readStream.schema(schema).parquet(f"{folder}/{{{name}.parquet}}")
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/campaign_files.parquet", schemas.CAMPAIGN_FILE_SCHEMA)

@@ -6,6 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.schemas import MESSAGE_SCHEMA
+from viewtally.sources.folders import read_parquet
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -49,6 +52,17 @@ class KafkaTopic:
         messages.select("key", "value").write.format("kafka").options(**options).mode("append").save()
 
 
+@dataclass(frozen=True)
+class StoredTopic:
+    """A Parquet copy of a topic as the broker delivered it: position, arrival time, key and payload."""
+
+    path: str
+
+    def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
+        """The messages."""
+        return read_parquet(spark, self.path, MESSAGE_SCHEMA, streaming).withColumnRenamed("msg_value", "value")
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A Parquet folder of binary ``key`` and ``value`` that stands in for a topic."""
@@ -76,6 +90,11 @@ class JsonLinesFolder:
         reader = spark.readStream if streaming else spark.read
         return reader.text(self.path).select(F.col("_metadata.file_name"), "value")
 
+    def read_in_order(self, spark: SparkSession) -> DataFrame:
+        """The lines with a ``line_no`` that sorts as they stand in their file. Counting them would take a shuffle."""
+        line_no = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no")
+        return spark.read.text(self.path).select(F.col("_metadata.file_name"), line_no, "value")
+
     def publish(self, messages: DataFrame) -> None:
         """Add files with one line for each ``value``."""
         messages.select(F.col("value").cast("string")).write.mode("append").text(self.path)

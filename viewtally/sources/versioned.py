@@ -2,7 +2,7 @@
 
 Overwriting in place loses rows when a job dies midway, cannot empty a partition, and cannot tell
 whether an additive merge was already made. So every write goes to a new folder, and a small version
-file, published last, names the write that holds each partition::
+file, published last, names the folders of each write that are part of the table::
 
     <path>/data/write_id=<id>/<partition folders>/part-*.parquet
     <path>/versions/0000000007.json
@@ -28,6 +28,9 @@ from viewtally.workspace import no_rows
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
 
+# The partition folders of each write, by its id.
+_Folders = dict[str, list[str]]
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -42,7 +45,7 @@ class Change(NamedTuple):
 class _Version:
     number: int = 0
     schema: dict | None = None
-    write_of_folder: dict[str, str] = field(default_factory=dict)
+    folders: _Folders = field(default_factory=dict)
     last_change: dict[str, int] = field(default_factory=dict)
 
 
@@ -52,6 +55,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark, self.path, self.partition_by = spark, str(path), tuple(partition_by)
         self._versions = Folder(spark, f"{self.path}/versions")
+        self._last_read: _Version | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -63,7 +67,7 @@ class VersionedTable:
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
-        return {_partition_of(folder) for folder in self._current().write_of_folder}
+        return {_partition_of(folder) for folders in self._current().folders.values() for folder in folders}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which these rows belong."""
@@ -75,11 +79,7 @@ class VersionedTable:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        wanted = {
-            folder: write_id
-            for folder, write_id in version.write_of_folder.items()
-            if only is None or _partition_of(folder) in only
-        }
+        wanted = version.folders if only is None else _select(version.folders, lambda partition: partition in only)
         return self._scan(wanted, StructType.fromJson(version.schema))
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
@@ -90,43 +90,46 @@ class VersionedTable:
             verify(self._scan(written, rows.schema))
         self._publish(_Version(current.number + 1, rows.schema.jsonValue(), written, current.last_change))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, all of them or none, without rewriting any others."""
+        current = self._current()
+        folders = current.folders | self._write(rows)
+        self._publish(_Version(current.number + 1, rows.schema.jsonValue(), folders, current.last_change))
+
     def replace_partitions(
         self, partitions: Collection[Partition], rows: DataFrame, change: Change | None = None
     ) -> None:
         """Make ``rows`` the content of ``partitions``; those that get no row become empty."""
         current = self._current()
         written = self._write(rows)
-        if strays := [folder for folder in written if _partition_of(folder) not in partitions]:
+        if strays := [name for names in written.values() for name in names if _partition_of(name) not in partitions]:
             raise ValueError(f"Rows fall outside the partitions to replace, such as in {strays[0]}")
-        kept = {
-            folder: write_id
-            for folder, write_id in current.write_of_folder.items()
-            if _partition_of(folder) not in partitions
-        }
+        kept = _select(current.folders, lambda partition: partition not in partitions)
         last_change = current.last_change | (dict([change]) if change else {})
         self._publish(_Version(current.number + 1, rows.schema.jsonValue(), kept | written, last_change))
 
     def superseded_folders(self) -> list[str]:
         """Writes that the current version does not use. They are left for a retention job to remove."""
-        in_use = {f"write_id={write_id}" for write_id in self._current().write_of_folder.values()}
+        in_use = {f"write_id={write_id}" for write_id in self._current().folders}
         writes = Folder(self.spark, f"{self.path}/data").glob("write_id=*")
         return [f"{self.path}/data/{name}" for name in writes if name not in in_use]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> _Folders:
         write_id = f"w{uuid.uuid4().hex}"
         target = f"{self.path}/data/write_id={write_id}"
         if not self.partition_by:
             rows.write.parquet(target)
-            return {"": write_id}
+            return {write_id: [""]}
         # Rebalancing gives a small partition one file and still splits a huge one over many tasks.
         # Creating a file costs time however few rows it gets, so small partitions stay spread out too.
         with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
             rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(target)
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        return dict.fromkeys(Folder(self.spark, target).glob(pattern), write_id)
+        folders = Folder(self.spark, target).glob(pattern)
+        return {write_id: folders} if folders else {}
 
-    def _scan(self, write_of_folder: dict[str, str], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/data/write_id={write_id}/{folder}" for folder, write_id in write_of_folder.items()]
+    def _scan(self, folders: _Folders, schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/data/write_id={write_id}/{name}" for write_id in folders for name in folders[write_id]]
         if not paths:
             return no_rows(self.spark, schema)
         # By default Spark starts one listing task for every folder.
@@ -136,11 +139,33 @@ class VersionedTable:
         return stored.select(*schema.fieldNames())
 
     def _current(self) -> _Version:
-        names = self._versions.glob("[0-9]*.json")
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        """The latest version. A stream adds one a minute, so they are listed only if somebody else has added one."""
+        if self._last_read is None or self._versions.has(_version_file(self._last_read.number + 1)):
+            names = self._versions.glob("[0-9]*.json")
+            self._last_read = _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        return self._last_read
 
     def _publish(self, version: _Version) -> None:
-        self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._last_read = version
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The rows under ``path``, whether a batch job stored them as a ``VersionedTable`` or a stream appends them."""
+    table = VersionedTable(spark, path)
+    if table.exists():
+        return table.read()
+    return (spark.read.schema(schema) if schema else spark.read).parquet(str(path))
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _select(folders: _Folders, wanted: Callable[[Partition], bool]) -> _Folders:
+    """The folders of the wanted partitions. A write that has none of them is left out."""
+    chosen = {write_id: [name for name in names if wanted(_partition_of(name))] for write_id, names in folders.items()}
+    return {write_id: names for write_id, names in chosen.items() if names}
 
 
 def _partition_of(folder: str) -> Partition:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.functions.times import MINUTE, period_number, period_start
-from viewtally.operators.records import classify, fault_class
+from viewtally.operators.records import SIX_FIELD_RULES, Rules, classify, fault_class
 from viewtally.schemas import FAULT_CLASSES
 from viewtally.sources.folders import BatchFolders
 from viewtally.streaming import running
@@ -19,16 +19,19 @@ _ALERT_SCHEMA = "campaign_id int, silent_since timestamp, resumed_at timestamp"
 _STATUS_SCHEMA = "campaign_id int, last_seen timestamp, reported_silent_since timestamp"
 
 
-def reject_rate_alerts(messages: DataFrame, limit: Fraction = Fraction(1, 5), lateness: str = LATENESS) -> DataFrame:
+def reject_rate_alerts(
+    messages: DataFrame, limit: Fraction = Fraction(1, 5), lateness: str = LATENESS, rules: Rules = SIX_FIELD_RULES
+) -> DataFrame:
     """One row for each closed arrival minute in which the share of rejects exceeds ``limit``."""
-    faults = classify(messages).select("msg_timestamp", fault_class().alias("fault"))
+    faults = classify(messages, rules).select("msg_timestamp", fault_class().alias("fault"))
+    classes = [*FAULT_CLASSES, *rules.implausible()]
     minutes = (
         with_minute_window(faults, "msg_timestamp", lateness)
         .groupBy("window", period_start("msg_timestamp", MINUTE).alias("arrival_minute"))
         .agg(
             F.count("*").alias("message_count"),
             F.count("fault").alias("reject_count"),
-            F.array(*[F.count_if(F.col("fault") == name) for name in FAULT_CLASSES]).alias("by_class"),
+            F.array(*[F.count_if(F.col("fault") == name) for name in classes]).alias("by_class"),
         )
     )
     top_class = F.array_position("by_class", F.array_max("by_class")).cast("int")
@@ -37,7 +40,7 @@ def reject_rate_alerts(messages: DataFrame, limit: Fraction = Fraction(1, 5), la
         "message_count",
         "reject_count",
         (F.col("reject_count") / F.col("message_count")).alias("reject_share"),
-        F.element_at(F.lit(list(FAULT_CLASSES)), top_class).alias("top_reason"),
+        F.element_at(F.lit(classes), top_class).alias("top_reason"),
     )
 
 

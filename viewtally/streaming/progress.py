@@ -1,9 +1,12 @@
 """One log line per micro-batch, so that an operator sees lag, state size and late views without the Spark UI."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.listener import StateOperatorProgress, StreamingQueryProgress
 
 logger = logging.getLogger(__name__)
 
@@ -24,17 +27,34 @@ class ProgressLog(StreamingQueryListener):
             logger.info("stream %s stopped", event.id)
 
 
+@contextmanager
+def logging_progress(spark: SparkSession) -> Iterator[None]:
+    """Log the micro-batches of all the session's streams inside the block."""
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)
+
+
 def log_progress(progress: StreamingQueryProgress) -> None:
     """Log one micro-batch. Spark counts late rows after totalling them, so they are groups and not views."""
     late_groups = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    state_rows = sum(operator.numRowsTotal for operator in progress.stateOperators)
     logger.log(
         logging.WARNING if late_groups else logging.INFO,
-        "%s batch=%d messages=%d seconds=%.1f watermark=%s state_rows=%d late_groups=%d",
+        "%s batch=%d messages=%d seconds=%.1f state_mb=%.1f watermark=%s state_rows=%s late_groups=%d",
         progress.sink.description,
         progress.batchId,
         progress.numInputRows,
         progress.batchDuration / 1000,
+        sum(map(_state_bytes, progress.stateOperators)) / 2**20,
         progress.eventTime.get("watermark", "none"),
-        sum(operator.numRowsTotal for operator in progress.stateOperators),
+        state_rows if state_rows >= 0 else "uncounted",
         late_groups,
     )
+
+
+def _state_bytes(operator: StateOperatorProgress) -> int:
+    return operator.memoryUsedBytes + operator.customMetrics.get("rocksdbSstFileSize", 0)

@@ -9,8 +9,11 @@ from viewtally.operators.records import SIX_FIELD_RULES, Rules, accepted, reject
 from viewtally.operators.report import with_partition_columns
 from viewtally.schemas import REPORT_PARTITIONS, STORED_REPORT_SCHEMA
 from viewtally.sources.campaign_csv import read_campaign_csv
+from viewtally.sources.folders import Folder
+from viewtally.sources.versioned import read_table
 from viewtally.streaming import running
 from viewtally.streaming.running import AS_MESSAGES_COME, EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger
+from viewtally.streaming.upsert import UpsertedReport
 from viewtally.streaming.windows import LATENESS, minute_report
 
 
@@ -25,6 +28,8 @@ class ReportJob:
         lateness: how long a minute stays open after a later view has started.
         drop_repeats: count views that are equal in all six fields once.
         hourly_folders: give the report a folder per network and hour instead of per network and minute.
+        keep_late: upsert each micro-batch instead of appending closed minutes, so that minutes show at
+            once and no view is too late. Such a report always has hourly folders.
     """
 
     campaign_csv: str
@@ -33,6 +38,11 @@ class ReportJob:
     lateness: str = LATENESS
     drop_repeats: bool = False
     hourly_folders: bool = False
+    keep_late: bool = False
+
+    def __post_init__(self):
+        if self.keep_late and self.drop_repeats:
+            raise ValueError("Repeats can be dropped only while minutes close, or every view would be remembered")
 
     @property
     def report_path(self) -> str:
@@ -61,8 +71,12 @@ class ReportJob:
     def start_report(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start the report stream alone."""
         spark = messages.sparkSession
-        campaigns = read_campaign_csv(spark, self.campaign_csv)
-        report = minute_report(accepted(messages, self.rules), campaigns, self.lateness, self.drop_repeats)
+        if Folder(spark, self.report_path).has("_spark_metadata" if self.keep_late else "versions"):
+            raise ValueError(f"{self.report_path} was begun with keep_late={not self.keep_late}")
+        views, campaigns = accepted(messages, self.rules), read_campaign_csv(spark, self.campaign_csv)
+        if self.keep_late:
+            return UpsertedReport(spark, campaigns, self.output).start(views, trigger)
+        report = minute_report(views, campaigns, self.lateness, self.drop_repeats)
         # One file per folder instead of one per state partition. A folder has one row per minute and campaign.
         by_folder = with_partition_columns(report, self.hourly_folders).repartition(*REPORT_PARTITIONS)
         writer = running.parquet_sink(by_folder, self.report_path, REPORT_PARTITIONS)
@@ -75,4 +89,4 @@ class ReportJob:
 
     def read_report(self, spark: SparkSession) -> DataFrame:
         """The minutes written so far. A filter on the two folder columns skips all other folders."""
-        return spark.read.schema(STORED_REPORT_SCHEMA).parquet(self.report_path)
+        return read_table(spark, self.report_path, STORED_REPORT_SCHEMA)

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from viewtally.session import session_settings
+from viewtally.session import is_local, session_settings
+from viewtally.sources.folders import Folder
 from viewtally.workspace import new_folder
 
 # Triggers, as keyword arguments of ``DataStreamWriter.trigger``.
@@ -24,6 +25,15 @@ _LARGE_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a local disk, the default manager starts several processes for each checkpoint file that it renames.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -44,7 +54,7 @@ def start(
 
     Set ``large_state`` if it remembers single views or banners, and not just totals per campaign.
     """
-    with session_settings(spark, _stream_settings(spark, large_state)):
+    with session_settings(spark, _stream_settings(spark, checkpoint, large_state)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -76,6 +86,13 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
+def start_table(
+    rows: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, large_state: bool = False
+) -> StreamingQuery:
+    """Start appending a stream to the Parquet folder ``table``, which lies in ``folder`` beside its checkpoint."""
+    return start(rows.sparkSession, parquet_sink(rows, f"{folder}/table"), f"{folder}/checkpoint", trigger, large_state)
+
+
 def drain(rows: DataFrame, folder: str | None = None, large_state: bool = False) -> DataFrame:
     """Append all that a stream has to offer now to a Parquet table, and return that table.
 
@@ -84,17 +101,19 @@ def drain(rows: DataFrame, folder: str | None = None, large_state: bool = False)
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "stream")
-    supervise(start(spark, parquet_sink(rows, f"{folder}/table"), f"{folder}/checkpoint", large_state=large_state))
+    supervise(start_table(rows, folder, large_state=large_state))
     return spark.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
-def _stream_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, checkpoint: str, large_state: bool) -> dict[str, str]:
     """Defaults for a query that is about to start. A value set on the session always wins."""
+    on_local_disk = is_local(spark.sparkContext.master) and Folder(spark, checkpoint).scheme == "file"
     defaults = {
         # State partitions cannot be coalesced at run time, so their number should follow the cluster.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # Sessions are merged before the shuffle, so that a busy key arrives as a few rows.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         **(_LARGE_STATE_SETTINGS if large_state else {}),
+        **(_LOCAL_DISK_SETTINGS if on_local_disk else {}),
     }
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

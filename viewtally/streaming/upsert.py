@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.jobs.stored_report import add_to_report, report_table
 from viewtally.operators.report import minute_report, with_partition_columns
-from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, VIEW_SCHEMA
+from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, REPORTED_FIELDS, VIEW_SCHEMA
 from viewtally.sources.versioned import Change
 from viewtally.streaming import running
 from viewtally.streaming.running import UNTIL_CAUGHT_UP, Trigger
@@ -25,7 +25,7 @@ class UpsertedReport:
 
     def start(self, views: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start upserting a stream of valid views."""
-        writer = views.select("view_id", "start_timestamp", "end_timestamp", "campaign_id").writeStream
+        writer = views.select(*REPORTED_FIELDS).writeStream
         return running.start(self._spark, writer.foreachBatch(self.add_batch), self._checkpoint, trigger)
 
     def add_batch(self, views: DataFrame, batch_id: int) -> None:
