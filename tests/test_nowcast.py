@@ -1,13 +1,29 @@
-"""The nowcast, judged on the messages that it was not shown."""
+"""The nowcast, on a worked example and on the messages that it was not shown."""
 
 from pyspark.sql import functions as F
 
+from tests.builders import at, record
+from tests.comparison import rows_of
 from viewtally.functions.times import MINUTE, instant, period_start
 from viewtally.models.nowcast import nowcast
 from viewtally.sources import tables
 from viewtally.workspace import staged
 
 
+def test_a_young_minute_is_scaled_by_what_complete_ones_had_at_its_age(spark, topic):
+    topic.send(record("00:00:00"), arrival="00:00:30")
+    topic.send(record("00:01:00"), arrival="00:01:30")
+    topic.send(*[record("00:01:00")] * 3, arrival="00:03:30")
+    topic.send(record("00:09:00"), record("00:09:00"), record("00:09:00", network_id=34), arrival="00:09:30")
+    topic.send(record("00:09:00"), arrival="00:10:00")
+    assert rows_of(nowcast(tables.topic_views(spark, topic.data_dir), horizon_minutes=5)) == [
+        (at("00:00"), 21, 1, 1.0, 1.0),
+        (at("00:01"), 21, 4, 1.0, 4.0),
+        (at("00:09"), 21, 2, 0.25, 8.0),
+        (at("00:09"), 34, 1, None, None),
+    ]
+
+
 def test_the_estimate_is_closer_to_the_final_count_than_the_count_so_far(spark, large_sample_dir):
     views = staged(tables.topic_views(spark, large_sample_dir))
     final = views.groupBy(period_start("start_timestamp", MINUTE).alias("window_start"), "network_id").count()

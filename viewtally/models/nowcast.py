@@ -12,12 +12,13 @@ from viewtally.workspace import checkpointed
 
 
 def nowcast(topic_views: DataFrame, horizon_minutes: int = 15) -> DataFrame:
-    """Per claimed network and recent start minute, the views so far and those expected by ``horizon_minutes`` later.
+    """Per claimed network and start minute, the views so far and those expected in the end.
 
-    ``completeness`` is the share of their views that the network's older minutes had at the same age.
-    The last arrival minute may be unfinished, so its messages are not used.
+    A minute counts as complete ``horizon_minutes`` after its end. The ``completeness`` of a younger
+    one is the share of their views that the network's complete minutes had at the same age, or null
+    if there are none. The last arrival minute may be unfinished, so its messages are not used.
     """
-    start, arrival, count = F.col("start_minute"), F.col("arrival_minute"), F.col("count")
+    start, arrival, age, count = map(F.col, ("start_minute", "arrival_minute", "age", "count"))
     cells = checkpointed(
         topic_views.groupBy(
             "network_id",
@@ -29,16 +30,15 @@ def nowcast(topic_views: DataFrame, horizon_minutes: int = 15) -> DataFrame:
     known = cells.where(arrival < last_arrival).withColumn("age", last_arrival - 1 - start)
 
     # A minute before the first arrival has lost its quickest views, and would make all minutes look slow.
-    arrived_by = [F.sum(F.when(arrival - start <= age, count).otherwise(0)) for age in range(horizon_minutes + 1)]
+    arrived_by = [F.sum(F.when(arrival - start <= delay, count).otherwise(0)) for delay in range(horizon_minutes + 1)]
     curves = (
-        known.where((F.col("age") >= horizon_minutes) & (start > first_arrival))
+        known.where((age >= horizon_minutes) & (start > first_arrival))
         .groupBy("network_id")
         .agg(F.array(*[F.try_divide(arrived, arrived_by[-1]) for arrived in arrived_by]).alias("curve"))
     )
-    completeness = F.get("curve", F.col("age").cast("int"))
+    completeness = F.when(age >= horizon_minutes, 1.0).when(age >= 0, F.get("curve", age.cast("int")))
     return (
-        known.where(F.col("age").between(0, horizon_minutes - 1))
-        .groupBy("network_id", start, "age")
+        known.groupBy("network_id", start, age)
         .agg(F.sum(count).alias("arrived_count"))
         .join(curves, "network_id", "left")
         .select(

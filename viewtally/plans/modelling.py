@@ -56,7 +56,7 @@ def network_traffic_forecast(spark: SparkSession, data_dir: str, week_start: str
 
 
 def minute_count_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the counts of the last quarter hour will come to, once the views that are still running have been sent."""
+    """Views per minute and network, with what the latest counts will come to once all their views have been sent."""
     return nowcast.nowcast(tables.topic_views(spark, data_dir))
 
 
@@ -68,11 +68,12 @@ known AS (
            datesub('minute', start_minute, max(arrival) OVER ()) - 1 AS age,
            start_minute > min(arrival) OVER () AS seen_whole
     FROM arrived QUALIFY arrival < max(arrival) OVER ()),
-young AS (SELECT network_id, start_minute, age, count(*) AS n FROM known WHERE age BETWEEN 0 AND 14 GROUP BY ALL),
+minutes AS (SELECT network_id, start_minute, age, count(*) AS n FROM known GROUP BY ALL),
 settled AS (SELECT network_id, delay FROM known WHERE age >= 15 AND seen_whole AND delay <= 15)
-SELECT start_minute AS window_start, network_id, n AS arrived_count, avg((delay <= age)::INT) AS completeness,
+SELECT start_minute AS window_start, network_id, n AS arrived_count,
+       CASE WHEN age >= 15 THEN 1 WHEN age >= 0 THEN avg((delay <= age)::INT) END AS completeness,
        n / nullif(completeness, 0) AS expected_count
-FROM young LEFT JOIN settled USING (network_id) GROUP BY 1, 2, 3"""
+FROM minutes LEFT JOIN settled USING (network_id) GROUP BY start_minute, network_id, n, age"""
 
 
 def campaign_daypart_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

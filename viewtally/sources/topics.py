@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from viewtally.schemas import MESSAGE_SCHEMA
 from viewtally.sources.folders import read_parquet
 
+# By default a lone carriage return would end a line too, but within a record it is only white space.
+_LINE_END = "\n"
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -88,12 +91,12 @@ class JsonLinesFolder:
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
         """The lines, each with the ``file_name`` it came from."""
         reader = spark.readStream if streaming else spark.read
-        return reader.text(self.path).select(F.col("_metadata.file_name"), "value")
+        return reader.text(self.path, lineSep=_LINE_END).select(F.col("_metadata.file_name"), "value")
 
     def read_in_order(self, spark: SparkSession) -> DataFrame:
         """The lines with a ``line_no`` that sorts as they stand in their file. Counting them would take a shuffle."""
         line_no = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no")
-        return spark.read.text(self.path).select(F.col("_metadata.file_name"), line_no, "value")
+        return spark.read.text(self.path, lineSep=_LINE_END).select(F.col("_metadata.file_name"), line_no, "value")
 
     def publish(self, messages: DataFrame) -> None:
         """Add files with one line for each ``value``."""
