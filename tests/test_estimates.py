@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, view
-from tests.comparison import rows_of, run_sql
+from tests.comparison import assert_matches_sql, rows_of, run_sql
 from viewtally.operators import sketches
 from viewtally.plans import estimates
 from viewtally.plans.shared_sql import ARCHIVE
@@ -62,3 +62,20 @@ def test_duration_quantiles(spark, data_dir):
         for estimate, percent in zip(found[3:], (50, 90, 99), strict=True):
             low, high = (durations[math.ceil((percent + slack) * len(durations) / 100) - 1] for slack in (-0.5, 0.5))
             assert low <= estimate <= high
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_heavy_banners_are_exact_while_all_banners_fit_the_sketch(spark, request, tables):
+    sql = """
+        SELECT banner_id, count(*) AS approx_count, (sum(count(*)) OVER ())::BIGINT AS all_views
+        FROM view_archive WHERE banner_id IS NOT NULL GROUP BY banner_id QUALIFY approx_count * 200 >= all_views"""
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(estimates.approx_heavy_banners(spark, data_dir), sql, data_dir, min_rows=1)
+
+
+@pytest.mark.parametrize("tasks", [1, 50])
+def test_heavy_banners_are_found_in_a_long_tail_whether_spread_out_or_bunched(spark, tasks):
+    banner = "CASE WHEN id % 200 = 0 THEN -1 WHEN id < 5100 THEN -2 WHEN id > 996000 THEN -3 ELSE id END"
+    found = rows_of(sketches.heavy_banners(spark.range(0, 10**6, 1, tasks).selectExpr(f"{banner} AS banner_id")))
+    assert [(banner_id, all_views) for banner_id, _, all_views in found] == [(-2, 10**6), (-1, 10**6)]
+    assert all(exact <= estimate < exact + 500 for (_, estimate, _), exact in zip(found, (5074, 5000), strict=True))

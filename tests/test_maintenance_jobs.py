@@ -1,5 +1,6 @@
 """Jobs on stored tables: they touch only what they must, and can be interrupted and repeated."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -111,6 +112,18 @@ def test_compaction_gives_one_file_per_network_and_day_even_after_an_interruptio
     assert len(compacted.inputFiles()) == 2
 
 
+@pytest.mark.parametrize("job", [stored_report.compact, stored_report.roll_up])
+def test_a_nightly_run_redoes_only_the_recent_days(spark, campaigns, tmp_path, job):
+    for starts, since, expected in [
+        (["2024-03-30", "2024-03-31", "2024-04-01"], None, [(30, 1), (31, 1), (1, 1)]),
+        (["2024-03-30", "2024-03-31"] * 2, date(2024, 3, 31), [(30, 1), (31, 2)]),
+    ]:
+        rows = minute_report(frame(spark, "view_archive", map(view, starts)), campaigns)
+        derived = job(stored_report.store(rows, str(tmp_path / "report")).read(), str(tmp_path / "derived"), since)
+        counts = rows_of(derived.read().select("report_date", "total_count"))
+        assert [(day.day, count) for day, count in counts] == expected
+
+
 def test_a_compaction_that_lost_a_folder_is_not_published(spark, report, tmp_path, monkeypatch):
     rows, glob = report.read(), Folder.glob
     with monkeypatch.context() as patched, pytest.raises(stored_report.CompactionError):

@@ -45,6 +45,13 @@ def test_versions_that_another_job_published_are_seen(spark, table):
     assert rows_of(table.read()) == [(9, "a")]
 
 
+def test_a_write_that_another_overtook_fails_and_changes_nothing(spark, table):
+    other = VersionedTable(spark, table.path, ["part"])
+    with pytest.raises(FileExistsError):
+        table.replace(rows(spark, "(8, 'a')"), verify=lambda _: other.replace(rows(spark, "(9, 'a')")))
+    assert rows_of(table.read()) == [(9, "a")]
+
+
 def test_rows_outside_the_named_partitions_are_refused(spark, table):
     with pytest.raises(ValueError, match="part=a"):
         table.replace_partitions({("b",)}, rows(spark, "(9, 'a')"))

@@ -112,16 +112,16 @@ def _lookup(arguments: Namespace) -> None:
     _deliver(stored_report.look_up(build_session(), arguments.report, *wanted), arguments.output)
 
 
-@_command("compact", options.report, path("--output", "receives the compacted report"))
+@_command("compact", options.report, path("--output", "receives the compacted report"), options.since)
 def _compact(arguments: Namespace) -> None:
     """Copy a report into a few large files per network and day."""
-    stored_report.compact(stored_report.read_report(build_session(), arguments.report), arguments.output)
+    stored_report.compact(_report_rows(arguments), arguments.output, arguments.since)
 
 
-@_command("roll-up", options.report, path("--output", "receives the hourly report"))
+@_command("roll-up", options.report, path("--output", "receives the hourly report"), options.since)
 def _roll_up(arguments: Namespace) -> None:
     """Derive the hourly report from a minute report."""
-    stored_report.roll_up(stored_report.read_report(build_session(), arguments.report), arguments.output)
+    stored_report.roll_up(_report_rows(arguments), arguments.output, arguments.since)
 
 
 @_command(
@@ -227,6 +227,10 @@ def _edits(arguments: Namespace) -> DataFrame:
     return read_table(build_session(), arguments.edits, CAMPAIGN_EDIT_SCHEMA)
 
 
+def _report_rows(arguments: Namespace) -> DataFrame:
+    return stored_report.read_report(build_session(), arguments.report)
+
+
 def _correctable_report(arguments: Namespace) -> VersionedTable:
     report = stored_report.report_table(build_session(), arguments.report)
     if not report.exists():

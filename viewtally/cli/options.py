@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import date
 
 from viewtally.operators.records import Rules
 from viewtally.schemas import FIVE_FIELDS, VIEW_FIELDS
@@ -37,6 +38,7 @@ report = path("--report", "the report's folder")
 shown_or_written = path("--output", "write all rows to this new folder instead of showing some", required=False)
 hourly_folders = flag("--hourly-folders", "one report folder per network and hour")
 live = flag("--live", "keep running, once a minute, instead of stopping once caught up")
+since = option("--since", type=date.fromisoformat, metavar="yyyy-MM-dd", help="leave the days before as they are")
 lateness = option("--lateness", default=LATENESS, help="how long a minute stays open (default: %(default)s)")
 
 

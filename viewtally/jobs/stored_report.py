@@ -1,6 +1,7 @@
 """Building, reading and correcting the stored minute report."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from viewtally.operators.report import (
 )
 from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, REPORTED_FIELDS, STORED_REPORT_SCHEMA
 from viewtally.sources.campaign_csv import read_campaign_csv
-from viewtally.sources.versioned import Change, VersionedTable, read_table
+from viewtally.sources.versioned import Change, Partition, VersionedTable, read_table
 from viewtally.workspace import checkpointed, staging
 
 
@@ -128,12 +129,13 @@ def restate(report: VersionedTable, totals: DataFrame, campaigns: DataFrame, edi
     report.replace_partitions(touched, unchanged.unionByName(fresh, allowMissingColumns=True).select(*stored.columns))
 
 
-def compact(report: DataFrame, path: str) -> VersionedTable:
+def compact(report: DataFrame, path: str, since: date | None = None) -> VersionedTable:
     """Copy a report into a few large files per network and day, published only if no row has changed.
 
-    The source is never modified, so it may be the folder that the stream is writing to.
+    With ``since``, earlier days are neither read nor replaced. The source is never modified, so it
+    may be the folder that the stream is writing to.
     """
-    rows = report.select(*REPORT_COLUMNS, minute_key_date("minute_timestamp").alias("report_date"))
+    rows = _days_of(report, since).select(*REPORT_COLUMNS, minute_key_date("minute_timestamp").alias("report_date"))
 
     def verify(written: DataFrame) -> None:
         before, after = _fingerprint(rows), _fingerprint(written)
@@ -141,19 +143,28 @@ def compact(report: DataFrame, path: str) -> VersionedTable:
             raise CompactionError(f"The report has {before}, its compacted copy {after}")
 
     compacted = VersionedTable(report.sparkSession, path, ("network_id", "report_date"))
-    compacted.replace(rows, verify)
+    compacted.replace(rows, verify, where=_is_of_days(since))
     return compacted
 
 
-def roll_up(report: DataFrame, path: str) -> VersionedTable:
-    """Replace the hourly report, which has one folder per day, with that of a stored minute report."""
-    if "window_start" not in report.columns:
-        report = report.withColumn("window_start", minute_key_start("minute_timestamp"))
+def roll_up(report: DataFrame, path: str, since: date | None = None) -> VersionedTable:
+    """Derive the hourly report, with one folder per day, from a stored minute report or its days from ``since`` on."""
+    minutes = _days_of(report, since)
+    if "window_start" not in minutes.columns:
+        minutes = minutes.withColumn("window_start", minute_key_start("minute_timestamp"))
     hours = VersionedTable(report.sparkSession, path, ("report_date",))
-    hours.replace(roll_up_to_hours(report).withColumn("report_date", utc_date("hour_start")))
+    hours.replace(roll_up_to_hours(minutes).withColumn("report_date", utc_date("hour_start")), where=_is_of_days(since))
     return hours
 
 
+def _days_of(report: DataFrame, since: date | None) -> DataFrame:
+    return report.where(F.col("minute_timestamp_part") >= since.isoformat()) if since else report
+
+
+def _is_of_days(since: date | None) -> Callable[[Partition], bool]:
+    return lambda partition: since is None or partition[-1] >= since.isoformat()
+
+
 def _has_hourly_folders(report: VersionedTable) -> bool:
     return any(len(key) == HOUR_KEY_LENGTH for _, key in report.partitions())
 

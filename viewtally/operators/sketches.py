@@ -14,6 +14,9 @@ from viewtally.workspace import checkpointed
 SKETCH_BITS = 14
 # A task that meets more groups than this sorts its rows instead. Spark's default is 128.
 _SKETCHES_IN_MEMORY = 4096
+_COUNTERS_PER_HEAVY_BANNER = 30
+# The sketches of a million tasks are merged in so many groups first, and not all by one task.
+_MERGE_GROUPS = 1024
 
 
 def distinct_views(views: DataFrame) -> DataFrame:
@@ -63,14 +66,25 @@ def duration_quantiles(views: DataFrame, percents: Sequence[int] = (50, 90, 99))
 
 
 def heavy_banners(views: DataFrame, one_in: int = 200) -> DataFrame:
-    """The banners that have at least one in ``one_in`` of all views.
+    """The banners that have at least one in ``one_in`` of all views, by a frequent-items sketch.
 
-    Counting is exact: one counter per banner combines before the shuffle and costs less per row
-    than Spark's frequent-item sketches do.
+    However many rare banners there are, each task shuffles one sketch of fixed size. An estimate is
+    never too low, so no heavy banner is missed, and too high by less than a tenth of the threshold.
     """
-    counts = views.where(F.col("banner_id").isNotNull()).groupBy("banner_id").agg(F.count("*").alias("approx_count"))
-    all_views = counts.agg(F.sum("approx_count")).scalar()
-    return counts.withColumn("all_views", all_views).where(F.col("approx_count") * one_in >= F.col("all_views"))
+    tracked = F.lit(_COUNTERS_PER_HEAVY_BANNER * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("banner_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
+    return (
+        views.where(F.col("banner_id").isNotNull())
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("views"))
+        # Without a group, a task that has no sketch would hand on an empty merge, which Spark cannot serialise.
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("views").alias("all_views"))
+        .select(F.inline("leaders").alias("banner_id", "approx_count"), "all_views")
+        .where(F.col("approx_count") * one_in >= F.col("all_views"))
+    )
 
 
 def _sketched(aggregate: DataFrame) -> DataFrame:

@@ -28,8 +28,3 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_banners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few banners with at least half a percent of all views, among a long tail of rare ones."""
     return sketches.heavy_banners(tables.archive(spark, data_dir))
-
-
-APPROX_HEAVY_BANNERS_SQL = """
-SELECT banner_id, count(*) AS approx_count, (sum(count(*)) OVER ())::BIGINT AS all_views
-FROM view_archive WHERE banner_id IS NOT NULL GROUP BY banner_id QUALIFY approx_count * 200 >= all_views"""

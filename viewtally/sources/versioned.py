@@ -7,7 +7,7 @@ file, published last, names the folders of each write that are part of the table
     <path>/data/write_id=<id>/<partition folders>/part-*.parquet
     <path>/versions/0000000007.json
 
-A table has one writer at a time.
+A table has one writer at a time. If another published a version meanwhile, a write fails and changes nothing.
 """
 
 import json
@@ -48,6 +48,10 @@ class _Version:
     folders: _Folders = field(default_factory=dict)
     last_change: dict[str, int] = field(default_factory=dict)
 
+    def followed_by(self, schema: StructType, folders: _Folders, change: Change | None = None) -> "_Version":
+        last_change = self.last_change | (dict([change]) if change else {})
+        return _Version(self.number + 1, schema.jsonValue(), folders, last_change)
+
 
 class VersionedTable:
     """The table stored under ``path``, with one folder level for each ``partition_by`` column."""
@@ -82,31 +86,35 @@ class VersionedTable:
         wanted = version.folders if only is None else _select(version.folders, lambda partition: partition in only)
         return self._scan(wanted, StructType.fromJson(version.schema))
 
-    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
-        """Make ``rows`` the whole table. ``verify`` sees them as written, and may raise to prevent it."""
-        current = self._current()
-        written = self._write(rows)
+    def replace(
+        self,
+        rows: DataFrame,
+        verify: Callable[[DataFrame], None] | None = None,
+        where: Callable[[Partition], bool] = lambda partition: True,
+        change: Change | None = None,
+    ) -> None:
+        """Make ``rows`` the content of the partitions that ``where`` picks; those that get no row become empty.
+
+        ``verify`` sees the rows as written, and may raise to prevent it.
+        """
+        current, written = self._current(), self._write(rows)
+        if strays := [name for names in written.values() for name in names if not where(_partition_of(name))]:
+            raise ValueError(f"Rows fall outside the partitions to replace, such as in {strays[0]}")
         if verify:
             verify(self._scan(written, rows.schema))
-        self._publish(_Version(current.number + 1, rows.schema.jsonValue(), written, current.last_change))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, all of them or none, without rewriting any others."""
-        current = self._current()
-        folders = current.folders | self._write(rows)
-        self._publish(_Version(current.number + 1, rows.schema.jsonValue(), folders, current.last_change))
+        kept = _select(current.folders, lambda partition: not where(partition))
+        self._publish(current.followed_by(rows.schema, kept | written, change))
 
     def replace_partitions(
         self, partitions: Collection[Partition], rows: DataFrame, change: Change | None = None
     ) -> None:
-        """Make ``rows`` the content of ``partitions``; those that get no row become empty."""
+        """``replace`` for the named partitions."""
+        self.replace(rows, where=lambda partition: partition in partitions, change=change)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, all of them or none, without rewriting any others."""
         current = self._current()
-        written = self._write(rows)
-        if strays := [name for names in written.values() for name in names if _partition_of(name) not in partitions]:
-            raise ValueError(f"Rows fall outside the partitions to replace, such as in {strays[0]}")
-        kept = _select(current.folders, lambda partition: partition not in partitions)
-        last_change = current.last_change | (dict([change]) if change else {})
-        self._publish(_Version(current.number + 1, rows.schema.jsonValue(), kept | written, last_change))
+        self._publish(current.followed_by(rows.schema, current.folders | self._write(rows)))
 
     def superseded_folders(self) -> list[str]:
         """Writes that the current version does not use. They are left for a retention job to remove."""
