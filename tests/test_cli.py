@@ -4,7 +4,7 @@ from tests.builders import ABSENT, at, record, view, write_tables
 from tests.comparison import rows_of
 from viewtally.cli import main
 from viewtally.plans.catalog import QUERIES
-from viewtally.schemas import REPORT_COLUMNS, VIEW_FIELDS
+from viewtally.schemas import REPORT_COLUMNS, VIEW_FIELDS, VIEW_SCHEMA
 from viewtally.sources.versioned import VersionedTable, read_table
 
 
@@ -80,11 +80,17 @@ def test_views_are_recovered_once_from_either_quarantine(topic, source, tmp_path
     assert len(rows_in("job/quarantine", "reason")) == left
 
 
-def test_an_archive_is_created_and_kept_current(topic, source, tmp_path, rows_in):
+def test_an_archive_is_created_and_kept_current(spark, topic, source, tmp_path, rows_in, capsys):
     for seconds, action in [(1, "inserted"), (2, "updated")]:
         topic.send(record(seconds=seconds))
         run(f"archive {source} --output {tmp_path}/archive")
         assert rows_in("archive", *VIEW_FIELDS, "merge_action") == [(*view(seconds=seconds), action)]
+    run(f"superseded --table {tmp_path}/archive")
+    superseded = capsys.readouterr().out.splitlines()
+    assert [rows_of(spark.read.schema(VIEW_SCHEMA).parquet(folder).select(*VIEW_FIELDS)) for folder in superseded] == [
+        [],
+        [view(seconds=1)],
+    ]
 
 
 def test_both_kinds_of_alert_follow_the_chosen_rules(topic, source, tmp_path, rows_in):

@@ -148,6 +148,12 @@ def test_robots_are_told_from_people_and_from_a_real_surge(spark, people):
     assert flagged["unfinished"] == 0
 
 
+def test_people_whose_views_come_in_clumps_are_not_taken_for_robots(spark):
+    quiet = [row for campaign in range(20) for row in made_up_traffic("person", campaign, "2024-03-04", 20_000, 50)]
+    flagged = flagged_shares(spark, quiet * 12 + made_up_traffic("robot", 1, "2024-03-06 03:00", 20, 400))
+    assert flagged["robot"] > 0.98 and flagged["person"] < 0.001
+
+
 def test_nobody_is_flagged_where_there_are_no_robots(spark, people):
     assert max(flagged_shares(spark, people).values()) < 0.02
 

@@ -191,6 +191,19 @@ def test_the_live_report_is_updated_once_a_minute(topic, job, monkeypatch):
     assert triggers == {"report": {"processingTime": "1 minute"}, "quarantine": {"processingTime": "0 seconds"}}
 
 
+@pytest.mark.parametrize(
+    ("master", "cores", "chosen", "expected"),
+    [("local[4]", 4, None, 4), ("yarn", 2, None, 200), ("yarn", 4000, None, 4000), ("yarn", 4000, "16", 16)],
+)
+def test_state_is_not_sized_by_a_cluster_that_is_still_starting(spark, master, cores, chosen, expected):
+    settings = spark.newSession().conf
+    settings.unset("spark.sql.shuffle.partitions")
+    if chosen:
+        settings.set("spark.sql.shuffle.partitions", chosen)
+    session = Mock(conf=settings, sparkContext=Mock(master=master, defaultParallelism=cores))
+    assert running.state_partitions(session) == expected
+
+
 @pytest.mark.parametrize("query", [valid_views, stream_quarantine])
 def test_a_resumed_table_neither_loses_nor_repeats_a_message(spark, topic, tmp_path, query):
     for expected in (["first"], ["first", "second"]):

@@ -75,6 +75,12 @@ def test_a_reader_keeps_its_version_and_old_writes_are_listed_for_retention(spar
     assert opened_before.count() == spark.read.parquet(superseded).count() == 3
 
 
+def test_a_write_in_progress_is_not_offered_for_removal(spark, table):
+    offered = []
+    table.replace(rows(spark, "(7, 'z')"), verify=lambda _: offered.extend(table.superseded_folders()))
+    assert offered == []
+
+
 def test_changes_are_remembered_per_origin(spark, table):
     table.replace_partitions({("a",)}, rows(spark, "(1, 'a')"), Change("stream", 4))
     changes = [Change("stream", 3), Change("stream", 4), Change("stream", 5), Change("other")]

@@ -193,6 +193,13 @@ def _edit_campaigns(arguments: Namespace) -> None:
     export_campaign_csv(apply_edits(_campaigns(arguments), _edits(arguments)), arguments.output)
 
 
+@_command("superseded", path("--table", "a table that a batch job or stream --keep-late wrote"))
+def _superseded(arguments: Namespace) -> None:
+    """Print the folders that a table no longer uses, for a retention job."""
+    for folder in VersionedTable(build_session(), arguments.table).superseded_folders():
+        print(folder)
+
+
 @_command(
     "query",
     option("name", choices=QUERIES, metavar="NAME"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.times import duration, has_plausible_duration, utc_hour_of_day
 from viewtally.workspace import checkpointed
 
-_HOURS = range(24)
+_HOURS = 24
 
 
 def hour_adjusted_durations(views: DataFrame, iterations: int = 10) -> DataFrame:
@@ -30,7 +30,7 @@ def hour_adjusted_durations(views: DataFrame, iterations: int = 10) -> DataFrame
         )
     )
     unexplained, mixing = _effect_update(banners)
-    effects = np.zeros(len(_HOURS))
+    effects = np.zeros(_HOURS)
     for _ in range(iterations - 1):
         effects = unexplained + mixing @ effects
 
@@ -46,21 +46,18 @@ def _effect_update(banners: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     Over the views of hour ``h``, ``unexplained[h]`` is the mean of duration minus the banner's
     plain mean, and ``mixing[h, g]`` the mean share that hour ``g`` has of the banner's views.
     """
-    views_at = F.map_from_arrays("hours.hour", "hours.views")
-    shares = F.transform(F.lit(list(_HOURS)), lambda hour: F.try_element_at(views_at, hour) / F.col("view_count"))
     views = F.col("views")
-    per_hour = (
-        banners.withColumn("shares", shares)
-        .select("avg_duration", "shares", F.inline("hours"))
-        .groupBy("hour")
-        .agg(
-            F.sum(views).alias("views"),
-            F.sum(F.col("seconds") - views * F.col("avg_duration")).alias("unexplained"),
-            F.array(*[F.zeroifnull(F.sum(views * F.col("shares")[hour])) for hour in _HOURS]).alias("mixing"),
-        )
+    part = F.col("other.views") / F.col("view_count")
+    # A banner has 24 hours at most, and each of the many rare ones has only one or two.
+    entries = (
+        banners.withColumn("other", F.explode("hours"))
+        .select("view_count", "avg_duration", "other", F.inline("hours"))
+        .groupBy("hour", F.col("other.hour").alias("other_hour"))
+        .agg(F.sum(part * views), F.sum(part * (F.col("seconds") - views * F.col("avg_duration"))))
     )
-    unexplained, mixing = np.zeros(len(_HOURS)), np.zeros((len(_HOURS), len(_HOURS)))
-    for row in per_hour.collect():
-        unexplained[row.hour] = row.unexplained / row.views
-        mixing[row.hour] = np.array(row.mixing) / row.views
-    return unexplained, mixing
+    unexplained, mixing = np.zeros(_HOURS), np.zeros((_HOURS, _HOURS))
+    for hour, other_hour, mixed_views, unexplained_seconds in entries.collect():
+        mixing[hour, other_hour] = mixed_views
+        unexplained[hour] += unexplained_seconds
+    views_per_hour = np.maximum(mixing.sum(axis=1), 1)
+    return unexplained / views_per_hour, mixing / views_per_hour[:, None]

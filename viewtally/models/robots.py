@@ -43,8 +43,17 @@ class RobotModel:
 
 
 def fit(views: DataFrame, surge_factor: float = 3.0, min_excess: int = 4, iterations: int = 5) -> RobotModel:
-    """Learn from slots with over ``surge_factor`` times the views that chance explains, plus ``min_excess``."""
-    slots = checkpointed(_slots(views, surge_factor, min_excess))
+    """Learn from slots with over ``surge_factor`` times the views that chance explains, plus ``min_excess``.
+
+    Where people's views come in clumps, as from a page with several banners, chance explains more.
+    The size of a clump is taken from the median slot, which robots are too rare to move.
+    """
+    total, expected = F.col("total"), F.col("expected")
+    slots = checkpointed(_slots(views))
+    scatter = F.percentile_approx((total - expected) ** 2 / (total + expected), 0.5)
+    (clump,) = slots.agg(F.greatest(scatter, F.lit(1.0))).first()
+    limit = surge_factor * (expected + F.sqrt(clump * expected)) + clump * min_excess
+    slots = slots.withColumns({"is_suspect": total > limit, "excess_share": 1 - (expected + clump) / (total + clump)})
     humans = _normalised(_band_totals(slots.where(~F.col("is_suspect")), F.col("views")) + 1)
     suspects = checkpointed(slots.where("is_suspect").withColumn("robot_share", F.col("excess_share")))
     # The first guess at the robots is whatever the suspect slots have more of than people do.
@@ -55,10 +64,10 @@ def fit(views: DataFrame, surge_factor: float = 3.0, min_excess: int = 4, iterat
     return RobotModel(robots.tolist(), humans.tolist(), staged(suspects.select(*_SLOT, "robot_share")))
 
 
-def _slots(views: DataFrame, surge_factor: float, min_excess: int) -> DataFrame:
-    """Per campaign and slot with views: their count in each band, and whether they are far more than expected."""
+def _slots(views: DataFrame) -> DataFrame:
+    """Per campaign and slot with views: their ``total``, their count in each band, and how many were ``expected``."""
     slots_per_hour = HOUR // SLOT_SECONDS
-    hour, total, expected = F.floor(F.col("slot") / slots_per_hour), F.col("total"), F.col("expected")
+    hour, total = F.floor(F.col("slot") / slots_per_hour), F.col("total")
 
     def per_campaign(*keys: Column):
         return Window.partitionBy("campaign_id", *keys)
@@ -72,13 +81,6 @@ def _slots(views: DataFrame, surge_factor: float, min_excess: int) -> DataFrame:
         .groupBy(*_SLOT)
         .agg(F.sum("views").alias("total"), F.collect_list(F.struct("band", "views")).alias("bands"))
         .withColumn("expected", on_other_days / (other_days * slots_per_hour))
-        .select(
-            *_SLOT,
-            "total",
-            "bands",
-            (total > surge_factor * (expected + F.sqrt(expected)) + min_excess).alias("is_suspect"),
-            (1 - (expected + 1) / (total + 1)).alias("excess_share"),
-        )
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.times import MINUTE, duration, period_number, period_start, seconds_between
 from viewtally.operators.ordered import exact_percentiles, with_earlier_max
-from viewtally.workspace import checkpointed, staged
+from viewtally.workspace import checkpointed, staging
 
 LATENESS_SECONDS = 10
 CANDIDATE_DELAYS = (0, 10, 30, 60, 120, 300, 600, 1800, 3600)
@@ -68,13 +68,33 @@ def close_latency(views: DataFrame, lateness_seconds: int = LATENESS_SECONDS) ->
     """Per start minute: when a later view first closed it, and how many of its own had arrived by then."""
     # A view closes every minute before its ``first_open_minute``.
     first_open_minute = F.floor((F.unix_seconds("start_timestamp") - lateness_seconds) / MINUTE)
-    arrivals = staged(
-        views.select(
-            period_number("start_timestamp", MINUTE).alias("minute"),
-            first_open_minute.alias("first_open_minute"),
-            F.unix_micros("msg_timestamp").alias("arrival"),
+    arrivals = views.select(
+        period_number("start_timestamp", MINUTE).alias("minute"),
+        first_open_minute.alias("first_open_minute"),
+        F.unix_micros("msg_timestamp").alias("arrival"),
+    )
+    with staging(views.sparkSession) as staged:
+        arrivals = staged(arrivals)
+        minutes = checkpointed(
+            arrivals.join(staged(_closings(arrivals)), "minute")
+            .groupBy("minute", "closing")
+            .agg(
+                F.count("*").alias("view_count"),
+                F.sum((F.col("arrival") <= F.col("closing")).cast("int")).alias("arrived_count"),
+            )
         )
+    closed_at, minute_start = F.timestamp_micros("closing"), F.col("minute") * MINUTE
+    return minutes.select(
+        F.timestamp_seconds(minute_start).alias("window_start"),
+        "view_count",
+        closed_at.alias("closed_at"),
+        (F.unix_seconds(closed_at) - minute_start - MINUTE).alias("wait_seconds"),
+        "arrived_count",
     )
+
+
+def _closings(arrivals: DataFrame) -> DataFrame:
+    """Per ``minute``, the earliest arrival that closes it, as ``closing``."""
     own_minute = F.struct("minute", F.lit(None).cast("long").alias("arrival"))
     closes_before = F.struct(F.col("first_open_minute").alias("minute"), "arrival")
     timeline = (
@@ -84,23 +104,7 @@ def close_latency(views: DataFrame, lateness_seconds: int = LATENESS_SECONDS) ->
     )
     # The earliest arrival over all later minutes is an earlier maximum with both signs turned.
     turned = with_earlier_max(timeline, "turned", -F.col("minute"), -F.col("arrival"), _MINUTES_PER_DAY)
-    closings = staged(turned.select("minute", (-F.col("turned")).alias("closing")))
-    closed_at, minute_start = F.timestamp_micros("closing"), F.col("minute") * MINUTE
-    return (
-        arrivals.join(closings, "minute")
-        .groupBy("minute", "closing")
-        .agg(
-            F.count("*").alias("view_count"),
-            F.sum((F.col("arrival") <= F.col("closing")).cast("int")).alias("arrived_count"),
-        )
-        .select(
-            F.timestamp_seconds(minute_start).alias("window_start"),
-            "view_count",
-            closed_at.alias("closed_at"),
-            (F.unix_seconds(closed_at) - minute_start - MINUTE).alias("wait_seconds"),
-            "arrived_count",
-        )
-    )
+    return turned.select("minute", (-F.col("turned")).alias("closing"))
 
 
 def _overtaken(views: DataFrame, *keys: str) -> DataFrame:

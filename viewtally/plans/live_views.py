@@ -8,7 +8,7 @@ from viewtally.sources import tables
 from viewtally.sources.versioned import VersionedTable
 from viewtally.streaming import alerts, delivery_match, windows
 from viewtally.streaming.leaderboard import Leaderboard
-from viewtally.streaming.running import drain, supervise
+from viewtally.streaming.running import drain, state_partitions, supervise
 from viewtally.workspace import new_folder
 
 _SKEW_PROBE_FRACTION = 0.01
@@ -124,7 +124,7 @@ def stream_delivery_match(spark: SparkSession, data_dir: str, output: str | None
             accepted(records.sample(_SKEW_PROBE_FRACTION, seed=1))
             for records in (tables.log_lines(spark, data_dir), tables.messages(spark, data_dir))
         ]
-        crowded.replace(delivery_match.crowded_views(*probes, tasks=spark.sparkContext.defaultParallelism))
+        crowded.replace(delivery_match.crowded_views(*probes, tasks=state_partitions(spark)))
     logged_views = tables.logged_views(spark, data_dir, streaming=True)
     topic_views = tables.topic_views(spark, data_dir, streaming=True)
     return drain(delivery_match.match_deliveries(logged_views, topic_views, crowded.read()), output, large_state=True)

@@ -22,6 +22,10 @@ class Folder:
         """The kind of file system, such as ``hdfs`` or ``file``."""
         return self._file_system.getUri().getScheme()
 
+    def is_a_file(self) -> bool:
+        """Whether a single file stands in the folder's place."""
+        return self._file_system.isFile(self._root)
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._root)
@@ -113,11 +117,11 @@ class BatchFolders:
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str, streaming: bool = False) -> DataFrame:
     """A Parquet file, or a folder of them, as a batch or a stream. No character of ``path`` is a wildcard."""
     literal = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", str(path).rstrip("/"))
-    if not streaming:
-        return spark.read.schema(schema).parquet(literal)
-    # The file stream source refuses the path of a single file, but not a glob that matches it.
-    parent, slash, name = literal.rpartition("/")
-    return spark.readStream.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    if streaming and Folder(spark, path).is_a_file():
+        # The file stream source refuses the path of a single file, but not a glob that matches it.
+        parent, slash, name = literal.rpartition("/")
+        literal = f"{parent}{slash}{{{name}}}"
+    return (spark.readStream if streaming else spark.read).schema(schema).parquet(literal)
 
 
 def _draft_name() -> str:

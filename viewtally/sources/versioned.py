@@ -4,7 +4,7 @@ Overwriting in place loses rows when a job dies midway, cannot empty a partition
 whether an additive merge was already made. So every write goes to a new folder, and a small version
 file, published last, names the folders of each write that are part of the table::
 
-    <path>/data/write_id=<id>/<partition folders>/part-*.parquet
+    <path>/data/write_id=<version>-<random>/<partition folders>/part-*.parquet
     <path>/versions/0000000007.json
 
 A table has one writer at a time. If another published a version meanwhile, a write fails and changes nothing.
@@ -97,7 +97,8 @@ class VersionedTable:
 
         ``verify`` sees the rows as written, and may raise to prevent it.
         """
-        current, written = self._current(), self._write(rows)
+        current = self._current()
+        written = self._write(rows, current.number + 1)
         if strays := [name for names in written.values() for name in names if not where(_partition_of(name))]:
             raise ValueError(f"Rows fall outside the partitions to replace, such as in {strays[0]}")
         if verify:
@@ -114,17 +115,21 @@ class VersionedTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, all of them or none, without rewriting any others."""
         current = self._current()
-        self._publish(current.followed_by(rows.schema, current.folders | self._write(rows)))
+        self._publish(current.followed_by(rows.schema, current.folders | self._write(rows, current.number + 1)))
 
     def superseded_folders(self) -> list[str]:
-        """Writes that the current version does not use. They are left for a retention job to remove."""
-        in_use = {f"write_id={write_id}" for write_id in self._current().folders}
-        writes = Folder(self.spark, f"{self.path}/data").glob("write_id=*")
-        return [f"{self.path}/data/{name}" for name in writes if name not in in_use]
-
-    def _write(self, rows: DataFrame) -> _Folders:
-        write_id = f"w{uuid.uuid4().hex}"
-        target = f"{self.path}/data/write_id={write_id}"
+        """Writes that were replaced or have failed, left for a retention job to remove. One in progress is not."""
+        current = self._current()
+        writes = [name.partition("=")[2] for name in Folder(self.spark, f"{self.path}/data").glob("write_id=*")]
+        settled = [write_id for write_id in writes if int(write_id.partition("-")[0]) <= current.number]
+        return [self._write_folder(write_id) for write_id in settled if write_id not in current.folders]
+
+    def _write_folder(self, write_id: str) -> str:
+        return f"{self.path}/data/write_id={write_id}"
+
+    def _write(self, rows: DataFrame, version: int) -> _Folders:
+        write_id = f"{version}-{uuid.uuid4().hex}"
+        target = self._write_folder(write_id)
         if not self.partition_by:
             rows.write.parquet(target)
             return {write_id: [""]}
@@ -137,7 +142,7 @@ class VersionedTable:
         return {write_id: folders} if folders else {}
 
     def _scan(self, folders: _Folders, schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/data/write_id={write_id}/{name}" for write_id in folders for name in folders[write_id]]
+        paths = [f"{self._write_folder(write_id)}/{name}" for write_id in folders for name in folders[write_id]]
         if not paths:
             return no_rows(self.spark, schema)
         # By default Spark starts one listing task for every folder.

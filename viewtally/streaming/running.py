@@ -18,6 +18,7 @@ EVERY_MINUTE = {"processingTime": "1 minute"}
 Trigger = Mapping[str, str | bool]
 
 _POLL_SECONDS = 0.2
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # For state that grows with the traffic: kept on disk instead of the heap, and saved as changes only.
 _LARGE_STATE_SETTINGS = {
@@ -105,12 +106,22 @@ def drain(rows: DataFrame, folder: str | None = None, large_state: bool = False)
     return spark.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a new stream divides its state, for good: as the session says, or else one per core.
+
+    A cluster gets no fewer than Spark's default, since it may not have started its executors yet.
+    """
+    if chosen := spark.conf.get(_PARTITIONS_SETTING, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark.sparkContext.master) else max(cores, int(spark.conf.get(_PARTITIONS_SETTING)))
+
+
 def _stream_settings(spark: SparkSession, checkpoint: str, large_state: bool) -> dict[str, str]:
     """Defaults for a query that is about to start. A value set on the session always wins."""
     on_local_disk = is_local(spark.sparkContext.master) and Folder(spark, checkpoint).scheme == "file"
     defaults = {
-        # State partitions cannot be coalesced at run time, so their number should follow the cluster.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS_SETTING: str(state_partitions(spark)),
         # Sessions are merged before the shuffle, so that a busy key arrives as a few rows.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         **(_LARGE_STATE_SETTINGS if large_state else {}),
