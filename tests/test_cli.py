@@ -62,6 +62,13 @@ def test_a_report_is_restated_and_takes_in_late_files_once(topic, source, tmp_pa
     assert rows_in("job/report", *REPORT_COLUMNS) == expected
 
 
+@pytest.mark.parametrize("job", ["batch", "stream"])
+def test_either_job_can_drop_repeats(topic, source, tmp_path, campaign_csv, rows_in, job):
+    topic.send(record(), record(), record(view_id="other"), record(seconds=40), record("00:05:00", campaign_id=404))
+    run(f"{job} {source} --drop-repeats --campaigns {campaign_csv} --output {tmp_path}/job")
+    assert rows_in("job/report", "avg_duration", "total_count") == [(20.0, 3)]
+
+
 def test_a_backfill_takes_the_first_line_of_each_lost_view(topic, source, tmp_path, campaign_csv, rows_in):
     topic.send(record(seconds=10))
     lines = [record(seconds=99), record(seconds=50, view_id="lost"), record(seconds=20, view_id="lost")]

@@ -34,6 +34,7 @@ _JOB_OPTIONS = (
     options.campaigns,
     path("--output", "receives the report and the quarantine"),
     options.hourly_folders,
+    flag("--drop-repeats", "count a view that was sent again once"),
 )
 
 
@@ -50,7 +51,6 @@ def _command(name: str, *its_options: Option) -> Callable[[Command], Command]:
     *_JOB_OPTIONS,
     options.live,
     options.lateness,
-    flag("--drop-repeats", "count a view that was sent again once"),
     flag("--keep-late", "show minutes at once and let late views correct them"),
 )
 def _stream(arguments: Namespace) -> None:
@@ -74,8 +74,14 @@ def _stream(arguments: Namespace) -> None:
 @_command("batch", *_JOB_OPTIONS)
 def _batch(arguments: Namespace) -> None:
     """Rebuild the report and the quarantine from all messages."""
-    rules = options.rules_of(arguments)
-    stored_report.rebuild(_messages(arguments), arguments.campaigns, arguments.output, rules, arguments.hourly_folders)
+    stored_report.rebuild(
+        _messages(arguments),
+        arguments.campaigns,
+        arguments.output,
+        options.rules_of(arguments),
+        hourly_folders=arguments.hourly_folders,
+        drop_repeats=arguments.drop_repeats,
+    )
 
 
 @_command("alerts", options.source, path("--output", "receives the alerts"), options.live, options.lateness)

@@ -17,7 +17,7 @@ from viewtally.operators.report import (
     roll_up_to_hours,
     with_partition_columns,
 )
-from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, REPORTED_FIELDS, STORED_REPORT_SCHEMA
+from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, REPORTED_FIELDS, STORED_REPORT_SCHEMA, VIEW_FIELDS
 from viewtally.sources.campaign_csv import read_campaign_csv
 from viewtally.sources.versioned import Change, Partition, VersionedTable, read_table
 from viewtally.workspace import checkpointed, staging
@@ -45,7 +45,12 @@ def store(report: DataFrame, path: str, hourly_folders: bool = False) -> Version
 
 
 def rebuild(
-    messages: DataFrame, campaign_csv: str, output: str, rules: Rules = SIX_FIELD_RULES, hourly_folders: bool = False
+    messages: DataFrame,
+    campaign_csv: str,
+    output: str,
+    rules: Rules = SIX_FIELD_RULES,
+    hourly_folders: bool = False,
+    drop_repeats: bool = False,
 ) -> tuple[VersionedTable, VersionedTable]:
     """Replace the ``report`` and the ``quarantine`` under ``output`` with those of a batch of messages.
 
@@ -56,14 +61,17 @@ def rebuild(
     campaigns = read_campaign_csv(spark, campaign_csv)
     # The report counts ids without looking at them, so a flag can stand in for each.
     has_id = F.when(F.col("view_id").isNotNull(), True).alias("view_id")
-    view = F.when(F.col("reason").isNull(), F.struct(has_id, "start_timestamp", "end_timestamp", "campaign_id"))
+    needed = VIEW_FIELDS if drop_repeats else (has_id, "start_timestamp", "end_timestamp", "campaign_id")
+    view = F.when(F.col("reason").isNull(), F.struct(*needed))
     reject = F.when(F.col("reason").isNotNull(), F.struct(*quarantine_columns(messages)))
 
     quarantine = VersionedTable(spark, f"{output}/quarantine")
     with staging(spark) as staged:
         judged = staged(classify(messages, rules).select(view.alias("view"), reject.alias("reject")))
         quarantine.replace(judged.where(F.col("reject").isNotNull()).select("reject.*"))
-        return store(minute_report(judged.select("view.*"), campaigns), f"{output}/report", hourly_folders), quarantine
+        views = judged.select("view.*")
+        report = minute_report(views.distinct() if drop_repeats else views, campaigns)
+        return store(report, f"{output}/report", hourly_folders), quarantine
 
 
 def backfill(

@@ -21,6 +21,30 @@ def apply_edits(campaigns: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def edit_impact(views: DataFrame, campaigns: DataFrame, edits: DataFrame) -> DataFrame:
+    """Per network, its views under the list and under the edited list, and those it would gain and lose."""
+
+    def listings(rows: DataFrame, edited: bool) -> DataFrame:
+        return rows.select("campaign_id", "network_id", F.lit(edited).alias("edited"))
+
+    before, after = F.col("count") * F.col("rows_before"), F.col("count") * F.col("rows_after")
+    return (
+        listings(campaigns, False)
+        .unionByName(listings(apply_edits(campaigns, edits), True))
+        .groupBy("campaign_id", "network_id")
+        .agg(F.count_if(~F.col("edited")).alias("rows_before"), F.count_if("edited").alias("rows_after"))
+        .join(views.groupBy("campaign_id").count(), "campaign_id")
+        .groupBy("network_id")
+        .agg(
+            F.sum(before).alias("views_before"),
+            F.sum(after).alias("views_after"),
+            F.sum(F.greatest(after - before, F.lit(0))).alias("gained_count"),
+            F.sum(F.greatest(before - after, F.lit(0))).alias("lost_count"),
+            F.count_if(before != after).alias("changed_campaigns"),
+        )
+    )
+
+
 def network_periods(edits: DataFrame) -> DataFrame:
     """The periods during which each campaign belonged to one network; an open one has no ``valid_to``."""
     state = F.struct("is_removed", "network_id")

@@ -1,9 +1,9 @@
 """What is wrong with the messages, and how often. Each function decodes the topic once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import MINUTE, period_start
+from viewtally.functions.times import MINUTE, period_number, period_start
 from viewtally.operators.campaigns import list_rows
 from viewtally.operators.records import ANY_OBJECT, classify, fault_class
 from viewtally.schemas import FAULT_CLASSES, INTEGER_FIELDS, VIEW_FIELDS
@@ -53,6 +53,30 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
     )
 
 
+def incidents(messages: DataFrame, one_in: int = 10) -> DataFrame:
+    """The runs of consecutive arrival minutes in which one class of fault spoils over one in ``one_in`` messages."""
+    minute, rejects, all_messages = F.col("minute"), F.col("count"), F.col("messages")
+    # The minutes without this fault so far, which is constant within a run.
+    calm_minutes = minute - F.row_number().over(Window.partitionBy("fault_class").orderBy(minute))
+    return (
+        classify(messages)
+        .groupBy(period_number("msg_timestamp", MINUTE).alias("minute"), fault_class().alias("fault_class"))
+        .count()
+        .withColumn("messages", F.sum("count").over(Window.partitionBy(minute)))
+        .where(F.col("fault_class").isNotNull() & (rejects * one_in > all_messages))
+        .withColumn("calm_minutes", calm_minutes)
+        .groupBy("fault_class", "calm_minutes")
+        .agg(
+            F.timestamp_seconds(F.min(minute) * MINUTE).alias("began_at"),
+            F.timestamp_seconds((F.max(minute) + 1) * MINUTE).alias("ended_at"),
+            F.sum(all_messages).alias("message_count"),
+            F.sum(rejects).alias("reject_count"),
+            F.max(rejects / all_messages).alias("peak_share"),
+        )
+        .drop("calm_minutes")
+    )
+
+
 def field_faults(messages: DataFrame) -> DataFrame:
     """One row per field of the record: in how many JSON objects it is absent, null, unreadable or sound."""
     # Only the list of names tells an absent field from a null one, and only incomplete records need it.

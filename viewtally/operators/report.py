@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.means import TOTALS, avg_duration, view_totals
 from viewtally.functions.times import HOUR, MINUTE, minute_key, minute_key_hour, period_start
 from viewtally.operators.campaigns import credit_networks, list_rows, scale_by_list_rows
+from viewtally.schemas import VIEW_IDENTITY
 
 
 def window_totals(
@@ -52,6 +53,15 @@ def own_network_report(views: DataFrame, campaigns: DataFrame) -> DataFrame:
     return report_rows(scale_by_list_rows(totals.join(list_rows(campaigns, "campaign_id"), "campaign_id")))
 
 
+def corrected_report(views: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The report with each view counted once, at its latest end; its other messages are in ``resent_count``."""
+    final_views = views.groupBy(*VIEW_IDENTITY).agg(
+        F.max("end_timestamp").alias("end_timestamp"), (F.count("*") - 1).alias("resends")
+    )
+    totals = window_totals(final_views, extra=[F.sum("resends").alias("resent_count")])
+    return report_rows(credit_networks(totals, campaigns, (*TOTALS, "resent_count")), "resent_count")
+
+
 def backfilled_report(topic_views: DataFrame, logged_views: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The report of the topic's views plus the first logged line of each id that the topic lacks."""
     details = ["start_timestamp", "end_timestamp", "campaign_id"]

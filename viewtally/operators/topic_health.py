@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.times import MINUTE, period_number, period_start, seconds_between
 from viewtally.operators.records import classify, with_view_id
-from viewtally.schemas import VIEW_FIELDS
+from viewtally.schemas import VIEW_IDENTITY
 
 CANDIDATE_RETENTIONS = (3, 15, 60, 360)
 
@@ -131,7 +131,7 @@ def resends(topic_views: DataFrame) -> DataFrame:
     was_resent = F.col("messages") > 1
     gap = F.when(was_resent, F.col("gap"))
     return (
-        topic_views.groupBy(*[name for name in VIEW_FIELDS if name != "end_timestamp"])
+        topic_views.groupBy(*VIEW_IDENTITY)
         .agg(
             F.count("*").alias("messages"),
             (F.min("end_timestamp") != F.max("end_timestamp")).alias("corrected"),

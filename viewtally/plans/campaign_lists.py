@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.operators import campaign_edits
 from viewtally.operators.campaigns import parse_campaign_files
-from viewtally.plans.shared_sql import ARCHIVE, EDITED_LIST, EDITS, LISTED, id_cell
+from viewtally.plans.shared_sql import ARCHIVE, EDITED_LIST, EDITS, LISTED, credited, id_cell
 from viewtally.sources import tables
 from viewtally.sources.campaign_csv import export_campaign_csv, read_campaign_csv
 from viewtally.sources.versioned import VersionedTable
@@ -47,6 +47,26 @@ def campaign_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
 CAMPAIGN_UPSERT_SQL = f"WITH {EDITED_LIST} SELECT * FROM edited_list"
 
 
+def campaign_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many archived views the journal would move between networks, to review it before restating a report."""
+    return campaign_edits.edit_impact(
+        tables.archive(spark, data_dir), tables.campaigns(spark, data_dir), tables.campaign_edits(spark, data_dir)
+    )
+
+
+CAMPAIGN_EDIT_IMPACT_SQL = f"""
+WITH {EDITED_LIST},
+counted AS (
+    SELECT network_id, campaign_id, count(*) FILTER (NOT edited) AS was, count(*) FILTER (edited) AS becomes
+    FROM (SELECT *, false AS edited FROM {credited("view_archive")}
+          UNION ALL SELECT *, true FROM {credited("view_archive", "edited_list")})
+    GROUP BY ALL)
+SELECT network_id, sum(was)::BIGINT AS views_before, sum(becomes)::BIGINT AS views_after,
+       sum(becomes - least(was, becomes))::BIGINT AS gained_count, sum(was - least(was, becomes))::BIGINT AS lost_count,
+       count(*) FILTER (was <> becomes) AS changed_campaigns
+FROM counted GROUP BY network_id"""
+
+
 def campaign_network_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the periods during which each edited campaign belonged to a network."""
     history = VersionedTable(spark, output or new_folder(spark, "network-history"))

@@ -42,6 +42,26 @@ SELECT reason, count(*) AS reject_count, count(DISTINCT msg_partition) AS partit
 FROM messages WHERE reason IS NOT NULL GROUP BY reason"""
 
 
+def reject_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each burst of one kind of reject began and ended, and what it cost, to match it with a sender's release."""
+    return message_quality.incidents(tables.messages(spark, data_dir))
+
+
+REJECT_INCIDENTS_SQL = f"""
+WITH {MESSAGES},
+spoilt AS (
+    SELECT split_part(reason, ':', 1) AS fault_class, date_trunc('minute', msg_timestamp) AS minute,
+           count(reason) AS rejects, sum(count(*)) OVER (PARTITION BY minute) AS n
+    FROM messages GROUP BY 1, 2 QUALIFY rejects * 10 > n),
+marked AS (
+    SELECT *, minute > lag(minute) OVER (PARTITION BY fault_class ORDER BY minute) + INTERVAL 1 MINUTE AS after_calm
+    FROM spoilt),
+numbered AS (SELECT *, count(*) FILTER (after_calm) OVER (PARTITION BY fault_class ORDER BY minute) AS run FROM marked)
+SELECT fault_class, min(minute) AS began_at, max(minute) + INTERVAL 1 MINUTE AS ended_at,
+       sum(n)::BIGINT AS message_count, sum(rejects)::BIGINT AS reject_count, max(rejects / n) AS peak_share
+FROM numbered GROUP BY fault_class, run"""
+
+
 def field_fault_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field is absent, null, mistyped or an unreadable time, so that senders know what to fix."""
     return message_quality.field_faults(tables.messages(spark, data_dir))

@@ -26,6 +26,20 @@ def minute_report(spark: SparkSession, data_dir: str) -> DataFrame:
 MINUTE_REPORT_SQL = f"WITH {MESSAGES}, {LISTED} {minute_report_of(_CREDITED, ', min(start_minute) AS window_start')}"
 
 
+def corrected_minute_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report in which a view that was sent again counts once, even if the sender has corrected its end."""
+    return report.corrected_report(tables.topic_views(spark, data_dir), tables.campaigns(spark, data_dir))
+
+
+CORRECTED_MINUTE_REPORT_SQL = f"""
+WITH {MESSAGES}, {LISTED},
+final_views AS (
+    SELECT *, count(*) OVER same_view - 1 AS resends FROM valid_messages
+    WINDOW same_view AS (PARTITION BY view_id, start_timestamp, banner_id, campaign_id, network_id)
+    QUALIFY row_number() OVER (same_view ORDER BY end_timestamp DESC) = 1)
+{minute_report_of(credited("final_views"), ", sum(resends)::BIGINT AS resent_count")}"""
+
+
 def batch_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the report and the quarantine from the stored topic, late views and open minutes included."""
     campaign_csv = export_campaign_csv(tables.campaign_cells(spark, data_dir))

@@ -19,6 +19,8 @@ FIVE_FIELDS = tuple(name for name in VIEW_FIELDS if name != "network_id")
 TIME_FIELDS = ("start_timestamp", "end_timestamp")
 INTEGER_FIELDS = ("banner_id", "campaign_id", "network_id")
 REPORTED_FIELDS = ("view_id", *TIME_FIELDS, "campaign_id")
+# A sender may send a view again with a later end, so these fields are what tells one view from another.
+VIEW_IDENTITY = tuple(name for name in VIEW_FIELDS if name != "end_timestamp")
 
 # A record with several faults is filed under the first of these.
 FAULT_CLASSES = ("empty", "malformed", "missing", "wrong_type", "bad_timestamp")
