@@ -107,6 +107,12 @@ def test_daypart_clusters_are_a_converged_and_useful_partition(spark, request, t
     assert (own**2).sum() <= 0.85 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_the_clusters_do_not_hang_on_a_lucky_seed(spark, large_sample_dir):
+    views = tables.archive(spark, large_sample_dir)
+    first, second = (rows_of(dayparts.daypart_clusters(views, seed=seed).drop("centre_distance")) for seed in (1, 4))
+    assert first == second
+
+
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     views = [view("20:00")] * 10 + [view("20:30", campaign_id=2)] * 30 + [view("08:00", campaign_id=3)] * 10
     found = dayparts.daypart_clusters(frame(spark, "view_archive", views + [view("12:00", campaign_id=4)] * 9))

@@ -1,5 +1,8 @@
 """Grouping campaigns by the hours of the day at which they are seen."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,7 +12,8 @@ from viewtally.functions.times import utc_hour_of_day
 from viewtally.workspace import checkpointed
 
 _MAX_ITERATIONS = 300
-_MAX_ATTEMPTS = 20
+_STARTS = 4
+_MAX_STARTS = 20
 
 
 def daypart_clusters(views: DataFrame, clusters: int = 4, min_views: int = 10, seed: int = 1) -> DataFrame:
@@ -60,11 +64,17 @@ def hourly_profiles(views: DataFrame, min_views: int = 1) -> DataFrame:
 
 
 def _fit(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """A converged model; the rare start that leaves a cluster empty is tried again with the next seed."""
+    """The best of several starts, since about one in five settles on a poor grouping. They run side by side."""
     points = profiles.select(array_to_vector("profile").alias("features"))
-    for attempt in range(_MAX_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed + attempt, maxIter=_MAX_ITERATIONS, tol=1e-4).fit(points)
+
+    @inheritable_thread_target(profiles.sparkSession)
+    def fit(start: int) -> KMeansModel | None:
+        model = KMeans(k=clusters, seed=seed + start, maxIter=_MAX_ITERATIONS, tol=1e-4).fit(points)
         sizes = model.summary.clusterSizes
-        if len(sizes) == clusters and min(sizes) > 0:
-            return model
-    raise RuntimeError(f"k-means left a cluster empty in all {_MAX_ATTEMPTS} attempts")
+        return model if len(sizes) == clusters and min(sizes) > 0 else None
+
+    with ThreadPoolExecutor(_STARTS) as pool:
+        for first in range(0, _MAX_STARTS, _STARTS):
+            if models := [model for model in pool.map(fit, range(first, first + _STARTS)) if model]:
+                return min(models, key=lambda model: model.summary.trainingCost)
+    raise RuntimeError(f"k-means left a cluster empty in all {_MAX_STARTS} starts")
