@@ -1,3 +1,5 @@
+import logging
+
 import pytest
 
 from tests.builders import ABSENT, at, record, view, write_tables
@@ -12,6 +14,12 @@ def run(command: str) -> None:
     main(command.split())
 
 
+@pytest.fixture(autouse=True)
+def log_level_put_back():
+    yield
+    logging.getLogger("viewtally").setLevel(logging.NOTSET)
+
+
 @pytest.fixture
 def source(topic):
     return f"--stored-topic {topic.data_dir}/view_log.parquet"

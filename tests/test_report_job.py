@@ -1,5 +1,6 @@
 """The streaming job: what it writes, and how it behaves across restarts and failures."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -143,6 +144,13 @@ def test_a_batch_that_drops_late_views_is_logged_as_a_warning(topic, job, caplog
     assert line.levelname == "WARNING" and line.getMessage().endswith("00:04:50.000Z state_rows=1 late_groups=1")
 
 
+def test_every_batch_is_logged_once_and_before_the_job_ends(topic, job, caplog):
+    topic.send(record())
+    with caplog.at_level("INFO", "viewtally"):
+        finish(job.start_report(topic.messages()))
+    assert re.findall(r"batch=(\d) messages=(\d)", caplog.text) == [("0", "1"), ("1", "0")]
+
+
 def test_dropped_files_are_read_once(spark, job, tmp_path):
     job, inbox = replace(job, rules=FIVE_FIELD_RULES), tmp_path / "inbox"
     inbox.mkdir()

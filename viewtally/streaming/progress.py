@@ -1,47 +1,41 @@
 """One log line per micro-batch, so that an operator sees lag, state size and late views without the Spark UI."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StateOperatorProgress, StreamingQueryProgress
 
 logger = logging.getLogger(__name__)
 
+_DISK_BYTES = "rocksdbSstFileSize"
 
-class ProgressLog(StreamingQueryListener):
-    """Add it with ``spark.streams.addListener``. A batch that dropped late views is logged as a warning."""
 
-    def onQueryStarted(self, event) -> None:
-        logger.info("stream %s started", event.id)
+class ProgressLog:
+    """Logs a query's micro-batches if this module's logger is set to ``INFO``.
 
-    def onQueryProgress(self, event) -> None:
-        log_progress(event.progress)
+    It asks the query, since a listener hears of the last batch only after a short job has ended.
+    """
 
-    def onQueryTerminated(self, event) -> None:
-        if event.exception:
-            logger.error("stream %s failed: %s", event.id, event.exception)
-        else:
-            logger.info("stream %s stopped", event.id)
+    def __init__(self, query: StreamingQuery):
+        self._query, self._next_batch = query, 0
 
-
-@contextmanager
-def logging_progress(spark: SparkSession) -> Iterator[None]:
-    """Log the micro-batches of all the session's streams inside the block."""
-    listener = ProgressLog()
-    spark.streams.addListener(listener)
-    try:
-        yield
-    finally:
-        spark.streams.removeListener(listener)
+    def update(self) -> None:
+        """Log the batches that have finished since the last call."""
+        last = self._query.lastProgress if logger.isEnabledFor(logging.INFO) else None
+        if last is None:
+            return
+        for progress in self._query.recentProgress if last.batchId > self._next_batch else [last]:
+            # An idle stream reports too, under the number of the batch that it is waiting for.
+            if progress.batchId >= self._next_batch and "addBatch" in progress.durationMs:
+                log_progress(progress)
+                self._next_batch = progress.batchId + 1
 
 
 def log_progress(progress: StreamingQueryProgress) -> None:
-    """Log one micro-batch. Spark counts late rows after totalling them, so they are groups and not views."""
+    """Log one micro-batch, as a warning if it dropped late rows. Those are counted as totals, not as views."""
     late_groups = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
     state_rows = sum(operator.numRowsTotal for operator in progress.stateOperators)
+    on_disk = any(_DISK_BYTES in operator.customMetrics for operator in progress.stateOperators)
     logger.log(
         logging.WARNING if late_groups else logging.INFO,
         "%s batch=%d messages=%d seconds=%.1f state_mb=%.1f watermark=%s state_rows=%s late_groups=%d",
@@ -51,10 +45,10 @@ def log_progress(progress: StreamingQueryProgress) -> None:
         progress.batchDuration / 1000,
         sum(map(_state_bytes, progress.stateOperators)) / 2**20,
         progress.eventTime.get("watermark", "none"),
-        state_rows if state_rows >= 0 else "uncounted",
+        "uncounted" if on_disk and state_rows <= 0 else state_rows,
         late_groups,
     )
 
 
 def _state_bytes(operator: StateOperatorProgress) -> int:
-    return operator.memoryUsedBytes + operator.customMetrics.get("rocksdbSstFileSize", 0)
+    return operator.memoryUsedBytes + operator.customMetrics.get(_DISK_BYTES, 0)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewtally.session import is_local, session_settings
 from viewtally.sources.folders import Folder
+from viewtally.streaming.progress import ProgressLog
 from viewtally.workspace import new_folder
 
 # Triggers, as keyword arguments of ``DataStreamWriter.trigger``.
@@ -60,14 +61,16 @@ def start(
 
 
 def supervise(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. The first failure stops the others and is raised.
+    """Wait until all queries have ended, logging their progress. The first failure stops the others and is raised.
 
     ``awaitAnyTermination`` would also react to the session's unrelated and earlier queries.
     """
     with stopping(*queries):
-        running = list(queries)
+        running, logs = list(queries), [ProgressLog(query) for query in queries]
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            for log in logs:
+                log.update()
 
 
 @contextmanager
