@@ -75,6 +75,18 @@ def test_late_views_are_merged_once_per_change(spark, report, campaigns):
     assert folders_of(before & set(report.read().inputFiles())) == [("21", "00-00"), ("21", "00-01"), ("21", "00-02")]
 
 
+def test_a_merge_keeps_the_columns_of_the_stored_report(spark, views, campaigns, tmp_path):
+    rows = minute_report(views, campaigns).selectExpr(*REPORT_COLUMNS, "total_count AS backfilled_count")
+    report = stored_report.store(rows, str(tmp_path / "report"))
+    late = frame(spark, "view_archive", [view("00:01:30"), view("00:07:00")])
+    stored_report.merge_late_views(report, window_totals(late), campaigns, Change("monday"))
+
+    counts = report.read().groupBy().sum("total_count", "backfilled_count", "late_count")
+    hours = stored_report.roll_up(report.read(), str(tmp_path / "hours")).read()
+    assert rows_of(counts) == [(7, 5, 2)]
+    assert rows_of(hours.groupBy("hour_start").sum("total_count")) == [(at("00:00"), 7)]
+
+
 def test_a_report_with_hourly_folders_keeps_them_and_can_be_looked_up(spark, views, campaigns, tmp_path):
     report = stored_report.store(minute_report(views, campaigns), str(tmp_path), hourly_folders=True)
     late = frame(spark, "view_archive", [view("00:01:30"), view("02:00:00")])

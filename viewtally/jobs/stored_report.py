@@ -1,6 +1,6 @@
 """Building, reading and correcting the stored minute report."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -105,19 +105,16 @@ def merge_late_views(report: VersionedTable, late_totals: DataFrame, campaigns:
     Only the folders of their minutes are read and rewritten, and only once for each ``change``.
     """
     late = report_of_totals(late_totals, campaigns).withColumn("late_count", F.col("total_count"))
-    add_to_report(report, with_partition_columns(late, _has_hourly_folders(report)), change, ["late_count"])
+    add_to_report(report, with_partition_columns(late, _has_hourly_folders(report)), change)
 
 
-def add_to_report(report: VersionedTable, addition: DataFrame, change: Change, counters: Sequence[str]) -> None:
-    """Upsert report rows, unless ``change`` was applied before.
-
-    Counts and ``counters`` are added up, and means are weighted by their counts.
-    """
+def add_to_report(report: VersionedTable, addition: DataFrame, change: Change) -> None:
+    """Upsert report rows, unless ``change`` was applied before. Counts are added up and means weighted by them."""
     if report.has_applied(change):
         return
     addition = checkpointed(addition)
     touched = report.partitions_of(addition)
-    merged = add_reports(report.read(touched), addition, counters) if report.exists() else addition
+    merged = add_reports(report.read(touched), addition) if report.exists() else addition
     report.replace_partitions(touched, merged, change)
 
 

@@ -1,7 +1,5 @@
 """Merging new rows into stored ones. These compute the new rows; ``viewtally.jobs`` stores them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +10,17 @@ from viewtally.schemas import INTEGER_FIELDS, REPORT_KEY, VIEW_FIELDS, VIEW_SCHE
 POSITION = ("msg_partition", "msg_offset")
 
 
-def add_reports(stored: DataFrame, addition: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
-    """The report of the views of two reports together, in the columns of ``addition``.
+def add_reports(stored: DataFrame, addition: DataFrame) -> DataFrame:
+    """The report of the views of two reports together.
 
-    ``counters`` are further columns to add up; the stored rows may lack them. Any other column
-    must follow from the report's key, as the folder columns do.
+    Columns named ``*_count`` are added up, and either report may lack some of them. Any further
+    column must follow from the report's key, as the folder columns do, and is kept if it is stored.
     """
-    figures = {name: F.zeroifnull(F.sum(name)) for name in ("total_count", *counters)}
+    both = stored.unionByName(addition, allowMissingColumns=True)
+    figures = {name: F.zeroifnull(F.sum(name)) for name in both.columns if name.endswith("_count")}
     figures["avg_duration"] = combined_avg_duration()
-    merged = [figures.get(name, F.max(name)).alias(name) for name in addition.columns if name not in REPORT_KEY]
-    return stored.unionByName(addition, allowMissingColumns=True).groupBy(*REPORT_KEY).agg(*merged)
+    kept = [name for name in both.columns if name in figures or (name in stored.columns and name not in REPORT_KEY)]
+    return both.groupBy(*REPORT_KEY).agg(*[figures.get(name, F.max(name)).alias(name) for name in kept])
 
 
 def latest_versions(topic_views: DataFrame) -> DataFrame:

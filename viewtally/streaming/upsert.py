@@ -30,7 +30,7 @@ class UpsertedReport:
 
     def add_batch(self, views: DataFrame, batch_id: int) -> None:
         """Upsert the rows that one micro-batch changes."""
-        add_to_report(self._table, self._rows_of(views), Change("stream", batch_id), ["delivery_count"])
+        add_to_report(self._table, self._rows_of(views), Change("stream", batch_id))
 
     def read(self) -> DataFrame:
         """The report so far; ``delivery_count`` is the number of batches that added to a row."""
