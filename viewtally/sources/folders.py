@@ -47,24 +47,32 @@ class Folder:
         if not self._file_system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self._root.toString()}")
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._file_system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = _draft_name()
         stream = self._file_system.create(self._child(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, name)
 
+    def read_text(self, name: str) -> str:
+        """``read_bytes`` for UTF-8 text."""
+        return self.read_bytes(name).decode()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """``publish_bytes`` for UTF-8 text."""
+        self.publish_bytes(name, text.encode())
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder under a fresh name, yield its path, and remove it again when the block is left."""
