@@ -22,6 +22,11 @@ class Folder:
         """The kind of file system, such as ``hdfs`` or ``file``."""
         return self._file_system.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The full address, which names the file system even if the path did not."""
+        return self._file_system.makeQualified(self._root).toUri().toASCIIString()
+
     def is_a_file(self) -> bool:
         """Whether a single file stands in the folder's place."""
         return self._file_system.isFile(self._root)
