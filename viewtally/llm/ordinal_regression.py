@@ -17,6 +17,12 @@ FEATURE_BITS = 22
 
 _STEM_BYTES = 4
 _ENDING_BYTES = 2
+# Rates are taken as if each text had this many more words, so that no word of a tiny text weighs too much.
+_PRIOR_WORDS = 30
+# Likewise, each feature is counted as if this many more rows, of average grades, had it.
+_PRIOR_ROWS = 10
+# A feature that more than about one row in e ** 4 has is damped.
+_FULL_RARITY = 4
 _BATCH_ROWS = 32
 
 
@@ -44,7 +50,7 @@ class Features(NamedTuple):
         entries = np.sort(np.concatenate([echoes, *(rows | column.view(np.int64)[places] for column in columns)]))
         bounds = arrays.run_bounds(entries)
         rows, columns = np.divmod(entries[bounds[:-1]], 2**FEATURE_BITS)
-        values = np.sqrt(np.diff(bounds) / word_counts[rows])
+        values = np.sqrt(np.diff(bounds) / (word_counts[rows] + _PRIOR_WORDS))
         return cls(np.bincount(rows, minlength=len(texts)), columns.astype(np.int32), values.astype(np.float32))
 
 
@@ -52,10 +58,13 @@ class Features(NamedTuple):
 class Training:
     """Settings of the FTRL-Proximal optimiser (McMahan et al., KDD 2013), whose L1 penalty keeps weights sparse."""
 
-    learning_rate: float = 3.0
-    l1: float = 0.2
-    min_epochs: int = 8
-    min_steps: int = 1500
+    learning_rate: float = 30.0
+    l1: float = 1.0
+    # The rates at which the thresholds move together, and at which the gaps between them change.
+    shift_rate: float = 8.0
+    gap_rate: float = 0.5
+    min_epochs: int = 6
+    min_steps: int = 1000
     seed: int = 0
 
 
@@ -76,13 +85,15 @@ class OrdinalModel:
             return cls(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
         optimiser, random = _Optimiser(levels, training), np.random.default_rng(training.seed)
         starts, batches = arrays.offsets_of(features.counts), -(-len(levels) // _BATCH_ROWS)
+        scales = _relevance(features, levels)
         for _ in range(max(training.min_epochs, training.min_steps // batches)):
             for rows in np.array_split(random.permutation(len(levels)), batches):
                 entries = arrays.ranges(starts[rows], features.counts[rows])
-                batch = Features(features.counts[rows], features.columns[entries], features.values[entries])
+                columns = features.columns[entries]
+                batch = Features(features.counts[rows], columns, features.values[entries] * scales[columns])
                 optimiser.step(batch, levels[rows])
         columns = optimiser.active_columns()
-        return cls(grades, optimiser.thresholds(), columns, optimiser.weights(columns))
+        return cls(grades, optimiser.thresholds(), columns, optimiser.weights(columns) * scales[columns])
 
     def tail_probabilities(self, features: Features) -> np.ndarray:
         """For each row and grade, the probability of that grade or a higher one."""
@@ -101,6 +112,7 @@ class _Optimiser:
         below = np.bincount(levels).cumsum()[:-1] / len(levels)
         logits = np.log(below / (1 - below))
         self._cuts = np.append(logits[0], np.log(np.diff(logits)))
+        self._cut_rates = np.append(training.shift_rate, np.full(len(logits) - 1, training.gap_rate))
         self._cut_squares = np.ones(len(logits))
 
     def thresholds(self) -> np.ndarray:
@@ -131,7 +143,24 @@ class _Optimiser:
         by_bound -= np.bincount(levels + 1, 1 - upper + narrowness, len(bounds))
         by_cut = by_bound[-2:0:-1].cumsum()[::-1] * np.append(1, np.exp(self._cuts[1:]))
         self._cut_squares += by_cut**2
-        self._cuts -= 0.5 * by_cut / np.sqrt(self._cut_squares)
+        self._cuts -= self._cut_rates * by_cut / np.sqrt(self._cut_squares)
+
+
+def _relevance(features: Features, levels: np.ndarray) -> np.ndarray:
+    """Each column's largest log-count ratio between the rows below and above a threshold, damped if it is common.
+
+    Scaling by it (Wang and Manning, ACL 2012) lets rare but telling words outweigh common, indifferent ones.
+    """
+    above, below, relevance = np.zeros((3, 2**FEATURE_BITS), np.float32)
+    np.add.at(above, features.columns, np.float32(1))
+    for level in range(levels.max()):
+        columns, share = features.columns[np.repeat(levels == level, features.counts)], float(np.mean(levels <= level))
+        np.add.at(below, columns, np.float32(1))
+        np.subtract.at(above, columns, np.float32(1))
+        ratios = (below / share + _PRIOR_ROWS) / (above / (1 - share) + _PRIOR_ROWS)
+        np.maximum(relevance, np.abs(np.log(ratios)), out=relevance)
+    rarity = np.log((len(levels) + 1) / (below + above + 1))
+    return relevance * np.minimum(rarity / _FULL_RARITY, 1)
 
 
 def _scores(features: Features, entry_weights: np.ndarray) -> np.ndarray:
