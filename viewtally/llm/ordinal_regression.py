@@ -15,14 +15,14 @@ from viewtally.llm import arrays
 
 FEATURE_BITS = 22
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 7)
 _ENDING_BYTES = 2
 # Rates are taken as if each text had this many more words, so that no word of a tiny text weighs too much.
 _PRIOR_WORDS = 30
 # Likewise, each feature is counted as if this many more rows, of average grades, had it.
 _PRIOR_ROWS = 10
-# A feature that more than about one row in e ** 4 has is damped.
-_FULL_RARITY = 4
+# A feature that more than about one row in twelve has is damped.
+_FULL_RARITY = 2.5
 _BATCH_ROWS = 32
 
 
@@ -35,7 +35,7 @@ class Features(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.BinaryArray) -> "Features":
-        """Hash each word, its stem, its ending and whether it repeats the word before.
+        """Hash each word, its stems, its ending and whether it repeats the word before.
 
         A feature's value is the square root of its rate per word, so that a text's length does not decide its grade.
         """
@@ -43,7 +43,8 @@ class Features(NamedTuple):
         coded, owners = words.dictionary_encode(), arrays.owners_of(word_counts)
         written, places = coded.dictionary, coded.indices.to_numpy()
         plain = pc.ascii_trim(pc.ascii_lower(written.view(pa.string())), ".,;:!?\"'()").view(pa.binary())
-        families = plain, pc.binary_slice(plain, 0, _STEM_BYTES), pc.binary_slice(written, -_ENDING_BYTES, 2**31)
+        stems = [pc.binary_slice(plain, 0, length) for length in _STEM_BYTES]
+        families = plain, *stems, pc.binary_slice(written, -_ENDING_BYTES, 2**31)
         columns = [arrays.hash_strings(family, seed) >> 64 - FEATURE_BITS for seed, family in enumerate(families)]
         rows = owners << FEATURE_BITS
         echoes = rows[1:][(places[1:] == places[:-1]) & (rows[1:] == rows[:-1])]
@@ -58,8 +59,8 @@ class Features(NamedTuple):
 class Training:
     """Settings of the FTRL-Proximal optimiser (McMahan et al., KDD 2013), whose L1 penalty keeps weights sparse."""
 
-    learning_rate: float = 30.0
-    l1: float = 1.0
+    learning_rate: float = 50.0
+    l1: float = 2.0
     # The rates at which the thresholds move together, and at which the gaps between them change.
     shift_rate: float = 8.0
     gap_rate: float = 0.5
