@@ -114,11 +114,13 @@ def fit_traversal(nodes: DataFrame, min_cosine: float, settings: IndexSettings)
     )
     sample = bounded_sample(hashed, F.col("identity"), settings.training_sample).toArrow().sort_by("identity")
     embeddings, random = sample["embedding"].combine_chunks(), np.random.default_rng(settings.seed)
-    units = unit_vectors(embeddings, int(np.median(lengths_of(embeddings))))
+    lengths = lengths_of(embeddings)
+    units = unit_vectors(embeddings, np.quantile(lengths, 0.5, method="lower"))
     size = max(1, min(math.ceil(math.sqrt(largest / settings.cell_size)), len(units) // 16))
     index = MultiIndex.train(units, size, random)
 
-    queries = nodes.sparkSession.sparkContext.broadcast(sample.take(np.arange(len(sample))[: settings.recall_queries]))
+    asked = np.flatnonzero(lengths == index.dimensions)[: settings.recall_queries]
+    queries = nodes.sparkSession.sparkContext.broadcast(sample.take(asked))
     measure = partial(_steps_to_true_neighbours, index, min_cosine)
     counts = map_blocks(hashed, lambda *block: measure(queries.value, *block), "step long, n long", _BLOCK_COMPONENTS)
     steps, pairs = np.array([(0, 0), *sorted(counts.groupBy("step").sum("n").collect())]).T
@@ -140,14 +142,13 @@ def _steps_to_true_neighbours(
     index: MultiIndex, min_cosine: float, queries: pa.Table, vectors: pa.ListArray, spaces: pa.Array, ids: pa.Array
 ) -> Columns:
     """Compare the queries with one block by brute force, and count the neighbours by the step that finds them."""
-    asked = queries["embedding"].combine_chunks()
-    longest = lengths_of(asked).max()
-    is_near = unit_vectors(asked, longest) @ unit_vectors(vectors, longest).T >= min_cosine
+    asked = unit_vectors(queries["embedding"].combine_chunks(), index.dimensions)
+    units = unit_vectors(vectors, index.dimensions)
+    is_near = asked @ units.T >= min_cosine
     is_near &= queries["space"].to_numpy()[:, None] == spaces.to_numpy()
     is_near &= queries["identity"].to_numpy()[:, None] != ids.to_numpy()
-    units = unit_vectors(asked, index.dimensions)
-    cells = index.nearest_cells(unit_vectors(vectors, index.dimensions), 1)[:, 0]
-    steps = [index.steps_to(units[query], cells[is_near[query]]) for query in np.flatnonzero(is_near.any(axis=1))]
+    cells = index.nearest_cells(units, 1)[:, 0]
+    steps = [index.steps_to(asked[query], cells[is_near[query]]) for query in np.flatnonzero(is_near.any(axis=1))]
     return np.unique(np.concatenate([np.empty(0, np.int64), *steps]), return_counts=True)
 
 
