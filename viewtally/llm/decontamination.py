@@ -55,14 +55,27 @@ def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, min_cont
         raise ValueError("A shingle needs a word, and the containment must be above 0 and at most 1")
     items = staged(_sketched_items(benchmark, shingle_words, min_containment))
     texts = docs.select(row_key().alias("doc"), "text")
-    candidates = staged(_candidates(texts, items))
-
-    item_bytes = 128 + F.col("item_shingles") * 16 + F.octet_length(F.array_join("shingles", ""))
-    wanted = broadcast_if_small(items.select("item", "width", "shingles", "item_shingles", "needed"), item_bytes)
-    suspects = texts.join(broadcast_if_small(candidates, 96), "doc").dropDuplicates(["doc", "item"])
-    compared = _with_once(suspects.join(wanted, "item"), "words", _words())
-    shared = F.size(F.array_intersect(_shingles(F.col("words"), F.col("width")), "shingles"))
-    return _with_once(compared, "shared_shingles", shared).where(F.col("shared_shingles") >= F.col("needed"))
+    return _verified(staged(_candidates(texts, items)), texts, items)
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The candidates that share enough shingles. A document is cut into shingles once, however many items it has."""
+    item_shingles = items.select("item", "item_shingles", "needed", F.explode("shingles").alias("shingle"))
+    known = broadcast_if_small(item_shingles.select("shingle"), 48 + F.octet_length("shingle"))
+    suspects = texts.join(broadcast_if_small(candidates.select("doc", "width").distinct()), "doc")
+    present = (
+        _at_each_start(_with_once(suspects, "words", _words()))
+        .select("doc", _shingle(F.col("start")).alias("shingle"))
+        .join(known, "shingle", "left_semi")
+        .distinct()
+    )
+    return (
+        candidates.join(item_shingles, "item")
+        .join(present, ["doc", "shingle"], "left_semi")
+        .groupBy("doc", "item", "item_shingles", "needed")
+        .agg(F.count("*").alias("shared_shingles"))
+        .where(F.col("shared_shingles") >= F.col("needed"))
+    )
 
 
 def _sketched_items(benchmark: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
@@ -79,7 +92,7 @@ def _sketched_items(benchmark: DataFrame, shingle_words: int, min_containment: f
         .where(F.size("words") > 0)
         .distinct()
         .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
-        .withColumn("shingles", F.array_distinct(_shingles(F.col("words"), F.col("width"))))
+        .withColumn("shingles", F.array_distinct(F.transform(_starts(), _shingle)))
         .withColumn("item_shingles", F.size("shingles"))
         .withColumns({"needed": needed(size), "upper_bound": F.pow(2, F.ceil(F.log2(size))).cast("int")})
         .withColumn("minima", F.slice(hashes, 1, upper_bound - needed(upper_bound) + SPARE_MINIMA))
@@ -94,36 +107,34 @@ def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
         F.min("needed").alias("needed"), F.max(F.array_max("minima")).alias("ceiling")
     )
     needed_minima = (F.size("minima") - F.col("item_shingles") + F.col("needed")).alias("needed_minima")
-    index = items.select("item", needed_minima, F.explode("minima").alias("minimum"))
+    index = items.select("item", "width", needed_minima, F.explode("minima").alias("minimum"))
     return (
         _document_minima(texts, partitions.collect())
         .join(broadcast_if_small(index, 80), "minimum")
-        .groupBy("doc", "item", "needed_minima")
+        .groupBy("doc", "item", "width", "needed_minima")
         .agg(F.count_distinct("minimum").alias("shared_minima"))
         .where(F.col("shared_minima") >= F.col("needed_minima"))
-        .select("doc", "item")
+        .select("doc", "item", "width")
     )
 
 
 def _document_minima(texts: DataFrame, partitions: list[Row]) -> DataFrame:
     """One row per hash in a document's sketch."""
-    words, width = F.col("words"), F.col("width")
 
     def sketch_of(shingle_words: int) -> Column:
         ceilings = [
-            F.when(F.size(words) - shingle_words + 1 >= partition.needed, F.lit(partition.ceiling))
+            F.when(F.size("words") - shingle_words + 1 >= partition.needed, F.lit(partition.ceiling))
             for partition in partitions
             if partition.width == shingle_words
         ]
         return F.struct(F.lit(shingle_words), F.array_max(F.array(*ceilings)).cast("long"))
 
     sketches = F.array(*map(sketch_of, sorted({partition.width for partition in partitions})))
+    typed = sketches.cast("array<struct<width:int,ceiling:bigint>>")
+    sketched = _with_once(texts, "words", _words()).select("doc", "words", F.inline(typed))
     return (
-        _with_once(texts, "words", _words())
-        .select("doc", words, F.inline(sketches.cast("array<struct<width:int,ceiling:bigint>>")))
-        .where(F.col("ceiling").isNotNull())
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words) - width + 1)))
-        .withColumn("minimum", F.xxhash64(_shingle(words, F.col("start"), width)))
+        _at_each_start(sketched.where(F.col("ceiling").isNotNull()))
+        .withColumn("minimum", F.xxhash64(_shingle(F.col("start"))))
         .where(F.col("minimum") <= F.col("ceiling"))
         .select("doc", "minimum")
     )
@@ -133,14 +144,17 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _shingle(words: Column, start: Column, width: Column) -> Column:
-    return F.concat_ws(" ", F.slice(words, start, width))
+def _starts() -> Column:
+    """Where the shingles of ``width`` begin among ``words``."""
+    return F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("width") + 1, F.lit(1)))
+
+
+def _at_each_start(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("start", F.explode(_starts()))
 
 
-def _shingles(words: Column, width: Column) -> Column:
-    """All shingles of a text that has at least ``width`` words."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.transform(starts, lambda start: _shingle(words, start, width))
+def _shingle(start: Column) -> Column:
+    return F.concat_ws(" ", F.slice("words", start, F.col("width")))
 
 
 def _with_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
