@@ -82,6 +82,19 @@ def test_the_forecast_does_not_look_at_its_own_week(spark, awkward_dir):
     assert_same_rows(*[rows_of(forecast.forecast_week(known, CUTOFF).drop("actual_count")) for known in (views, past)])
 
 
+def test_a_view_of_forty_weeks_ago_and_the_empty_hours_since_weigh_in_the_forecast(spark):
+    # The week before last is empty, so the rehearsal has no reason to blend in last week's own counts.
+    hours = np.arange(-40 * 168, 0)
+    has_view, weights = (hours >= -168) | (hours == hours[0]), 2 ** (hours / (4 * 168))
+    views = frame(spark, "view_archive", [view(CUTOFF + timedelta(hours=int(hour))) for hour in hours[has_view]])
+
+    def factor(chosen):
+        return np.average(has_view[chosen], weights=weights[chosen]) / np.average(has_view, weights=weights)
+
+    expected = [factor(hours % 24 == hour % 24) * factor(hours % 168 // 24 == hour // 24) for hour in range(168)]
+    assert [row[-1] for row in rows_of(forecast.forecast_week(views, CUTOFF))] == pytest.approx(expected, rel=1e-9)
+
+
 def test_networks_with_hardly_any_history_get_a_whole_week(spark):
     starts = {1: "2024-03-24 23:59:59", 2: "2023-01-01", 3: CUTOFF, 4: "0001-01-01"}
     views = frame(spark, "view_archive", [view(start, network_id=network) for network, start in starts.items()])
@@ -121,11 +134,11 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
 
 def made_up_traffic(kind: str, campaign_id: int, first: str, minutes: int, count: int) -> list[tuple]:
     """Views labelled by their id, which the robot model never reads."""
-    chance = random.Random(f"{kind}{campaign_id}{first}")
+    chance, log_median = random.Random(f"{kind}{campaign_id}{first}"), 5 if kind == "fan" else 3
     return [
         view(
             at(first) + timedelta(seconds=chance.randrange(minutes * 60)),
-            chance.choice([1, 2]) if kind == "robot" else round(chance.lognormvariate(3, 0.8)),
+            chance.choice([1, 2]) if kind == "robot" else round(chance.lognormvariate(log_median, 0.8)),
             view_id=kind,
             campaign_id=campaign_id,
         )
@@ -160,6 +173,20 @@ def test_people_whose_views_come_in_clumps_are_not_taken_for_robots(spark):
     assert flagged["robot"] > 0.98 and flagged["person"] < 0.001
 
 
+@pytest.mark.parametrize("attackers", [0, 400])
+def test_new_campaigns_with_long_views_are_not_taken_for_robots(spark, people, attackers):
+    launches = [(4, "2024-03-10", 24 * 60, 1500), (5, "2024-03-10", 24 * 60, 60), (5, "2024-03-11 09:00", 60, 1500)]
+    fans = [row for launch in launches for row in made_up_traffic("fan", *launch)]
+    flagged = flagged_shares(spark, people + fans + made_up_traffic("robot", 1, "2024-03-06 03:00", 20, attackers))
+    assert flagged["fan"] < 0.01 and flagged.get("robot", 1) > 0.98
+
+
+def test_an_attack_on_a_campaign_of_one_day_is_found(spark, people):
+    fans = made_up_traffic("fan", 4, "2024-03-10", 24 * 60, 1500)
+    flagged = flagged_shares(spark, people + fans + made_up_traffic("robot", 4, "2024-03-10 03:00", 20, 400))
+    assert flagged["fan"] < 0.01 and flagged["robot"] > 0.98
+
+
 def test_nobody_is_flagged_where_there_are_no_robots(spark, people):
     assert max(flagged_shares(spark, people).values()) < 0.02
 

@@ -3,25 +3,37 @@
 from pyspark.sql import functions as F
 
 from tests.builders import at, record
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from viewtally.functions.times import MINUTE, instant, period_start
 from viewtally.models.nowcast import nowcast
 from viewtally.sources import tables
 from viewtally.workspace import staged
 
 
-def test_a_young_minute_is_scaled_by_what_complete_ones_had_at_its_age(spark, topic):
-    topic.send(record("00:00:00"), arrival="00:00:30")
-    topic.send(record("00:01:00"), arrival="00:01:30")
-    topic.send(*[record("00:01:00")] * 3, arrival="00:03:30")
-    topic.send(record("00:09:00"), record("00:09:00"), record("00:09:00", network_id=34), arrival="00:09:30")
-    topic.send(record("00:09:00"), arrival="00:10:00")
-    assert rows_of(nowcast(tables.topic_views(spark, topic.data_dir), horizon_minutes=5)) == [
-        (at("00:00"), 21, 1, 1.0, 1.0),
-        (at("00:01"), 21, 4, 1.0, 4.0),
-        (at("00:09"), 21, 2, 0.25, 8.0),
-        (at("00:09"), 34, 1, None, None),
-    ]
+def test_a_minute_is_scaled_by_what_older_ones_had_at_exactly_its_age(spark, topic):
+    topic.send(record("00:00:00"), record("1970-01-01"), arrival="00:00:30")
+    for arrival, count in [("00:01:20", 1), ("00:01:21", 2), ("00:41:00", 1)]:
+        topic.send(*[record("00:01:00")] * count, arrival=arrival)
+    topic.send(record("00:30:00"), arrival="00:30:10")
+    topic.send(*[record("00:30:00")] * 2, arrival="00:30:50")
+    topic.send(*[record("00:50:00")] * 2, record("00:50:00", network_id=34), record("00:51:00"), arrival="00:50:20")
+    assert_same_rows(
+        rows_of(nowcast(tables.topic_views(spark, topic.data_dir))),
+        [
+            (at("1970-01-01"), 21, 1, 1.0, 1.0),
+            (at("00:00"), 21, 1, 1.0, 1.0),
+            (at("00:01"), 21, 4, 1.0, 4.0),
+            (at("00:30"), 21, 3, 0.75, 4.0),
+            (at("00:50"), 21, 2, 0.25, 8.0),
+            (at("00:50"), 34, 1, None, None),
+            (at("00:51"), 21, 1, None, None),
+        ],
+    )
+
+
+def test_every_view_is_counted(spark, sample_dir):
+    views = tables.topic_views(spark, sample_dir)
+    assert nowcast(views).agg(F.sum("arrived_count")).first()[0] == views.count()
 
 
 def test_the_estimate_is_closer_to_the_final_count_than_the_count_so_far(spark, large_sample_dir):

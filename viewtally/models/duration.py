@@ -1,5 +1,6 @@
 """Predicting how long a view will last from its campaign, its banner and its start."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,8 +49,11 @@ def usable_views(views: DataFrame) -> DataFrame:
     return views.where(F.col("campaign_id").isNotNull() & F.col("banner_id").isNotNull() & has_plausible_duration())
 
 
-def fit(training_views: DataFrame, sweeps: int = 1) -> DurationModel | None:
-    """Fit ridge-penalised effects one after another on per-cell sums; ``None`` without usable views."""
+def fit(training_views: DataFrame, tolerance: float = 0.01) -> DurationModel | None:
+    """Fit ridge-penalised effects one after another on per-cell sums; ``None`` without usable views.
+
+    The effects are swept over until that lowers the penalised error by no more than the share ``tolerance``.
+    """
     log_seconds, views = F.log(duration()), F.col("views")
     cells = checkpointed(
         usable_views(training_views)
@@ -73,11 +77,23 @@ def fit(training_views: DataFrame, sweeps: int = 1) -> DurationModel | None:
 
     target = F.col("log_seconds") - intercept - daily_change * (F.col("day") - mean_day)
     effects: dict[str, DataFrame] = {}
-    for key, prior_views in [*PRIOR_VIEWS.items()] * sweeps:
-        joined, explained = _with_effects(cells, {other: effects[other] for other in effects if other != key})
-        effect = F.sum(views * (target - explained)) / (F.sum(views) + prior_views)
-        effects[key] = staged(joined.groupBy(key).agg(effect.alias(f"{key}_effect")))
-    return DurationModel(intercept, daily_change, mean_day, effects)
+    error = math.inf
+    while True:
+        for key, prior_views in PRIOR_VIEWS.items():
+            joined, explained = _with_effects(cells, {other: effects[other] for other in effects if other != key})
+            effect = F.sum(views * (target - explained)) / (F.sum(views) + prior_views)
+            effects[key] = staged(joined.groupBy(key).agg(effect.alias(f"{key}_effect")))
+        previous, error = error, _penalised_error(cells, target, effects)
+        if previous - error <= tolerance * error:
+            return DurationModel(intercept, daily_change, mean_day, effects)
+
+
+def _penalised_error(cells: DataFrame, target: Column, effects: dict[str, DataFrame]) -> float:
+    joined, explained = _with_effects(cells, effects)
+    terms = joined.select((F.col("views") * (target - explained) ** 2).alias("term"))
+    for key, table in effects.items():
+        terms = terms.union(table.select(PRIOR_VIEWS[key] * F.col(f"{key}_effect") ** 2))
+    return terms.agg(F.sum("term")).first()[0]
 
 
 def _with_effects(rows: DataFrame, effects: dict[str, DataFrame]) -> tuple[DataFrame, Column]:

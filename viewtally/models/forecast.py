@@ -9,8 +9,8 @@ from viewtally.functions.times import HOUR, instant, period_number
 
 WEEK = 7 * 24
 
-# After this many half-lives a week weighs less than 1% of the latest one.
-_HALF_LIVES_REMEMBERED = 7
+# The forecast and its rehearsal each need the week before them hour by hour.
+_FIRST_DENSE_HOUR = -2 * WEEK
 
 
 def forecast_week(views: DataFrame, week_start: str | datetime, half_life_weeks: float = 4.0) -> DataFrame:
@@ -22,9 +22,9 @@ def forecast_week(views: DataFrame, week_start: str | datetime, half_life_weeks:
     on only fill ``actual_count``.
     """
     origin = period_number(instant(week_start), HOUR)
-    history_hours = max(round(_HALF_LIVES_REMEMBERED * half_life_weeks), 2) * WEEK
-    series = _hourly_series(views, origin, history_hours).withColumn(
-        "week_before", F.lag("count", WEEK, 0).over(Window.partitionBy("network_id").orderBy("hour"))
+    a_week_earlier = Window.partitionBy("network_id").orderBy("hour").rangeBetween(-WEEK, -WEEK)
+    series = _hourly_series(views, origin, half_life_weeks).withColumn(
+        "week_before", F.zeroifnull(F.sum("count").over(a_week_earlier))
     )
     # Every hour appears twice: for the real forecast, and for a rehearsal that begins a week earlier.
     trials = series.withColumn("weeks_back", F.explode(F.lit([0, 1]))).withColumn(
@@ -54,22 +54,33 @@ def forecast_week(views: DataFrame, week_start: str | datetime, half_life_weeks:
     )
 
 
-def _hourly_series(views: DataFrame, origin: Column, history_hours: int) -> DataFrame:
-    """Each network's ``count`` for every ``hour`` from its first view to the week's end; hour 0 begins the week.
+def _hourly_series(views: DataFrame, origin: Column, half_life_weeks: float) -> DataFrame:
+    """Each network's ``count`` per ``hour``, from its first view to the week's end; hour 0 begins the week.
 
-    The series reaches back ``history_hours`` at most, or one view from a reset clock would add decades of zeros.
+    Old hours have a row only if they have views, or one view from a reset clock would add decades of zeros. They
+    still weigh in a mean, through ``exposure``: each hour of the first dense week also stands for the same hour
+    of all the weeks before it, whose fading weights add up to a geometric series.
     """
     in_order = Window.partitionBy("network_id").orderBy("seen_hour")
+    hour, seen_hour, fade = F.col("hour"), F.col("seen_hour"), 0.5 ** (1 / half_life_weeks)
+    first_empty, last_empty = F.greatest(seen_hour + 1, F.lit(_FIRST_DENSE_HOUR)), F.col("next") - 1
+    empty_hours = F.when(first_empty <= last_empty, F.sequence(first_empty, last_empty)).otherwise(F.array())
+    weeks = F.floor((hour - F.col("first")) / WEEK) + 1
+    exposure = (
+        F.when(hour < _FIRST_DENSE_HOUR, 0.0)
+        .when(hour < _FIRST_DENSE_HOUR + WEEK, (1 - F.pow(fade, weeks)) / (1 - fade))
+        .otherwise(1.0)
+    )
     return (
         views.where(F.col("start_timestamp").isNotNull() & F.col("network_id").isNotNull())
         .groupBy("network_id", (period_number("start_timestamp", HOUR) - origin).alias("seen_hour"))
         .count()
-        .where(F.col("seen_hour") < WEEK)
-        .withColumns({"first": F.min("seen_hour").over(in_order), "next": F.lead("seen_hour", 1, WEEK).over(in_order)})
-        .where((F.col("first") < 0) & (F.col("next") > -history_hours))
-        .withColumn("hour", F.explode(F.sequence(F.greatest("seen_hour", F.lit(-history_hours)), F.col("next") - 1)))
-        .select("network_id", "hour", F.when(F.col("hour") == F.col("seen_hour"), F.col("count")).otherwise(0))
-        .toDF("network_id", "hour", "count")
+        .where(seen_hour < WEEK)
+        .withColumns({"first": F.min(seen_hour).over(in_order), "next": F.lead(seen_hour, 1, WEEK).over(in_order)})
+        .where(F.col("first") < 0)
+        .withColumn("hour", F.explode(F.concat(F.array(seen_hour), empty_hours)))
+        .select("network_id", hour, F.when(hour == seen_hour, F.col("count")).otherwise(0), exposure)
+        .toDF("network_id", "hour", "count", "exposure")
     )
 
 
@@ -81,7 +92,7 @@ def _with_smooth_forecast(trials: DataFrame, half_life_weeks: float) -> DataFram
 
     def faded_mean(*keys: str) -> Column:
         group = Window.partitionBy(*trial, *keys)
-        return F.try_divide(F.sum(recency * clipped).over(group), F.sum(recency).over(group))
+        return F.try_divide(F.sum(recency * clipped).over(group), F.sum(recency * F.col("exposure")).over(group))
 
     def factor(key: str) -> Column:
         return F.coalesce(F.try_divide(faded_mean(key), faded_mean()), F.lit(1.0))

@@ -1,51 +1,70 @@
 """Estimating the final view count of minutes whose views are still coming in.
 
 A view is sent when it ends, so the latest minutes of any live report are too low. How much too low
-is learnt from older minutes, as in the chain-ladder method that insurers use for unreported claims.
+is learnt from older minutes, by the chain-ladder method that insurers use for unreported claims.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import MINUTE, period_number
 from viewtally.workspace import checkpointed
 
 
-def nowcast(topic_views: DataFrame, horizon_minutes: int = 15) -> DataFrame:
-    """Per claimed network and start minute, the views so far and those expected in the end.
+def nowcast(topic_views: DataFrame) -> DataFrame:
+    """Per claimed network and start minute, all the views so far and those expected in the end.
 
-    A minute counts as complete ``horizon_minutes`` after its end. The ``completeness`` of a younger
-    one is the share of their views that the network's complete minutes had at the same age, or null
-    if there are none. The last arrival minute may be unfinished, so its messages are not used.
+    A minute's age runs to the latest arrival. Its ``completeness`` is the share of their views that the network's
+    older minutes had at exactly that age, however long the rest took. It is null for a minute that has not begun,
+    and for a network of which no minute was seen from its beginning to its end.
     """
-    start, arrival, age, count = map(F.col, ("start_minute", "arrival_minute", "age", "count"))
+    start, arrival, age, count = map(F.col, ("start_minute", "arrival", "age", "count"))
     cells = checkpointed(
         topic_views.groupBy(
             "network_id",
             period_number("start_timestamp", MINUTE).alias("start_minute"),
-            period_number("msg_timestamp", MINUTE).alias("arrival_minute"),
+            F.unix_seconds("msg_timestamp").alias("arrival"),
         ).count()
     )
-    first_arrival, last_arrival = (cells.agg(edge(arrival)).scalar() for edge in (F.min, F.max))
-    known = cells.where(arrival < last_arrival).withColumn("age", last_arrival - 1 - start)
-
-    # A minute before the first arrival has lost its quickest views, and would make all minutes look slow.
-    arrived_by = [F.sum(F.when(arrival - start <= delay, count).otherwise(0)) for delay in range(horizon_minutes + 1)]
-    curves = (
-        known.where((age >= horizon_minutes) & (start > first_arrival))
-        .groupBy("network_id")
-        .agg(F.array(*[F.try_divide(arrived, arrived_by[-1]) for arrived in arrived_by]).alias("curve"))
-    )
-    completeness = F.when(age >= horizon_minutes, 1.0).when(age >= 0, F.get("curve", age.cast("int")))
+    first_arrival, now = (F.lit(edge).cast("long") for edge in cells.agg(F.min(arrival), F.max(arrival)).first())
+    # A view's step is the age that its minute had, a whole number of minutes ago, when the view was first there.
+    cells = cells.withColumn("age", F.floor(now / MINUTE) - start)
+    cells = cells.withColumn("step", age - F.floor((now - arrival) / MINUTE))
+
+    # A minute that began before the first arrival has lost its quickest views, and would make all look slow.
+    teaches = (start * MINUTE >= first_arrival) & (age >= 0)
+    curves = _completeness_by_age(cells.withColumn("count", F.when(teaches, count).otherwise(0)))
     return (
-        known.groupBy("network_id", start, age)
+        cells.groupBy("network_id", start, age)
         .agg(F.sum(count).alias("arrived_count"))
-        .join(curves, "network_id", "left")
+        .join(curves, ["network_id", "age"], "left")
         .select(
             F.timestamp_seconds(start * MINUTE).alias("window_start"),
             "network_id",
             "arrived_count",
-            completeness.alias("completeness"),
-            F.try_divide("arrived_count", completeness).alias("expected_count"),
+            "completeness",
+            F.try_divide("arrived_count", "completeness").alias("expected_count"),
         )
     )
+
+
+def _completeness_by_age(cells: DataFrame) -> DataFrame:
+    """The product, over all later steps, of the share of views that was already there before that step.
+
+    A step's share is taken from all minutes old enough to have reached it. Only steps at which something happens
+    get a row, so a view from a reset clock adds one row and not decades of them.
+    """
+    came, ended, had = map(F.col, ("came", "ended", "had"))
+    network = Window.partitionBy("network_id")
+    so_far = network.orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = network.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, -1)
+    steps = (
+        cells.selectExpr("network_id", "step AS age", "count AS came", "0 AS ended")
+        .union(cells.selectExpr("network_id", "age", "0", "count"))
+        .groupBy("network_id", "age")
+        .agg(F.sum(came).alias("came"), F.sum(ended).alias("ended"))
+        .withColumn("had", F.sum(came - ended).over(so_far) + ended)
+    )
+    product = F.coalesce(F.product(1 - F.try_divide(came, had)).over(later), F.lit(1.0))
+    has_history = F.bool_or((F.col("age") > 0) & (ended > 0)).over(network)
+    return steps.select("network_id", "age", F.when(has_history & (F.col("age") >= 0), product).alias("completeness"))

@@ -1,10 +1,10 @@
 """Recognising robot views without labels, from when they come and how long they last.
 
-Timing finds the suspects: ten-minute slots in which a campaign has several times the views that it
-has at that hour on its other days. Such a slot is taken as a mixture of people, whose durations are
-known from all the calm slots, and robots, whose durations are not. Expectation-maximisation learns
-the robots' durations together with each slot's share of them. So a real surge, whose views last as
-long as ever, is cleared, and so is a person who happens to watch during an attack.
+A ten-minute slot is suspect if a campaign has several times its usual views in it, and their durations differ
+by more than chance from those in the same campaign's calm slots. Such a slot is taken as a mixture of the
+campaign's people and of robots, whose durations are unknown. Expectation-maximisation learns the robots'
+durations together with each slot's share of them. So a real surge, whose views last as long as ever, is cleared,
+and so is a person who happens to watch during an attack. A campaign that has only ever had robots is not noticed.
 """
 
 from dataclasses import dataclass
@@ -19,21 +19,26 @@ from viewtally.workspace import checkpointed, staged
 SLOT_SECONDS = 10 * MINUTE
 # Durations are banded by powers of two: up to 0, 1, 2-3, 4-7, ..., and 1024 seconds or more.
 BANDS = 12
+# A campaign with fewer days of views does not rely on its own daily rhythm alone.
+OWN_HISTORY_DAYS = 7
 
 _SLOT = ["campaign_id", "slot"]
+# A campaign's durations are drawn towards those of all campaigns as if it had this many more clumps of views.
+_POOLED_CLUMPS = 4
+# What a chi-squared variable with BANDS - 1 degrees of freedom exceeds once in a thousand times.
+_UNLIKELY_BY_CHANCE = 31.3
 
 
 @dataclass(frozen=True)
 class RobotModel:
-    """The share of each duration band among robots and among people, and each suspect slot's ``robot_share``."""
+    """The share of each duration band among robots, and per suspect slot those among ``people`` and ``robot_share``."""
 
     robot_durations: list[float]
-    human_durations: list[float]
     suspect_slots: DataFrame
 
     def score(self, views: DataFrame) -> DataFrame:
         """Add ``robot_probability`` and ``is_robot`` to views of the fitted period; the default is a person."""
-        posterior = _robot_posterior(_band(), self.robot_durations, self.human_durations)
+        posterior = _robot_posterior(_band(), self.robot_durations)
         return (
             views.withColumn("slot", period_number("start_timestamp", SLOT_SECONDS))
             .join(self.suspect_slots, _SLOT, "left")
@@ -42,63 +47,103 @@ class RobotModel:
         )
 
 
-def fit(views: DataFrame, surge_factor: float = 3.0, min_excess: int = 4, iterations: int = 5) -> RobotModel:
+def fit(views: DataFrame, surge_factor: float = 3.0, min_excess: int = 4, tolerance: float = 0.001) -> RobotModel:
     """Learn from slots with over ``surge_factor`` times the views that chance explains, plus ``min_excess``.
 
     Where people's views come in clumps, as from a page with several banners, chance explains more.
-    The size of a clump is taken from the median slot, which robots are too rare to move.
+    The size of a clump is taken from the median slot, which robots are too rare to move. The fit ends
+    when a round reassigns less than ``tolerance`` of the suspect views.
     """
     total, expected = F.col("total"), F.col("expected")
-    slots = checkpointed(_slots(views))
+    slots = checkpointed(_with_expected(checkpointed(_slots(views))))
     scatter = F.percentile_approx((total - expected) ** 2 / (total + expected), 0.5)
     (clump,) = slots.agg(F.greatest(scatter, F.lit(1.0))).first()
-    limit = surge_factor * (expected + F.sqrt(clump * expected)) + clump * min_excess
-    slots = slots.withColumns({"is_suspect": total > limit, "excess_share": 1 - (expected + clump) / (total + clump)})
-    humans = _normalised(_band_totals(slots.where(~F.col("is_suspect")), F.col("views")) + 1)
-    suspects = checkpointed(slots.where("is_suspect").withColumn("robot_share", F.col("excess_share")))
-    # The first guess at the robots is whatever the suspect slots have more of than people do.
-    robots = _normalised(np.maximum(_normalised(_band_totals(suspects, F.col("views"))) - humans, 0))
-    for _ in range(iterations):
-        suspects = suspects.withColumn("robot_share", _updated_share(robots, humans))
-        robots = _normalised(_band_totals(suspects, F.col("views") * _robot_posterior(F.col("band"), robots, humans)))
-    return RobotModel(robots.tolist(), humans.tolist(), staged(suspects.select(*_SLOT, "robot_share")))
-
+    is_surge = total > surge_factor * (expected + F.sqrt(clump * expected)) + clump * min_excess
+    excess_share = 1 - (expected + clump) / (total + clump)
+    suspects = checkpointed(
+        _with_people(slots.where(is_surge), slots.where(~is_surge), _POOLED_CLUMPS * clump)
+        .where(_distance_from_people() > _UNLIKELY_BY_CHANCE * clump)
+        .withColumns({"excess_share": excess_share, "robot_share": excess_share})
+    )
+    suspect_views = _band_totals(suspects, F.col("views")).sum()
 
-def _slots(views: DataFrame) -> DataFrame:
-    """Per campaign and slot with views: their ``total``, their count in each band, and how many were ``expected``."""
-    slots_per_hour = HOUR // SLOT_SECONDS
-    hour, total = F.floor(F.col("slot") / slots_per_hour), F.col("total")
+    # The first guess at the robots is whatever the suspect slots have more of than their people would.
+    robots = _band_totals(suspects, F.greatest(F.col("views") - total * F.col("people")[F.col("band")], F.lit(0.0)))
+    while suspect_views:
+        previous, durations = robots, _normalised(robots)
+        robots = _band_totals(suspects, F.col("views") * _robot_posterior(F.col("band"), durations))
+        suspects = checkpointed(suspects.withColumn("robot_share", _updated_share(durations)))
+        if np.abs(robots - previous).sum() < tolerance * suspect_views:
+            break
+    return RobotModel(_normalised(robots), staged(suspects.select(*_SLOT, "people", "robot_share")))
 
-    def per_campaign(*keys: Column):
-        return Window.partitionBy("campaign_id", *keys)
 
-    other_days = F.greatest(F.size(F.collect_set(F.floor(hour / 24)).over(per_campaign())) - 1, F.lit(1))
-    on_other_days = F.sum(total).over(per_campaign(F.pmod(hour, F.lit(24)))) - F.sum(total).over(per_campaign(hour))
+def _slots(views: DataFrame) -> DataFrame:
+    """Per campaign and slot with views: their ``total`` and their count in each band."""
     return (
         views.where(F.col("campaign_id").isNotNull() & duration().isNotNull())
         .groupBy("campaign_id", period_number("start_timestamp", SLOT_SECONDS).alias("slot"), _band().alias("band"))
         .agg(F.count("*").alias("views"))
         .groupBy(*_SLOT)
         .agg(F.sum("views").alias("total"), F.collect_list(F.struct("band", "views")).alias("bands"))
-        .withColumn("expected", on_other_days / (other_days * slots_per_hour))
     )
 
 
+def _with_expected(slots: DataFrame) -> DataFrame:
+    """Add the views ``expected`` in a slot: the campaign's mean at that hour on its other days.
+
+    A young campaign is expected to have at least its median slot, scaled by the daily rhythm of all campaigns.
+    """
+    slots_per_hour, total = HOUR // SLOT_SECONDS, F.col("total")
+    hour, hour_of_day = F.floor(F.col("slot") / slots_per_hour), F.col("hour_of_day")
+
+    def per_campaign(*keys: Column):
+        return Window.partitionBy("campaign_id", *keys)
+
+    slots = slots.withColumn("hour_of_day", F.pmod(hour, F.lit(24)).cast("int"))
+    medians = dict(slots.groupBy(hour_of_day).agg(F.percentile_approx(total, 0.5)).collect())
+    rhythm = F.lit([medians.get(h, 0) * len(medians) / max(sum(medians.values()), 1) for h in range(24)])
+    days = F.size(F.collect_set(F.floor(hour / 24)).over(per_campaign()))
+    on_other_days = F.sum(total).over(per_campaign(hour_of_day)) - F.sum(total).over(per_campaign(hour))
+    pooled = F.when(days < OWN_HISTORY_DAYS, F.percentile_approx(total, 0.5).over(per_campaign()) * rhythm[hour_of_day])
+    return slots.withColumn("expected", F.greatest(F.try_divide(on_other_days, (days - 1) * slots_per_hour), pooled))
+
+
+def _with_people(surges: DataFrame, calm: DataFrame, pooled_views: float) -> DataFrame:
+    """Add ``people``, the share of each band among the campaign's calm views, and the ``evidence`` behind that."""
+    pooled = [pooled_views * share for share in _normalised(_band_totals(calm, F.col("views")) + 1)]
+    counts = [F.sum(F.when(F.col("band") == band, F.col("views"))) for band in range(BANDS)]
+    bands = calm.select("campaign_id", F.inline("bands")).groupBy("campaign_id")
+    own = bands.agg(F.array(*counts).alias("calm_bands"), F.sum("views").alias("calm_views"))
+    evidence = F.zeroifnull("calm_views") + pooled_views
+    people = [(F.zeroifnull(F.col("calm_bands")[band]) + pooled[band]) / evidence for band in range(BANDS)]
+    return surges.join(own, "campaign_id", "left").withColumns({"people": F.array(*people), "evidence": evidence})
+
+
+def _distance_from_people() -> Column:
+    """The G statistic of a slot's bands against its people's, discounted where those rest on little evidence."""
+    total = F.col("total")
+
+    def add(statistic: Column, cell: Column) -> Column:
+        return statistic + 2 * cell.views * F.log(cell.views / (total * F.col("people")[cell.band]))
+
+    return F.aggregate("bands", F.lit(0.0), add) / (1 + total / F.col("evidence"))
+
+
 def _band() -> Column:
     seconds = duration()
     return F.when(seconds <= 0, 0).when(seconds > 0, F.least(F.length(F.bin(seconds)), F.lit(BANDS - 1)))
 
 
-def _robot_posterior(band: Column, robots, humans) -> Column:
-    likelihood_ratio = F.lit([float(robot / human) for robot, human in zip(robots, humans, strict=True)])[band]
-    as_robot = F.col("robot_share") * likelihood_ratio
-    return as_robot / (as_robot + 1 - F.col("robot_share"))
+def _robot_posterior(band: Column, robot_durations: list[float]) -> Column:
+    as_robot = F.col("robot_share") * F.lit(robot_durations)[band]
+    return as_robot / (as_robot + (1 - F.col("robot_share")) * F.col("people")[band])
 
 
-def _updated_share(robots: np.ndarray, humans: np.ndarray) -> Column:
+def _updated_share(robot_durations: list[float]) -> Column:
     """The mean posterior of a slot's views, but no more than the share by which it exceeds expectation."""
     robot_views = F.aggregate(
-        "bands", F.lit(0.0), lambda total, cell: total + cell.views * _robot_posterior(cell.band, robots, humans)
+        "bands", F.lit(0.0), lambda total, cell: total + cell.views * _robot_posterior(cell.band, robot_durations)
     )
     return F.least(robot_views / F.col("total"), F.col("excess_share"))
 
@@ -108,5 +153,5 @@ def _band_totals(slots: DataFrame, weight: Column) -> np.ndarray:
     return np.array([totals.get(band, 0) for band in range(BANDS)], dtype=float)
 
 
-def _normalised(weights: np.ndarray) -> np.ndarray:
-    return weights / (weights.sum() or 1)
+def _normalised(weights: np.ndarray) -> list[float]:
+    return (weights / (weights.sum() or 1)).tolist()

@@ -62,18 +62,26 @@ def minute_count_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MINUTE_COUNT_NOWCAST_SQL = f"""
 WITH {MESSAGES},
-arrived AS (SELECT *, date_trunc('minute', msg_timestamp) AS arrival FROM valid_messages),
-known AS (
-    SELECT network_id, start_minute, datesub('minute', start_minute, arrival) AS delay,
-           datesub('minute', start_minute, max(arrival) OVER ()) - 1 AS age,
-           start_minute > min(arrival) OVER () AS seen_whole
-    FROM arrived QUALIFY arrival < max(arrival) OVER ()),
-minutes AS (SELECT network_id, start_minute, age, count(*) AS n FROM known GROUP BY ALL),
-settled AS (SELECT network_id, delay FROM known WHERE age >= 15 AND seen_whole AND delay <= 15)
-SELECT start_minute AS window_start, network_id, n AS arrived_count,
-       CASE WHEN age >= 15 THEN 1 WHEN age >= 0 THEN avg((delay <= age)::INT) END AS completeness,
+arrived AS (SELECT network_id, start_minute, date_trunc('second', msg_timestamp) AS arrival FROM valid_messages),
+aged AS (
+    SELECT *, start_minute >= min(arrival) OVER () AS seen_whole,
+           datesub('minute', start_minute, date_trunc('minute', max(arrival) OVER ())) AS age,
+           age - datesub('minute', arrival, max(arrival) OVER ()) AS step
+    FROM arrived),
+cells AS (SELECT network_id, age, step, count(*) AS n FROM aged WHERE seen_whole AND age >= 0 GROUP BY ALL),
+shares AS (
+    SELECT s.network_id, s.step, sum(if(c.step < s.step, n, 0)) / sum(n) AS there_before
+    FROM (SELECT DISTINCT network_id, step FROM cells) s
+    JOIN cells c ON c.network_id = s.network_id AND c.age >= s.step AND c.step <= s.step GROUP BY ALL),
+minutes AS (
+    SELECT start_minute, network_id, age, count(*) AS n,
+           age >= 0 AND network_id IN (SELECT network_id FROM cells WHERE cells.age > 0) AS is_known
+    FROM aged GROUP BY 1, 2, 3)
+SELECT start_minute AS window_start, m.network_id, n AS arrived_count,
+       if(is_known, coalesce(product(there_before), 1), NULL) AS completeness,
        n / nullif(completeness, 0) AS expected_count
-FROM minutes LEFT JOIN settled USING (network_id) GROUP BY start_minute, network_id, n, age"""
+FROM minutes m LEFT JOIN shares s ON s.network_id = m.network_id AND s.step > m.age
+GROUP BY start_minute, m.network_id, n, is_known"""
 
 
 def campaign_daypart_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
