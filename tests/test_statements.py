@@ -21,6 +21,16 @@ def test_each_row_is_struck_for_one_reason_and_a_view_is_charged_at_its_longest(
     assert rows_of(statement) == [(date(2024, 4, 1), 1, 7, 1, 2, 2, 2, 30)]
 
 
+def test_rows_without_a_day_or_a_campaign_are_part_of_the_gross(spark):
+    rows = [view(), view(campaign_id=None), ("v", None, None, 7, 1, 21), (None,) * 6]
+    assert rows_of(billable_views(frame(spark, "view_archive", rows))) == [
+        (None, None, 1, 1, 0, 0, 0, 0),
+        (None, 1, 1, 0, 1, 0, 0, 0),
+        (date(2024, 4, 1), None, 1, 0, 0, 0, 1, 10),
+        (date(2024, 4, 1), 1, 1, 0, 0, 0, 1, 10),
+    ]
+
+
 def test_a_mean_that_moves_only_with_the_shares_is_put_down_to_the_mix(spark):
     def week(start: str, short: int, long: int) -> list[tuple]:
         return [view(start, 10)] * short + [view(start, 50, campaign_id=2)] * long

@@ -11,6 +11,7 @@ def billable_views(views: DataFrame) -> DataFrame:
 
     A row is struck if it has no id, or else if its duration is unknown or implausible. Of the
     others, those with the same id, start, banner and campaign are one view, charged at its longest duration.
+    Rows without a start or a campaign stand under a null one, so the gross counts add up to all rows.
     """
     struck_as = (
         F.when(F.col("view_id").isNull(), "no_id").when(has_plausible_duration(), F.lit(None)).otherwise("implausible")
@@ -23,8 +24,7 @@ def billable_views(views: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, amount).otherwise(0))
 
     return (
-        views.where(F.col("start_timestamp").isNotNull() & F.col("campaign_id").isNotNull())
-        .withColumn("struck_as", struck_as)
+        views.withColumn("struck_as", struck_as)
         .groupBy(utc_date("start_timestamp").alias("view_date"), "campaign_id", "struck_as", *identity)
         .agg(F.count("*").alias("rows"), F.max(duration()).alias("seconds"))
         .groupBy("view_date", "campaign_id")

@@ -19,11 +19,11 @@ def billable_view_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BILLABLE_VIEW_STATEMENT_SQL = f"""
 WITH {ARCHIVE},
-checked AS (SELECT *, coalesce(duration BETWEEN 1 AND 600, false) AS in_range FROM started),
+checked AS (SELECT *, coalesce(duration BETWEEN 1 AND 600, false) AS in_range FROM archive),
 judged AS (
     SELECT *, CASE WHEN view_id IS NULL THEN 'no_id' WHEN NOT in_range THEN 'implausible'
                    WHEN row_number() OVER same_view > 1 THEN 'repeat' ELSE 'billable' END AS kind
-    FROM checked WHERE campaign_id IS NOT NULL
+    FROM checked
     WINDOW same_view AS (
         PARTITION BY view_id, start_timestamp, banner_id, campaign_id, in_range ORDER BY duration DESC))
 SELECT view_date, campaign_id, count(*) AS gross_count, count(*) FILTER (kind = 'no_id') AS no_id_count,
