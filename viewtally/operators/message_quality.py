@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.times import MINUTE, period_number, period_start
 from viewtally.operators.campaigns import list_rows
-from viewtally.operators.records import ANY_OBJECT, classify, fault_class
+from viewtally.operators.records import ANY_OBJECT, as_sent, classify, fault_class
 from viewtally.schemas import FAULT_CLASSES, INTEGER_FIELDS, VIEW_FIELDS
 
-# Spark's names for the types of JSON values. All its other names stand for numbers.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# Matches every JSON string, capturing a name whole but of a value only its quotes.
+_NAME_OR_QUOTES = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
+# The type of a JSON value by its first character, once strings are emptied. Any other begins a number.
+_JSON_TYPES = {"": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object", "n": "null"}
 
 
 def accounting(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -98,14 +101,21 @@ def field_faults(messages: DataFrame) -> DataFrame:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level name and JSON type that senders use, with how often and since when.
 
-    An object that gives a name twice has no one type for it, and is left out like broken JSON.
+    Every message that the decoder takes for an object counts, and one that gives a name twice counts once per type.
     """
-    members = F.try_parse_json(F.col("value").cast("string")).try_cast("map<string, variant>")
-    variant_type = F.substring_index(F.coalesce(F.schema_of_variant("member"), F.lit("VOID")), "<", 1)
+    objects = as_sent(messages.select("msg_timestamp", "value")).where(F.col("shape") == "object")
+    # Read as text, the string "7" would look like the number. Emptied, it looks like nothing else.
+    emptied = F.regexp_replace(F.col("value").cast("string"), _NAME_OR_QUOTES, "$1$2$3")
     json_types = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
+
+    def typed(member: Column) -> Column:
+        json_type = json_types[F.left(F.coalesce(member["value"], F.lit("null")), F.lit(1))]
+        return F.struct(member["key"].alias("field_name"), F.coalesce(json_type, F.lit("number")).alias("json_type"))
+
+    members = F.array_distinct(F.transform(F.map_entries(F.from_json(emptied, "map<string, string>")), typed))
     return (
-        messages.select("msg_timestamp", F.explode(members).alias("field_name", "member"))
-        .groupBy("field_name", F.coalesce(json_types[variant_type], F.lit("number")).alias("json_type"))
+        objects.select("msg_timestamp", F.inline(members))
+        .groupBy("field_name", "json_type")
         .agg(
             F.col("field_name").isin(*VIEW_FIELDS).alias("in_schema"),
             F.count("*").alias("message_count"),
