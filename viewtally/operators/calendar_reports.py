@@ -4,11 +4,13 @@ Each reduces the views to one row per campaign and period first. The joins and w
 that follow work on those rows, whose number depends on the calendar and not on the traffic.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.means import avg_duration, summed_totals, view_totals
-from viewtally.functions.times import HOUR, local_date, period_number, utc_date, utc_hour_of_day
+from viewtally.functions.times import HOUR, instant, local_date, period_number, utc_date, utc_hour_of_day
 from viewtally.operators.campaigns import credit_networks
 from viewtally.workspace import checkpointed
 
@@ -154,32 +156,50 @@ def spikes(views: DataFrame, min_views: int = 5, factor: int = 3, baseline_days:
     )
 
 
-def dropouts(views: DataFrame, min_baseline: int = 3, factor: int = 5, baseline_days: int = 7) -> DataFrame:
+def dropouts(
+    views: DataFrame,
+    until: str | datetime | None = None,
+    min_baseline: int = 3,
+    factor: int = 5,
+    baseline_days: int = 7,
+) -> DataFrame:
     """Hours in which a claimed network falls below one in ``factor`` of its mean at that hour on the days before.
 
-    An hour without any view has no row to start from, so each hour's count is handed on to the
-    same hour of the following days. Hours after the last view of any network are not judged.
+    The mean is over the last ``baseline_days``, or over as many as the network has had. The data is taken to run
+    from its first to its last ordinary hour: one in which all networks together have ``min_baseline`` views and
+    one in ``factor`` of the median hour's. So stray views from wrong clocks move neither end. With ``until``, the
+    hours that have ended by then are judged instead, which also shows an outage of all networks that still lasts.
     """
-    days_later, count, earlier = F.col("days_later"), F.col("view_count"), F.col("earlier_count")
+    hour, days_later, count, earlier = map(F.col, ("hour", "days_later", "view_count", "earlier_count"))
     hours = checkpointed(
         views.where(F.col("start_timestamp").isNotNull() & F.col("network_id").isNotNull())
         .groupBy("network_id", period_number("start_timestamp", HOUR).alias("hour"))
         .count()
     )
+    totals = hours.groupBy("hour").agg(F.sum("count").alias("total"))
+    is_ordinary = F.col("total") >= F.greatest(totals.agg(F.median("total")).scalar() / factor, F.lit(min_baseline))
+    first_hour, last_hour = map(F.lit, totals.where(is_ordinary).agg(F.min(hour), F.max(hour)).first())
+    if until:
+        last_hour = period_number(instant(until), HOUR) - 1
+
+    days = F.least(F.floor((F.col("judged_hour") - F.col("network_began")) / 24), F.lit(baseline_days))
+    # An hour without any view has no row to start from, so each count is handed on to the following days.
     return (
-        hours.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
-        .groupBy("network_id", (F.col("hour") + 24 * days_later).alias("judged_hour"))
+        hours.where(hour >= first_hour)
+        .withColumn("network_began", F.min(hour).over(Window.partitionBy("network_id")))
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+        .groupBy("network_id", "network_began", (hour + 24 * days_later).alias("judged_hour"))
         .agg(
             F.sum(F.when(days_later == 0, F.col("count")).otherwise(0)).alias("view_count"),
             F.sum(F.when(days_later > 0, F.col("count"))).alias("earlier_count"),
         )
-        .where((earlier >= min_baseline * baseline_days) & (count * factor * baseline_days < earlier))
-        .where(F.col("judged_hour") <= hours.agg(F.max("hour")).scalar())
+        .where((earlier >= min_baseline * days) & (count * factor * days < earlier))
+        .where(F.col("judged_hour") <= last_hour)
         .select(
             "network_id",
             F.timestamp_seconds(F.col("judged_hour") * HOUR).alias("hour_start"),
             count,
-            (earlier / baseline_days).alias("baseline"),
+            F.try_divide(earlier, days).alias("baseline"),
         )
     )
 

@@ -116,9 +116,9 @@ SELECT campaign_id, hour_start, view_count, earlier / 7 AS baseline, avg_duratio
 FROM judged WHERE view_count * 7 > earlier * 3"""
 
 
-def traffic_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_dropouts(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
     """Hours in which a sending network has far fewer views than usual, the sign of an outage to backfill."""
-    return calendar_reports.dropouts(tables.archive(spark, data_dir))
+    return calendar_reports.dropouts(tables.archive(spark, data_dir), until)
 
 
 TRAFFIC_DROPOUTS_SQL = f"""
@@ -126,14 +126,16 @@ WITH {ARCHIVE},
 hours AS (
     SELECT network_id, date_trunc('hour', start_timestamp) AS hour_start, count(*) AS n
     FROM started WHERE network_id IS NOT NULL GROUP BY ALL),
+totals AS (SELECT hour_start, sum(n) AS n FROM hours GROUP BY ALL),
+ordinary AS (FROM totals QUALIFY n >= greatest(median(n) OVER () / 5, 3)),
 calendar AS (
     SELECT network_id,
-           unnest(generate_series(min(hour_start), max(max(hour_start)) OVER (), INTERVAL 1 HOUR)) AS hour_start
-    FROM hours GROUP BY network_id),
+           unnest(generate_series(min(hour_start), (SELECT max(hour_start) FROM ordinary), INTERVAL 1 HOUR))
+               AS hour_start
+    FROM hours WHERE hours.hour_start >= (SELECT min(hour_start) FROM ordinary) GROUP BY network_id),
 judged AS (
-    SELECT network_id, hour_start, coalesce(n, 0) AS view_count, sum(n) OVER days_before AS earlier
+    SELECT network_id, hour_start, coalesce(n, 0) AS view_count, avg(coalesce(n, 0)) OVER days_before AS baseline
     FROM calendar LEFT JOIN hours USING (network_id, hour_start)
     WINDOW days_before AS (
         PARTITION BY network_id, hour(hour_start) ORDER BY hour_start ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
-SELECT network_id, hour_start, view_count, earlier / 7 AS baseline
-FROM judged WHERE earlier >= 3 * 7 AND view_count * 5 * 7 < earlier"""
+FROM judged WHERE baseline >= 3 AND view_count * 5 < baseline"""
