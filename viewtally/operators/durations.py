@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import MINUTE, duration, has_plausible_duration, period_number
+from viewtally.functions.times import MINUTE, duration, has_plausible_duration
 from viewtally.operators.ordered import exact_percentiles
 from viewtally.workspace import staged
 
@@ -40,43 +40,53 @@ def retention_curve(views: DataFrame, thresholds: Sequence[int] = RETENTION_THRE
     )
 
 
-def peak_concurrency(views: DataFrame, block_seconds: int = MINUTE) -> DataFrame:
+def peak_concurrency(views: DataFrame) -> DataFrame:
     """Per campaign, the most views open at one instant, and the first such instant.
 
-    Starts and ends are first only counted per short block of time, which shows how many views are
-    open between blocks. A block cannot hold the peak if it would stay below the highest of those
-    numbers even without its ends. Only the few other blocks are sorted, each by itself.
+    Starts and ends are first only counted per minute, which shows how many views are open between minutes. A
+    minute cannot hold the peak if it would stay below the highest of those numbers even without its ends. In dense
+    traffic that rules out little, so the remaining minutes are then judged second by second in the same way. Only
+    the blocks left at the end are sorted, each by itself.
     """
-    change, open_before = F.col("change"), F.col("open_before")
     edges = [
-        F.struct(F.unix_micros(time).alias("at"), period_number(time, block_seconds).alias("block"), sign)
-        for time, sign in [("start_timestamp", F.lit(1).alias("change")), ("end_timestamp", F.lit(-1).alias("change"))]
+        F.struct(F.unix_micros(time).alias("at"), F.unix_seconds(time).alias("second"), F.lit(sign).alias("change"))
+        for time, sign in [("start_timestamp", 1), ("end_timestamp", -1)]
     ]
     changes = views.where(F.col("campaign_id").isNotNull() & (F.col("end_timestamp") > F.col("start_timestamp")))
     changes = changes.select("campaign_id", F.inline(F.array(*edges)))
+    changes = changes.withColumn("minute", F.floor(F.col("second") / MINUTE))
 
-    campaign, so_far = Window.partitionBy("campaign_id"), (Window.unboundedPreceding, Window.currentRow)
-    contenders = staged(
-        changes.groupBy("campaign_id", "block")
-        .agg(F.sum(change).alias("change"), F.count_if(change > 0).alias("starts"))
-        .withColumn("open_before", F.sum(change).over(campaign.orderBy("block").rowsBetween(*so_far)) - change)
-        .withColumns({"reached": F.max(open_before).over(campaign), "view_count": F.sum("starts").over(campaign)})
-        .where((F.col("starts") > 0) & (open_before + F.col("starts") >= F.col("reached")))
-        .select("campaign_id", "block", "open_before", "view_count")
+    block = ["campaign_id", "minute"]
+    view_count = F.sum("starts").over(Window.partitionBy("campaign_id"))
+    contenders = _contenders(_steps(changes.withColumn("open", F.lit(0)), block).withColumn("view_count", view_count))
+    # Counting per second pays only if a second has several starts.
+    if (contenders.agg(F.sum(F.col("starts") ** 2) / F.sum("starts")).first()[0] or 0) > 4 * MINUTE:
+        inside, block = changes.join(contenders, block), [*block, "second"]
+        contenders = _contenders(_steps(inside, block, "view_count"))
+
+    instants = _steps(changes.join(contenders, block), [*block, "at"], "view_count")
+    highest = F.max(F.struct((F.col("open") + F.col("net")).alias("open"), (-F.col("at")).alias("earliness")))
+    return instants.groupBy("campaign_id", "view_count").agg(
+        highest["open"].alias("peak_views"), F.timestamp_micros(-highest["earliness"]).alias("peak_at")
     )
-    in_block = Window.partitionBy("campaign_id", "block").orderBy("at").rowsBetween(*so_far)
-    peak = F.struct((open_before + F.sum(change).over(in_block)).alias("open"), (-F.col("at")).alias("earliness"))
-    highest = F.max("peak")
+
+
+def _steps(changes: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
+    """Cut blocks into steps by the last key: each one's ``starts``, ``net`` change, and views ``open`` before it."""
+    earlier = Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        changes.join(contenders, ["campaign_id", "block"])
-        .groupBy(*contenders.columns, "at")
-        .agg(F.sum(change).alias("change"))
-        .withColumn("peak", peak)
-        .groupBy("campaign_id", "view_count")
-        .agg(highest["open"].alias("peak_views"), F.timestamp_micros(-highest["earliness"]).alias("peak_at"))
+        changes.groupBy(*keys, "open", *kept)
+        .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("starts"))
+        .withColumn("open", F.col("open") + F.zeroifnull(F.sum("net").over(earlier)))
     )
 
 
+def _contenders(steps: DataFrame) -> DataFrame:
+    reached = F.max(F.greatest("open", F.col("open") + F.col("net"))).over(Window.partitionBy("campaign_id"))
+    can_reach = (F.col("starts") > 0) & (F.col("open") + F.col("starts") >= F.col("reached"))
+    return staged(steps.withColumn("reached", reached).where(can_reach).drop("net", "reached"))
+
+
 def watch_time(views: DataFrame) -> DataFrame:
     """Per minute and claimed network, the seconds that views of plausible length were on screen.
 

@@ -6,32 +6,38 @@ from pyspark.sql import functions as F
 from viewtally.operators.components import connected_components
 from viewtally.workspace import checkpointed
 
+_ENDS = ("low", "high")
 
-def overlaps(views: DataFrame) -> DataFrame:
+
+def overlaps(views: DataFrame, block_size: int = 256) -> DataFrame:
     """Every pair of campaigns with a banner in common, and the Jaccard overlap of their banner sets.
 
-    Banners shown by the same campaigns are merged into one weighted set, so pairs are formed once
-    per distinct set and not once per banner. A set of ``k`` campaigns is an array of ``k`` numbers,
-    small beside the ``k * (k - 1) / 2`` result rows it stands for, and those are made by many tasks.
+    A banner's campaigns are dealt into blocks of about ``block_size``, and each two blocks form a tile. Tiles are
+    spread over all tasks, so none gets the whole of a widely shown banner. Equal tiles of different banners are
+    merged into one weighted tile before their pairs are formed.
     """
-    audiences = checkpointed(
-        views.select("campaign_id", "banner_id")
-        .where(F.col("campaign_id").isNotNull() & F.col("banner_id").isNotNull())
-        .distinct()
-        .groupBy("banner_id")
-        .agg(F.sort_array(F.collect_list("campaign_id")).alias("campaigns"))
-        .groupBy("campaigns")
+    showings = checkpointed(views.select("campaign_id", "banner_id").dropna().distinct())
+    sizes = showings.groupBy("campaign_id").count().toDF("campaign_a", "banners_a")
+    shared = showings.groupBy("banner_id").count().where(F.col("count") > 1)
+    tiles = (
+        showings.join(shared.select("banner_id", F.ceil(F.col("count") / block_size).alias("blocks")), "banner_id")
+        .groupBy("banner_id", "blocks", F.pmod(F.hash("campaign_id"), F.col("blocks")).alias("block"))
+        .agg(F.sort_array(F.collect_list("campaign_id")).alias("members"))
+        .repartition(_task_count(views), "banner_id", "block")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .groupBy("banner_id", *_ENDS)
+        .agg(*[F.max(F.when(F.col("block") == F.col(end), F.col("members"))).alias(f"{end}s") for end in _ENDS])
+        .groupBy("lows", "highs")
         .agg(F.count("*").alias("banners"))
     )
-    members = audiences.select("banners", "campaigns", F.posexplode("campaigns").alias("index", "campaign_a"))
-    sizes = members.groupBy("campaign_a").agg(F.sum("banners").alias("banners_a"))
-    higher_members = F.slice("campaigns", F.col("index") + 2, F.size("campaigns") - F.col("index") - 1)
     pairs = (
-        members.where(F.col("index") < F.size("campaigns") - 1)
-        .select("banners", "campaign_a", higher_members.alias("partners"))
-        .hint("rebalance")
-        .select("banners", "campaign_a", F.explode("partners").alias("campaign_b"))
-        .groupBy("campaign_a", "campaign_b")
+        # A tile is small but stands for many pairs, so its partition must not be merged with others by size.
+        tiles.repartition(_task_count(views), "lows", "highs")
+        .select("banners", (F.col("lows") == F.col("highs")).alias("within"), "highs", F.explode("lows").alias("one"))
+        .select("banners", "within", "one", F.explode("highs").alias("other"))
+        .where(~F.col("within") | (F.col("one") < F.col("other")))
+        .groupBy(F.least("one", "other").alias("campaign_a"), F.greatest("one", "other").alias("campaign_b"))
         .agg(F.sum("banners").alias("shared_banners"))
     )
     overlap = F.col("shared_banners") / (F.col("banners_a") + F.col("banners_b") - F.col("shared_banners"))
@@ -63,3 +69,7 @@ def families(views: DataFrame) -> DataFrame:
     )
     totals = members.groupBy("family_id").agg(F.count("*").alias("family_size"), F.sum("views").alias("family_views"))
     return members.join(totals, "family_id").select("campaign_id", "family_id", "family_size", "family_views")
+
+
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
