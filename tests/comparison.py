@@ -25,6 +25,15 @@ def rows_of(result) -> list[tuple]:
     return in_order(zip(*columns, strict=True))
 
 
+def plain_rows(spark, path, *columns: str) -> list[tuple]:
+    """What readers that know nothing of this library find in a folder. Spark and DuckDB must agree on it."""
+    with duckdb.connect() as connection:
+        by_pattern = pa.table(connection.sql(f"SELECT {', '.join(columns)} FROM '{path}/**/*.parquet'"))
+    rows = rows_of(spark.read.parquet(str(path)).select(*columns))
+    assert rows == rows_of(by_pattern)
+    return rows
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted by their exact columns first, so that rounding cannot change which ones are paired."""
 

@@ -2,12 +2,11 @@ import logging
 
 import pytest
 
-from tests.builders import ABSENT, at, record, view, write_tables
+from tests.builders import ABSENT, append_rows, at, record, topic_rows, view, write_tables
 from tests.comparison import rows_of
 from viewtally.cli import main
 from viewtally.plans.catalog import QUERIES
 from viewtally.schemas import REPORT_COLUMNS, VIEW_FIELDS, VIEW_SCHEMA
-from viewtally.sources.versioned import VersionedTable, read_table
 
 
 def run(command: str) -> None:
@@ -27,7 +26,7 @@ def source(topic):
 
 @pytest.fixture
 def rows_in(spark, tmp_path):
-    return lambda folder, *columns: rows_of(read_table(spark, tmp_path / folder).select(*columns))
+    return lambda folder, *columns: rows_of(spark.read.parquet(f"{tmp_path}/{folder}").select(*columns))
 
 
 @pytest.mark.parametrize(
@@ -47,8 +46,8 @@ def test_views_are_published_reported_looked_up_and_compacted(spark, tmp_path, c
 
     found = spark.read.parquet(f"{tmp_path}/found").select(*REPORT_COLUMNS)
     assert rows_of(found) == [("2024-04-01-00-01", 21, 1, 30.0, 1)]
-    assert VersionedTable(spark, tmp_path / "compacted").read().count() == minutes
-    hours = read_table(spark, tmp_path / "hours").select("hour_start", "active_minutes")
+    assert spark.read.parquet(f"{tmp_path}/compacted").count() == minutes
+    hours = spark.read.parquet(f"{tmp_path}/hours").select("hour_start", "active_minutes")
     assert rows_of(hours) == [(at("00:00"), minutes)]
 
 
@@ -77,6 +76,60 @@ def test_either_job_can_drop_repeats(topic, source, tmp_path, campaign_csv, rows
     assert rows_in("job/report", "avg_duration", "total_count") == [(20.0, 3)]
 
 
+@pytest.fixture
+def move_and_add(tmp_path, campaign_csv):
+    edits = [(1, at("00:00"), 1, 55, "Moved", False), (2, at("00:00"), 404, 56, "Added", False)]
+    journal = write_tables(tmp_path / "journal", campaign_updates=edits)
+    return f"--campaigns {campaign_csv} --edits {journal}/campaign_updates.parquet --report {tmp_path}/job/report"
+
+
+def test_restating_does_not_bring_back_dropped_repeats(topic, source, tmp_path, campaign_csv, rows_in, move_and_add):
+    topic.send(*[record(), record(campaign_id=404)] * 2)
+    run(f"batch {source} --drop-repeats --campaigns {campaign_csv} --output {tmp_path}/job")
+    run(f"restate {source} {move_and_add}")
+    assert rows_in("job/report", "network_id", "total_count") == [(55, 1), (56, 1)]
+
+
+def test_restating_a_backfilled_report_needs_its_logs(topic, source, tmp_path, campaign_csv, rows_in, move_and_add):
+    topic.send(record())
+    (tmp_path / "sender.log").write_text(f"{record(view_id='lost')}\n{record(view_id='unlisted', campaign_id=404)}")
+    run(f"backfill {source} --logs {tmp_path}/sender.log --campaigns {campaign_csv} --output {tmp_path}/job/report")
+    with pytest.raises(SystemExit):
+        run(f"restate {source} {move_and_add}")
+    run(f"restate {source} --logs {tmp_path}/sender.log {move_and_add}")
+    assert rows_in("job/report", "network_id", "total_count", "backfilled_count") == [(55, 2, 1), (56, 1, 1)]
+
+
+def test_a_captured_topic_can_be_audited_for_gaps(spark, topic, source, tmp_path, rows_in):
+    for offset in (3, 7):
+        append_rows(topic.data_dir, "view_log", topic_rows(("00:00:00", record()), first_offset=offset))
+        run(f"capture {source} --data {tmp_path}/copy")
+    run(f"query offset_gaps --data {tmp_path}/copy --output {tmp_path}/gaps")
+    assert rows_in("gaps", "*") == rows_of(QUERIES["offset_gaps"](spark, topic.data_dir)) != []
+
+
+def test_captured_late_views_are_merged_once(topic, source, tmp_path, campaign_csv, rows_in):
+    job = f"--campaigns {campaign_csv} --output {tmp_path}/job"
+    for payloads in ([record(seconds=10), record("00:05:00")], [record(seconds=30)]):
+        topic.send(*payloads)
+        run(f"stream {source} --capture-late {job}")
+    for _ in range(2):
+        run(f"merge-captured {job}")
+    assert rows_in("job/report", "avg_duration", "total_count", "late_count") == [(20.0, 2, 1)]
+
+
+def test_a_drained_report_takes_in_released_views_once_and_is_aged(topic, source, tmp_path, campaign_csv, rows_in):
+    job, report = f"--campaigns {campaign_csv} --output {tmp_path}/job", f"--report {tmp_path}/job/report"
+    topic.send(record(), record(campaign_id=404))
+    (tmp_path / "longer.csv").write_text("campaign_id,network_id\n1,21\n404,56\n")
+    for command in (f"stream {source}", f"park {source}", "drain"):
+        run(f"{command} {job}")
+    for _ in range(2):
+        run(f"release --parked {tmp_path}/job --campaigns {tmp_path}/longer.csv {report}")
+    run(f"age {report} --table {tmp_path}/aged --as-of 2024-05-01")
+    assert rows_in("aged", "grain", "network_id", "total_count") == [("day", 21, 1), ("day", 56, 1)]
+
+
 def test_a_backfill_takes_the_first_line_of_each_lost_view(topic, source, tmp_path, campaign_csv, rows_in):
     topic.send(record(seconds=10))
     lines = [record(seconds=99), record(seconds=50, view_id="lost"), record(seconds=20, view_id="lost")]
@@ -102,10 +155,8 @@ def test_an_archive_is_created_and_kept_current(spark, topic, source, tmp_path,
         assert rows_in("archive", *VIEW_FIELDS, "merge_action") == [(*view(seconds=seconds), action)]
     run(f"superseded --table {tmp_path}/archive")
     superseded = capsys.readouterr().out.splitlines()
-    assert [rows_of(spark.read.schema(VIEW_SCHEMA).parquet(folder).select(*VIEW_FIELDS)) for folder in superseded] == [
-        [],
-        [view(seconds=1)],
-    ]
+    reader = spark.read.schema(VIEW_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    assert [rows_of(reader.parquet(folder).dropna()) for folder in superseded] == [[], [], [view(seconds=1)]]
 
 
 def test_both_kinds_of_alert_follow_the_chosen_rules(topic, source, tmp_path, rows_in):

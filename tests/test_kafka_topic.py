@@ -1,9 +1,13 @@
 """What is asked of the Kafka connector, with a stand-in for it. The broker address is made up."""
 
+from argparse import ArgumentParser
 from unittest.mock import Mock
 
+import pytest
+
 from tests.builders import at, record
 from tests.comparison import rows_of
+from viewtally.cli import options
 from viewtally.sources import tables
 from viewtally.sources.topics import KafkaTopic
 
@@ -22,16 +26,23 @@ def test_a_topic_is_read_from_its_start_with_the_columns_of_the_stored_topic(spa
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "view_log",
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "minPartitions": "64",
     }
     assert messages.columns == stored.columns
     assert rows_of(messages) == [(0, 0, at("00:00"), None, record().encode())]
 
 
-def test_expired_offsets_can_be_made_fatal_and_batches_bounded():
-    topic = KafkaTopic("broker.invalid", fail_on_expired_offsets=True, max_messages_per_batch=5, options={"a": "b"})
-    assert topic.reader_options(1).items() >= {"failOnDataLoss": "true", "maxOffsetsPerTrigger": "5", "a": "b"}.items()
+def test_batches_can_be_bounded_and_other_options_passed_on():
+    topic = KafkaTopic("broker.invalid", max_messages_per_batch=5, options={"a": "b"})
+    assert topic.reader_options(1).items() >= {"maxOffsetsPerTrigger": "5", "a": "b"}.items()
+
+
+@pytest.mark.parametrize(("flags", "fails"), [([], "true"), (["--allow-data-loss"], "false")])
+def test_expired_offsets_are_fatal_unless_the_command_line_allows_the_loss(flags, fails):
+    options.source(parser := ArgumentParser())
+    topic = options.topic_of(parser.parse_args(["--brokers", "broker.invalid:9092", *flags]))
+    assert topic.reader_options(1)["failOnDataLoss"] == fails
 
 
 def test_messages_are_published_to_the_named_topic():

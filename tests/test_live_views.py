@@ -1,7 +1,9 @@
 """The further streams, over several micro-batches and restarts."""
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import append_rows, at, campaign_list, record
@@ -9,11 +11,10 @@ from tests.comparison import rows_of, run_sql
 from tests.streams import finish, forget_last_commit, rows_in_state
 from viewtally.plans.messages import VALID_VIEWS_SQL, processing_time_window
 from viewtally.sources import tables
-from viewtally.sources.versioned import VersionedTable
 from viewtally.streaming import running, windows
 from viewtally.streaming.alerts import SilenceMonitor, reject_rate_alerts
-from viewtally.streaming.campaign_refresh import RefreshingCounts
-from viewtally.streaming.delivery_match import crowded_views, match_deliveries
+from viewtally.streaming.campaign_refresh import CampaignEditions, RefreshingCounts
+from viewtally.streaming.delivery_match import DeliveryMatch, crowded_views, match_deliveries
 from viewtally.streaming.leaderboard import Leaderboard
 from viewtally.streaming.upsert import UpsertedReport
 from viewtally.workspace import staged
@@ -36,7 +37,7 @@ def test_upserts_take_in_late_views_and_skip_a_repeated_batch(spark, topic, tmp_
 
 
 def test_a_running_stream_follows_the_campaign_list(spark, topic, tmp_path):
-    listed = VersionedTable(spark, tmp_path / "campaigns")
+    listed = CampaignEditions(spark, tmp_path / "campaigns")
     listed.replace(campaign_list(spark, (21, 1), (21, 2)))
     counts = RefreshingCounts(listed, str(tmp_path / "output"))
     query = counts.start(topic.views(), running.AS_MESSAGES_COME)
@@ -136,6 +137,34 @@ def test_copies_of_one_view_are_matched_in_several_tasks_and_each_pair_once(spar
     assert matches.where("view_id = 'v'").select(F.input_file_name()).distinct().count() >= 4
 
 
+def match_waiting(job: DeliveryMatch, topic):
+    sources = [partial(views, topic.spark, topic.data_dir) for views in (tables.logged_views, tables.topic_views)]
+    return job.run(*sources)
+
+
+@pytest.mark.parametrize(("allowance", "pairs", "dropped"), [("30 minutes", 1, 1), ("1 hour", 2, 0)])
+def test_a_file_later_than_the_allowance_is_counted_as_dropped(spark, topic, tmp_path, allowance, pairs, dropped):
+    job = DeliveryMatch(spark, str(tmp_path / "output"), allowance)
+    topic.send(record("00:00:00"), arrival="00:00:10")
+    topic.send(record("00:45:00"), arrival="00:45:10")
+    for file_name, start in [("timely.log", "00:45:00"), ("late.log", "00:00:00")]:
+        append_rows(topic.data_dir, "view_lines", [(file_name, 1, record(start))])
+        matched = match_waiting(job, topic)
+    assert (matched.count(), [count for _, count in rows_of(job.dropped())]) == (pairs, [0, dropped])
+
+
+def test_a_view_that_turns_hot_later_gets_lanes_unless_it_has_waiting_records(spark, topic, tmp_path):
+    job, calm = DeliveryMatch(spark, str(tmp_path / "output")), [record(view_id=f"v{number}") for number in range(20)]
+    topic.send(*calm, arrival="00:00:20")
+    append_rows(topic.data_dir, "view_lines", [("a.log", number, text) for number, text in enumerate(calm)])
+    assert match_waiting(job, topic).count() == 20
+
+    topic.send(*[record(view_id="new"), record(view_id="v0")] * 40, arrival="00:00:30")
+    append_rows(topic.data_dir, "view_lines", [("b.log", 1, record(view_id="new"))])
+    assert match_waiting(job, topic).count() == 100
+    assert rows_of(job.crowded.read().select("view_id", "message_lanes")) == [("new", 4)]
+
+
 def test_processing_time_comes_from_the_clock(spark, awkward_dir):
     before = datetime.now(timezone.utc).replace(tzinfo=None)
     stamped = rows_of(processing_time_window(spark, awkward_dir))

@@ -6,19 +6,16 @@ from pathlib import Path
 import pytest
 
 from tests.builders import ABSENT, at, campaign_list, frame, record, view
-from tests.comparison import rows_of
+from tests.comparison import plain_rows, rows_of
+from tests.crashes import Crash
 from viewtally.jobs import archive, quarantine, stored_report
 from viewtally.operators.records import rejected
 from viewtally.operators.report import minute_report, window_totals
 from viewtally.plans.stored_reports import outage_backfill_report
-from viewtally.schemas import REPORT_COLUMNS, VIEW_FIELDS
+from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, VIEW_FIELDS
 from viewtally.sources import tables
 from viewtally.sources.folders import Folder
-from viewtally.sources.versioned import Change, VersionedTable
-
-
-class Crash(Exception):
-    pass
+from viewtally.sources.stored_table import Change, StoredTable
 
 
 def crash(*_):
@@ -49,8 +46,15 @@ def test_a_rebuild_replaces_both_outputs(spark, topic, campaign_csv, tmp_path):
     for sent in (1, 2):
         topic.send(record(), "{")
         report, rejects = stored_report.rebuild(tables.messages(spark, topic.data_dir), campaign_csv, str(tmp_path))
-        assert rows_of(report.read().select("total_count")) == [(sent,)]
-        assert rejects.read().count() == sent
+        assert plain_rows(spark, report.path, "total_count") == [(sent,)]
+        assert plain_rows(spark, rejects.path, "reason") == [("malformed",)] * sent
+
+
+def test_a_rebuild_keeps_equal_rejects_even_if_it_drops_repeated_views(spark, topic, campaign_csv, tmp_path):
+    topic.send(*[record(), "{"] * 2)
+    payloads = tables.messages(spark, topic.data_dir).select("value")
+    report, rejects = stored_report.rebuild(payloads, campaign_csv, str(tmp_path), drop_repeats=True)
+    assert (rows_of(report.read().select("total_count")), rejects.read().count()) == ([(1,)], 2)
 
 
 def test_a_second_backfill_replaces_the_first(spark, awkward_dir, tmp_path):
@@ -76,7 +80,7 @@ def test_late_views_are_merged_once_per_change(spark, report, campaigns):
 
 
 def test_a_merge_keeps_the_columns_of_the_stored_report(spark, views, campaigns, tmp_path):
-    rows = minute_report(views, campaigns).selectExpr(*REPORT_COLUMNS, "total_count AS backfilled_count")
+    rows = minute_report(views, campaigns).selectExpr("*", "total_count AS backfilled_count")
     report = stored_report.store(rows, str(tmp_path / "report"))
     late = frame(spark, "view_archive", [view("00:01:30"), view("00:07:00")])
     stored_report.merge_late_views(report, window_totals(late), campaigns, Change("monday"))
@@ -91,7 +95,8 @@ def test_a_report_with_hourly_folders_keeps_them_and_can_be_looked_up(spark, vie
     report = stored_report.store(minute_report(views, campaigns), str(tmp_path), hourly_folders=True)
     late = frame(spark, "view_archive", [view("00:01:30"), view("02:00:00")])
     stored_report.merge_late_views(report, window_totals(late), campaigns, Change("monday"))
-    assert report.partitions() == {("21", "2024-04-01-00"), ("21", "2024-04-01-02"), (None, "2024-04-01-00")}
+    folders = set(rows_of(report.read().select(*REPORT_PARTITIONS)))
+    assert folders == {(21, "2024-04-01-00"), (21, "2024-04-01-02"), (None, "2024-04-01-00")}
 
     found = stored_report.look_up(spark, report.path, 21, "2024-04-01-00-01", "2024-04-01-00-02")
     assert rows_of(found.select(*REPORT_COLUMNS)) == [("2024-04-01-00-01", 21, 1, 10.0, 2)]
@@ -114,6 +119,18 @@ def test_a_restatement_moves_adds_and_removes_and_leaves_other_folders(spark, re
     assert folders_of(before & set(report.read().inputFiles())) == [("21", "00-01")]
 
 
+@pytest.mark.parametrize("cause", ["late merge", "expired messages"])
+def test_a_restatement_that_would_lose_views_is_refused_and_writes_nothing(spark, report, views, campaigns, cause):
+    if cause == "late merge":
+        stored_report.merge_late_views(report, window_totals(views), campaigns, Change("monday"))
+    else:
+        views = views.where("minute(start_timestamp) > 0")
+    files, journal = report.read().inputFiles(), frame(spark, "campaign_updates", [(1, at("00:00"), 2, 34, "", False)])
+    with pytest.raises(stored_report.RestatementError):
+        stored_report.restate(report, window_totals(views), campaigns, journal)
+    assert report.read().inputFiles() == files
+
+
 def test_compaction_gives_one_file_per_network_and_day_even_after_an_interruption(report, tmp_path, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(Crash):
         patched.setattr(Folder, "publish_text", crash)
@@ -137,18 +154,18 @@ def test_a_nightly_run_redoes_only_the_recent_days(spark, campaigns, tmp_path, j
 
 
 def test_a_compaction_that_lost_a_folder_is_not_published(spark, report, tmp_path, monkeypatch):
-    rows, glob = report.read(), Folder.glob
+    rows, write = report.read(), StoredTable._write_files
     with monkeypatch.context() as patched, pytest.raises(stored_report.CompactionError):
-        patched.setattr(Folder, "glob", lambda folder, pattern: glob(folder, pattern)[1:])
+        patched.setattr(StoredTable, "_write_files", lambda table, rows, folder: write(table, rows.dropna(), folder))
         stored_report.compact(rows, str(tmp_path / "compacted"))
-    assert not VersionedTable(spark, tmp_path / "compacted").exists()
+    assert not StoredTable(spark, tmp_path / "compacted").exists()
 
 
 def test_an_archive_upsert_can_be_interrupted_and_repeated(spark, topic, tmp_path, monkeypatch):
     kept = [view("2024-03-01", view_id="untouched"), view("2024-03-02", view_id=None)]
     replaced = [view("2024-03-02"), view("2024-03-03"), ("v", None, None, None, None, None)]
     table = archive.store(frame(spark, "view_archive", kept + replaced), str(tmp_path / "archive"))
-    untouched_files = table.read({("2024-03-01",)}).inputFiles()
+    untouched_files = {file for file in table.read().inputFiles() if "2024-03-01" in file}
     topic.send(record(seconds=1), record(seconds=2), record(view_id="new"))
     sent = tables.topic_views(spark, topic.data_dir)
 
@@ -157,16 +174,19 @@ def test_an_archive_upsert_can_be_interrupted_and_repeated(spark, topic, tmp_pat
         archive.upsert(table, sent)
     assert table.read().count() == 5
 
+    inserted, updated = (*view(view_id="new"), "inserted"), (*view(seconds=2), "updated")
+    expected, files = [(*kept[1], "kept"), inserted, (*kept[0], "kept"), updated], []
     for _ in range(2):
         archive.upsert(table, sent)
-        assert rows_of(table.read().select(*VIEW_FIELDS)) == [kept[1], view(view_id="new"), kept[0], view(seconds=2)]
-    assert table.read({("2024-03-01",)}).inputFiles() == untouched_files
+        assert rows_of(table.read().select(*VIEW_FIELDS, "merge_action")) == expected
+        files.append(set(table.read().inputFiles()))
+    assert untouched_files and untouched_files < files[0] == files[1]
 
 
 def test_a_quarantine_replay_can_be_interrupted_and_repeated(spark, topic, campaigns, tmp_path, monkeypatch):
     topic.send(record(campaign_id="02", network_id=ABSENT))
     topic.send(record(campaign_id=3, network_id=None), record(banner_id="-7"))
-    rejects, recovered = VersionedTable(spark, tmp_path / "rejects"), VersionedTable(spark, tmp_path / "recovered")
+    rejects, recovered = StoredTable(spark, tmp_path / "rejects"), StoredTable(spark, tmp_path / "recovered")
     rejects.replace(rejected(tables.messages(spark, topic.data_dir)))
     beyond_repair = rejects.read().where("msg_offset > 0").orderBy("msg_offset").collect()
 

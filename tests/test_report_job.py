@@ -47,6 +47,9 @@ def test_stream_and_batch_agree_on_a_worked_example(spark, topic, job, tmp_path)
 
     assert report_of(job, spark) == rows_of(rebuilt.read().select(*REPORT_COLUMNS)) == expected
     assert reasons_of(job, spark) == ["empty"]
+    streamed, stored = (spark.read.parquet(path) for path in (job.report_path, rebuilt.path))
+    assert streamed.dtypes == stored.dtypes and rows_of(streamed) == rows_of(stored)
+    assert rows_of(streamed.select("window_start")) == [(at("12:00"),), (at("12:01"),)]
     files = Path(job.report_path).rglob("*.parquet")
     assert sorted(str(file.parent.relative_to(job.report_path)) for file in files) == [
         "network_id_part=21/minute_timestamp_part=2024-04-01-12-00",

@@ -8,19 +8,25 @@ from pyspark.sql import DataFrame
 
 from viewtally.cli import options
 from viewtally.cli.options import Option, UsageError, flag, option, path
-from viewtally.jobs import archive, quarantine, stored_report
+from viewtally.jobs import archive, quarantine, retention, stored_report
+from viewtally.jobs.final_drain import drain_open_minutes
 from viewtally.operators.campaign_edits import apply_edits
 from viewtally.operators.maintenance import POSITION
 from viewtally.operators.records import Rules, accepted, encode
-from viewtally.operators.report import window_totals
+from viewtally.operators.report import backfilled_totals, window_totals
 from viewtally.plans.catalog import QUERIES
-from viewtally.schemas import CAMPAIGN_EDIT_SCHEMA, VIEW_SCHEMA
+from viewtally.schemas import CAMPAIGN_EDIT_SCHEMA, VIEW_FIELDS, VIEW_SCHEMA
 from viewtally.session import build_session
 from viewtally.sources.campaign_csv import export_campaign_csv, read_campaign_csv
-from viewtally.sources.topics import JsonLinesFolder
-from viewtally.sources.versioned import Change, VersionedTable, read_table
+from viewtally.sources.folders import read_parquet
+from viewtally.sources.stored_table import Change, StoredTable
+from viewtally.sources.topics import JsonLinesFolder, StoredTopic
 from viewtally.streaming import running
 from viewtally.streaming.alerts import SilenceMonitor, reject_rate_alerts
+from viewtally.streaming.capture import start_capture
+from viewtally.streaming.handover import ContinuedReport
+from viewtally.streaming.late_capture import late_table
+from viewtally.streaming.parking import ParkedViews
 from viewtally.streaming.report_job import ReportJob
 from viewtally.workspace import no_rows
 
@@ -33,7 +39,7 @@ _JOB_OPTIONS = (
     options.campaigns,
     path("--output", "receives the report and the quarantine"),
     options.hourly_folders,
-    flag("--drop-repeats", "count a view that was sent again once"),
+    options.drop_repeats,
 )
 
 
@@ -51,6 +57,7 @@ def _command(name: str, *its_options: Option) -> Callable[[Command], Command]:
     options.live,
     options.lateness,
     flag("--keep-late", "show minutes at once and let late views correct them"),
+    flag("--capture-late", "store the views of closed minutes in a table instead of dropping them"),
 )
 def _stream(arguments: Namespace) -> None:
     """Run the report and quarantine streams, resuming where they last stopped."""
@@ -63,10 +70,70 @@ def _stream(arguments: Namespace) -> None:
             drop_repeats=arguments.drop_repeats,
             hourly_folders=arguments.hourly_folders,
             keep_late=arguments.keep_late,
+            capture_late=arguments.capture_late,
         )
     except ValueError as error:
         raise UsageError(error) from error
-    job.run(_messages(arguments, streaming=True), live=arguments.live)
+    messages = _messages(arguments, streaming=True)
+    if options.has_envelopes(arguments):
+        job.run_checked(messages, _messages(arguments), arguments.live, arguments.allow_data_loss)
+    else:
+        job.run(messages, arguments.live)
+
+
+@_command("capture", options.source, path("--data", "receives view_log.parquet"), options.live)
+def _capture(arguments: Namespace) -> None:
+    """Store every raw message with its position, for batch reports and audits such as offset_gaps."""
+    options.require_arrival_times(arguments, "capture")
+    copy = StoredTopic(f"{arguments.data}/view_log.parquet")
+    running.supervise(start_capture(_messages(arguments, streaming=True), copy, options.trigger_of(arguments)))
+
+
+@_command(
+    "handover",
+    options.source,
+    path("--archive", "past views, as Parquet"),
+    options.campaigns,
+    path("--output", "receives the report"),
+    options.live,
+    options.lateness,
+)
+def _handover(arguments: Namespace) -> None:
+    """Load a report from the archive, if that is not done yet, and let the stream continue it."""
+    report = ContinuedReport(_campaigns(arguments), arguments.output, arguments.lateness)
+    report.load_history(read_parquet(build_session(), arguments.archive, VIEW_SCHEMA))
+    running.supervise(report.start(_views(arguments, streaming=True), options.trigger_of(arguments)))
+
+
+@_command(
+    "drain", options.campaigns, path("--output", "the stream's output"), options.hourly_folders, options.drop_repeats
+)
+def _drain(arguments: Namespace) -> None:
+    """Retire a stopped stream, adding the minutes that it held open. Takes the options that the stream had."""
+    kind = {"hourly_folders": arguments.hourly_folders, "drop_repeats": arguments.drop_repeats}
+    drain_open_minutes(build_session(), ReportJob(arguments.campaigns, arguments.output, **kind))
+
+
+@_command("park", options.source, options.campaigns, path("--output", "receives the parked views"), options.live)
+def _park(arguments: Namespace) -> None:
+    """Store the views whose campaign is not listed yet."""
+    options.require_arrival_times(arguments, "park")
+    parking, views = ParkedViews(build_session(), arguments.output), _views(arguments, streaming=True)
+    running.supervise(parking.start(views, _campaigns(arguments), options.trigger_of(arguments)))
+
+
+@_command(
+    "release",
+    path("--parked", "the output of park"),
+    options.campaigns,
+    path("--report", "a report to merge the released views into", required=False),
+)
+def _release(arguments: Namespace) -> None:
+    """Release the parked views whose campaign is listed by now."""
+    parking, campaigns = ParkedViews(build_session(), arguments.parked), _campaigns(arguments)
+    parking.release(campaigns)
+    if arguments.report:
+        stored_report.merge_numbered_views(_correctable_report(arguments), parking.released, "release", campaigns)
 
 
 @_command("batch", *_JOB_OPTIONS)
@@ -97,7 +164,7 @@ def _alerts(arguments: Namespace) -> None:
 @_command("publish", options.destination, path("--views", "typed views, as Parquet"))
 def _publish(arguments: Namespace) -> None:
     """Send a table of typed views as JSON messages."""
-    views = read_table(build_session(), arguments.views, VIEW_SCHEMA)
+    views = read_parquet(build_session(), arguments.views, VIEW_SCHEMA)
     options.topic_of(arguments).publish(encode(views, arguments.fields))
 
 
@@ -127,6 +194,28 @@ def _roll_up(arguments: Namespace) -> None:
     stored_report.roll_up(_report_rows(arguments), arguments.output, arguments.since)
 
 
+@_command(
+    "age",
+    path("--table", "the report of minutes, hours and days"),
+    option("--as-of", required=True, metavar="TIME"),
+    path("--report", "a minute report whose days are copied into the table first", required=False),
+    options.since,
+)
+def _age(arguments: Namespace) -> None:
+    """Hold views by hour after 7 days and by day after 14."""
+    if arguments.report:
+        retention.store(stored_report.days_of(_report_rows(arguments), arguments.since), arguments.table)
+    retention.age(retention.tiered_table(build_session(), arguments.table), arguments.as_of)
+
+
+@_command("merge-captured", options.campaigns, path("--output", "the output of a stopped stream --capture-late"))
+def _merge_captured(arguments: Namespace) -> None:
+    """Add the captured late views that a stream's report has not yet counted to its rows."""
+    report = stored_report.report_table(build_session(), f"{arguments.output}/report")
+    late = late_table(report.spark, arguments.output)
+    stored_report.merge_numbered_views(report, late, "batch_id", _campaigns(arguments))
+
+
 @_command(
     "merge-late",
     options.source,
@@ -140,11 +229,27 @@ def _merge_late(arguments: Namespace) -> None:
     stored_report.merge_late_views(report, totals, _campaigns(arguments), Change(f"late:{arguments.name}"))
 
 
-@_command("restate", options.source, options.campaigns, options.edits, options.report)
+@_command(
+    "restate",
+    options.source,
+    path("--logs", "the senders' own JSON-lines files, if the report was backfilled from them", required=False),
+    options.campaigns,
+    options.edits,
+    options.report,
+)
 def _restate(arguments: Namespace) -> None:
     """Correct a report, from the messages it was made of, for edits to the campaign list."""
-    report, totals = _correctable_report(arguments), window_totals(_views(arguments))
-    stored_report.restate(report, totals, _campaigns(arguments), _edits(arguments))
+    report, views = _correctable_report(arguments), _views(arguments)
+    treatments = stored_report.treatments_of(report) & {stored_report.WITHOUT_REPEATS}
+    if treatments:
+        views = views.select(*VIEW_FIELDS).distinct()
+    if arguments.logs:
+        treatments.add(stored_report.BACKFILLED)
+    totals = backfilled_totals(views, _logged_views(arguments)) if arguments.logs else window_totals(views)
+    try:
+        stored_report.restate(report, totals, _campaigns(arguments), _edits(arguments), treatments)
+    except stored_report.RestatementError as error:
+        raise UsageError(error) from error
 
 
 @_command(
@@ -157,9 +262,8 @@ def _restate(arguments: Namespace) -> None:
 )
 def _backfill(arguments: Namespace) -> None:
     """Build the report from the topic and from the logged views that the topic lacks."""
-    topic_views, lines = _views(arguments), JsonLinesFolder(arguments.logs).read_in_order(build_session())
-    logged_views = accepted(lines, Rules(arguments.fields, arguments.reject_reversed))
-    stored_report.backfill(topic_views, logged_views, _campaigns(arguments), arguments.output, arguments.hourly_folders)
+    views = _views(arguments), _logged_views(arguments)
+    stored_report.backfill(*views, _campaigns(arguments), arguments.output, arguments.hourly_folders)
 
 
 @_command(
@@ -171,13 +275,14 @@ def _backfill(arguments: Namespace) -> None:
 def _recover(arguments: Namespace) -> None:
     """Recover the quarantined views whose only faults are quoted ids or a missing network."""
     spark = build_session()
-    rejects, stored = read_table(spark, arguments.quarantine), VersionedTable(spark, arguments.quarantine)
+    stored = StoredTable(spark, arguments.quarantine)
+    rejects = stored.read() if stored.exists() else spark.read.parquet(arguments.quarantine)
     if not set(POSITION) <= set(rejects.columns):
         raise UsageError("recover needs topic positions, which only a quarantine of a broker or stored topic has")
     if stored.exists():
-        quarantine.replay(stored, VersionedTable(spark, arguments.output), _campaigns(arguments))
+        quarantine.replay(stored, StoredTable(spark, arguments.output), _campaigns(arguments))
     else:
-        quarantine.recover(rejects, VersionedTable(spark, arguments.output), _campaigns(arguments))
+        quarantine.recover(rejects, StoredTable(spark, arguments.output), _campaigns(arguments))
 
 
 @_command("archive", options.source, path("--output", "the archive, which is created if there is none"))
@@ -199,7 +304,7 @@ def _edit_campaigns(arguments: Namespace) -> None:
 @_command("superseded", path("--table", "a table that a batch job or stream --keep-late wrote"))
 def _superseded(arguments: Namespace) -> None:
     """Print the folders that a table no longer uses, for a retention job."""
-    for folder in VersionedTable(build_session(), arguments.table).superseded_folders():
+    for folder in StoredTable(build_session(), arguments.table).superseded_folders():
         print(folder)
 
 
@@ -225,8 +330,13 @@ def _messages(arguments: Namespace, streaming: bool = False) -> DataFrame:
     return options.topic_of(arguments).read(build_session(), streaming)
 
 
-def _views(arguments: Namespace) -> DataFrame:
-    return accepted(_messages(arguments), options.rules_of(arguments))
+def _views(arguments: Namespace, streaming: bool = False) -> DataFrame:
+    return accepted(_messages(arguments, streaming), options.rules_of(arguments))
+
+
+def _logged_views(arguments: Namespace) -> DataFrame:
+    lines = JsonLinesFolder(arguments.logs).read_in_order(build_session())
+    return accepted(lines, Rules(arguments.fields, arguments.reject_reversed))
 
 
 def _campaigns(arguments: Namespace) -> DataFrame:
@@ -234,17 +344,17 @@ def _campaigns(arguments: Namespace) -> DataFrame:
 
 
 def _edits(arguments: Namespace) -> DataFrame:
-    return read_table(build_session(), arguments.edits, CAMPAIGN_EDIT_SCHEMA)
+    return read_parquet(build_session(), arguments.edits, CAMPAIGN_EDIT_SCHEMA)
 
 
 def _report_rows(arguments: Namespace) -> DataFrame:
     return stored_report.read_report(build_session(), arguments.report)
 
 
-def _correctable_report(arguments: Namespace) -> VersionedTable:
+def _correctable_report(arguments: Namespace) -> StoredTable:
     report = stored_report.report_table(build_session(), arguments.report)
     if not report.exists():
-        raise UsageError("only a report that batch, backfill or stream --keep-late wrote can be corrected")
+        raise UsageError("a report can be corrected unless it is missing or a plain stream still appends to it")
     return report
 
 

@@ -37,6 +37,7 @@ edits = path("--edits", "the journal of edits to the campaign list, as Parquet")
 report = path("--report", "the report's folder")
 shown_or_written = path("--output", "write all rows to this new folder instead of showing some", required=False)
 hourly_folders = flag("--hourly-folders", "one report folder per network and hour")
+drop_repeats = flag("--drop-repeats", "count a view that was sent again once")
 live = flag("--live", "keep running, once a minute, instead of stopping once caught up")
 since = option("--since", type=date.fromisoformat, metavar="yyyy-MM-dd", help="leave the days before as they are")
 lateness = option("--lateness", default=LATENESS, help="how long a minute stays open (default: %(default)s)")
@@ -55,12 +56,13 @@ def destination(parser: ArgumentParser, stored_topic: bool = False) -> None:
     parser.add_argument(
         "--five-fields", dest="fields", action="store_const", const=FIVE_FIELDS, help="records have no network_id"
     )
-    parser.set_defaults(stored_topic=None, fields=VIEW_FIELDS)
+    parser.set_defaults(stored_topic=None, allow_data_loss=False, fields=VIEW_FIELDS)
 
 
 def source(parser: ArgumentParser) -> None:
     """Where messages come from, and what makes them valid."""
     destination(parser, stored_topic=True)
+    parser.add_argument("--allow-data-loss", action="store_true", help="go on if unread messages have expired")
     parser.add_argument("--reject-reversed", action="store_true", help="refuse views that end before they start")
     parser.add_argument(
         "--max-clock-lead", type=int, metavar="SECONDS", help="refuse views that start so long after they arrive"
@@ -70,7 +72,8 @@ def source(parser: ArgumentParser) -> None:
 def topic_of(arguments: Namespace) -> KafkaTopic | StoredTopic | JsonLinesFolder | FolderTopic:
     """The topic that ``source`` or ``destination`` names."""
     if arguments.brokers:
-        return KafkaTopic(arguments.brokers, arguments.topic, options=dict(arguments.kafka_option))
+        fails, options = not arguments.allow_data_loss, dict(arguments.kafka_option)
+        return KafkaTopic(arguments.brokers, arguments.topic, fail_on_expired_offsets=fails, options=options)
     if arguments.stored_topic:
         return StoredTopic(arguments.stored_topic)
     return JsonLinesFolder(arguments.json_lines) if arguments.json_lines else FolderTopic(arguments.message_folder)
@@ -88,7 +91,12 @@ def trigger_of(arguments: Namespace) -> Trigger:
     return EVERY_MINUTE if arguments.live else UNTIL_CAUGHT_UP
 
 
+def has_envelopes(arguments: Namespace) -> bool:
+    """Whether the source gives each message its position and arrival time."""
+    return bool(arguments.brokers or arguments.stored_topic)
+
+
 def require_arrival_times(arguments: Namespace, needed_by: str) -> None:
     """Refuse a source that has only the payloads."""
-    if not (arguments.brokers or arguments.stored_topic):
+    if not has_envelopes(arguments):
         raise UsageError(f"{needed_by} needs arrival times, which only --brokers and --stored-topic provide")

@@ -6,36 +6,41 @@ from pyspark.sql import functions as F
 from viewtally.functions.times import utc_date
 from viewtally.operators.maintenance import latest_versions
 from viewtally.schemas import VIEW_FIELDS
-from viewtally.sources.versioned import VersionedTable
+from viewtally.sources.stored_table import StoredTable
 from viewtally.workspace import staging
 
 
-def archive_table(spark: SparkSession, path: str) -> VersionedTable:
+def archive_table(spark: SparkSession, path: str) -> StoredTable:
     """An archive with one folder per start day. ``merge_action`` says how each row got there."""
-    return VersionedTable(spark, path, ("start_date",))
+    return StoredTable(spark, path, ("start_date",))
 
 
-def store(views: DataFrame, path: str) -> VersionedTable:
+def store(views: DataFrame, path: str) -> StoredTable:
     """Write the first version of an archive; its rows are marked ``kept``."""
     table = archive_table(views.sparkSession, path)
     table.replace(_archive_rows(views.withColumn("merge_action", F.lit("kept"))))
     return table
 
 
-def upsert(archive: VersionedTable, topic_views: DataFrame) -> None:
+def upsert(archive: StoredTable, topic_views: DataFrame) -> None:
     """Let the latest message of each view id replace all stored rows with that id, or be added.
 
-    Only days that lose or gain a row are rewritten. Stored rows are joined to distinct ids alone,
-    and no grouping follows those joins, so Spark is free to split the rows of a very common id.
+    A view that an earlier upsert stored just so is skipped, so a repeat changes no row and no file. Only days
+    that lose or gain a row are rewritten. Stored rows are joined to distinct ids alone, and no grouping follows
+    those joins, so Spark is free to split the rows of a very common id.
     """
     with staging(archive.spark) as staged:
         latest = staged(latest_versions(topic_views))
-        replaced = staged(archive.read().select("view_id", "start_date").join(latest, "view_id", "left_semi"))
+        same_ids = staged(archive.read().join(latest, "view_id", "left_semi"))
+        changed = staged(latest.subtract(same_ids.where(F.col("merge_action") != "kept").select(*VIEW_FIELDS)))
+        if changed.isEmpty():
+            return
+        replaced = staged(same_ids.select("view_id", "start_date").distinct().join(changed, "view_id", "left_semi"))
         updated_ids = replaced.select("view_id", F.lit("updated").alias("merge_action")).distinct()
-        incoming = _archive_rows(latest.join(updated_ids, "view_id", "left").fillna("inserted", "merge_action"))
+        incoming = _archive_rows(changed.join(updated_ids, "view_id", "left").fillna("inserted", "merge_action"))
 
-        touched = archive.partitions_of(replaced.select("start_date").union(incoming.select("start_date")))
-        survivors = archive.read(touched).join(updated_ids, "view_id", "left_anti")
+        touched = replaced.select("start_date").union(changed.select(utc_date("start_timestamp")))
+        survivors = archive.read(partitions_of=touched).join(updated_ids, "view_id", "left_anti")
         archive.replace_partitions(touched, survivors.unionByName(incoming))
 
 

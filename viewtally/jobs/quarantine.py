@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from viewtally.operators.maintenance import POSITION, repair_rejects
-from viewtally.sources.versioned import VersionedTable
+from viewtally.sources.stored_table import StoredTable
 
 
-def recover(rejects: DataFrame, recovered: VersionedTable, campaigns: DataFrame) -> None:
+def recover(rejects: DataFrame, recovered: StoredTable, campaigns: DataFrame) -> None:
     """Add the rejects that can be repaired to ``recovered``, unless their topic position is there already.
 
     The rejects are only read, so they may be the quarantine that a stream is appending to.
@@ -16,7 +16,7 @@ def recover(rejects: DataFrame, recovered: VersionedTable, campaigns: DataFrame)
     recovered.append(repair_rejects(rejects, campaigns))
 
 
-def replay(quarantine: VersionedTable, recovered: VersionedTable, campaigns: DataFrame) -> None:
+def replay(quarantine: StoredTable, recovered: StoredTable, campaigns: DataFrame) -> None:
     """Move the rejects that can be repaired to ``recovered``, leaving the others as they are.
 
     Views are recovered before they leave the quarantine, so neither a crash between the two steps

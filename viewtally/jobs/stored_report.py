@@ -1,46 +1,66 @@
 """Building, reading and correcting the stored minute report."""
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import HOUR_KEY_LENGTH, minute_key_date, minute_key_start, utc_date
+from viewtally.functions.times import HOUR_KEY_LENGTH, minute_key_date, utc_date
 from viewtally.operators.campaign_edits import apply_edits
 from viewtally.operators.maintenance import add_reports
 from viewtally.operators.records import SIX_FIELD_RULES, Rules, classify, quarantine_columns
 from viewtally.operators.report import (
-    backfilled_report,
-    minute_report,
+    backfilled_totals,
     report_of_totals,
     roll_up_to_hours,
+    totals_and_rejects,
+    window_totals,
     with_partition_columns,
 )
-from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, REPORTED_FIELDS, STORED_REPORT_SCHEMA, VIEW_FIELDS
+from viewtally.schemas import REPORT_COLUMNS, REPORT_KEY, REPORT_PARTITIONS, REPORTED_FIELDS, STORED_REPORT_SCHEMA
 from viewtally.sources.campaign_csv import read_campaign_csv
-from viewtally.sources.versioned import Change, Partition, VersionedTable, read_table
+from viewtally.sources.folders import Folder, read_parquet
+from viewtally.sources.stored_table import (
+    MAX_NAMED_PARTITIONS,
+    SINK_LOG,
+    Change,
+    StoredTable,
+    Verify,
+    partition_folder,
+    read_folders,
+)
 from viewtally.workspace import checkpointed, staging
 
+# The ways in which a report can differ from the plain report of its topic. Its notes say which apply.
+BACKFILLED, LATE_MERGED, WITHOUT_REPEATS = TREATMENTS = ("backfilled", "late_merged", "without_repeats")
+
+_MINUTE_KEY_FORMAT = "%Y-%m-%d-%H-%M"
+
 
 class CompactionError(RuntimeError):
     """The compacted files differ from the report they were made from."""
 
 
-def report_table(spark: SparkSession, path: str) -> VersionedTable:
+class RestatementError(ValueError):
+    """The given views are not those that the report was made of, so restating it would lose or invent some."""
+
+
+def report_table(spark: SparkSession, path: str) -> StoredTable:
     """A report with one folder per network and minute, or per network and hour."""
-    return VersionedTable(spark, path, REPORT_PARTITIONS)
+    return StoredTable(spark, path, REPORT_PARTITIONS)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a report, whether a batch job stored it or the stream appends to it."""
-    return read_table(spark, path, STORED_REPORT_SCHEMA)
+    """All rows of a report. A filter on the two folder columns skips all other folders."""
+    return read_parquet(spark, path, STORED_REPORT_SCHEMA)
 
 
-def store(report: DataFrame, path: str, hourly_folders: bool = False) -> VersionedTable:
+def store(report: DataFrame, path: str, hourly_folders: bool = False, treatments: Collection[str] = ()) -> StoredTable:
     """Write report rows, replacing whatever report was there."""
     table = report_table(report.sparkSession, path)
-    table.replace(with_partition_columns(report, hourly_folders))
+    notes = {"hourly_folders": hourly_folders, **dict.fromkeys(treatments, True)}
+    table.replace(with_partition_columns(report, hourly_folders), notes=notes)
     return table
 
 
@@ -51,127 +71,167 @@ def rebuild(
     rules: Rules = SIX_FIELD_RULES,
     hourly_folders: bool = False,
     drop_repeats: bool = False,
-) -> tuple[VersionedTable, VersionedTable]:
+) -> tuple[StoredTable, StoredTable]:
     """Replace the ``report`` and the ``quarantine`` under ``output`` with those of a batch of messages.
 
     Records are judged as in the stream, but no view is late and no minute is held back. They are
     read once, so both outputs cover the same messages even while the topic grows.
     """
     spark = messages.sparkSession
-    campaigns = read_campaign_csv(spark, campaign_csv)
-    # The report counts ids without looking at them, so a flag can stand in for each.
-    has_id = F.when(F.col("view_id").isNotNull(), True).alias("view_id")
-    needed = VIEW_FIELDS if drop_repeats else (has_id, "start_timestamp", "end_timestamp", "campaign_id")
-    view = F.when(F.col("reason").isNull(), F.struct(*needed))
-    reject = F.when(F.col("reason").isNotNull(), F.struct(*quarantine_columns(messages)))
-
-    quarantine = VersionedTable(spark, f"{output}/quarantine")
+    campaigns, quarantine = read_campaign_csv(spark, campaign_csv), StoredTable(spark, f"{output}/quarantine")
     with staging(spark) as staged:
-        judged = staged(classify(messages, rules).select(view.alias("view"), reject.alias("reject")))
+        judged = staged(totals_and_rejects(classify(messages, rules), quarantine_columns(messages), drop_repeats))
         quarantine.replace(judged.where(F.col("reject").isNotNull()).select("reject.*"))
-        views = judged.select("view.*")
-        report = minute_report(views.distinct() if drop_repeats else views, campaigns)
-        return store(report, f"{output}/report", hourly_folders), quarantine
+        report = report_of_totals(judged.where(F.col("campaign_id").isNotNull()).drop("reject"), campaigns)
+        return store(report, f"{output}/report", hourly_folders, [WITHOUT_REPEATS] if drop_repeats else []), quarantine
 
 
 def backfill(
     topic_views: DataFrame, logged_views: DataFrame, campaigns: DataFrame, path: str, hourly_folders: bool = False
-) -> VersionedTable:
+) -> StoredTable:
     """Replace the report with one whose holes are filled from the senders' logs, counted in ``backfilled_count``."""
     with staging(topic_views.sparkSession) as staged:
-        completed = backfilled_report(staged(topic_views.select(*REPORTED_FIELDS)), logged_views, campaigns)
-        return store(completed, path, hourly_folders)
+        totals = backfilled_totals(staged(topic_views.select(*REPORTED_FIELDS)), logged_views)
+        return store(report_of_totals(totals, campaigns), path, hourly_folders, [BACKFILLED])
 
 
 def look_up(spark: SparkSession, path: str, network_id: int | None, from_minute: str, until_minute: str) -> DataFrame:
     """One network's rows from one minute key up to, not including, another. No other folder is read.
 
-    A folder's name is compared with as much of ``from_minute`` as it has itself, since it may be an hour.
+    The folders of a short range are opened by name, however old the report is. A stream's report is opened
+    through the stream's log of committed files instead.
     """
-    table, network = report_table(spark, path), None if network_id is None else str(network_id)
-    if table.exists():
-        of_network = (partition for partition in table.partitions() if partition[0] == network)
-        found = table.read({(network, key) for _, key in of_network if from_minute[: len(key)] <= key < until_minute})
+    if Folder(spark, path).has(SINK_LOG):
+        report = read_report(spark, path)
     else:
-        network_part, key = map(F.col, REPORT_PARTITIONS)
-        in_range = (F.left(F.lit(from_minute), F.length(key)) <= key) & (key < until_minute)
-        found = read_report(spark, path).where(network_part.eqNullSafe(network_id) & in_range)
+        folders = _folders_between(network_id, from_minute, until_minute)
+        report = read_folders(spark, path, folders, STORED_REPORT_SCHEMA)
+    network_part, key = map(F.col, REPORT_PARTITIONS)
+    # A folder's name is compared with as much of the first minute as it has itself, since it may be an hour.
+    in_range = (F.left(F.lit(from_minute), F.length(key)) <= key) & (key < until_minute)
+    found = report.where(network_part.eqNullSafe(network_id) & in_range)
     return found.where((F.col("minute_timestamp") >= from_minute) & (F.col("minute_timestamp") < until_minute))
 
 
-def merge_late_views(report: VersionedTable, late_totals: DataFrame, campaigns: DataFrame, change: Change) -> None:
+def merge_late_views(report: StoredTable, late_totals: DataFrame, campaigns: DataFrame, change: Change) -> None:
     """Add the ``window_totals`` of late views to the stored rows, counting them also in ``late_count``.
 
     Only the folders of their minutes are read and rewritten, and only once for each ``change``.
     """
     late = report_of_totals(late_totals, campaigns).withColumn("late_count", F.col("total_count"))
-    add_to_report(report, with_partition_columns(late, _has_hourly_folders(report)), change)
+    add_to_report(report, _in_folders_of(report, late), change, {LATE_MERGED: True})
 
 
-def add_to_report(report: VersionedTable, addition: DataFrame, change: Change) -> None:
-    """Upsert report rows, unless ``change`` was applied before. Counts are added up and means weighted by them."""
+def merge_numbered_views(report: StoredTable, views: StoredTable, number: str, campaigns: DataFrame) -> None:
+    """``merge_late_views`` for a table that grows in steps, counted in its column ``number``. Each is merged once."""
+    origin = Folder(views.spark, views.path).uri
+    new = views.read().where(F.col(number) > report.last_applied(origin))
+    if (latest := new.agg(F.max(number)).first()[0]) is not None:
+        merge_late_views(report, window_totals(new), campaigns, Change(origin, latest))
+
+
+def add_to_report(report: StoredTable, addition: DataFrame, change: Change, notes: dict | None = None) -> None:
+    """Upsert report rows, unless ``change`` was applied before. Counts are added up and means weighted by them.
+
+    If all the rows are new, they are appended and no stored file is rewritten.
+    """
     if report.has_applied(change):
         return
+    if not report.exists():
+        report.replace(addition, change=change, notes=notes)
+        return
     addition = checkpointed(addition)
-    touched = report.partitions_of(addition)
-    merged = add_reports(report.read(touched), addition) if report.exists() else addition
-    report.replace_partitions(touched, merged, change)
+    stored = report.read(partitions_of=addition)
+    shared_keys = stored.select(*REPORT_KEY).intersect(addition.select(*REPORT_KEY))
+    if set(stored.columns) == set(addition.columns) and shared_keys.isEmpty():
+        report.append(addition, change=change, notes=notes)
+    else:
+        report.replace_partitions(addition, add_reports(stored, addition), change=change, notes=notes)
+
+
+def treatments_of(report: StoredTable) -> set[str]:
+    """Which of the ``TREATMENTS`` a report has had."""
+    return set(TREATMENTS) & set(report.notes())
 
 
-def restate(report: VersionedTable, totals: DataFrame, campaigns: DataFrame, edits: DataFrame) -> None:
+def restate(
+    report: StoredTable, totals: DataFrame, campaigns: DataFrame, edits: DataFrame, treatments: Collection[str] = ()
+) -> None:
     """Make the stored report what it would be under the edited list.
 
-    Only the folders that hold or gain rows of an edited campaign are replaced. The views'
-    ``window_totals`` are needed because a campaign that the edits add has no stored rows to move.
+    Only the folders that hold or gain rows of an edited campaign are replaced. The views' ``window_totals`` are
+    needed because a campaign that the edits add has no stored rows to move. Nothing is written unless those have
+    had the same ``treatments`` as the report and account for every stored row that would go.
     """
-    edited = edits.select("campaign_id")
-    new_listings = apply_edits(campaigns, edits).where(F.col("update_id").isNotNull())
-    fresh = checkpointed(with_partition_columns(report_of_totals(totals, new_listings), _has_hourly_folders(report)))
-    stored = report.read()
-    stale = stored.join(edited, "campaign_id", "left_semi")
-    touched = report.partitions_of(stale.unionByName(fresh, allowMissingColumns=True))
-    unchanged = report.read(touched).join(edited, "campaign_id", "left_anti")
-    report.replace_partitions(touched, unchanged.unionByName(fresh, allowMissingColumns=True).select(*stored.columns))
+    if (had := treatments_of(report)) != set(treatments):
+        raise RestatementError(f"The report is {sorted(had) or 'plain'}, the views {sorted(treatments) or 'plain'}")
+    edited, stored = edits.select("campaign_id"), report.read()
+    totals = checkpointed(totals.join(edited, "campaign_id", "left_semi"))
+    stale = checkpointed(stored.join(edited, "campaign_id", "left_semi"))
+    fresh = checkpointed(_in_folders_of(report, report_of_totals(totals, apply_edits(campaigns, edits))))
+
+    figures = [*REPORT_KEY, "total_count"]
+    explained = report_of_totals(totals, campaigns).select(figures).union(fresh.select(figures))
+    if unexplained := stale.select(figures).subtract(explained).first():
+        raise RestatementError(f"The views do not account for the stored {unexplained}")
+
+    touched = stale.unionByName(fresh, allowMissingColumns=True)
+    unchanged = report.read(partitions_of=touched).join(edited, "campaign_id", "left_anti")
+    restated = unchanged.unionByName(fresh, allowMissingColumns=True).select(*stored.columns)
+    report.replace_partitions(touched, restated.fillna(0, [name for name in stored.columns if name.endswith("_count")]))
 
 
-def compact(report: DataFrame, path: str, since: date | None = None) -> VersionedTable:
+def compact(report: DataFrame, path: str, since: date | None = None) -> StoredTable:
     """Copy a report into a few large files per network and day, published only if no row has changed.
 
     With ``since``, earlier days are neither read nor replaced. The source is never modified, so it
     may be the folder that the stream is writing to.
     """
-    rows = _days_of(report, since).select(*REPORT_COLUMNS, minute_key_date("minute_timestamp").alias("report_date"))
+    rows = days_of(report, since).select(*REPORT_COLUMNS, minute_key_date("minute_timestamp").alias("report_date"))
 
     def verify(written: DataFrame) -> None:
         before, after = _fingerprint(rows), _fingerprint(written)
         if before != after:
             raise CompactionError(f"The report has {before}, its compacted copy {after}")
 
-    compacted = VersionedTable(report.sparkSession, path, ("network_id", "report_date"))
-    compacted.replace(rows, verify, where=_is_of_days(since))
-    return compacted
+    return _replace_days(StoredTable(report.sparkSession, path, ("network_id", "report_date")), rows, since, verify)
 
 
-def roll_up(report: DataFrame, path: str, since: date | None = None) -> VersionedTable:
+def roll_up(report: DataFrame, path: str, since: date | None = None) -> StoredTable:
     """Derive the hourly report, with one folder per day, from a stored minute report or its days from ``since`` on."""
-    minutes = _days_of(report, since)
-    if "window_start" not in minutes.columns:
-        minutes = minutes.withColumn("window_start", minute_key_start("minute_timestamp"))
-    hours = VersionedTable(report.sparkSession, path, ("report_date",))
-    hours.replace(roll_up_to_hours(minutes).withColumn("report_date", utc_date("hour_start")), where=_is_of_days(since))
-    return hours
+    hours = roll_up_to_hours(days_of(report, since)).withColumn("report_date", utc_date("hour_start"))
+    return _replace_days(StoredTable(report.sparkSession, path, ("report_date",)), hours, since)
 
 
-def _days_of(report: DataFrame, since: date | None) -> DataFrame:
+def days_of(report: DataFrame, since: date | None) -> DataFrame:
+    """A stored minute report from a day on, or all of it. No earlier folder is read."""
     return report.where(F.col("minute_timestamp_part") >= since.isoformat()) if since else report
 
 
-def _is_of_days(since: date | None) -> Callable[[Partition], bool]:
-    return lambda partition: since is None or partition[-1] >= since.isoformat()
+def _replace_days(table: StoredTable, rows: DataFrame, since: date | None, verify: Verify | None = None) -> StoredTable:
+    if since and table.exists():
+        recent = table.read().where(F.col("report_date") >= since)
+        table.replace_partitions(recent.unionByName(rows), rows, verify=verify)
+    else:
+        table.replace(rows, verify=verify)
+    return table
+
+
+def _in_folders_of(report: StoredTable, rows: DataFrame) -> DataFrame:
+    return with_partition_columns(rows, report.notes().get("hourly_folders", False))
 
 
-def _has_hourly_folders(report: VersionedTable) -> bool:
-    return any(len(key) == HOUR_KEY_LENGTH for _, key in report.partitions())
+def _folders_between(network_id: int | None, from_minute: str, until_minute: str) -> list[str]:
+    """The minute and hour folders that a range can touch, or the network's whole folder if those are too many."""
+    network = partition_folder({REPORT_PARTITIONS[0]: network_id})
+    try:
+        first, last = (datetime.strptime(key, _MINUTE_KEY_FORMAT) for key in (from_minute, until_minute))
+    except ValueError:
+        return [network]
+    if (minutes := (last - first) // timedelta(minutes=1)) > MAX_NAMED_PARTITIONS:
+        return [network]
+    keys = {f"{first + timedelta(minutes=minute):{_MINUTE_KEY_FORMAT}}" for minute in range(minutes)}
+    return [f"{network}/{REPORT_PARTITIONS[1]}={key}" for key in keys | {key[:HOUR_KEY_LENGTH] for key in keys}]
 
 
 def _fingerprint(report: DataFrame) -> Row:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.means import TOTALS, avg_duration, view_totals
 from viewtally.functions.times import HOUR, MINUTE, minute_key, minute_key_hour, period_start
 from viewtally.operators.campaigns import credit_networks, list_rows, scale_by_list_rows
-from viewtally.schemas import VIEW_IDENTITY
+from viewtally.schemas import VIEW_FIELDS, VIEW_IDENTITY
 
 
 def window_totals(
@@ -25,6 +25,20 @@ def window_totals(
     )
 
 
+def totals_and_rejects(classified: DataFrame, kept: Sequence[Column | str], drop_repeats: bool = False) -> DataFrame:
+    """In one pass: the ``window_totals`` of the valid records, and a ``reject`` struct for each other one."""
+    is_valid = F.col("reason").isNull()
+    rows = classified.select(
+        *[F.when(is_valid, F.col(name)).alias(name) for name in VIEW_FIELDS],
+        F.when(~is_valid, F.struct(*kept)).alias("reject"),
+        # Equal rejects all stay, so each gets a group of its own.
+        F.when(~is_valid, F.monotonically_increasing_id()).alias("serial"),
+    )
+    minute = period_start("start_timestamp", MINUTE).alias("window_start")
+    groups = (rows.distinct() if drop_repeats else rows).groupBy(minute, "campaign_id", "reject", "serial")
+    return groups.agg(*view_totals("view_id")).drop("serial")
+
+
 def report_rows(totals: DataFrame, *extra: str) -> DataFrame:
     """Totals per minute, network and campaign in the report's columns, followed by ``extra``."""
     return totals.select(
@@ -43,8 +57,12 @@ def minute_report(views: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def report_of_totals(totals: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """``minute_report`` from the views' ``window_totals``, which hold for any campaign list."""
-    return report_rows(credit_networks(totals, campaigns), "window_start")
+    """``minute_report`` from the views' ``window_totals``, which hold for any campaign list.
+
+    Further ``*_count`` columns of the totals are credited and kept too.
+    """
+    further = [name for name in totals.columns if name.endswith("_count") and name not in TOTALS]
+    return report_rows(credit_networks(totals, campaigns, (*TOTALS, *further)), "window_start", *further)
 
 
 def own_network_report(views: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -62,8 +80,8 @@ def corrected_report(views: DataFrame, campaigns: DataFrame) -> DataFrame:
     return report_rows(credit_networks(totals, campaigns, (*TOTALS, "resent_count")), "resent_count")
 
 
-def backfilled_report(topic_views: DataFrame, logged_views: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The report of the topic's views plus the first logged line of each id that the topic lacks."""
+def backfilled_totals(topic_views: DataFrame, logged_views: DataFrame) -> DataFrame:
+    """The ``window_totals`` of the topic's views plus the first logged line of each id that the topic lacks."""
     details = ["start_timestamp", "end_timestamp", "campaign_id"]
     missed = (
         logged_views.groupBy("view_id")
@@ -72,8 +90,7 @@ def backfilled_report(topic_views: DataFrame, logged_views: DataFrame, campaigns
         .select("view_id", *[F.col("first_line")[name].alias(name) for name in details], F.lit(True).alias("logged"))
     )
     views = topic_views.select("view_id", *details, F.lit(False).alias("logged")).unionByName(missed)
-    totals = window_totals(views, extra=[F.count_if("logged").alias("backfilled_count")])
-    return report_rows(credit_networks(totals, campaigns, (*TOTALS, "backfilled_count")), "backfilled_count")
+    return window_totals(views, extra=[F.count_if("logged").alias("backfilled_count")])
 
 
 def with_partition_columns(report: DataFrame, hourly_folders: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from viewtally.operators.campaigns import parse_campaign_files
 from viewtally.plans.shared_sql import ARCHIVE, EDITED_LIST, EDITS, LISTED, credited, id_cell
 from viewtally.sources import tables
 from viewtally.sources.campaign_csv import export_campaign_csv, read_campaign_csv
-from viewtally.sources.versioned import VersionedTable
+from viewtally.sources.stored_table import StoredTable
 from viewtally.workspace import new_folder
 
 
@@ -69,7 +69,7 @@ FROM counted GROUP BY network_id"""
 
 def campaign_network_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the periods during which each edited campaign belonged to a network."""
-    history = VersionedTable(spark, output or new_folder(spark, "network-history"))
+    history = StoredTable(spark, output or new_folder(spark, "network-history"))
     history.replace(campaign_edits.network_periods(tables.campaign_edits(spark, data_dir)))
     return history.read()
 

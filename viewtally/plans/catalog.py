@@ -11,6 +11,7 @@ from viewtally.plans import (
     campaign_lists,
     data_quality,
     estimates,
+    lifecycle,
     live_views,
     messages,
     modelling,
@@ -23,6 +24,7 @@ from viewtally.plans import (
 
 _MODULES = (
     report_streams,
+    lifecycle,
     live_views,
     messages,
     stored_reports,

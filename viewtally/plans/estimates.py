@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.operators import sketches
 from viewtally.sources import tables
-from viewtally.sources.versioned import VersionedTable
+from viewtally.sources.stored_table import StoredTable
 from viewtally.workspace import new_folder
 
 
@@ -15,7 +15,7 @@ def approx_distinct_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_banners(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a banner sketch per network and day, and estimate daily and weekly distinct banners from those."""
-    daily = VersionedTable(spark, output or new_folder(spark, "banner-sketches"))
+    daily = StoredTable(spark, output or new_folder(spark, "banner-sketches"))
     daily.replace(sketches.daily_banner_sketches(tables.archive(spark, data_dir)))
     return sketches.rolling_banners(daily.read())
 

@@ -1,18 +1,17 @@
 """Further live views of the topic: other windows, rankings, alerts and delivery confirmation."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtally.operators.records import accepted
 from viewtally.plans.shared_sql import LINES, LISTED, MESSAGES, credited, is_closed, whole_seconds
 from viewtally.sources import tables
-from viewtally.sources.versioned import VersionedTable
-from viewtally.streaming import alerts, delivery_match, windows
+from viewtally.streaming import alerts, windows
+from viewtally.streaming.delivery_match import LOG_ALLOWANCE, DeliveryMatch
 from viewtally.streaming.leaderboard import Leaderboard
-from viewtally.streaming.running import drain, state_partitions, supervise
+from viewtally.streaming.running import drain, supervise
 from viewtally.workspace import new_folder
 
-_SKEW_PROBE_FRACTION = 0.01
-
 
 def stream_sliding_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A smoother view of each network: count and mean duration over five minutes, advancing every minute."""
@@ -111,23 +110,16 @@ FROM valid_messages
 QUALIFY coalesce(resumed_at, max(msg_timestamp) OVER ()) > silent_since + INTERVAL 300 SECOND"""
 
 
-def stream_delivery_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_delivery_match(
+    spark: SparkSession, data_dir: str, output: str | None = None, allowance: str = LOG_ALLOWANCE
+) -> DataFrame:
     """Join the senders' log stream to the topic stream, to confirm each delivery and measure its delay.
 
-    Before the first start, a probe of the waiting records looks for views with so many copies that
-    they need several tasks. Its finding is stored with the checkpoint.
+    When the job resumes, records that come more than ``allowance`` late find no partner any more. They are
+    counted in the table ``dropped`` under ``output``.
     """
-    output = output or new_folder(spark, "delivery-match")
-    crowded = VersionedTable(spark, f"{output}/crowded_views")
-    if not crowded.exists():
-        probes = [
-            accepted(records.sample(_SKEW_PROBE_FRACTION, seed=1))
-            for records in (tables.log_lines(spark, data_dir), tables.messages(spark, data_dir))
-        ]
-        crowded.replace(delivery_match.crowded_views(*probes, tasks=state_partitions(spark)))
-    logged_views = tables.logged_views(spark, data_dir, streaming=True)
-    topic_views = tables.topic_views(spark, data_dir, streaming=True)
-    return drain(delivery_match.match_deliveries(logged_views, topic_views, crowded.read()), output, large_state=True)
+    job = DeliveryMatch(spark, output or new_folder(spark, "delivery-match"), allowance)
+    return job.run(partial(tables.logged_views, spark, data_dir), partial(tables.topic_views, spark, data_dir))
 
 
 STREAM_DELIVERY_MATCH_SQL = f"""

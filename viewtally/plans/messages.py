@@ -10,7 +10,7 @@ from viewtally.plans.shared_sql import LINES, LISTED, MESSAGES
 from viewtally.schemas import FIVE_FIELDS, VIEW_FIELDS
 from viewtally.sources import tables
 from viewtally.sources.topics import FolderTopic
-from viewtally.sources.versioned import VersionedTable
+from viewtally.sources.stored_table import StoredTable
 from viewtally.streaming.running import drain
 from viewtally.streaming.windows import with_processing_time
 from viewtally.workspace import new_folder
@@ -90,7 +90,7 @@ FROM valid_messages ANTI JOIN listed USING (campaign_id) GROUP BY campaign_id"""
 def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the topic's rejects, then recover those whose only faults are quoted ids or no network."""
     output = output or new_folder(spark, "quarantine-replay")
-    rejects, recovered = VersionedTable(spark, f"{output}/quarantine"), VersionedTable(spark, f"{output}/recovered")
+    rejects, recovered = StoredTable(spark, f"{output}/quarantine"), StoredTable(spark, f"{output}/recovered")
     rejects.replace(records.rejected(tables.messages(spark, data_dir)))
     quarantine.replay(rejects, recovered, tables.campaigns(spark, data_dir))
     return recovered.read()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.functions.times import MINUTE, instant, period_number
 from viewtally.operators.audits import report_drift
@@ -11,15 +10,14 @@ from viewtally.operators.records import FIVE_FIELD_RULES, Rules, accepted
 from viewtally.operators.report import minute_report
 from viewtally.plans import shared_sql
 from viewtally.plans.shared_sql import EDITED_LIST, LINES, LISTED, MESSAGES, credited, is_closed, minute_report_of
-from viewtally.schemas import FIVE_FIELDS, REPORT_COLUMNS, VIEW_FIELDS
+from viewtally.schemas import FIVE_FIELDS, REPORT_COLUMNS, REPORT_PARTITIONS, VIEW_FIELDS
 from viewtally.sources import tables
 from viewtally.sources.campaign_csv import export_campaign_csv
 from viewtally.sources.replay import Replay
 from viewtally.sources.topics import JsonLinesFolder, KafkaTopic
-from viewtally.sources.versioned import VersionedTable
-from viewtally.streaming.campaign_refresh import RefreshingCounts
+from viewtally.streaming.campaign_refresh import CampaignEditions, RefreshingCounts
 from viewtally.streaming.report_job import ReportJob
-from viewtally.streaming.running import AS_MESSAGES_COME, catch_up, stopping, supervise
+from viewtally.streaming.running import AS_MESSAGES_COME, catch_up, deliver_one_by_one, stopping, supervise
 from viewtally.streaming.upsert import UpsertedReport
 from viewtally.workspace import new_folder
 
@@ -51,7 +49,7 @@ def view_report_job(spark: SparkSession, data_dir: str, output: str | None = Non
     """Run the report and quarantine streams over the stored topic, and return the report with its folder columns."""
     job = _job(spark, data_dir, output)
     job.run(tables.messages(spark, data_dir, streaming=True))
-    return job.read_report(spark)
+    return job.read_report(spark).select(*REPORT_COLUMNS, *REPORT_PARTITIONS)
 
 
 VIEW_REPORT_JOB_SQL = f"""
@@ -133,15 +131,22 @@ VIEW_REPORT_RESTART_SQL = _report_of_deliveries_sql(f"msg_timestamp >= TIMESTAMP
 
 def stream_late_drop_report(spark: SparkSession, data_dir: str, delivery_seconds: int = DELIVERY_SECONDS) -> DataFrame:
     """Stream the topic in deliveries by arrival time; a view is dropped if an earlier one closed its minute."""
-    return _report_of_deliveries(spark, data_dir, delivery_seconds)
+    replay, job = _in_deliveries(spark, data_dir, delivery_seconds), _job(spark, data_dir, hourly_folders=True)
+    deliver_one_by_one(replay, job.start_report(replay.stream, AS_MESSAGES_COME))
+    return job.read_report(spark).select(*REPORT_COLUMNS)
 
 
 STREAM_LATE_DROP_REPORT_SQL = _report_of_deliveries_sql(_HALF_HOUR)
 
 
-def stream_plausible_report(spark: SparkSession, data_dir: str, delivery_seconds: int = DELIVERY_SECONDS) -> DataFrame:
-    """Stream the topic in deliveries, refusing reversed times and the fast clocks that close minutes early."""
-    return _report_of_deliveries(spark, data_dir, delivery_seconds, rules=Rules(reject_reversed=True, max_clock_lead=0))
+def stream_plausible_report(
+    spark: SparkSession, data_dir: str, delivery_seconds: int = DELIVERY_SECONDS, output: str | None = None
+) -> DataFrame:
+    """Stream the topic in deliveries, quarantining reversed times and the fast clocks that close minutes early."""
+    replay = _in_deliveries(spark, data_dir, delivery_seconds)
+    job = _job(spark, data_dir, output, hourly_folders=True, rules=Rules(reject_reversed=True, max_clock_lead=0))
+    deliver_one_by_one(replay, *job.start(replay.stream, AS_MESSAGES_COME))
+    return job.read_report(spark).select(*REPORT_COLUMNS)
 
 
 STREAM_PLAUSIBLE_REPORT_SQL = _report_of_deliveries_sql(
@@ -167,9 +172,9 @@ WHERE stored_count <> true_count"""
 
 def stream_upsert_report(spark: SparkSession, data_dir: str, delivery_seconds: int = DELIVERY_SECONDS) -> DataFrame:
     """Stream the topic in deliveries and upsert each into a report table, so that no view is ever too late."""
-    replay = Replay(_payloads(spark, data_dir), period_number("msg_timestamp", delivery_seconds))
+    replay = _in_deliveries(spark, data_dir, delivery_seconds)
     report = UpsertedReport(spark, tables.campaigns(spark, data_dir), new_folder(spark, "upserted-report"))
-    _deliver_one_by_one(replay, report.start(accepted(replay.stream), AS_MESSAGES_COME))
+    deliver_one_by_one(replay, report.start(accepted(replay.stream), AS_MESSAGES_COME))
     return report.read()
 
 
@@ -181,7 +186,7 @@ WITH {MESSAGES}, {LISTED}
 def stream_campaign_refresh(spark: SparkSession, data_dir: str, edit_at: str = HANDOVER) -> DataFrame:
     """Swap in the edited campaign list under a running stream, and count the views credited before and after."""
     output = new_folder(spark, "campaign-refresh")
-    campaign_list = VersionedTable(spark, f"{output}/campaigns")
+    campaign_list = CampaignEditions(spark, f"{output}/campaigns")
     campaign_list.replace(tables.campaigns(spark, data_dir))
     replay = Replay(_payloads(spark, data_dir), F.col("msg_timestamp") >= instant(edit_at))
     counts = RefreshingCounts(campaign_list, output)
@@ -217,18 +222,8 @@ def _job(spark: SparkSession, data_dir: str, output: str | None = None, **option
     return ReportJob(campaign_csv, output or new_folder(spark, "report-job"), **options)
 
 
-def _report_of_deliveries(spark: SparkSession, data_dir: str, delivery_seconds: int, **options) -> DataFrame:
-    replay = Replay(_payloads(spark, data_dir), period_number("msg_timestamp", delivery_seconds))
-    job = _job(spark, data_dir, hourly_folders=True, **options)
-    _deliver_one_by_one(replay, job.start_report(replay.stream, AS_MESSAGES_COME))
-    return job.read_report(spark).select(*REPORT_COLUMNS)
-
-
-def _deliver_one_by_one(replay: Replay, query: StreamingQuery) -> None:
-    with stopping(query):
-        for delivery in replay.waiting():
-            replay.release(delivery)
-            catch_up(query)
+def _in_deliveries(spark: SparkSession, data_dir: str, seconds: int) -> Replay:
+    return Replay(_payloads(spark, data_dir), period_number("msg_timestamp", seconds))
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:

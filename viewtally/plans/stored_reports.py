@@ -12,7 +12,7 @@ from viewtally.plans.shared_sql import ARCHIVE, EDITED_LIST, LINES, LISTED, MESS
 from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, REPORTED_FIELDS, VIEW_FIELDS
 from viewtally.sources import tables
 from viewtally.sources.campaign_csv import export_campaign_csv
-from viewtally.sources.versioned import Change, VersionedTable
+from viewtally.sources.stored_table import Change, StoredTable
 from viewtally.workspace import checkpointed, new_folder
 
 _CREDITED = credited("valid_messages")
@@ -146,7 +146,7 @@ completed AS (
 def hourly_report_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the archive's minute report by day, then derive and store the hourly report from those rows alone."""
     output = output or new_folder(spark, "hourly-report")
-    minutes = VersionedTable(spark, f"{output}/minutes", ["report_date"])
+    minutes = StoredTable(spark, f"{output}/minutes", ["report_date"])
     views = tables.archive(spark, data_dir).dropna(subset=REPORTED_FIELDS)
     by_minute = report.minute_report(views, tables.campaigns(spark, data_dir))
     minutes.replace(by_minute.withColumn("report_date", utc_date("window_start")))
@@ -183,5 +183,5 @@ UNION ALL
 SELECT {", ".join(VIEW_FIELDS)}, 'kept' FROM archive ANTI JOIN latest USING (view_id)"""
 
 
-def _stored(rows: DataFrame, hourly_folders: bool = False) -> VersionedTable:
+def _stored(rows: DataFrame, hourly_folders: bool = False) -> StoredTable:
     return stored_report.store(rows, new_folder(rows.sparkSession, "report"), hourly_folders)

@@ -1,6 +1,6 @@
 """Declared schemas of the view record and of the tables that carry it."""
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 # The view record that senders emit. Faults are reported in this field order.
 VIEW_SCHEMA = StructType(
@@ -31,9 +31,18 @@ REPORT_KEY = ("minute_timestamp", "network_id", "campaign_id")
 REPORT_COLUMNS = (*REPORT_KEY, "avg_duration", "total_count")
 REPORT_PARTITIONS = ("network_id_part", "minute_timestamp_part")
 
-STORED_REPORT_SCHEMA = (
-    "minute_timestamp string, network_id int, campaign_id int, avg_duration double, total_count bigint, "
-    "network_id_part int, minute_timestamp_part string"
+# What the stream and the batch job both store.
+STORED_REPORT_SCHEMA = StructType(
+    [
+        StructField("minute_timestamp", StringType()),
+        StructField("network_id", IntegerType()),
+        StructField("campaign_id", IntegerType()),
+        StructField("avg_duration", DoubleType()),
+        StructField("total_count", LongType()),
+        StructField("window_start", TimestampType()),
+        StructField("network_id_part", IntegerType()),
+        StructField("minute_timestamp_part", StringType()),
+    ]
 )
 MESSAGE_SCHEMA = "msg_partition int, msg_offset bigint, msg_timestamp timestamp, msg_key binary, msg_value binary"
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 
 class Folder:
-    """A folder on HDFS, an object store or a local disk. All names are relative to it."""
+    """A folder on HDFS, an object store or a local disk. All names are relative to it; the empty one is itself."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -31,9 +31,9 @@ class Folder:
         """Whether a single file stands in the folder's place."""
         return self._file_system.isFile(self._root)
 
-    def create(self) -> None:
-        """Make the folder and its parents, unless they exist."""
-        self._file_system.mkdirs(self._root)
+    def create(self, name: str = "") -> None:
+        """Make the folder, or a subfolder, and its parents, unless they exist."""
+        self._file_system.mkdirs(self._child(name))
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
@@ -45,12 +45,23 @@ class Folder:
         matches = self._file_system.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-levels:]) for match in matches)
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename a file or folder, which makes it appear under a new, unused name all at once."""
-        if self.has(new_name):
-            raise FileExistsError(self._child(new_name).toString())
-        if not self._file_system.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"Could not rename {name} to {new_name} in {self._root.toString()}")
+    def walk(self, depth: int, name: str = "") -> Iterator[str]:
+        """The data files or folders so many levels down, listing one folder at a time."""
+        if not depth:
+            yield name
+            return
+        for child in self._file_system.listStatus(self._child(name)):
+            if not (child_name := child.getPath().getName()).startswith(("_", ".")):
+                yield from self.walk(depth - 1, f"{name}/{child_name}".lstrip("/"))
+
+    def move(self, name: str, new_name: str, into: "Folder | None" = None) -> None:
+        """Rename a file or folder, which makes it appear all at once under an unused name, here or ``into`` another."""
+        target = (into or self)._child(new_name)
+        if self._file_system.exists(target):
+            raise FileExistsError(target.toString())
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(self._child(name), target):
+            raise OSError(f"Could not rename {self._child(name).toString()} to {target.toString()}")
 
     def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
@@ -89,7 +100,7 @@ class Folder:
             self._file_system.delete(made_here, True)
 
     def _child(self, name: str):
-        return self._hadoop_path(self._root, name)
+        return self._hadoop_path(self._root, name) if name else self._root
 
 
 class BatchFolders:
@@ -129,7 +140,7 @@ class BatchFolders:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str, streaming: bool = False) -> DataFrame:
     """A Parquet file, or a folder of them, as a batch or a stream. No character of ``path`` is a wildcard."""
-    literal = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", str(path).rstrip("/"))
+    literal = literal_path(path)
     if streaming and Folder(spark, path).is_a_file():
         # The file stream source refuses the path of a single file, but not a glob that matches it.
         parent, slash, name = literal.rpartition("/")
@@ -137,6 +148,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str, strea
     return (spark.readStream if streaming else spark.read).schema(schema).parquet(literal)
 
 
+def literal_path(path: str) -> str:
+    """A path with its wildcard characters escaped, for Spark's readers."""
+    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", str(path).rstrip("/"))
+
+
 def _draft_name() -> str:
     """A name that Spark's readers skip, for something not yet complete."""
     return f"_draft-{uuid.uuid4().hex}"

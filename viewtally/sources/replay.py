@@ -21,6 +21,7 @@ class Replay:
         self._folder = Folder(spark, path)
         reader = spark.readStream.schema(messages.schema).option("recursiveFileLookup", True)
         self.stream: DataFrame = reader.parquet(f"{path}/released")
+        self._released = f"{path}/released"
 
     def waiting(self) -> list[int]:
         """The deliveries not yet released, in order."""
@@ -30,3 +31,13 @@ class Replay:
         """Make a delivery visible to the stream. One without messages changes nothing."""
         if self._folder.has(f"waiting/delivery={delivery}"):
             self._folder.move(f"waiting/delivery={delivery}", f"released/{delivery}")
+
+    def expire(self, delivery: int) -> None:
+        """Take a released delivery out of the stream's sight again, as a broker's retention does."""
+        if self._folder.has(f"released/{delivery}"):
+            self._folder.move(f"released/{delivery}", f"expired/{delivery}")
+
+    def held(self) -> DataFrame:
+        """The messages that are released and have not expired, as a batch."""
+        reader = self.stream.sparkSession.read.schema(self.stream.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._released)

@@ -17,15 +17,15 @@ _LINE_END = "\n"
 class KafkaTopic:
     """A topic on a Kafka broker. Needs the ``spark-sql-kafka-0-10`` package on the class path.
 
-    A job that was stopped for longer than the broker keeps messages finds its offsets expired. It
-    then goes on from the oldest message left, unless ``fail_on_expired_offsets`` is set.
-    ``offset_gaps`` shows what was lost and ``outage_backfill_report`` recovers it.
+    A job that was stopped for longer than the broker keeps messages finds its offsets expired, and
+    fails. Without ``fail_on_expired_offsets`` it goes on from the oldest message left.
+    ``ReportJob.run_checked`` records what was lost, and ``outage_backfill_report`` recovers it.
     """
 
     brokers: str
     name: str = "view_log"
     starting_offsets: str = "earliest"
-    fail_on_expired_offsets: bool = False
+    fail_on_expired_offsets: bool = True
     max_messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 

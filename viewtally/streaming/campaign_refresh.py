@@ -1,25 +1,41 @@
 """A stream that follows edits to the campaign list without being restarted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.operators.campaigns import credit_networks
+from viewtally.schemas import CAMPAIGN_FIELDS
 from viewtally.sources.folders import BatchFolders
-from viewtally.sources.versioned import VersionedTable
 from viewtally.streaming import running
 from viewtally.streaming.running import UNTIL_CAUGHT_UP, Trigger
 
 _SCHEMA = "network_id int, campaign_id int, view_count bigint"
 
 
+class CampaignEditions:
+    """A stored campaign list that can be replaced while a stream reads it, since each edition is a new folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._editions = BatchFolders(spark, str(path), "network_id int, campaign_id int, campaign_name string")
+
+    def replace(self, campaigns: DataFrame) -> None:
+        """Publish a new edition."""
+        self._editions.write(campaigns.select(*CAMPAIGN_FIELDS), self._editions.count())
+
+    def read(self) -> DataFrame:
+        """The latest edition."""
+        return self._editions.read_batch(self._editions.count() - 1)
+
+
 class RefreshingCounts:
     """Counts each micro-batch's views under the version of the list that is current at that moment.
 
     A plain stream-to-table join would keep reading the files that the list had when the stream began.
     """
 
-    def __init__(self, campaign_list: VersionedTable, output: str):
+    def __init__(self, campaign_list: CampaignEditions, output: str):
         self._spark, self._campaign_list = campaign_list.spark, campaign_list
         self._checkpoint = f"{output}/checkpoint"
         self._counts = BatchFolders(self._spark, f"{output}/counts", _SCHEMA)

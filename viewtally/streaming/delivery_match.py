@@ -1,13 +1,62 @@
 """Confirming delivery: a join of the senders' log stream with the topic stream."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import period_start, seconds_between
+from viewtally.sources.folders import Folder, read_parquet
+from viewtally.sources.stored_table import StoredTable
+from viewtally.streaming import running
 from viewtally.streaming.windows import with_event_time
 
+# How long after a view's end its sender may hand in the log file, unless the caller says otherwise.
+LOG_ALLOWANCE = "30 minutes"
+
 _KEY = ["view_id", "start_second"]
 
+# Gives a source's valid views as a stream if asked with True, else as a batch.
+Source = Callable[[bool], DataFrame]
+
+
+class DeliveryMatch:
+    """``match_deliveries`` as a job under ``output`` that catches up with both sources whenever it is run."""
+
+    def __init__(self, spark: SparkSession, output: str, allowance: str = LOG_ALLOWANCE):
+        self._spark, self._output, self._allowance = spark, output, allowance
+        self.crowded = StoredTable(spark, f"{output}/crowded_views")
+        self._dropped = StoredTable(spark, f"{output}/dropped")
+
+    def run(self, logged_views: Source, topic_views: Source) -> DataFrame:
+        """Match what is new, and return all pairs so far."""
+        self._renew_lanes(crowded_views(logged_views(False), topic_views(False), running.state_partitions(self._spark)))
+        pairs = match_deliveries(logged_views(True), topic_views(True), self.crowded.read(), lateness=self._allowance)
+        query = running.start_table(pairs, self._output, large_state=True)
+        running.supervise(query)
+        joins = [join for batch in query.recentProgress for join in batch.stateOperators]
+        dropped = F.lit(sum(join.numRowsDroppedByWatermark for join in joins)).cast("long").alias("dropped_count")
+        self._dropped.append(self._spark.range(1, numPartitions=1).select(F.now().alias("run_at"), dropped))
+        return read_parquet(self._spark, f"{self._output}/table", pairs.schema)
+
+    def dropped(self) -> DataFrame:
+        """Per run, how many lines and messages came later than the allowance; a crowded view's once per lane."""
+        return self._dropped.read()
+
+    def _renew_lanes(self, needed: DataFrame) -> None:
+        """A view keeps its lanes while some of its records wait in the state, or they would miss their partners."""
+        checkpoint = Folder(self._spark, f"{self._output}/checkpoint")
+        begun, finished = running.last_batches(checkpoint)
+        if begun != finished:
+            return
+        if finished is not None:
+            state = self._spark.read.format("statestore")
+            lines, messages = (state.load(f"{self._output}/checkpoint", joinSide=side) for side in ("left", "right"))
+            waiting = lines.select("value.*").select(_KEY).union(messages.select("value.*").select(_KEY)).distinct()
+            kept = self.crowded.read().join(waiting, _KEY, "left_semi")
+            needed = needed.join(waiting, _KEY, "left_anti").unionByName(kept)
+        self.crowded.replace(needed)
+
 
 def match_deliveries(
     logged_views: DataFrame,
@@ -15,14 +64,14 @@ def match_deliveries(
     crowded: DataFrame | None = None,
     min_delay: int = -60,
     max_delay: int = 600,
-    lateness: str = "30 minutes",
+    lateness: str = LOG_ALLOWANCE,
 ) -> DataFrame:
     """Pair each logged view with the messages of the same id and start that arrived soon after its end.
 
     Both streams are watermarked and the delay is bounded, so Spark drops a record's state once no
     partner can come. ``lateness`` must cover the time a sender takes to hand in a log file.
     ``crowded``, from ``crowded_views``, spreads views with very many copies over several tasks;
-    it must stay the same for the life of a checkpoint.
+    a view's lanes must not change while it has records in the state.
     """
     lines = logged_views.select("file_name", "line_no", *_key(), period_start("end_timestamp", 1).alias("ended"))
     messages = topic_views.select(
@@ -52,14 +101,15 @@ def match_deliveries(
 def crowded_views(logged_views: DataFrame, topic_views: DataFrame, tasks: int) -> DataFrame:
     """The views whose copies exceed one task's share of either source, and the lanes each needs.
 
-    There are fewer than ``2 * tasks`` of them. Batch samples will do as input: lanes only decide
-    which task pairs two records, never whether they are paired.
+    There are fewer than ``2 * tasks`` of them. Lanes only decide which
+    task pairs two records, never whether they are paired.
     """
 
     def lanes(views: DataFrame, side: str) -> DataFrame:
         copies = views.groupBy(*_key()).count()
         share = F.col("count") / copies.agg(F.sum("count")).scalar()
-        return copies.select(*_KEY, F.ceil(share * tasks).alias(f"{side}_lanes")).where(F.col(f"{side}_lanes") > 1)
+        needed = F.least(F.ceil(share * tasks), "count").alias(f"{side}_lanes")
+        return copies.select(*_KEY, needed).where(F.col(f"{side}_lanes") > 1)
 
     return lanes(logged_views, "line").join(lanes(topic_views, "message"), _KEY, "full")
 

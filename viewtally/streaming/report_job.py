@@ -5,13 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from viewtally.jobs.stored_report import read_report, report_table
 from viewtally.operators.records import SIX_FIELD_RULES, Rules, accepted, rejected
 from viewtally.operators.report import with_partition_columns
-from viewtally.schemas import REPORT_PARTITIONS, STORED_REPORT_SCHEMA
+from viewtally.schemas import REPORT_PARTITIONS
 from viewtally.sources.campaign_csv import read_campaign_csv
 from viewtally.sources.folders import Folder
-from viewtally.sources.versioned import read_table
 from viewtally.streaming import running
+from viewtally.streaming.late_capture import LateCapturingReport
+from viewtally.streaming.offset_ledger import OffsetLedger
 from viewtally.streaming.running import AS_MESSAGES_COME, EVERY_MINUTE, UNTIL_CAUGHT_UP, Trigger
 from viewtally.streaming.upsert import UpsertedReport
 from viewtally.streaming.windows import LATENESS, minute_report
@@ -29,7 +31,8 @@ class ReportJob:
         drop_repeats: count views that are equal in all six fields once.
         hourly_folders: give the report a folder per network and hour instead of per network and minute.
         keep_late: upsert each micro-batch instead of appending closed minutes, so that minutes show at
-            once and no view is too late. Such a report always has hourly folders.
+            once and no view is too late.
+        capture_late: store the views that come for a closed minute in ``late`` instead of dropping them.
     """
 
     campaign_csv: str
@@ -39,10 +42,13 @@ class ReportJob:
     drop_repeats: bool = False
     hourly_folders: bool = False
     keep_late: bool = False
+    capture_late: bool = False
 
     def __post_init__(self):
         if self.keep_late and self.drop_repeats:
             raise ValueError("Repeats can be dropped only while minutes close, or every view would be remembered")
+        if self.capture_late and (self.keep_late or self.drop_repeats):
+            raise ValueError("Late views can be captured only from the plain report of closed minutes")
 
     @property
     def report_path(self) -> str:
@@ -52,6 +58,10 @@ class ReportJob:
     def quarantine_path(self) -> str:
         return f"{self.output}/quarantine"
 
+    @property
+    def report_checkpoint(self) -> str:
+        return f"{self.output}/checkpoints/report"
+
     def run(self, messages: DataFrame, live: bool = False) -> None:
         """Process the waiting messages and return, or with ``live`` go on, updating the report every minute.
 
@@ -59,6 +69,18 @@ class ReportJob:
         """
         running.supervise(*self.start(messages, EVERY_MINUTE if live else UNTIL_CAUGHT_UP))
 
+    def run_checked(self, messages: DataFrame, held: DataFrame, live: bool = False, allow_loss: bool = False) -> None:
+        """``run`` for a source that lets messages expire. ``held`` is a batch of those that it still has.
+
+        If unread offsets have expired since the last run, this fails before any stream starts. With ``allow_loss``
+        it stores their ranges in ``lost_offsets`` and goes on.
+        """
+        ledger, trigger = OffsetLedger(messages.sparkSession, self.output), EVERY_MINUTE if live else UNTIL_CAUGHT_UP
+        ledger.check(held, allow_loss)
+        queries = self.start(messages, trigger)
+        with running.stopping(*queries):
+            running.supervise(*queries, ledger.start(messages, trigger))
+
     def start(self, messages: DataFrame, trigger: Trigger) -> tuple[StreamingQuery, StreamingQuery]:
         """Start the report on ``trigger``, and the quarantine, which waits for no clock."""
         report = self.start_report(messages, trigger)
@@ -71,16 +93,17 @@ class ReportJob:
     def start_report(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start the report stream alone."""
         spark = messages.sparkSession
-        if Folder(spark, self.report_path).has("_spark_metadata" if self.keep_late else "versions"):
-            raise ValueError(f"{self.report_path} was begun with keep_late={not self.keep_late}")
+        self._require_same_kind(spark)
         views, campaigns = accepted(messages, self.rules), read_campaign_csv(spark, self.campaign_csv)
         if self.keep_late:
-            return UpsertedReport(spark, campaigns, self.output).start(views, trigger)
+            return UpsertedReport(spark, campaigns, self.output, self.hourly_folders).start(views, trigger)
+        if self.capture_late:
+            return LateCapturingReport(campaigns, self.output, self.lateness, self.hourly_folders).start(views, trigger)
         report = minute_report(views, campaigns, self.lateness, self.drop_repeats)
         # One file per folder instead of one per state partition. A folder has one row per minute and campaign.
         by_folder = with_partition_columns(report, self.hourly_folders).repartition(*REPORT_PARTITIONS)
         writer = running.parquet_sink(by_folder, self.report_path, REPORT_PARTITIONS)
-        return running.start(spark, writer, f"{self.output}/checkpoints/report", trigger, large_state=self.drop_repeats)
+        return running.start(spark, writer, self.report_checkpoint, trigger, large_state=self.drop_repeats)
 
     def start_quarantine(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start the quarantine stream alone."""
@@ -89,4 +112,15 @@ class ReportJob:
 
     def read_report(self, spark: SparkSession) -> DataFrame:
         """The minutes written so far. A filter on the two folder columns skips all other folders."""
-        return read_table(spark, self.report_path, STORED_REPORT_SCHEMA)
+        return read_report(spark, self.report_path)
+
+    def _require_same_kind(self, spark: SparkSession) -> None:
+        """A checkpoint fits only the way of treating late views that it was begun with."""
+        checkpoints = Folder(spark, f"{self.output}/checkpoints")
+        kind = f"keep_late={self.keep_late}, capture_late={self.capture_late}"
+        if checkpoints.has("kind") and (begun_with := checkpoints.read_text("kind")) != kind:
+            raise ValueError(f"{self.report_path} was begun with {begun_with}")
+        if not (self.keep_late or self.capture_late) and report_table(spark, self.report_path).exists():
+            raise ValueError(f"{self.report_path} was drained or written by a batch job, so no stream can append to it")
+        if not checkpoints.has("kind"):
+            checkpoints.publish_text("kind", kind)

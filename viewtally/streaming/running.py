@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewtally.session import is_local, session_settings
 from viewtally.sources.folders import Folder
+from viewtally.sources.replay import Replay
 from viewtally.streaming.progress import ProgressLog
 from viewtally.workspace import new_folder
 
@@ -90,6 +91,15 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
+def deliver_one_by_one(replay: Replay, *queries: StreamingQuery) -> None:
+    """Release each waiting delivery once the running queries have caught up with the one before, then stop them."""
+    with stopping(*queries):
+        for delivery in replay.waiting():
+            replay.release(delivery)
+            for query in queries:
+                catch_up(query)
+
+
 def start_table(
     rows: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, large_state: bool = False
 ) -> StreamingQuery:
@@ -109,6 +119,12 @@ def drain(rows: DataFrame, folder: str | None = None, large_state: bool = False)
     return spark.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
+def last_batches(checkpoint: Folder) -> list[int | None]:
+    """The last micro-batch that a stream has begun, and the last that it has finished."""
+    numbers = [[int(name.split("/")[1]) for name in checkpoint.glob(f"{log}/[0-9]*")] for log in ("offsets", "commits")]
+    return [max(logged, default=None) for logged in numbers]
+
+
 def state_partitions(spark: SparkSession) -> int:
     """Into how many partitions a new stream divides its state, for good: as the session says, or else one per core.
 

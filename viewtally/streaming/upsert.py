@@ -6,22 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.jobs.stored_report import add_to_report, report_table
 from viewtally.operators.report import minute_report, with_partition_columns
-from viewtally.schemas import REPORT_COLUMNS, REPORT_PARTITIONS, REPORTED_FIELDS, VIEW_SCHEMA
-from viewtally.sources.versioned import Change
+from viewtally.schemas import REPORT_COLUMNS, REPORTED_FIELDS, VIEW_SCHEMA
+from viewtally.sources.stored_table import Change
 from viewtally.streaming import running
 from viewtally.streaming.running import UNTIL_CAUGHT_UP, Trigger
 from viewtally.workspace import no_rows
 
 
 class UpsertedReport:
-    """Adds each micro-batch to a report with hourly folders; the stream itself holds no state.
+    """Adds each micro-batch to the folders of the minutes that it changes; the stream itself holds no state.
 
-    The table records the last batch it took in, so a batch repeated after a restart is skipped.
+    The table records the last batch it took in, so a batch repeated after a restart is skipped. With
+    ``hourly_folders`` there are fewer files, but each batch rewrites whole hours.
     """
 
-    def __init__(self, spark: SparkSession, campaigns: DataFrame, output: str):
+    def __init__(self, spark: SparkSession, campaigns: DataFrame, output: str, hourly_folders: bool = False):
         self._spark, self._campaigns, self._checkpoint = spark, campaigns, f"{output}/checkpoint"
-        self._table = report_table(spark, f"{output}/report")
+        self._table, self._hourly_folders = report_table(spark, f"{output}/report"), hourly_folders
 
     def start(self, views: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start upserting a stream of valid views."""
@@ -30,14 +31,14 @@ class UpsertedReport:
 
     def add_batch(self, views: DataFrame, batch_id: int) -> None:
         """Upsert the rows that one micro-batch changes."""
-        add_to_report(self._table, self._rows_of(views), Change("stream", batch_id))
+        notes = {"hourly_folders": self._hourly_folders}
+        add_to_report(self._table, self._rows_of(views), Change("stream", batch_id), notes)
 
     def read(self) -> DataFrame:
         """The report so far; ``delivery_count`` is the number of batches that added to a row."""
         rows = self._table.read() if self._table.exists() else self._rows_of(no_rows(self._spark, VIEW_SCHEMA))
-        return rows.drop(*REPORT_PARTITIONS)
+        return rows.select(*REPORT_COLUMNS, "delivery_count")
 
     def _rows_of(self, views: DataFrame) -> DataFrame:
-        report = minute_report(views, self._campaigns)
-        rows = report.select(*REPORT_COLUMNS, F.lit(1).cast("long").alias("delivery_count"))
-        return with_partition_columns(rows, hourly_folders=True)
+        rows = minute_report(views, self._campaigns).withColumn("delivery_count", F.lit(1).cast("long"))
+        return with_partition_columns(rows, self._hourly_folders)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.means import avg_duration, summed_totals, view_totals
 from viewtally.functions.times import DAY, HOUR, period_start
 from viewtally.operators.campaigns import credit_networks
-from viewtally.operators.report import report_rows, window_totals
+from viewtally.operators.report import report_of_totals, window_totals
 from viewtally.schemas import TIME_FIELDS, VIEW_FIELDS
 
 LATENESS = "10 seconds"
@@ -50,7 +50,7 @@ def minute_report(
     views: DataFrame, campaigns: DataFrame, lateness: str = LATENESS, drop_repeats: bool = False
 ) -> DataFrame:
     """The report rows of each minute, once it has closed."""
-    return report_rows(credit_networks(closed_minutes(views, lateness, drop_repeats), campaigns))
+    return report_of_totals(closed_minutes(views, lateness, drop_repeats), campaigns)
 
 
 def sliding_report(views: DataFrame, campaigns: DataFrame, minutes: int = 5, lateness: str = LATENESS) -> DataFrame:
