@@ -6,6 +6,7 @@ from tests.llm.builders import prose, table, with_clashing_columns
 from viewtally.llm import bpe, tables
 from viewtally.workspace import staged
 
+NUMBER, TEXT = pa.int64(), pa.string()
 FOOTER = prose(900, 6, vocabulary=200)
 ITEM = prose(901, 20, vocabulary=200)
 
@@ -14,13 +15,16 @@ def clean_text(seed):
     return prose(seed, 300, vocabulary=200)
 
 
+def corpus(spark, texts):
+    rows = [(doc_id, text, None, "site" if doc_id else None, len(text) if text else None) for doc_id, text in texts]
+    return table(spark, rows, doc_id=NUMBER, text=TEXT, lang=TEXT, source=TEXT, n_chars=NUMBER)
+
+
 def write_corpus(spark, folder, texts, labels, items):
-    rows = [(doc_id, text, None, "site" if doc_id else None, text and len(text)) for doc_id, text in texts]
-    text, number = pa.string(), pa.int64()
     for name, stored in {
-        "documents": table(spark, rows, doc_id=number, text=text, lang=text, source=text, n_chars=number),
-        "labels": table(spark, labels, doc_id=number, quality=pa.int32(), toxic=pa.int32()),
-        "benchmark": table(spark, items, item_id=number, text=text),
+        "documents": corpus(spark, texts),
+        "labels": table(spark, labels, doc_id=NUMBER, quality=pa.int32(), toxic=pa.int32()),
+        "benchmark": table(spark, items, item_id=NUMBER, text=TEXT),
     }.items():
         stored.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
@@ -56,6 +60,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, vocabula
     assert bpe.decode(docs.where("doc_id = 7"), vocabulary).first().decoded.decode() == clean_text(7)
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_classifier", [3, 3, 4, None]),
+        ("line_dedup", [1, 2, 3, 3, 4, None]),
+        ("simhash_near_dedup", [1, 3, 4, None]),
+        ("benchmark_decontamination", [1, 2, 3, 3, 4]),
+        ("bpe_encoding", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, corpus_dir, name, kept):
+    repeated, leak = (3, clean_text(3)), (None, f"{clean_text(5)} {ITEM}")
+    docs = corpus(spark, [(1, None), (2, ""), repeated, repeated, (4, prose(4, 100_000, vocabulary=200)), leak])
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(docs), corpus_dir)
+    assert sorted((row.doc_id for row in result.collect()), key=str) == kept
+
+
 def test_the_sample_loses_its_bad_documents_and_keeps_most_others(spark, sample_dir):
     kept = {row.doc_id for row in corpus_pipeline.run(spark, sample_dir).select("doc_id").collect()}
     rated = tables.ratings(spark, sample_dir).collect()

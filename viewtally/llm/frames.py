@@ -14,7 +14,7 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even if ids are null or repeat. Only rows of equal id and text share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def spare_name(rows: DataFrame) -> str:
