@@ -1,9 +1,8 @@
 """From raw documents to the token ids of a training corpus, in five stages.
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared folder and read
-again, so a lost executor costs at most part of one stage. Null and empty texts go in the first stage, and all but
-one of repeated rows in the third. Each stage on its own treats odd rows as its operator documents, returns no rows
-for no rows, and ignores columns other than those of a document.
+again, so a lost executor costs at most part of one stage. Every stage takes texts whole however long they are,
+accepts nulls in any column, gives no rows for no rows, and ignores columns other than those of a document.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,29 +20,45 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are probably junk or toxic, by a model of the folder's rated documents."""
+    """Drop the documents that are probably junk or toxic, by a model of the folder's rated documents.
+
+    Null, empty and blank texts go. A document that is exactly as likely clean as not stays, and so do repeated rows.
+    """
     model = train_quality_model(tables.documents(spark, sf_dir), tables.ratings(spark, sf_dir))
     return grade_documents(docs, model, tables.CLEAN_GRADE).where("accepted").select(*DOCUMENT_COLUMNS)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are common in a document's source, and count its characters anew. No row goes."""
+    """Remove the lines that are common in a document's source, and count its characters anew. No row goes.
+
+    Null and empty texts stay as they are, and a text of nothing but common lines becomes empty. Null sources form
+    one source, each repeat of a row counts as a page, and a line exactly at the boilerplate ratio stays.
+    """
     cleaned = drop_boilerplate(docs.select(*DOCUMENT_COLUMNS), host="source")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with nearly equal SimHash fingerprints, keep one of the smallest id."""
+    """Of each group of documents with nearly equal SimHash fingerprints, keep one of the smallest id.
+
+    Null and empty texts form one group. Of a repeated row one copy stays, and a null id only if its group has no other.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark.
+
+    Exactly four fifths of an item's shingles are enough. Null and empty texts stay; repeated rows stay or go together.
+    """
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), tables.benchmark(spark, sf_dir))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids`` and ``n_tokens``, and ``round_trips``: whether they decode to its text."""
+    """Each document's ``token_ids`` and ``n_tokens``, and ``round_trips``: whether they decode to its text.
+
+    Null and empty texts have no tokens, and each repeat of a row is encoded.
+    """
     encoded = bpe.encode(docs.select(*DOCUMENT_COLUMNS), read_vocabulary(), round_trip=True)
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
