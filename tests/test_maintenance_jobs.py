@@ -76,6 +76,7 @@ def test_late_views_are_merged_once_per_change(spark, report, campaigns):
         stored_report.merge_late_views(report, window_totals(late), campaigns, Change(change))
         merged = report.read().where("campaign_id = 3").select("avg_duration", "total_count", "late_count")
         assert rows_of(merged) == [expected]
+    assert plain_rows(spark, report.path, "late_count") == [(0,)] * 4 + [(4,)]
     assert folders_of(before & set(report.read().inputFiles())) == [("21", "00-00"), ("21", "00-01"), ("21", "00-02")]
 
 

@@ -114,3 +114,10 @@ def test_changes_and_notes_are_remembered_until_the_table_is_replaced(spark, tab
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()
+
+
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, tmp_path).replace(rows(spark, "(1, 'a')"))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]

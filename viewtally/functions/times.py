@@ -53,11 +53,6 @@ def minute_key(time: Column | str) -> Column:
     return F.translate(F.substring_index(_utc_text(time), ":", 2), " :", "--")
 
 
-def minute_key_start(key: Column | str) -> Column:
-    """The instant at which the minute of this name begins."""
-    return F.regexp_replace(key, r"-(\d\d)-(\d\d)\z", " $1:$2:00Z").try_cast("timestamp")
-
-
 def minute_key_date(key: Column | str) -> Column:
     """The date part of a minute key."""
     return F.substring_index(key, "-", 3).try_cast("date")

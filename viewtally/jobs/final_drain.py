@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.means import TOTALS
 from viewtally.jobs.stored_report import WITHOUT_REPEATS, read_report, report_table
-from viewtally.operators.report import report_of_totals, window_totals, with_partition_columns
+from viewtally.operators.report import report_of_totals, stored_rows, window_totals
 from viewtally.schemas import REPORT_PARTITIONS, STORED_REPORT_SCHEMA, VIEW_SCHEMA
 from viewtally.sources.campaign_csv import read_campaign_csv
 from viewtally.sources.folders import Folder, literal_path
@@ -34,7 +34,7 @@ def drain_open_minutes(spark: SparkSession, job: ReportJob) -> DataFrame:
     if not report.exists():
         totals = checkpointed(_open_totals(spark, job))
         drained = report_of_totals(totals, read_campaign_csv(spark, job.campaign_csv))
-        drained, closed = with_partition_columns(drained, job.hourly_folders), job.read_report(spark)
+        drained, closed = stored_rows(drained, job.hourly_folders), job.read_report(spark)
         touched = checkpointed(drained.select(*REPORT_PARTITIONS).union(_folders_with_strays(spark, job.report_path)))
         folder = F.struct(*REPORT_PARTITIONS)
         kept = closed.join(touched.select(folder.alias("touched")), folder == F.col("touched"), "left_semi")

@@ -14,9 +14,9 @@ from viewtally.operators.report import (
     backfilled_totals,
     report_of_totals,
     roll_up_to_hours,
+    stored_rows,
     totals_and_rejects,
     window_totals,
-    with_partition_columns,
 )
 from viewtally.schemas import REPORT_COLUMNS, REPORT_KEY, REPORT_PARTITIONS, REPORTED_FIELDS, STORED_REPORT_SCHEMA
 from viewtally.sources.campaign_csv import read_campaign_csv
@@ -60,7 +60,7 @@ def store(report: DataFrame, path: str, hourly_folders: bool = False, treatments
     """Write report rows, replacing whatever report was there."""
     table = report_table(report.sparkSession, path)
     notes = {"hourly_folders": hourly_folders, **dict.fromkeys(treatments, True)}
-    table.replace(with_partition_columns(report, hourly_folders), notes=notes)
+    table.replace(stored_rows(report, hourly_folders), notes=notes)
     return table
 
 
@@ -218,7 +218,7 @@ def _replace_days(table: StoredTable, rows: DataFrame, since: date | None, verif
 
 
 def _in_folders_of(report: StoredTable, rows: DataFrame) -> DataFrame:
-    return with_partition_columns(rows, report.notes().get("hourly_folders", False))
+    return stored_rows(rows, report.notes().get("hourly_folders", False))
 
 
 def _folders_between(network_id: int | None, from_minute: str, until_minute: str) -> list[str]:

@@ -93,11 +93,14 @@ def backfilled_totals(topic_views: DataFrame, logged_views: DataFrame) -> DataFr
     return window_totals(views, extra=[F.count_if("logged").alias("backfilled_count")])
 
 
-def with_partition_columns(report: DataFrame, hourly_folders: bool = False) -> DataFrame:
-    """Copy network and minute to the columns that become folders, so that the files keep them too.
+def stored_rows(report: DataFrame, hourly_folders: bool = False) -> DataFrame:
+    """Report rows as they are stored, with network and minute copied to the columns that become folders.
 
-    With ``hourly_folders`` the minute is cut to its hour, which gives a sixtieth of the folders.
+    With ``hourly_folders`` the minute is cut to its hour, which gives a sixtieth of the folders. Every row has a
+    ``late_count`` from the start, so that all files keep the same columns when late views are merged into some.
     """
+    if "late_count" not in report.columns:
+        report = report.withColumn("late_count", F.lit(0).cast("long"))
     minute = minute_key_hour("minute_timestamp") if hourly_folders else F.col("minute_timestamp")
     return report.withColumns({"network_id_part": F.col("network_id"), "minute_timestamp_part": minute})
 

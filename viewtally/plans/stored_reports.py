@@ -93,7 +93,7 @@ def report_late_merge(spark: SparkSession, data_dir: str, lateness_seconds: int
 
     late = F.col("late_count")
     action = F.when(late == 0, "kept").when(late == F.col("total_count"), "inserted").otherwise("updated")
-    return table.read().fillna(0, "late_count").select(*REPORT_COLUMNS, late, action.alias("merge_action"))
+    return table.read().select(*REPORT_COLUMNS, late, action.alias("merge_action"))
 
 
 _LATE_COUNT = ", count(*) FILTER (msg_timestamp > start_minute + INTERVAL 70 SECOND) AS late_count"

@@ -40,6 +40,7 @@ STORED_REPORT_SCHEMA = StructType(
         StructField("avg_duration", DoubleType()),
         StructField("total_count", LongType()),
         StructField("window_start", TimestampType()),
+        StructField("late_count", LongType()),
         StructField("network_id_part", IntegerType()),
         StructField("minute_timestamp_part", StringType()),
     ]

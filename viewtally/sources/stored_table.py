@@ -108,7 +108,9 @@ class StoredTable:
         return self.read().join(wanted.select(partition.alias("wanted")), partition == F.col("wanted"), "left_semi")
 
     def replace(self, rows: DataFrame, **options) -> None:
-        """Make ``rows`` the whole content."""
+        """Make ``rows`` the whole content. A folder that something else has filled is left alone."""
+        if not self.exists() and self._folder.glob("*"):
+            raise FileExistsError(f"{self.path} holds files that were not written as a stored table")
         self._write(rows, "table", **options)
 
     def replace_partitions(self, partitions_of: DataFrame, rows: DataFrame, **options) -> None:

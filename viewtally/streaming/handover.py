@@ -36,7 +36,7 @@ class ContinuedReport:
         if not self.table.exists():
             views = archive.dropna(subset=["view_id", *TIME_FIELDS])
             self._counted.replace(_with_identity(views).select(*_IDENTITY))
-            self.table.replace(_stored_rows(minute_report(views, self._campaigns), F.lit(0)))
+            self.table.replace(_by_day(minute_report(views, self._campaigns), F.lit(0)))
 
     def start(self, views: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start adding the closed minutes of a stream of valid views."""
@@ -52,7 +52,7 @@ class ContinuedReport:
             known = self._counted.read(partitions_of=views).join(views, _IDENTITY, "left_semi").distinct()
             marked = views.join(known.withColumn("in_history", F.lit(True)), _IDENTITY, "left")
             closed = self._minutes.add(marked, is_timely & F.col("in_history").isNull(), batch_id)
-        rows = _stored_rows(report_of_totals(closed, self._campaigns), F.col("total_count"))
+        rows = _by_day(report_of_totals(closed, self._campaigns), F.col("total_count"))
         add_to_report(self.table, rows, Change("stream", batch_id))
 
 
@@ -61,5 +61,5 @@ def _with_identity(views: DataFrame) -> DataFrame:
     return views.withColumns({"start_second": F.unix_seconds(start), "start_date": utc_date(start)})
 
 
-def _stored_rows(report: DataFrame, streamed: Column) -> DataFrame:
+def _by_day(report: DataFrame, streamed: Column) -> DataFrame:
     return report.withColumns({"streamed_count": streamed.cast("long"), "report_date": utc_date("window_start")})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.jobs.stored_report import add_to_report, report_table
-from viewtally.operators.report import report_of_totals, with_partition_columns
+from viewtally.operators.report import report_of_totals, stored_rows
 from viewtally.sources.stored_table import Change, StoredTable
 from viewtally.streaming import running
 from viewtally.streaming.open_minutes import OpenMinutes
@@ -39,5 +39,5 @@ class LateCapturingReport:
             late = views.where(is_late).withColumns({"closed_before": closed_before, "batch_id": F.lit(batch_id)})
             self._late.append(late, change=change)
             closed = self._minutes.add(views, ~is_late, batch_id)
-        rows = with_partition_columns(report_of_totals(closed, self._campaigns), self._hourly_folders)
+        rows = stored_rows(report_of_totals(closed, self._campaigns), self._hourly_folders)
         add_to_report(self._report, rows, change, {"hourly_folders": self._hourly_folders})

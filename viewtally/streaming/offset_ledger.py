@@ -1,11 +1,14 @@
 """Noticing, and keeping a record of, the messages that expire at the broker while a job is stopped."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from viewtally.operators.maintenance import POSITION
+from viewtally.sources.folders import Folder
 from viewtally.sources.stored_table import Change, StoredTable
 from viewtally.streaming import running
 from viewtally.streaming.running import UNTIL_CAUGHT_UP, Trigger
@@ -30,6 +33,7 @@ class OffsetLedger:
         self._spark, self._checkpoint = spark, f"{output}/checkpoints/positions"
         self._positions = StoredTable(spark, f"{output}/positions")
         self._losses = StoredTable(spark, f"{output}/lost_offsets")
+        self._runs = Folder(spark, f"{output}/checkpoints/runs")
 
     def positions(self) -> DataFrame:
         """Per ``run``, counted from 1, and partition: the first and last offset read, and the ``message_count``."""
@@ -44,6 +48,8 @@ class OffsetLedger:
 
         Offsets between the two are lost. That is an error, unless ``allow_loss`` lets it be recorded instead.
         """
+        if not self._positions.exists():
+            return
         ends = self.positions().unionByName(self.losses(), allowMissingColumns=True)
         due = ends.groupBy("msg_partition").agg((F.max("last_offset") + 1).alias("first_offset"))
         gone = held.groupBy("msg_partition").agg((F.min("msg_offset") - 1).alias("last_offset"))
@@ -56,8 +62,8 @@ class OffsetLedger:
 
     def start(self, messages: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Begin a new run, and start noting the positions that it reads."""
-        run = self._losses.notes().get("runs", 0) + 1
-        self._losses.append(self.losses().limit(0), notes={"runs": run})
+        run = len(self._runs.glob("[0-9]*")) + 1
+        self._runs.publish_text(str(run), datetime.now(timezone.utc).isoformat())
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
             offset, keys = F.col("msg_offset"), ["run", "msg_partition"]

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.jobs.stored_report import read_report, report_table
 from viewtally.operators.records import SIX_FIELD_RULES, Rules, accepted, rejected
-from viewtally.operators.report import with_partition_columns
+from viewtally.operators.report import stored_rows
 from viewtally.schemas import REPORT_PARTITIONS
 from viewtally.sources.campaign_csv import read_campaign_csv
 from viewtally.sources.folders import Folder
@@ -101,7 +101,7 @@ class ReportJob:
             return LateCapturingReport(campaigns, self.output, self.lateness, self.hourly_folders).start(views, trigger)
         report = minute_report(views, campaigns, self.lateness, self.drop_repeats)
         # One file per folder instead of one per state partition. A folder has one row per minute and campaign.
-        by_folder = with_partition_columns(report, self.hourly_folders).repartition(*REPORT_PARTITIONS)
+        by_folder = stored_rows(report, self.hourly_folders).repartition(*REPORT_PARTITIONS)
         writer = running.parquet_sink(by_folder, self.report_path, REPORT_PARTITIONS)
         return running.start(spark, writer, self.report_checkpoint, trigger, large_state=self.drop_repeats)
 

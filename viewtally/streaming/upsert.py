@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.jobs.stored_report import add_to_report, report_table
-from viewtally.operators.report import minute_report, with_partition_columns
+from viewtally.operators.report import minute_report, stored_rows
 from viewtally.schemas import REPORT_COLUMNS, REPORTED_FIELDS, VIEW_SCHEMA
 from viewtally.sources.stored_table import Change
 from viewtally.streaming import running
@@ -41,4 +41,4 @@ class UpsertedReport:
 
     def _rows_of(self, views: DataFrame) -> DataFrame:
         rows = minute_report(views, self._campaigns).withColumn("delivery_count", F.lit(1).cast("long"))
-        return with_partition_columns(rows, self._hourly_folders)
+        return stored_rows(rows, self._hourly_folders)
