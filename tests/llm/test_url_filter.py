@@ -33,6 +33,14 @@ def test_the_cascade_corrects_every_false_positive(spark):
     assert universe.where(cascade.contains(F.col("key")) != is_listed).isEmpty()
 
 
+def test_a_vast_universe_makes_no_level_larger_than_the_first(spark):
+    universe = spark.range(2_000_000).select(F.col("id").alias("key"))
+    is_listed = F.col("key") < 50
+    cascade = BloomCascade(universe.where(is_listed), universe, min_level_bits=64)
+    assert max(level.size for level in cascade.levels) == cascade.levels[0].size <= 4 * 16 * 50
+    assert universe.where(cascade.contains(F.col("key")) != is_listed).isEmpty()
+
+
 def test_many_rules_in_several_passes_equal_brute_force(spark):
     draw = random.Random(0)
 

@@ -52,24 +52,25 @@ class _Level:
 class BloomCascade:
     """Tells the ``listed`` keys from all others of a ``universe``. Both have a non-null column ``key``.
 
-    The universe may repeat keys and include listed ones. It is read once, and only what passes the first level is
-    shuffled. The first level takes two bytes per listed key, and no later level is larger than the first.
+    The universe may repeat keys and include listed ones. Only what passes the first level is shuffled. That level
+    takes two bytes per listed key, and no later one may be larger. If a vast universe gives it too many false
+    positives for that, it is built again at twice the size, which leaves a sixteenth of them.
     """
 
     def __init__(self, listed: DataFrame, universe: DataFrame, min_level_bits: int = MIN_LEVEL_BITS):
-        self.levels: list[_Level] = []
-        held, count = listed, listed.count()
-        largest = max(count * FIRST_LEVEL_BITS_PER_KEY, min_level_bits)
+        key, size = F.col("key"), max(listed.count() * FIRST_LEVEL_BITS_PER_KEY, min_level_bits)
         with staging(listed.sparkSession) as scratch:
-            others = universe
+            while True:
+                self.levels = [_Level.of(listed, 0, size)]
+                held = scratch(universe.where(self.levels[0].passes(key)).distinct().join(listed, "key", "left_anti"))
+                if (count := held.count()) * LATER_LEVEL_BITS_PER_KEY <= size:
+                    break
+                size *= 2
+            others = listed
             while count:
-                wanted = count * LATER_LEVEL_BITS_PER_KEY if self.levels else largest
-                level = _Level.of(held, len(self.levels), max(wanted, min_level_bits))
-                mistaken = others.where(level.passes(F.col("key")))
-                if not self.levels:
-                    mistaken = mistaken.distinct().join(listed, "key", "left_anti")
+                level = _Level.of(held, len(self.levels), max(count * LATER_LEVEL_BITS_PER_KEY, min_level_bits))
                 self.levels.append(level)
-                held, others = scratch(mistaken), held
+                held, others = scratch(others.where(level.passes(key))), held
                 count = held.count()
 
     def contains(self, key: Column) -> Column:
