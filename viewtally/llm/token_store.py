@@ -16,7 +16,7 @@ import hashlib
 import json
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
@@ -42,7 +42,9 @@ DICTIONARY_SAMPLE = 2000
 SHORT_TEXT_BYTES = 8192
 
 _LEVEL = 3
-_CACHED_WORDS = 500_000
+_BLOCK_BYTES = 8 << 20
+_WORDS_AT_ONCE = 512
+_CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 32
 _INDEX = "doc_id long, start long, n_tokens long, file string, offset long, length long"
 
@@ -83,7 +85,8 @@ class TokenStore:
         shared = self._spark.sparkContext.broadcast((definition, end_id, dictionary))
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         with staging(self._spark) as scratch:
-            entries = scratch(map_partitions(ordered, partial(_write_shard, self._frames.uri, shared), _INDEX))
+            write_shard = partial(_write_shard, self._frames.uri, shared)
+            entries = scratch(map_partitions(ordered, write_shard, _INDEX, _BLOCK_BYTES))
             self._with_global_start(entries).write.parquet(f"{self._path}/index")
         manifest = {
             "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
@@ -152,10 +155,9 @@ class _Serializer:
     def serialize(self, texts: pa.BinaryArray) -> list[bytes]:
         """The ids of each text, followed by the end id."""
         if not self._encodes_words_apart():
-            return [self._encode(text) + self._end for text in texts.to_pylist()]
-        table, known = WordTable.of(texts), self._known_words.get
-        word_ids = [known(word) or self._learn(word) for word in table.words.to_numpy(zero_copy_only=False)]
-        ids = table.spread(_deserialized(word_ids, self.id_type))
+            return [ids + self._end for ids in self._encode(texts.to_pylist(), at_once=1)]
+        table = WordTable.of(texts)
+        ids = table.spread(_deserialized(self._word_ids(table.words.to_numpy(zero_copy_only=False)), self.id_type))
         values = ids.flatten().to_numpy()
         return [values[start:end].tobytes() + self._end for start, end in pairwise(ids.offsets.to_numpy())]
 
@@ -166,15 +168,20 @@ class _Serializer:
         only_special = all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         return is_usual and only_special and self._tokenizer.normalizer is None
 
-    def _learn(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self._known_words) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
-            self._known_words[word] = ids
-        return ids
-
-    def _encode(self, text: bytes) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, self.id_type).tobytes()
+    def _word_ids(self, words: np.ndarray) -> list[bytes]:
+        word_ids = list(map(self._known_words.get, words))
+        unknown = [place for place, ids in enumerate(word_ids) if ids is None]
+        for place, word, ids in zip(unknown, words[unknown], self._encode(words[unknown], _WORDS_AT_ONCE)):
+            word_ids[place] = ids
+            if len(self._known_words) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
+                self._known_words[word] = ids
+        return word_ids
+
+    def _encode(self, texts: Sequence[bytes], at_once: int) -> Iterator[bytes]:
+        for first in range(0, len(texts), at_once):
+            decoded = [text.decode(errors="replace") for text in texts[first : first + at_once]]
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                yield np.array(encoding.ids, self.id_type).tobytes()
 
 
 @lru_cache(maxsize=1)
