@@ -130,6 +130,14 @@ def test_a_drained_report_takes_in_released_views_once_and_is_aged(topic, source
     assert rows_in("aged", "grain", "network_id", "total_count") == [("day", 21, 1), ("day", 56, 1)]
 
 
+def test_a_handover_can_be_run_again(topic, source, tmp_path, campaign_csv, rows_in):
+    archive = f"{write_tables(tmp_path / 'past', view_archive=[view()])}/view_archive.parquet"
+    topic.send(record(), record(view_id="new"), record("00:05:00"))
+    for _ in range(2):
+        run(f"handover {source} --archive {archive} --campaigns {campaign_csv} --output {tmp_path}/job")
+    assert rows_in("job/report", "total_count", "streamed_count") == [(2, 1)]
+
+
 def test_a_backfill_takes_the_first_line_of_each_lost_view(topic, source, tmp_path, campaign_csv, rows_in):
     topic.send(record(seconds=10))
     lines = [record(seconds=99), record(seconds=50, view_id="lost"), record(seconds=20, view_id="lost")]

@@ -15,6 +15,7 @@ from tests.streams import finish, forget_last_commit, rows_in_state, rows_read,
 from viewtally.jobs import stored_report
 from viewtally.operators.records import FIVE_FIELD_RULES, Rules
 from viewtally.plans.messages import stream_quarantine, valid_views
+from viewtally.plans.report_streams import stream_plausible_report
 from viewtally.schemas import REPORT_COLUMNS
 from viewtally.session import session_settings
 from viewtally.sources import tables
@@ -138,6 +139,12 @@ def test_a_fast_clock_closes_minutes_early_unless_it_is_refused(spark, topic, jo
     assert report_of(job, spark) == [("2024-04-01-00-00", 21, 1, 10.0, reported)]
 
 
+def test_views_refused_as_implausible_are_quarantined(spark, topic, job):
+    topic.send(record(seconds=-1), record("00:30:00"), record(), arrival="00:00:20")
+    stream_plausible_report(spark, topic.data_dir, output=job.output)
+    assert reasons_of(job, spark) == ["future_start", "reversed_times"]
+
+
 def test_a_batch_that_drops_late_views_is_logged_as_a_warning(topic, job, caplog):
     for start in ("00:05:00", "00:00:05"):
         topic.send(record(start))
