@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The largest table that is ever broadcast.
-BROADCAST_BYTES = 24 << 20
+# The largest table that is ever broadcast. The hash table that Spark builds from it can take twice as much.
+BROADCAST_BYTES = 64 << 20
 
 
 def whole_text() -> Column:
