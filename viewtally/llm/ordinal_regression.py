@@ -152,16 +152,24 @@ def _relevance(features: Features, levels: np.ndarray) -> np.ndarray:
 
     Scaling by it (Wang and Manning, ACL 2012) lets rare but telling words outweigh common, indifferent ones.
     """
-    above, below, relevance = np.zeros((3, 2**FEATURE_BITS), np.float32)
-    np.add.at(above, features.columns, np.float32(1))
+    holding = _rows_holding(features, np.arange(len(levels)))
+    used = np.flatnonzero(holding)
+    holding, largest = holding[used], np.zeros(len(used), np.float32)
     for level in range(levels.max()):
-        columns, share = features.columns[np.repeat(levels == level, features.counts)], float(np.mean(levels <= level))
-        np.add.at(below, columns, np.float32(1))
-        np.subtract.at(above, columns, np.float32(1))
-        ratios = (below / share + _PRIOR_ROWS) / (above / (1 - share) + _PRIOR_ROWS)
-        np.maximum(relevance, np.abs(np.log(ratios)), out=relevance)
-    rarity = np.log((len(levels) + 1) / (below + above + 1))
-    return relevance * np.minimum(rarity / _FULL_RARITY, 1)
+        below, share = _rows_holding(features, np.flatnonzero(levels <= level))[used], float(np.mean(levels <= level))
+        ratios = (below / share + _PRIOR_ROWS) / ((holding - below) / (1 - share) + _PRIOR_ROWS)
+        largest = np.maximum(largest, np.abs(np.log(ratios)))
+    relevance = np.zeros(2**FEATURE_BITS, np.float32)
+    relevance[used] = largest * np.minimum(np.log((len(levels) + 1) / (holding + 1)) / _FULL_RARITY, 1)
+    return relevance
+
+
+def _rows_holding(features: Features, rows: np.ndarray) -> np.ndarray:
+    """How many of these rows have each column."""
+    holding, offsets = np.zeros(2**FEATURE_BITS, np.float32), arrays.offsets_of(features.counts)
+    for row in rows:
+        holding[features.columns[offsets[row] : offsets[row + 1]]] += 1
+    return holding
 
 
 def _scores(features: Features, entry_weights: np.ndarray) -> np.ndarray:

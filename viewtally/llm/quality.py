@@ -6,10 +6,10 @@ then graded where it is read, without a shuffle.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.llm.arrays import lengths_of, list_array
+from viewtally.llm.arrays import binary_array, offsets_of
 from viewtally.llm.frames import bounded_sample, broadcast_if_small, whole_text
 from viewtally.llm.ordinal_regression import Features, OrdinalModel, Training
 from viewtally.llm.workers import Columns, with_computed
@@ -18,6 +18,9 @@ from viewtally.workspace import staging
 MAX_TRAINING_ROWS = 15_000
 MAX_TRAINING_ENTRIES = 8_000_000
 
+_ENTRY = np.dtype([("column", "<i4"), ("value", "<f4")])
+_SAMPLE_PARTS = 8
+
 
 def train_quality_model(
     docs: DataFrame,
@@ -37,7 +40,8 @@ def train_quality_model(
 
     def featurize(texts: pa.BinaryArray) -> Columns:
         counts, columns, values = Features.of(texts)
-        return list_array(counts, columns), list_array(counts, values)
+        entries = np.rec.fromarrays([columns, values], _ENTRY)
+        return counts, binary_array(entries.view(np.uint8), offsets_of(counts) * _ENTRY.itemsize)
 
     rated = ratings.select("doc_id", F.col("grade").cast("double").alias("grade")).dropna()
     draw = F.xxhash64("doc_id", "grade")
@@ -45,19 +49,10 @@ def train_quality_model(
         usable = scratch(rated.join(docs.select("doc_id"), "doc_id", "left_semi").distinct())
         chosen = scratch(bounded_sample(usable, draw, max_rows))
         texts = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id")
-        examples = scratch(
-            with_computed(texts, whole_text().cast("binary"), featurize, "columns array<int>, values array<float>")
-            .withColumns({"draw": F.xxhash64(draw, "text"), "entries": F.size("columns")})
-            .drop("doc_id", "text")
-        )
-        sizes = examples.select("draw", "entries").where("entries > 0").distinct().orderBy("draw").limit(max_rows)
-        totals = sizes.select("draw", F.sum("entries").over(Window.orderBy("draw")).alias("total"))
-        fitting = scratch(totals.where(F.col("total") <= max_entries).select("draw"))
-        sample = examples.join(broadcast_if_small(fitting), "draw").dropDuplicates(["draw"]).toArrow().sort_by("draw")
-
-    columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
-    features = Features(lengths_of(columns), columns.flatten().to_numpy(), values.flatten().to_numpy())
-    return OrdinalModel.fit(features, sample["grade"].to_numpy(), training)
+        featurized = with_computed(texts, whole_text().cast("binary"), featurize, "size int, entries binary")
+        examples = scratch(featurized.select(F.xxhash64(draw, "text").alias("draw"), "grade", "size", "entries"))
+        features, grades = _gathered(examples.where(F.col("size") > 0), max_rows, max_entries)
+    return OrdinalModel.fit(features, grades, training)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
@@ -83,3 +78,17 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_
 
     schema = "expected_grade double, tail_probability double, accepted boolean"
     return with_computed(docs, whole_text().cast("binary"), grade, schema)
+
+
+def _gathered(examples: DataFrame, max_rows: int, max_entries: int) -> tuple[Features, np.ndarray]:
+    """The examples of the lowest draws that fit both bounds. They arrive in parts, so they are held only once."""
+    heads = examples.select("draw", "size", "grade").distinct().orderBy("draw").take(max_rows)
+    offsets = offsets_of([head.size for head in heads])
+    offsets = offsets[offsets <= max_entries]
+    heads, entries = heads[: len(offsets) - 1], np.empty(offsets[-1], _ENTRY)
+    if heads:
+        places = {head.draw: slice(start, start + head.size) for head, start in zip(heads, offsets)}
+        chosen = examples.where(F.col("draw") <= heads[-1].draw).dropDuplicates(["draw"])
+        for row in chosen.coalesce(_SAMPLE_PARTS).toLocalIterator():
+            entries[places[row.draw]] = np.frombuffer(row.entries, _ENTRY)
+    return Features(np.diff(offsets), entries["column"], entries["value"]), np.array([head.grade for head in heads])
