@@ -54,7 +54,7 @@ def test_a_crowd_that_is_split_into_tiles_counts_each_link_once(spark, without_b
     draw = np.random.default_rng(2)
     points = np.vstack([1 + 0.3 * draw.normal(size=(400, 16)), draw.normal(size=(300, 16)), np.ones((50, 16))])
     rows = [(vec_id, point, vec_id % 2) for vec_id, point in enumerate(points)]
-    settings = IndexSettings(target_recall=1, recall_queries=750, tile_size=64)
+    settings = IndexSettings(target_recall=1, recall_queries=750, tile_components=64 * 16)
     found = near_duplicate_vectors(vectors(spark, rows), settings=settings)
     assert in_order(found.collect()) == in_order(exact_result(rows))
 

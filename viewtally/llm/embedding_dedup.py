@@ -26,6 +26,8 @@ from viewtally.workspace import staged, staging
 MIN_COSINE = 0.93
 
 _BLOCK_COMPONENTS = 1 << 18
+_MIN_CENTROIDS = 8
+_VISITORS_PER_RESIDENT = 4
 _GUESTS_AT_ONCE = 128
 _BAND = ["label", "dimensions", "band"]
 _TILE = [*_BAND, "part", "lane"]
@@ -42,20 +44,22 @@ class IndexSettings:
     training_sample: int = 20_000
     # How many of those are compared with all rows to measure the recall.
     recall_queries: int = 500
-    # The wanted number of vectors in a cell of the largest label.
-    cell_size: int = 16
-    # About the most residents, and the most visitors, that one task holds at a time.
-    tile_size: int = 4096
+    # The wanted number of vectors in a cell of the largest label. Comparing that many costs about as much as
+    # shuffling one, so a finer grid would only send each vector to more cells.
+    cell_size: int = 256
+    # About the most vector components that one task holds of residents, and again of visitors.
+    tile_components: int = 1 << 20
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Traversal:
-    """A fitted grid, how many cells each vector visits, and the recall that this had against brute force."""
+    """A fitted grid, how many cells a vector visits, the recall of that against brute force, and the tiles' layout."""
 
     index: MultiIndex
     steps: int
     recall: float
+    tile_size: int
     cells_per_band: int
 
 
@@ -84,7 +88,7 @@ def near_duplicate_vectors(
         found = nodes.where(F.col("copies") > 1).selectExpr("node", "copies - 1 AS links", "node AS root")
         if traversal := fit_traversal(nodes, min_cosine, settings):
             log.info("Visiting %d cells had a recall of %.4f", traversal.steps, traversal.recall)
-            tiles = _tiles(scratch(_with_cells(nodes, traversal)), traversal.cells_per_band, settings.tile_size)
+            tiles = _tiles(scratch(_with_cells(nodes, traversal)), traversal.cells_per_band, traversal.tile_size)
             compare = partial(_compare_tile, min_cosine)
             found = found.union(map_groups(tiles, _TILE, compare, "node long, links long, root long"))
         linked = staged(_components(nodes, scratch(found)))
@@ -116,7 +120,8 @@ def fit_traversal(nodes: DataFrame, min_cosine: float, settings: IndexSettings)
     embeddings, random = sample["embedding"].combine_chunks(), np.random.default_rng(settings.seed)
     lengths = lengths_of(embeddings)
     units = unit_vectors(embeddings, np.quantile(lengths, 0.5, method="lower"))
-    size = max(1, min(math.ceil(math.sqrt(largest / settings.cell_size)), len(units) // 16))
+    wanted_size = max(math.ceil(math.sqrt(largest / settings.cell_size)), _MIN_CENTROIDS)
+    size = max(1, min(wanted_size, len(units) // 16))
     index = MultiIndex.train(units, size, random)
 
     asked = np.flatnonzero(lengths == index.dimensions)[: settings.recall_queries]
@@ -129,8 +134,9 @@ def fit_traversal(nodes: DataFrame, min_cosine: float, settings: IndexSettings)
     chosen = int(max(needed, np.quantile(borderline, settings.target_recall, method="higher")))
 
     recall = pairs[steps <= chosen].sum() / pairs.sum() if pairs.any() else np.mean(borderline <= chosen)
-    cells_per_band = max(1, settings.tile_size * size**2 // (8 * largest))
-    return Traversal(index, chosen, float(recall), cells_per_band)
+    tile_size = math.ceil(settings.tile_components / index.dimensions)
+    cells_per_band = max(1, tile_size * size**2 // (_VISITORS_PER_RESIDENT * largest))
+    return Traversal(index, chosen, float(recall), tile_size, cells_per_band)
 
 
 def _is_comparable() -> Column:
@@ -219,8 +225,9 @@ def _compare_tile(min_cosine: float, tile: pa.Table) -> Columns:
         for start in range(first, last, _GUESTS_AT_ONCE):
             guests = visitors[start : min(start + _GUESTS_AT_ONCE, last)]
             is_link = units[guests] @ units[hosts].T >= min_cosine
-            if not is_link.any():
+            if not (has_link := is_link.any(axis=1)).any():
                 continue
+            guests, is_link = guests[has_link], is_link[has_link]
             # Two vectors that visit each other's cells meet twice; only the visit of the lower node counts.
             origins, origin_of = np.unique(homes[guests], return_inverse=True)
             is_returned = (cells[hosts] == origins[:, None, None]).any(axis=2)[origin_of]
