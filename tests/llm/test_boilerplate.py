@@ -4,6 +4,7 @@ from tests.llm import brute_force
 from tests.llm.builders import in_order, keeps_clashing_columns, stored_rows, table, with_clashing_columns
 from viewtally.llm.boilerplate import MAX_RATIO, MIN_PAGES, drop_boilerplate
 from viewtally.llm.queries import line_dedup
+from viewtally.session import session_settings
 
 
 def pages(spark, rows):
@@ -27,6 +28,23 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(spark, without_broadcasts
     assert all(texts[doc_id] == text for doc_id, text, _ in large)
 
 
+def test_sites_with_short_and_long_lists_equal_brute_force(spark):
+    menus = {length: "\n".join(f"entry {number}" for number in range(length)) for length in (0, 1, 256, 257, 600)}
+    rows = [(i, f"top {i}\n{menu}\n\nend {i}", f"site {length}") for length, menu in menus.items() for i in range(4)]
+    cleaned = drop_boilerplate(pages(spark, rows), "host").select("doc_id", "text").collect()
+    assert in_order(cleaned) == in_order(brute_force.without_boilerplate(rows, MAX_RATIO, MIN_PAGES))
+
+
+def test_more_pages_than_could_be_broadcast_are_cleaned_without_shuffling_their_texts(spark, monkeypatch, capsys):
+    monkeypatch.setattr("viewtally.llm.frames.BROADCAST_BYTES", 1000)
+    rows = [(i, f"menu\npage {i}", f"site {i % 3}") for i in range(2000)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = drop_boilerplate(pages(spark, rows), "host").select("doc_id", "text")
+        cleaned.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert in_order(cleaned.collect()) == in_order((i, f"page {i}") for i in range(2000))
+
+
 def test_odd_rows(spark):
     long_text = "\n".join(f"line {number}" for number in range(100_000))
     rows = [

@@ -3,17 +3,23 @@
 A menu or a footer stands on a large share of one site's pages, however rare it is in the whole corpus, and a
 sentence that many sites quote once is not boilerplate. Only line hashes are shuffled, and they are counted
 within each task first, so a huge site or a ubiquitous line burdens no single task.
+
+A site's boilerplate does not grow with its pages, so it is broadcast as one short list that each page is held
+against where it is read. Sites with long lists, and all sites if the lists are too many to broadcast, have their
+pages' lines joined with the boilerplate instead. The result is the same either way.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.llm.frames import broadcast_if_small, row_key, whole_text, with_looked_up
+from viewtally.llm.frames import broadcast_if_small, fits_broadcast, row_key, spare_name, whole_text, with_looked_up
 from viewtally.workspace import staged, staging
 
 MAX_RATIO = 0.02
 MIN_PAGES = 3
 
+# A list is searched once per line of a page, so beyond this length a join is cheaper.
+_MAX_LISTED_LINES = 256
 _LINE_PADDING = " \t\x0b\x0c\r"
 
 
@@ -36,19 +42,17 @@ def drop_boilerplate(
     with staging(docs.sparkSession) as scratch:
         pages = scratch(docs.select(page.alias("key"), F.transform(lines, _line_hash).alias("lines")))
         boilerplate = scratch(_boilerplate(pages.select("key.site", "lines"), max_ratio, min_pages))
-        dropped = staged(
-            pages.select("key", "key.site", F.posexplode("lines").alias("number", "line"))
-            .join(broadcast_if_small(boilerplate), ["site", "line"], "left_semi")
-            .groupBy("key")
-            .agg(F.array_sort(F.collect_set("number")).alias("dropped_lines"))
-        )
-    numbers = F.col("dropped_lines")
-    marked = with_looked_up(docs, page, dropped, 112 + 4 * F.size(numbers))
-    return marked.withColumns(
-        {
-            "text": F.when(numbers.isNull(), F.col("text")).otherwise(_without_lines(lines, numbers)),
-            "dropped_lines": F.coalesce(numbers, F.array().cast("array<int>")),
-        }
+        lists = _short_lists(boilerplate)
+        joined = staged(_joined_line_numbers(pages, scratch(boilerplate.join(lists, "site", "left_anti"))))
+
+    name, numbers = spare_name(docs), F.col("dropped_lines")
+    listed = docs.join(lists.select(F.struct("*").alias(name)), site == F.col(name)["site"], "left")
+    listed_numbers = _listed_line_numbers(lines, F.col(name)["lines"])
+    return (
+        with_looked_up(listed, page, joined, 112 + 4 * F.size(numbers))
+        .withColumn("dropped_lines", F.coalesce(numbers, listed_numbers, F.array().cast("array<int>")))
+        .withColumn("text", F.when(F.size(numbers) > 0, _without_lines(lines, numbers)).otherwise(F.col("text")))
+        .drop(name)
     )
 
 
@@ -66,6 +70,29 @@ def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFram
     )
 
 
+def _short_lists(boilerplate: DataFrame) -> DataFrame:
+    """Each ``site`` that has few boilerplate ``lines``, marked for broadcast. No rows if they are too many for that."""
+    sites = boilerplate.groupBy("site").count().where(F.col("count") <= _MAX_LISTED_LINES)
+    lists = boilerplate.join(sites, "site", "left_semi").groupBy("site").agg(F.collect_list("line").alias("lines"))
+    return F.broadcast(staged(lists if fits_broadcast(sites, 64 + 8 * F.col("count")) else lists.limit(0)))
+
+
+def _listed_line_numbers(lines: Column, listed: Column) -> Column:
+    """The numbers of the lines whose hashes are listed. Null without a list."""
+    numbers = F.transform(lines, lambda line, number: F.when(F.array_contains(listed, _line_hash(line)), number))
+    return F.when(listed.isNotNull(), F.array_compact(numbers))
+
+
+def _joined_line_numbers(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """The ``key`` and ``dropped_lines`` of each page that has any of this boilerplate."""
+    return (
+        pages.select("key", "key.site", F.posexplode("lines").alias("number", "line"))
+        .join(broadcast_if_small(boilerplate), ["site", "line"], "left_semi")
+        .groupBy("key")
+        .agg(F.array_sort(F.collect_set("number")).alias("dropped_lines"))
+    )
+
+
 def _line_hash(line: Column) -> Column:
     """Null for a blank line."""
     content = F.btrim(line, F.lit(_LINE_PADDING))

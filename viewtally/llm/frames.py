@@ -25,13 +25,17 @@ def spare_name(rows: DataFrame) -> str:
     return name
 
 
+def fits_broadcast(table: DataFrame, row_bytes: Column | int = 64) -> bool:
+    """Whether the rows of a stored table, of ``row_bytes`` each, add up to ``BROADCAST_BYTES`` or less."""
+    return (table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     """Measure a stored table and mark it for broadcast if it fits ``BROADCAST_BYTES``.
 
     A larger one is joined by a shuffle, in which adaptive execution splits the rows of a hot key.
     """
-    size = table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return F.broadcast(table) if fits_broadcast(table, row_bytes) else table
 
 
 def with_looked_up(rows: DataFrame, key: Column, table: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
