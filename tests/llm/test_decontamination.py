@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ from tests.llm.builders import (
     table,
     with_clashing_columns,
 )
-from viewtally.llm.decontamination import drop_contaminated, find_contamination
+from viewtally.llm.decontamination import MAX_SHARING_ITEMS, _sketched_items, drop_contaminated, find_contamination
 from viewtally.llm.queries import benchmark_decontamination
 
 
@@ -43,6 +44,22 @@ def test_no_match_near_the_threshold_is_missed_in_any_size_partition(spark, with
     assert in_order(found.collect()) == in_order(expected)
 
 
+def test_items_that_share_a_template_do_not_all_meet_each_document_that_has_it(spark):
+    items = benchmark(spark, [(i, f"{prose(0, 30)} {prose(i, 12)}") for i in range(1, 200)])
+    sharing = Counter(minimum for item in _sketched_items(items, 5, 0.8).collect() for minimum in item.minima)
+    assert max(sharing.values()) <= MAX_SHARING_ITEMS
+
+
+def test_no_match_is_missed_however_much_of_an_item_is_template(spark):
+    template = prose(0, 30)
+    items = [(length, f"{template} {prose(length, length)}") for length in range(20)]
+    docs = [(0, template), *[(i, " ".join(text.split()[: 30 + i // 2])) for i, text in items[1:]]]
+    expected = brute_force.contamination(docs, items)
+    assert sorted(row[1] for row in expected if row[0] == 0) == [*range(7)]
+    found = find_contamination(documents(spark, docs), benchmark(spark, items))
+    assert in_order(found.collect()) == in_order(expected)
+
+
 def test_odd_rows(spark):
     words = prose(1, 14).split()
     item = " ".join(words)

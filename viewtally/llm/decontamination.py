@@ -9,6 +9,9 @@ sketches (Broder, 1997), which lets the tuning rule out misses altogether:
   allowance at the upper bound plus ``SPARE_MINIMA``, so a true match always shares the remaining minima.
 * A document's sketch is its hashes up to the highest minimum in the partitions that it is long enough to
   contain. It thus grows with the document instead of thinning out.
+* That argument holds for any choice of an item's shingles. So the stock phrases that many items share, such as
+  the template of a question, rank after all others and enter a sketch only if they could make a match alone.
+  Otherwise every document with such a phrase would meet every item with it.
 
 Documents that share enough minima with an item are then compared with it shingle by shingle, as text.
 """
@@ -22,6 +25,8 @@ from viewtally.workspace import staged
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 SPARE_MINIMA = 3
+# A shingle that more items than this have is a stock phrase. The result does not depend on the number.
+MAX_SHARING_ITEMS = 8
 
 
 def find_contamination(
@@ -85,9 +90,8 @@ def _sketched_items(benchmark: DataFrame, shingle_words: int, min_containment: f
         return F.ceil(size * F.lit(min_containment).cast("decimal(10,9)")).cast("int")
 
     size, upper_bound = F.col("item_shingles"), F.col("upper_bound")
-    hashes = F.array_sort(F.array_distinct(F.transform("shingles", lambda shingle: F.xxhash64(shingle))))
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
-    return (
+    items = staged(
         benchmark.select(item.alias("item"), _words().alias("words"))
         .where(F.size("words") > 0)
         .distinct()
@@ -95,9 +99,23 @@ def _sketched_items(benchmark: DataFrame, shingle_words: int, min_containment: f
         .withColumn("shingles", F.array_distinct(F.transform(_starts(), _shingle)))
         .withColumn("item_shingles", F.size("shingles"))
         .withColumns({"needed": needed(size), "upper_bound": F.pow(2, F.ceil(F.log2(size))).cast("int")})
-        .withColumn("minima", F.slice(hashes, 1, upper_bound - needed(upper_bound) + SPARE_MINIMA))
         .drop("words")
     )
+    useful = F.greatest(F.col("rare_shingles"), size - F.col("needed") + 1)
+    length = F.least(upper_bound - needed(upper_bound) + SPARE_MINIMA, useful).cast("int")
+    return items.join(_ranked_hashes(items), "item").withColumn("minima", F.slice("hashes", 1, length)).drop("hashes")
+
+
+def _ranked_hashes(items: DataFrame) -> DataFrame:
+    """Per item: the ascending ``hashes`` of its ``rare_shingles``, then those of its stock phrases, rarest first."""
+    hashes = items.select("item", F.explode("shingles")).select("item", F.xxhash64("col").alias("hash")).distinct()
+    stock = hashes.groupBy("hash").agg(F.count("*").alias("items")).where(F.col("items") > MAX_SHARING_ITEMS)
+    ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("items", F.lit(0)), "hash")))["hash"]
+    return (
+        hashes.join(stock, "hash", "left")
+        .groupBy("item")
+        .agg(ranked.alias("hashes"), F.count_if(F.col("items").isNull()).alias("rare_shingles"))
+    )
 
 
 def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
