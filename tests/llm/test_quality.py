@@ -60,6 +60,15 @@ def test_the_fit_recovers_the_model_that_drew_the_ratings():
     assert np.abs(model.tail_probabilities(features)[:, 1:] - true_tails).mean() < 0.03
 
 
+def test_the_order_of_the_batches_hardly_moves_the_fit():
+    draw = np.random.default_rng(1)
+    kinds = draw.integers(0, 2, 4000)
+    grades = np.searchsorted([-1.0, 1.0], 3 * kinds - 1.5 + draw.logistic(size=4000))
+    features = Features(np.ones(4000, int), kinds, np.full(4000, 0.1))
+    tails = [OrdinalModel.fit(features, grades, Training(seed=seed)).tail_probabilities(features) for seed in range(4)]
+    assert np.ptp(tails, axis=0).max() < 0.05
+
+
 def test_odd_rows(spark, rated):
     model = train_quality_model(*rated)
     assert model.grades.tolist() == [1, 3, 5] and model.thresholds[0] < model.thresholds[1]

@@ -23,6 +23,11 @@ _PRIOR_WORDS = 30
 _PRIOR_ROWS = 10
 # A feature that more than about one row in twelve has is damped.
 _FULL_RARITY = 2.5
+# Rates and relevances are raised to powers below 1, so that the largest do not drown the others.
+_RATE_POWER = 0.7
+_RELEVANCE_POWER = 0.6
+# The scale of a feature of relevance 1. The penalty and the learning rate are in these units.
+_UNIT_SCALE = 4
 _BATCH_ROWS = 32
 
 
@@ -37,7 +42,7 @@ class Features(NamedTuple):
     def of(cls, texts: pa.BinaryArray) -> "Features":
         """Hash each word, its stems, its ending and whether it repeats the word before.
 
-        A feature's value is the square root of its rate per word, so that a text's length does not decide its grade.
+        A feature's value follows its rate per word, so that a text's length does not decide its grade.
         """
         words, word_counts = arrays.split_words(texts)
         coded, owners = words.dictionary_encode(), arrays.owners_of(word_counts)
@@ -51,7 +56,7 @@ class Features(NamedTuple):
         entries = np.sort(np.concatenate([echoes, *(rows | column.view(np.int64)[places] for column in columns)]))
         bounds = arrays.run_bounds(entries)
         rows, columns = np.divmod(entries[bounds[:-1]], 2**FEATURE_BITS)
-        values = np.sqrt(np.diff(bounds) / (word_counts[rows] + _PRIOR_WORDS))
+        values = (np.diff(bounds) / (word_counts[rows] + _PRIOR_WORDS)) ** _RATE_POWER
         return cls(np.bincount(rows, minlength=len(texts)), columns.astype(np.int32), values.astype(np.float32))
 
 
@@ -59,13 +64,15 @@ class Features(NamedTuple):
 class Training:
     """Settings of the FTRL-Proximal optimiser (McMahan et al., KDD 2013), whose L1 penalty keeps weights sparse."""
 
-    learning_rate: float = 50.0
+    learning_rate: float = 20.0
     l1: float = 2.0
     # The rates at which the thresholds move together, and at which the gaps between them change.
     shift_rate: float = 8.0
     gap_rate: float = 0.5
     min_epochs: int = 6
     min_steps: int = 1000
+    # The model is the mean of so many steps in the second half, so that the last few batches cannot tilt it.
+    averaged_steps: int = 40
     seed: int = 0
 
 
@@ -84,17 +91,21 @@ class OrdinalModel:
         grades, levels = np.unique(ratings, return_inverse=True)
         if len(grades) < 2:
             return cls(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
-        optimiser, random = _Optimiser(levels, training), np.random.default_rng(training.seed)
-        starts, batches = arrays.offsets_of(features.counts), -(-len(levels) // _BATCH_ROWS)
-        scales = _relevance(features, levels)
-        for _ in range(max(training.min_epochs, training.min_steps // batches)):
-            for rows in np.array_split(random.permutation(len(levels)), batches):
-                entries = arrays.ranges(starts[rows], features.counts[rows])
-                columns = features.columns[entries]
-                batch = Features(features.counts[rows], columns, features.values[entries] * scales[columns])
-                optimiser.step(batch, levels[rows])
-        columns = optimiser.active_columns()
-        return cls(grades, optimiser.thresholds(), columns, optimiser.weights(columns) * scales[columns])
+        optimiser, scales = _Optimiser(levels, training), _relevance(features, levels)
+        starts, batches = arrays.offsets_of(features.counts), _batches(len(levels), training)
+        averaged = set(np.linspace(len(batches) - 1, len(batches) // 2, training.averaged_steps, dtype=int))
+        weights, thresholds = np.zeros(2**FEATURE_BITS, np.float32), np.zeros(len(grades) - 1)
+        for step, rows in enumerate(batches):
+            entries = arrays.ranges(starts[rows], features.counts[rows])
+            columns = features.columns[entries]
+            batch = Features(features.counts[rows], columns, features.values[entries] * scales[columns])
+            optimiser.step(batch, levels[rows])
+            if step in averaged:
+                active = optimiser.active_columns()
+                weights[active] += optimiser.weights(active) / len(averaged)
+                thresholds += optimiser.thresholds() / len(averaged)
+        columns = np.flatnonzero(weights)
+        return cls(grades, thresholds, columns, weights[columns] * scales[columns])
 
     def tail_probabilities(self, features: Features) -> np.ndarray:
         """For each row and grade, the probability of that grade or a higher one."""
@@ -147,6 +158,13 @@ class _Optimiser:
         self._cuts -= self._cut_rates * by_cut / np.sqrt(self._cut_squares)
 
 
+def _batches(rows: int, training: Training) -> list[np.ndarray]:
+    """The row numbers of each step, shuffled anew in each epoch."""
+    random, per_epoch = np.random.default_rng(training.seed), -(-rows // _BATCH_ROWS)
+    epochs = max(training.min_epochs, training.min_steps // per_epoch)
+    return [batch for _ in range(epochs) for batch in np.array_split(random.permutation(rows), per_epoch)]
+
+
 def _relevance(features: Features, levels: np.ndarray) -> np.ndarray:
     """Each column's largest log-count ratio between the rows below and above a threshold, damped if it is common.
 
@@ -161,7 +179,7 @@ def _relevance(features: Features, levels: np.ndarray) -> np.ndarray:
         largest = np.maximum(largest, np.abs(np.log(ratios)))
     relevance = np.zeros(2**FEATURE_BITS, np.float32)
     relevance[used] = largest * np.minimum(np.log((len(levels) + 1) / (holding + 1)) / _FULL_RARITY, 1)
-    return relevance
+    return _UNIT_SCALE * relevance**_RELEVANCE_POWER
 
 
 def _rows_holding(features: Features, rows: np.ndarray) -> np.ndarray:
