@@ -22,7 +22,9 @@ from viewtally.workspace import staging
 LEXICON_BYTES = 32 << 20
 
 # A replay takes a few array operations per merge however few words it has, so blocks are larger than usual.
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
+# Listing a block's words takes far less memory than encoding them, and larger blocks send fewer to the shuffle.
+_LISTING_BYTES = 8 << 20
 
 
 def encode(
@@ -59,7 +61,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _lexicon(docs: DataFrame, vocabulary: Broadcast, max_bytes: int) -> pa.Table:
     """The ``word`` and ``ids`` of the words that most blocks have, as many as surely fit ``max_bytes``."""
     texts = docs.select(whole_text().cast("binary").alias("text"))
-    block_words = map_blocks(texts, lambda block: [WordTable.of(block).words], "word binary", _BLOCK_BYTES)
+    block_words = map_blocks(texts, lambda block: [WordTable.of(block).words], "word binary", _LISTING_BYTES)
     recurring = block_words.groupBy("word").count().where(F.col("count") > 1)
     with staging(docs.sparkSession) as scratch:
         # Four tiers per doubling of the count make at most 252 rows to collect.

@@ -1,7 +1,8 @@
 """Running array code inside tasks, on blocks of rows whose size does not depend on the session's settings.
 
 A block is sized by its first column or field: it has about ``block_size`` bytes or list elements there, or
-numbers of about that sum.
+numbers of about that sum. Unless the session already limits the bytes of an Arrow batch, it is given a limit, since
+a batch is held both in the JVM and in the worker.
 """
 
 import io
@@ -27,6 +28,9 @@ from viewtally.sources.folders import Folder
 from viewtally.workspace import shared_folder
 
 BLOCK_SIZE = 2 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The columns that a step returns, in the order of its schema.
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -45,7 +49,7 @@ def with_computed(
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             for block in _blocks(batch, block_size):
                 yield _as_batch(compute(batch[block]), fields).to_struct_array()
 
@@ -63,6 +67,7 @@ def map_partitions(
     fields = _prepare(rows, schema)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = _releasing_memory(batches)
         blocks = (batch[block].columns for batch in batches for block in _blocks(batch.column(0), block_size))
         return (_as_batch(columns, fields) for columns in compute(blocks))
 
@@ -87,7 +92,10 @@ def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    _supply_library(rows.sparkSession)
+    spark = rows.sparkSession
+    _supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
@@ -105,6 +113,15 @@ def _supply_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _releasing_memory(batches: Iterable) -> Iterator:
+    """Return freed memory to the system after each batch. A reused worker would otherwise keep every step's peak."""
+    for batch in batches:
+        yield batch
+        # NumPy allocates from the system's pool.
+        for pool in pa.default_memory_pool(), pa.system_memory_pool():
+            pool.release_unused()
+
+
 def _blocks(values: pa.Array, block_size: int) -> list[slice]:
     if pa.types.is_struct(values.type):
         values = values.field(0)
